@@ -42,11 +42,14 @@ def create_store(
 
 
 def load_dataset(
-    spark: SparkSession, source: str | None, output: str | None = None, calls: str | None = None
+    spark: SparkSession,
+    source: str | None = None,
+    output: str | None = None,
+    calls: str | None = None,
 ) -> DataFrame:
     """Load all insert calls, parents first, and write a store of nine tables with the rejects.
 
-    With `source=None` the calls go into an empty store, with ids from 1. Returns each movie with
+    Without a `source` the calls go into an empty store, with ids from 1. Returns each movie with
     its credits, totals and log rows.
     """
     db = open_database(spark, source, verify=True) if source else Database.of(spark)
