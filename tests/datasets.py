@@ -35,7 +35,8 @@ def write_export(folder, **tables):
     """Write all stored tables and feeds to a folder; those not given are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for table in (*EXPORTED_TABLES, *FEEDS):
-        pq.write_table(arrow_table(table, tables.get(table, [])), f"{folder}/{table}.parquet")
+        rows = arrow_table(table, tables.get(table, []))
+        pq.write_table(rows, f"{folder}/{table}.parquet", row_group_size=5000)
     return str(folder)
 
 
@@ -53,7 +54,8 @@ def user(id, **values):
 
 
 def movie(id, **values):
-    return {"id": id, "name": f"Movie {id}", "director_id": 1, "producer_id": 1, "duration": 90} | values
+    usual = {"name": f"Movie {id}", "director_id": 1, "producer_id": 1, "duration": 90}
+    return {"id": id, **usual, **values}
 
 
 def odd_tables(seed=7):

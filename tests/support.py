@@ -1,6 +1,7 @@
 """Helpers to build DataFrames, run the SQL statements and compare results."""
 
 import os
+from datetime import UTC, datetime
 
 import duckdb
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 
 from tests.datasets import arrow_table
 from watchstats import Database
+from watchstats.plans.concurrency import map_together
 from watchstats.schema import EXPORTED_TABLES, FEEDS
 
 
@@ -30,7 +32,10 @@ def in_order(rows):
     def key(row):
         return [(v is not None, round(v, 9) if isinstance(v, float) else v) for v in row]
 
-    return sorted(map(tuple, rows), key=key)
+    def comparable(value):
+        return value.astimezone(UTC) if isinstance(value, datetime) else value
+
+    return sorted((tuple(map(comparable, row)) for row in rows), key=key)
 
 
 def rows_of(result, *columns):
@@ -62,6 +67,19 @@ def assert_matches_sql(result, folder, sql):
     assert_same_rows(result.collect(), expected)
 
 
+def side_by_side(spark, check, folders):
+    """Run `check(session, folder)` for several folders at once, each in a session of its own."""
+
+    def run(folder):
+        try:
+            check(spark.newSession(), folder)
+        except Exception as error:
+            error.add_note(f"with the data in {folder}")
+            raise
+
+    map_together(spark, run, folders)
+
+
 def plan_of(result):
     """The physical plan as text. After an action on `result` it is the plan that really ran."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -45,7 +45,8 @@ def test_the_log_has_rules_too(spark):
     log = [(1, 1, "watch", DAY), (1, 1, "Watch", DAY), (1, 2, "x" * 21, DAY), (None, 1, None, DAY)]
     db = database(spark, users=[user(1)], movie=[movie(1)], user_log=log)
     rows = db["user_log"]
-    assert rows_of(integrity.check_domain(rows, "user_log"), "bad_value") == [("Watch",), ("x" * 21,)]
+    unknown_actions = integrity.check_domain(rows, "user_log")
+    assert rows_of(unknown_actions, "bad_value") == [("Watch",), ("x" * 21,)]
     assert rows_of(integrity.check_length(rows, "user_log"), "text_length") == [(21,)]
     missing = integrity.check_not_null(rows, "user_log")
     assert rows_of(missing, "column_name") == [("actions",), ("user_id",)]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, side_by_side
 from watchstats.jobs import (
     analytics,
     analytics_sql,
@@ -29,6 +29,7 @@ STATEMENTS = {
     checks.check_references: checks_sql.MISSING_PARENTS,
     loads.create_store: loads_sql.STORE_SIZES,
     loads.load_dataset: loads_sql.LOADED_MOVIES,
+    loads.preview_rejects: loads_sql.REJECTS_BY_RULE,
     loads.add_users: loads_sql.JUDGED_USERS,
     loads.add_directors: loads_sql.JUDGED_DIRECTORS,
     loads.add_actors: loads_sql.JUDGED_ACTORS,
@@ -60,28 +61,10 @@ STATEMENTS = {
     analytics.actor_influence: analytics_sql.ACTOR_INFLUENCE,
 }
 
-# The jobs that take a maximum, a mean or a count before they build their plan, or that loop.
-SENSITIVE_TO_EMPTY_INPUT = [
-    reports.publish_reports,
-    checks.audit_stored_tables,
-    loads.create_store,
-    loads.load_dataset,
-    weekly_loads.resume_batch_loads,
-    analytics.report_changes,
-    analytics.co_watched_movies,
-    analytics.costar_components,
-    analytics.actor_separation,
-    analytics.actor_influence,
-]
 
-
-@pytest.mark.parametrize("dataset", ["odd", "small"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, request, job, dataset):
-    folder = request.getfixturevalue(dataset)
-    assert_matches_sql(job(spark, folder), folder, STATEMENTS[job])
-
+def test_job_matches_its_statement(spark, small, odd, empty, job):
+    def check(session, folder):
+        assert_matches_sql(job(session, folder), folder, STATEMENTS[job])
 
-@pytest.mark.parametrize("job", SENSITIVE_TO_EMPTY_INPUT)
-def test_job_handles_empty_tables(spark, empty, job):
-    assert_matches_sql(job(spark, empty), empty, STATEMENTS[job])
+    side_by_side(spark, check, [small, odd, empty])

@@ -72,7 +72,9 @@ def test_watches_are_kept_up_to_the_first_fault_then_logged_and_counted(spark, d
 
 
 def test_ratings_refresh_only_their_movies_from_the_exact_scores(spark, db):
-    calls = spark.sql("SELECT 1L seq, 1L user_id, array(1L, 2L, 2L) movie_ids, array(7, 11, 8) rates")
+    calls = spark.sql(
+        "SELECT 1L AS seq, 1L AS user_id, array(1L, 2L, 2L) AS movie_ids, array(7, 11, 8) AS rates"
+    )
     load = loads.add_ratings(db, calls, as_of=date(2030, 1, 1))
     assert rows_of(load.db["movie"], "id", "rate") == [(1, 6.3), (2, 0.0), (3, 9.0)]
     assert rows_of(load.db["user_log"]) == [(1, 1, "rate", date(2030, 1, 1))]

@@ -32,8 +32,8 @@ def table_of(folder, sql):
 def test_predicted_scores_beat_the_movie_mean(spark, medium):
     asked = table_of(medium, ASKED_SCORES).merge(models.predict_ratings(spark, medium).toPandas())
     judged = asked[asked.score.between(0, 10)]
-    error, plain = (np.sqrt(((judged[c] - judged.score) ** 2).mean()) for c in ("predicted", "movie_mean"))
-    assert len(judged) > 5000 and error < 0.93 * plain
+    error = np.sqrt((judged[["predicted", "movie_mean"]].sub(judged.score, axis=0) ** 2).mean())
+    assert len(judged) > 5000 and error.predicted < 0.93 * error.movie_mean
 
 
 def test_every_asked_pair_gets_one_prediction_in_range(spark, odd):
@@ -85,8 +85,8 @@ def test_recommendations_are_the_best_unseen_movies_of_the_whole_catalog(spark,
         pull = taste[genre[id]] / max(market[genre[id]], 1) + prior / market.total()
         return len(viewers[id]) * pull / (taste.total() + prior)
 
-    lists = defaultdict(list)
-    for viewer, *row in rows_of(recommendations.Recommender(open_database(spark, odd)).recommend(n)):
+    model, lists = recommendations.fit_recommender(open_database(spark, odd)), defaultdict(list)
+    for viewer, *row in rows_of(model.recommend(n)):
         lists[viewer].append(row)
     assert lists.keys() == unseen.keys()
     for viewer, candidates in unseen.items():
@@ -94,7 +94,8 @@ def test_recommendations_are_the_best_unseen_movies_of_the_whole_catalog(spark,
         best = sorted((score(viewer, id) for id in candidates), reverse=True)[:n]
         assert places == tuple(range(1, len(best) + 1))
         assert len(set(ids) & set(candidates)) == len(best)
-        assert values == pytest.approx(best) and [score(viewer, m) for m in ids] == pytest.approx(best)
+        assert values == pytest.approx(best)
+        assert [score(viewer, m) for m in ids] == pytest.approx(best)
 
 
 def test_subscribers_are_told_apart_among_held_out_users(spark, medium):
@@ -111,9 +112,8 @@ def test_held_out_labels_and_subscription_dates_do_not_reach_the_model(spark, od
     db = open_database(spark, odd)
     flipped = "if(id % 5 = 0, NOT is_subscribed, is_subscribed) AS is_subscribed"
     altered = db.put(users=db["users"].selectExpr("id", "age", "gender", flipped))
-    assert_same_rows(
-        *(rows_of(subscriptions.predict_subscription(d), "id", "probability") for d in (db, altered))
-    )
+    before, after = map(subscriptions.predict_subscription, (db, altered))
+    assert_same_rows(rows_of(after, "id", "probability"), rows_of(before, "id", "probability"))
 
 
 def test_suggested_genres_mostly_match_those_that_new_movies_came_with(spark, medium):
@@ -146,11 +146,12 @@ def test_segments_are_tight_and_their_distances_exact(spark, request, dataset):
 def test_vote_stuffers_and_blind_raters_are_flagged_but_not_harsh_critics(spark):
     stuffer, bomber, critic, movies = 100, 101, 102, range(10)
     honest = [(id, m) for id in range(30) for m in movies]
+    watched = [*honest, (stuffer, 4), *((critic, m) for m in movies)]
     db = database(
         spark,
         users=[user(id) for id in (*range(30), stuffer, bomber, critic)],
         movie=[movie(m) for m in movies],
-        user_movie=[(*pair, 90) for pair in (*honest, (stuffer, 4), *((critic, m) for m in movies))],
+        user_movie=[(*pair, 90) for pair in watched],
         movie_rate=[
             *((*pair, 6) for pair in honest),
             *[(stuffer, 4, 10)] * 12,
@@ -159,7 +160,8 @@ def test_vote_stuffers_and_blind_raters_are_flagged_but_not_harsh_critics(spark)
         ],
     )
     flagged = {row.user_id: row for row in suspicious_raters.flag_suspicious_raters(db).collect()}
-    assert {id: row.reason for id, row in flagged.items()} == {stuffer: "repeats", bomber: "unwatched"}
+    reasons = {id: row.reason for id, row in flagged.items()}
+    assert reasons == {stuffer: "repeats", bomber: "unwatched"}
     assert flagged[stuffer].worst_movie_id == 4
     assert flagged[stuffer].worst_shift == pytest.approx(300 / 44 - 190 / 33)
 

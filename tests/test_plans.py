@@ -1,5 +1,6 @@
 """The plans keep their work spread out, and reach the files with their filters."""
 
+import random
 from contextlib import contextmanager
 from itertools import accumulate
 from pathlib import Path
@@ -7,8 +8,10 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tests.datasets import movie, user, write_export
 from tests.support import plan_of, rows_of
 from watchstats import open_database
+from watchstats.jobs import reports as report_jobs
 from watchstats.operators import loads, reports
 from watchstats.plans.joins import lookup, tiled_pairs
 from watchstats.plans.ordering import number_rows, running_sums, top_per_group
@@ -23,7 +26,7 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
 }
 
 
@@ -56,6 +59,46 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(huge):
     assert "skew=true" in plan_of(split) and "skew=true" not in plan_of(plain)
 
 
+@pytest.fixture(scope="module")
+def lopsided(tmp_path_factory):
+    """An export in which one movie, user, actor, director and producer has a third of the rows."""
+    rng, size = random.Random(4), 20_000
+
+    def key():
+        return 0 if rng.random() < 1 / 3 else rng.randrange(size)
+
+    people = [user(id, first_name=rng.randbytes(8).hex()) for id in range(size)]
+    return write_export(
+        tmp_path_factory.mktemp("lopsided"),
+        users=people,
+        actor=people,
+        director=people,
+        producer=[(id, f"Studio {id}") for id in range(size)],
+        movie=[
+            movie(id, name=rng.randbytes(8).hex(), director_id=key(), producer_id=key())
+            for id in range(size)
+        ],
+        movie_actor=[(key(), key()) for _ in range(3 * size)],
+        user_movie=[(key(), key(), 1) for _ in range(3 * size)],
+        movie_rate=[(key(), key(), rng.randrange(11)) for _ in range(3 * size)],
+    )
+
+
+@pytest.mark.parametrize(
+    ("job", "hot_joins"),
+    [
+        (report_jobs.movie_viewers, 2),
+        (report_jobs.actor_filmography, 4),
+        (report_jobs.register_reports, 2),
+    ],
+)
+def test_every_join_on_a_hot_key_is_split(huge, lopsided, job, hot_joins):
+    with settings(huge, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        result = job(huge, lopsided)
+        result.collect()
+    assert plan_of(result).count("skew=true") >= hot_joins
+
+
 def test_numbering_is_consecutive_across_ranges_of_very_uneven_keys(huge):
     rows = huge.range(-500, 1500, 1, 4).selectExpr("id * id * id * id * id AS seq").repartition(5)
     numbered, last = number_rows(rows, "seq", "id", after=2**40)

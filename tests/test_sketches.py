@@ -31,7 +31,8 @@ def test_viewer_estimates_are_close_and_watch_counts_exact(spark, request, datas
 def test_completion_quantiles_are_real_values_near_their_rank(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
     completions = dict(run_sql(folder, analytics_sql.SORTED_COMPLETIONS)[1])
-    for genre, watches, *quantiles in analytics.approx_completion_quantiles(spark, folder).collect():
+    estimates = analytics.approx_completion_quantiles(spark, folder)
+    for genre, watches, *quantiles in estimates.collect():
         values = completions.pop(genre)
         assert watches == len(values) and quantiles == sorted(quantiles)
         for share, value in zip((0.25, 0.5, 0.75, 0.95), quantiles):

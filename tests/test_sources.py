@@ -114,6 +114,16 @@ def test_upserts_replace_by_key_and_are_folded_in_when_they_pile_up(spark, tmp_p
     assert len(db.tables["a"].parts) == 1
 
 
+def test_a_writer_that_fell_behind_cannot_undo_another_one(spark, tmp_path):
+    db = commit(Database(spark).put(a=pairs(spark, "('x', 1)")), str(tmp_path))
+    commit(db.append("a", pairs(spark, "('y', 2)")), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        commit(db.append("a", pairs(spark, "('z', 3)")), str(tmp_path))
+    assert rows_of(open_database(spark, str(tmp_path))["a"]) == [("x", 1), ("y", 2)]
+    (abandoned,) = store.unused_folders(spark, str(tmp_path))
+    assert rows_of(spark.read.parquet(abandoned)) == [("z", 3)]
+
+
 def test_a_copied_store_reads_its_own_files(spark, tmp_path):
     commit(Database(spark).put(a=pairs(spark, "('x', 1)")), str(tmp_path / "old"))
     shutil.copytree(tmp_path / "old", tmp_path / "new")

@@ -99,7 +99,8 @@ def test_an_address_that_everyone_wants_is_settled_without_a_replay(spark, monke
     monkeypatch.delattr(email_claims, "_replay")
     signups = [person(0, kind="add_user", email="nobody@example.com")] * 200
     grabs = [move(n, address(1)) for n in range(2, 50)]
-    rules = assert_replays_exactly(spark, [user(n) for n in range(1, 50)], numbered(signups + grabs))
+    users = [user(n) for n in range(1, 50)]
+    rules = assert_replays_exactly(spark, users, numbered(signups + grabs))
     assert rules == {None: 1, "unique": 247}
 
 
@@ -123,7 +124,7 @@ def test_a_tangle_too_large_for_one_task_is_replayed_in_slices(spark, monkeypatc
 
 
 def test_calls_of_one_kind_need_only_their_own_arguments(spark):
-    calls = spark.sql("SELECT * FROM VALUES (1L, 1L, ''), (2L, 1L, NULL) t(seq, user_id, first_name)")
+    calls = spark.sql("VALUES (1L, 1L, ''), (2L, 1L, NULL) AS t(seq, user_id, first_name)")
     load = user_changes.rename_users(database(spark, users=[user(1), user(2)]), calls)
     assert rows_of(load.db["users"], "id", "first_name") == [(1, ""), (2, "First 2")]
     assert rows_of(load.rejected, "seq", "rule") == [(2, "not_null")]

@@ -24,4 +24,4 @@ def test_a_stopped_load_resumes_with_the_unfinished_week_only(spark, odd, tmp_pa
     assert_matches_sql(totals, odd, streams_sql.INGESTED_TOTALS)
 
     assert_matches_sql(load_weekly(spark, odd, store), odd, loads_sql.WEEKLY_CONTROL_TOTALS)
-    assert open_database(spark, store).marks == finished.marks
+    assert open_database(spark, store).origin == finished.origin

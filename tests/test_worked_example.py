@@ -105,7 +105,8 @@ def test_reports_over_the_whole_catalog(db):
     assert rows_of(reports.acclaimed_movies(db), "movie") == [("Movie 2",), ("Movie 3",)]
     assert rows_of(reports.actor_cohort_hits(db), "id", "movies_above_6") == [(1, 3), (2, 2)]
     assert rows_of(reports.generous_raters(db), "id", "rates_above_7") == [(2, 2)]
-    assert rows_of(reports.top_movie_genres(db)) == [(1, "noir", 5), (2, "noir", 5), (3, "farce", 3)]
+    top = rows_of(reports.top_movie_genres(db))
+    assert top == [(1, "noir", 5), (2, "noir", 5), (3, "farce", 3)]
     # Director 2 has 4.5. Movie 3's cast has 37.3 / 6; movie 4's has exactly 4.5, which is no more.
     assert rows_of(reports.cast_outrates_director(db), "id") == [(2,), (3,)]
 

@@ -45,18 +45,27 @@ class Table:
         return self.parts[first:]
 
 
+@dataclass(frozen=True)
+class Commit:
+    """One state of a store."""
+
+    folder: str
+    version: int
+
+
 @dataclass(frozen=True, eq=False)
 class Database:
     """Tables by name: `db["movie"]` is a DataFrame.
 
     Every change returns a new bundle and touches no file; `watchstats.commit` writes the
     changes together. `marks` are counters that are committed with the tables, such as the last
-    id issued or the last batch loaded.
+    id issued or the last batch loaded. `origin` is the store and commit that it was read from.
     """
 
     spark: SparkSession
     tables: Mapping[str, Table] = field(default_factory=dict)
     marks: Mapping[str, int] = field(default_factory=dict)
+    origin: Commit | None = None
     _frames: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod

@@ -2,8 +2,8 @@
 
 `source` is an export (a folder of `<table>.parquet`) or a store that an earlier job wrote. The
 call feeds are read from `calls`, by default the same folder. A job that changes tables commits
-them to the store in `output`; without one it works in a new scratch folder, as a dry run. To
-load into a store in place, give it as both `source` and `output`.
+them to the store in `output`; without one it works in a new scratch folder, as a dry run. A batch
+job always starts from `source`, so running it again replaces its output and doubles nothing.
 
 Beside each module, `<module>_sql.py` states the same results in plain DuckDB SQL.
 """

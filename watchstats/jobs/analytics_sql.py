@@ -156,7 +156,8 @@ WHERE a.actor_id < b.actor_id GROUP BY ALL HAVING count(*) >= 2"""
 COSTAR_COMPONENTS = f"""
 WITH RECURSIVE {_CREDITS},
 links AS (
-    SELECT DISTINCT a.actor_id, b.actor_id AS costar FROM credits a JOIN credits b USING (movie_id)),
+    SELECT DISTINCT a.actor_id, b.actor_id AS costar
+    FROM credits a JOIN credits b USING (movie_id)),
 reach AS (
     SELECT id AS origin, id FROM actor
     WHERE id NOT IN (SELECT actor_id FROM links WHERE costar < actor_id)
@@ -178,7 +179,8 @@ SELECT id, (FROM centre) AS centre_id, degree FROM actor LEFT JOIN reach USING (
 ACTOR_INFLUENCE = f"""
 WITH RECURSIVE {_CREDITS},
 actors AS (
-    SELECT actor_id, count(*) AS movies, 1 / count(*) OVER () AS even FROM credits GROUP BY actor_id),
+    SELECT actor_id, count(*) AS movies, 1 / count(*) OVER () AS even
+    FROM credits GROUP BY actor_id),
 scores AS (
     SELECT 0 AS step, actor_id, movies, even AS score FROM actors
     UNION ALL

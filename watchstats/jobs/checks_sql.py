@@ -113,8 +113,14 @@ WHERE length(first_name) <= 100 AND length(last_name) <= 100 AND length(email) <
 QUALIFY winner_seq IS DISTINCT FROM seq"""
 
 _AUDITS = [
-    *((t, c, "reference", f"count(*) FILTER ({c} NOT IN (SELECT id FROM {p}))") for t, c, p in _LINKS),
-    *((t, c, "domain", f"count(*) FILTER ({condition})") for t, c, condition in _OUT_OF_RANGE),
+    *(
+        (table, column, "reference", f"count(*) FILTER ({column} NOT IN (SELECT id FROM {parent}))")
+        for table, column, parent in _LINKS
+    ),
+    *(
+        (table, column, "domain", f"count(*) FILTER ({condition})")
+        for table, column, condition in _OUT_OF_RANGE
+    ),
     ("users", "email", "unique", "count(email) - count(DISTINCT email)"),
 ]
 

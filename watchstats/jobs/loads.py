@@ -28,8 +28,8 @@ def create_store(
     spark: SparkSession, source: str, output: str | None = None, as_of: date = EXPORT_DAY
 ) -> DataFrame:
     """Turn an export into a store of nine tables, with totals and log. Returns their sizes."""
-    export = open_database(spark, source, verify=True)
-    db = commit(loads.complete_export(export, as_of).rewrite(*TABLES), output_folder(spark, output))
+    db = loads.complete_export(open_database(spark, source, verify=True), as_of)
+    db = commit(db.rewrite(*db.tables), output_folder(spark, output))
 
     def size(table: str) -> DataFrame:
         figures = [F.expr(f"'{table}' AS table_name"), F.expr("count(1) AS row_count")]
@@ -55,10 +55,26 @@ def load_dataset(
     db = open_database(spark, source, verify=True) if source else Database.of(spark)
     db = loads.load_dataset(db, read_feeds(spark, calls or source, *FEEDS))
     db = totals.store_totals(db, *MOVIE_TOTALS)
-    in_place = output is not None and output == source
-    return movie_overview(
-        commit(db if in_place else db.rewrite(*TABLES), output_folder(spark, output))
-    )
+    return movie_overview(commit(db.rewrite(*db.tables), output_folder(spark, output)))
+
+
+def load_batch(spark: SparkSession, source: str, calls: str, batch: str) -> DataFrame:
+    """Apply a folder of calls of every kind to the store in `source`, writing only the changes.
+
+    The store remembers the name of each `batch`, so running one again changes nothing. Returns
+    the store's rejects by table and rule.
+    """
+    db, mark = open_database(spark, source), f"loaded.{batch}"
+    if mark not in db.marks:
+        db = user_changes.apply_all_calls(db, read_feeds(spark, calls, *FEEDS))
+        db = commit(db.mark(mark, 1), source)
+    return loads.rejection_summary(db)
+
+
+def preview_rejects(spark: SparkSession, source: str, calls: str | None = None) -> DataFrame:
+    """What `load_dataset` would reject, by table and rule, without changing any table."""
+    feeds = read_feeds(spark, calls or source, *FEEDS)
+    return loads.rejection_summary(loads.load_dataset(open_database(spark, source), feeds))
 
 
 def add_users(

@@ -97,16 +97,33 @@ JUDGED_RATINGS = f"""
 WITH {judged_ratings()}
 SELECT seq, pos, user_id, movie_id, rate, rule FROM rating_rows"""
 
-LOADED_MOVIES = f"""
-WITH {_stored_or_accepted("users", JUDGED_USERS)},
+_WHOLE_LOAD = f"""
+{_stored_or_accepted("users", JUDGED_USERS)},
 {_stored_or_accepted("director", JUDGED_DIRECTORS)},
 {_stored_or_accepted("actor", JUDGED_ACTORS)},
 {_stored_or_accepted("producer", JUDGED_PRODUCERS)},
-{_stored_or_accepted(
-    "movie", _judged_movies("all_director", "all_producer"), "id, name, release_date")},
-new_credits AS (FROM ({_judged_casts("all_movie", "all_actor")}) WHERE rule IS NULL),
+movie_rows AS ({_judged_movies("all_director", "all_producer")}),
+{_stored_or_accepted("movie", "FROM movie_rows", "id, name, release_date")},
+credit_rows AS ({_judged_casts("all_movie", "all_actor")}),
 {judged_watches("all_users", "all_movie")},
-{judged_ratings("all_users", "all_movie")},
+{judged_ratings("all_users", "all_movie")}"""
+
+REJECTS_BY_RULE = f"""
+WITH {_WHOLE_LOAD}
+SELECT table_name, rule, count(*) AS rows, count(DISTINCT seq) AS calls, min(seq) AS first_seq
+FROM (SELECT 'users' AS table_name, seq, rule FROM ({JUDGED_USERS})
+      UNION ALL SELECT 'director', seq, rule FROM ({JUDGED_DIRECTORS})
+      UNION ALL SELECT 'actor', seq, rule FROM ({JUDGED_ACTORS})
+      UNION ALL SELECT 'producer', seq, rule FROM ({JUDGED_PRODUCERS})
+      UNION ALL SELECT 'movie', seq, rule FROM movie_rows
+      UNION ALL SELECT 'movie_actor', seq, rule FROM credit_rows
+      UNION ALL SELECT 'user_movie', seq, rule FROM watch_rows
+      UNION ALL SELECT 'movie_rate', seq, rule FROM rating_rows)
+WHERE rule IS NOT NULL GROUP BY ALL"""
+
+LOADED_MOVIES = f"""
+WITH {_WHOLE_LOAD},
+new_credits AS (FROM credit_rows WHERE rule IS NULL),
 {movies_with_totals("films", "all_movie", ALL_WATCHES, ALL_RATINGS)}
 SELECT id, name, release_date,
        (SELECT count(*) FROM movie_actor WHERE movie_id = films.id)

@@ -11,7 +11,7 @@ from watchstats.jobs import output_folder
 from watchstats.models import segments, subscriptions, suspicious_raters
 from watchstats.models.genres import suggest_genres
 from watchstats.models.ratings import fit_rating_model
-from watchstats.models.recommendations import Recommender
+from watchstats.models.recommendations import fit_recommender
 from watchstats.operators.calls import incoming_rows
 from watchstats.plans.joins import lookup
 from watchstats.schema import INSERT_CALLS
@@ -37,7 +37,7 @@ def recommend_movies(
     Writes the tables `recommendations` and `recommendation_hits`, and logs the latter.
     """
     output = output_folder(spark, output)
-    model = Recommender(open_database(spark, source))
+    model = fit_recommender(open_database(spark, source))
     results = write_changes(Database(spark).put(recommendations=model.recommend()), output)
     hits = model.hits(results["recommendations"], _incoming(spark, calls or source, "user_movie"))
     results = commit(results.put(recommendation_hits=hits), output)

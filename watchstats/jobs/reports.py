@@ -96,9 +96,10 @@ def register_reports(spark: SparkSession, source: str) -> DataFrame:
     table_functions.register_reports(db)
     return spark.sql(
         """
-        SELECT p.id, p.name, count(1) AS movies, max(c.rate) AS best_rate
+        -- Grouping by the joined column itself would keep Spark from splitting a hot producer.
+        SELECT max(p.id) AS id, p.name, count(1) AS movies, max(c.rate) AS best_rate
         FROM {producer} AS p, LATERAL producer_catalog(p.id) AS c
-        GROUP BY p.id, p.name
+        GROUP BY ~p.id, p.name
         """,
         producer=db["producer"],
     )

@@ -4,6 +4,10 @@ The SQL modules say what a job returns in the plainest way, with no regard for s
 views named after the tables and feeds, and the tests hold each job to its statement.
 """
 
+CALL_DAY = "make_timestamp(epoch_us(called_at))::DATE"
+
+_EARLIER_FAULT = "pos > min(pos) FILTER (fault IS NOT NULL) OVER (PARTITION BY seq)"
+
 
 def rounded_mean(score: str) -> str:
     """Aggregate: the mean to one decimal, with halves away from zero."""
@@ -40,7 +44,7 @@ def judged_watches(users: str = "users", movies: str = "movie") -> str:
         SELECT seq, pos::INT AS pos, user_id, movie_ids[pos] AS movie_id,
                seen_mins[pos] AS seen_min, {parsed_date("watch_dates[pos]")} AS watch_date,
                {CALL_DAY} AS log_date,
-               EXISTS (FROM unnest(watch_dates) t(d) WHERE {bad_date("d")}) AS void
+               list_contains([{bad_date("d")} FOR d IN watch_dates], true) AS void
         FROM watch_calls, unnest(generate_series(1, len(movie_ids))) p(pos)),
     watch_faults AS (
         SELECT *, CASE WHEN user_id IS NULL OR movie_id IS NULL OR seen_min IS NULL THEN 'not_null'
@@ -74,11 +78,6 @@ def judged_ratings(users: str = "users", movies: str = "movie") -> str:
     new_ratings AS (FROM rating_rows WHERE rule IS NULL)"""
 
 
-CALL_DAY = "make_timestamp(epoch_us(called_at))::DATE"
-
-_EARLIER_FAULT = """count(fault) OVER (
-    PARTITION BY seq ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > 0"""
-
 FILMS = movies_with_totals("films", "movie", "user_movie", "movie_rate")
 
 ALL_WATCHES = "(SELECT movie_id FROM user_movie UNION ALL SELECT movie_id FROM new_watches)"

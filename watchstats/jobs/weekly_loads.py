@@ -97,7 +97,9 @@ def _weeks(feeds: Mapping[str, DataFrame]) -> list[date]:
 def _control_totals(db: Database, week: date, following: date) -> DataFrame:
     log = db["user_log"].filter(f"log_date >= DATE '{week}' AND log_date < DATE '{following}'")
     amounts = [
-        log.selectExpr("int(actions = 'watch') AS watch_logs", "int(actions = 'rate') AS rate_logs"),
+        log.selectExpr(
+            "int(actions = 'watch') AS watch_logs", "int(actions = 'rate') AS rate_logs"
+        ),
         db["user_movie"].selectExpr("1 AS watch_rows"),
         db["movie_rate"].selectExpr("1 AS rating_rows"),
         db["movie"].selectExpr("attendee AS attendee_total"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchstats.plans.joins import lookup
+from watchstats.plans.joins import lookup, spread
 from watchstats.plans.ordering import top_per_group
 from watchstats.plans.staging import stage, stage_counted
 
@@ -44,16 +44,15 @@ def suggest_genres(catalog: DataFrame, new_movies: DataFrame) -> DataFrame:
         "token", "genre", "log1p(count / padding) AS evidence"
     )
 
-    tokens = new_movies.selectExpr("seq", _TOKENS)
-    known = lookup(tokens, vocabulary.select("token"), "token", "left_semi").selectExpr(
-        "*", "count(1) OVER (PARTITION BY seq) AS tokens"
-    )
+    tokens = lookup(new_movies.selectExpr("seq", _TOKENS), vocabulary, "token", "left_semi")
+    known = spread(tokens, "seq").selectExpr("*", "count(1) OVER (PARTITION BY seq) AS tokens")
+    # Both joins always match. As outer joins, they make Spark stream the spread-out side.
     matches = (
-        lookup(known, evidence, "token")
+        lookup(known, evidence, "token", "left")
         .groupBy("seq", "genre", "tokens")
         .agg(F.expr("sum(evidence) AS evidence"))
     )
-    scored = lookup(matches, genres, "genre").selectExpr(
+    scored = lookup(matches, genres, "genre", "left").selectExpr(
         "seq", "genre", "prior + tokens * token_cost + evidence AS score"
     )
     best = top_per_group(scored, "seq", "score DESC, genre", 1).selectExpr("seq", "genre AS _best")

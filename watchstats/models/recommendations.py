@@ -6,18 +6,20 @@ viewers. A user with little history leans on overall popularity instead.
 
 Within a genre every user therefore has the same order of movies. Movies are ranked once, on a
 *shelf* per genre and one for the whole catalog. A user who has seen `s` movies of a shelf finds
-their best `n` unseen ones in its first `s + n` places. That gives the exact best `n` of the whole
-catalog for work that is linear in the watches.
+their best `n` unseen ones in its first `s + n` positions. That gives the exact best `n` of the
+whole catalog for work that is linear in the watches.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchstats.database import Database
 from watchstats.operators.audience import user_movie_activity
-from watchstats.plans.joins import lookup, union_all
+from watchstats.plans.joins import lookup, spread, union_all
 from watchstats.plans.ordering import running_sums, top_per_group
 from watchstats.plans.staging import stage, stage_counted
 from watchstats.schema import MAX_SCORE
@@ -29,104 +31,111 @@ POPULARITY_WEIGHT = 4
 RATING_WEIGHT = 0.5
 
 _CATALOG = "'catalog'"
-_PLACES_PER_ROW = 1024
+_POSITIONS_PER_ROW = 1024
 
 
+@dataclass(frozen=True)
 class Recommender:
-    """Tastes and shelves learned from the stored watches and ratings."""
-
-    def __init__(self, db: Database):
-        self._users = db.keyed("users", "user_id")
-        movies = db.keyed("movie", "movie_id", "concat_ws(':', 'genre', genre) AS shelf")
-        verdict = f"greatest(-1, least(1, 2 * score_sum / ({MAX_SCORE} * ratings) - 1))"
-        self._history = stage(
-            lookup(user_movie_activity(db), movies, "movie_id").selectExpr(
-                *("user_id", "movie_id", "shelf", "watches > 0 AS seen"),
-                f"int(watches > 0) + if(ratings > 0, {RATING_WEIGHT}D * {verdict}, 0) AS vote",
-            )
-        )
-        audiences = self._history.groupBy("movie_id").agg(F.expr("count_if(seen) AS viewers"))
-        stock = stage(
-            movies.join(audiences, "movie_id", "left")
-            .fillna(0)
-            .withColumn("shelf", F.expr(f"explode(array(shelf, {_CATALOG}))"))
-        )
-        ranked = running_sums(stock, "shelf", [F.desc("viewers"), "movie_id"], {"position": "1"})
-        sizes = stock.groupBy("shelf").agg(F.expr("greatest(sum(viewers), 1) AS shelf_viewers"))
-        self._shelves = lookup(ranked, sizes, "shelf").selectExpr(
-            "shelf", "position", "movie_id", "viewers / shelf_viewers AS share"
-        )
+    """What was learned from the stored watches and ratings.
+
+    * `shelves`: `shelf`, `position`, `movie_id` and its `viewers`.
+    * `tastes`: per user and shelf, the movies `seen` and the `pull` of one viewer on the score.
+    * `watched`: the `user_id` and `movie_id` that must not be recommended.
+    """
+
+    shelves: DataFrame
+    tastes: DataFrame
+    watched: DataFrame
 
     def recommend(self, n: int = 10) -> DataFrame:
         """`user_id`, `place`, `movie_id` and `score` of every user's best `n` unseen movies."""
-        genres = stage(
-            self._history.groupBy("user_id", "shelf").agg(
-                F.expr("count_if(seen) AS seen"), F.expr("greatest(sum(vote), 0) AS votes")
-            )
-        )
-        overall = genres.groupBy("user_id").agg(
-            F.expr("sum(seen) AS seen"), F.expr("sum(votes) AS votes")
-        )
-        users = (
-            self._users.join(overall, "user_id", "left")
-            .fillna(0)
-            .selectExpr("user_id", "seen", f"votes + {POPULARITY_WEIGHT} AS all_votes")
-        )
-        by_popularity = users.selectExpr(
-            "user_id", f"{_CATALOG} AS shelf", "seen", f"{POPULARITY_WEIGHT} / all_votes AS weight"
-        )
-        # On its own shelf a movie also gets what the catalog shelf would give it.
-        market = stage(genres.groupBy("shelf").agg(F.expr("sum(seen) AS shelf_viewers")))
-        all_viewers = market.selectExpr("greatest(sum(shelf_viewers), 1)").first()[0]
-        weight = f"(votes + {POPULARITY_WEIGHT} * shelf_viewers / {all_viewers}) / all_votes"
-        tasted = lookup(genres.filter("votes > 0"), users.drop("seen"), "user_id")
-        by_taste = lookup(tasted, market, "shelf").selectExpr(
-            "user_id", "shelf", "seen", f"{weight} AS weight"
+        # Position `seen + n` of any shelf has `n` unseen movies at or above it, so its score is a
+        # floor under the user's list. Most offers from their other shelves fall below it.
+        deepest = self.tastes.withColumn("position", F.col("seen") + n)
+        floors = (
+            lookup(deepest, self.shelves, ["position", "shelf"])
+            .groupBy("user_id")
+            .agg(F.expr("max(pull * viewers) AS floor"))
         )
-        return self._best_unseen(by_popularity.unionByName(by_taste), n)
+        return self._best_unseen(lookup(self.tastes, floors, "user_id", "left").fillna(0), n)
 
     def most_popular(self, users: DataFrame, n: int = 10) -> DataFrame:
         """The baseline to beat: for each of `users`, the unseen movies with the most viewers."""
-        seen = self._history.groupBy("user_id").agg(F.expr("count_if(seen) AS seen"))
-        visits = users.join(seen, "user_id", "left").selectExpr(
-            "user_id", f"{_CATALOG} AS shelf", "coalesce(seen, 0) AS seen", "1D AS weight"
-        )
-        return self._best_unseen(visits, n)
+        visits = self.tastes.filter(f"shelf = {_CATALOG}").join(users, "user_id", "left_semi")
+        return self._best_unseen(visits.withColumns({"pull": F.lit(1.0), "floor": F.lit(0.0)}), n)
 
     def hits(self, recommendations: DataFrame, later_watches: DataFrame, n: int = 10) -> DataFrame:
         """How many recommended movies their users went on to watch, beside the baseline's count."""
         later = stage(later_watches.select("user_id", "movie_id").dropna().distinct())
-        active = self._users.join(later.select("user_id").distinct(), "user_id")
-        lists = {"hits": recommendations, "baseline_hits": self.most_popular(active, n)}
-        offered = union_all(
-            rows.selectExpr("user_id", "movie_id", f"'{name}' AS list") for name, rows in lists.items()
+        baseline = self.most_popular(later.select("user_id").distinct(), n)
+        offered = recommendations.selectExpr("*", "true AS ours").unionByName(
+            baseline.selectExpr("*", "false AS ours")
         )
         return offered.join(later, ["user_id", "movie_id"]).selectExpr(
-            *(f"count_if(list = '{name}') AS {name}" for name in lists)
+            "count_if(ours) AS hits", "count_if(NOT ours) AS baseline_hits"
         )
 
     def _best_unseen(self, visits: DataFrame, n: int) -> DataFrame:
-        """Take `seen + n` places off each shelf that a user visits, and keep their best `n`."""
-        visits, deepest = stage_counted(visits.withColumn("depth", F.col("seen") + n), "max(depth)")
-        shelves = stage(self._shelves.filter(f"position <= {deepest}"))
-        # A deep visit is spread over rows, and these over tasks, before its places are listed.
-        places = (
-            visits.selectExpr("*", f"explode(sequence(1L, depth, {_PLACES_PER_ROW})) AS start")
-            .repartition("user_id", "start")
-            .selectExpr(
-                *("user_id", "shelf", "weight"),
-                f"explode(sequence(start, least(depth, start + {_PLACES_PER_ROW - 1}))) AS position",
-            )
-        )
-        offers = lookup(places, shelves, ["shelf", "position"]).selectExpr(
-            "user_id", "movie_id", "weight * share AS score"
+        """Take `seen + n` positions off each shelf that a user visits, and keep their best `n`."""
+        # A deep visit is cut into rows, which go to different tasks, before it is listed.
+        starts = f"explode(sequence(1L, seen + {n}, {_POSITIONS_PER_ROW})) AS start"
+        listed = f"explode(sequence(start, least(seen + {n}, start + {_POSITIONS_PER_ROW - 1})))"
+        stretches = spread(visits.selectExpr("*", starts), "user_id", "start")
+        positions = stretches.withColumn("position", F.expr(listed))
+        offers = (
+            lookup(positions, self.shelves, ["position", "shelf"])
+            .filter("pull * viewers >= floor")
+            .selectExpr("user_id", "movie_id", "pull * viewers AS score")
         )
-        watched = self._history.filter("seen").select("user_id", "movie_id", "seen")
         unseen = (
-            union_all([offers, watched], fill=True)
+            union_all([offers, self.watched], fill=True)
             .groupBy("user_id", "movie_id")
-            .agg(F.expr("max(score) AS score"), F.expr("count(seen) AS seen"))
-            .filter("seen = 0")
+            .agg(F.expr("max(score) AS score"), F.expr("bool_or(score IS NULL) AS watched"))
+            .filter("NOT watched")
         )
         best = top_per_group(unseen, "user_id", "score DESC, movie_id", n)
         return best.select("user_id", "place", "movie_id", "score")
+
+
+def fit_recommender(db: Database) -> Recommender:
+    """Rank the movies and learn every stored user's taste, also of those with no activity."""
+    movies = db.keyed("movie", "movie_id", "concat_ws(':', 'genre', genre) AS shelf")
+    verdict = f"greatest(-1, least(1, 2 * score_sum / ({MAX_SCORE} * ratings) - 1))"
+    history, all_viewers = stage_counted(
+        lookup(user_movie_activity(db), movies, "movie_id").selectExpr(
+            *("user_id", "movie_id", "shelf", "watches > 0 AS seen"),
+            f"int(watches > 0) + if(ratings > 0, {RATING_WEIGHT}D * {verdict}, 0) AS vote",
+        ),
+        "count_if(seen)",
+    )
+    audiences = history.groupBy("movie_id").agg(F.expr("count_if(seen) AS viewers"))
+    stock = stage(movies.join(audiences, "movie_id", "left").fillna(0))
+    tastes = _tastes(db.keyed("users", "user_id"), history, stock, max(all_viewers, 1))
+    watched = history.filter("seen").select("user_id", "movie_id")
+    return Recommender(stage(_shelves(stock)), stage(tastes), watched)
+
+
+def _shelves(stock: DataFrame) -> DataFrame:
+    twice = stock.withColumn("shelf", F.expr(f"explode(array(shelf, {_CATALOG}))"))
+    return running_sums(twice, "shelf", [F.desc("viewers"), "movie_id"], {"position": "1"})
+
+
+def _tastes(users: DataFrame, history: DataFrame, stock: DataFrame, all_viewers: int) -> DataFrame:
+    genres = history.groupBy("user_id", "shelf").agg(
+        F.expr("count_if(seen) AS seen"), F.expr("greatest(sum(vote), 0) AS votes")
+    )
+    sizes = stock.groupBy("shelf").agg(F.expr("greatest(sum(viewers), 1) AS shelf_viewers"))
+    catalog = users.selectExpr("user_id", f"{_CATALOG} AS shelf", "0D AS votes")
+    of_user = "OVER (PARTITION BY user_id)"
+    attraction = f"coalesce(votes / shelf_viewers, 0) + {POPULARITY_WEIGHT} / {all_viewers}"
+    return (
+        union_all([lookup(genres, sizes, "shelf"), catalog], fill=True)
+        .selectExpr(
+            *("user_id", "shelf", "votes"),
+            f"coalesce(seen, sum(seen) {of_user}, 0) AS seen",
+            f"({attraction}) / (sum(votes) {of_user} + {POPULARITY_WEIGHT}) AS pull",
+            f"bool_or(shelf = {_CATALOG}) {of_user} AS stored",
+        )
+        .filter(f"stored AND (votes > 0 OR shelf = {_CATALOG})")
+        .drop("votes", "stored")
+    )

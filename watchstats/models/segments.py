@@ -35,7 +35,9 @@ def viewer_segments(db: Database, segments: int = 8, seed: int = 1) -> DataFrame
 
 
 def _taste_vectors(counts: DataFrame, axes: list[str]) -> DataFrame:
-    shares = (f"sum(if(axis = {i}, genre_count, 0)) / sum(genre_count)" for i in range(len(axes) + 1))
+    """Axis 0 takes the genres that are not in `axes`."""
+    share = "sum(if(axis = {}, genre_count, 0)) / sum(genre_count)"
+    shares = map(share.format, range(len(axes) + 1))
     tastes = (
         counts.withColumn("axis", F.array_position(F.lit(axes), F.col("genre")))
         .groupBy("user_id")

@@ -34,8 +34,8 @@ def rater_profiles(db: Database) -> DataFrame:
         .selectExpr("movie_id", "ratings AS all_ratings", "score_sum / ratings AS mean")
         .join(db.keyed("movie", "movie_id"), "movie_id")
     )
-    others = "(all_ratings - excess)"
-    shift = f"if({others} >= {MIN_OTHER_RATINGS}, excess * (score_sum / ratings - mean) / {others}, 0)"
+    pull = "excess * (score_sum / ratings - mean) / (all_ratings - excess)"
+    shift = f"if(all_ratings - excess >= {MIN_OTHER_RATINGS}, {pull}, 0)"
     profiles = stage(
         lookup(user_movie_activity(db).filter("ratings > 0"), movies, "movie_id")
         .selectExpr("*", "ratings - int(watches > 0) AS excess")
@@ -50,11 +50,10 @@ def rater_profiles(db: Database) -> DataFrame:
         )
         .join(db.keyed("users", "user_id"), "user_id")
     )
-    excess = "(blind_ratings + repeat_ratings)"
-    usual = profiles.selectExpr(f"(nvl(sum{excess}, 0) + 1) / (nvl(sum(ratings), 0) + 2)").first()[0]
-    surprise = (F.expr(excess) - usual * F.col("ratings")) / F.sqrt(
-        usual * (1 - usual) * F.col("ratings")
-    )
+    excess, ratings = F.expr("blind_ratings + repeat_ratings"), F.col("ratings")
+    all_excess, all_ratings = profiles.agg(F.sum(excess), F.sum(ratings)).fillna(0).first()
+    usual = (all_excess + 1) / (all_ratings + 2)
+    surprise = (excess - usual * ratings) / F.sqrt(usual * (1 - usual) * ratings)
     return profiles.select(
         *profiles.drop("worst").columns,
         F.col("worst.movie_id").alias("worst_movie_id"),

@@ -1,7 +1,7 @@
 """Who the viewers are and how they behave.
 
 Watches are first reduced to one row per user and movie, genre, day or month. Windows run only
-over days or months, so the calendar bounds them however busy a user is.
+over a user's genres, days or months, which stay few however much the user watches.
 """
 
 from __future__ import annotations
@@ -84,28 +84,29 @@ def audience_demographics(db: Database) -> DataFrame:
     """Watches, viewers and minutes by genre, gender and decade of age, with every subtotal.
 
     `total_level` adds 4 if genre is left out, 2 for gender and 1 for age. A user has one gender
-    and age, so distinct viewers simply add up over those two: the eight subtotals need one row
-    per user and genre and one per user, not eight distinct counts over the watches.
+    and age, so distinct viewers simply add up over those two, and across genres each user is
+    counted in their first genre only. No subtotal needs a distinct count of its own.
     """
+    traits = ("genre", "gender", "age_decade")
     sums = (F.expr("sum(watches) AS watches"), F.expr("sum(minutes) AS minutes"))
-    per_viewer = (
+    users = db.keyed("users", "user_id", "gender", "age - pmod(age, 10) AS age_decade")
+    cells = (
         lookup(db["user_movie"], db.keyed("movie", "movie_id", "genre"), "movie_id")
         .groupBy("user_id", "genre")
         .agg(F.expr("count(1) AS watches"), F.expr("sum(seen_min) AS minutes"))
-        .groupingSets([["user_id", "genre"], ["user_id"]], "user_id", "genre")
-        .agg(*sums, F.expr("grouping(genre) AS all_genres"))
+        .join(users, "user_id")
+        .selectExpr("*", "row_number() OVER (PARTITION BY user_id ORDER BY genre) AS nth_genre")
+        .groupBy(*traits)
+        .agg(*sums, F.expr("count(1) AS viewers"), F.expr("count_if(nth_genre = 1) AS users"))
     )
-    traits = db.keyed("users", "user_id", "gender", "age - pmod(age, 10) AS age_decade")
-    always = ["all_genres", "genre"]
-    subsets = [always + more for more in ([], ["gender"], ["age_decade"], ["gender", "age_decade"])]
     return (
-        lookup(per_viewer, traits, "user_id")
-        .groupingSets(subsets, *subsets[-1])
-        .agg(*sums, F.expr("count(1) AS viewers"), F.expr("grouping_id() AS left_out"))
-        .selectExpr(
-            "int(4 * all_genres + left_out) AS total_level",
-            *("genre", "gender", "age_decade", "watches", "viewers", "minutes"),
+        cells.cube(*traits)
+        .agg(
+            *sums,
+            F.expr("if(grouping(genre) = 1, sum(users), sum(viewers)) AS viewers"),
+            F.expr("int(grouping_id()) AS total_level"),
         )
+        .select("total_level", *traits, "watches", "viewers", "minutes")
     )
 
 

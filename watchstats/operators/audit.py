@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from watchstats.database import Database
 from watchstats.operators.integrity import check_domain, check_references, check_unique
+from watchstats.operators.totals import movies_with
 from watchstats.plans.joins import union_all
-from watchstats.schema import EXPORTED_TABLES, TABLES
+from watchstats.schema import EXPORTED_TABLES, MOVIE_TOTALS, TABLES
 
 
 def profile_columns(db: Database, tables: Sequence[str] = EXPORTED_TABLES) -> DataFrame:
@@ -70,6 +71,14 @@ def audit_verdicts(
     )
 
 
+def stale_totals(db: Database) -> DataFrame:
+    """The movies whose stored `attendee` or `rate` is not what their facts give, with both."""
+    stored = db["movie"].selectExpr("id", "attendee AS stored_attendee", "rate AS stored_rate")
+    facts = Database(db.spark).put(movie=stored, **{t: db[t] for t in ("user_movie", "movie_rate")})
+    recounted = movies_with(facts, *MOVIE_TOTALS)
+    return recounted.filter("NOT (stored_attendee <=> attendee AND stored_rate <=> rate)")
+
+
 def _audited_rules(table: str) -> list[tuple[str, str]]:
     fields = TABLES[table]
     return [

@@ -65,7 +65,9 @@ def check_not_null(rows: DataFrame, table: str) -> DataFrame:
 
 def check_length(rows: DataFrame, table: str) -> DataFrame:
     """Rows with text over its limit, with `text_length` and `max_length` in code points."""
-    return _offenders(rows, table, "length", text_length="length({name})", max_length="{max_length}")
+    return _offenders(
+        rows, table, "length", text_length="length({name})", max_length="{max_length}"
+    )
 
 
 def check_domain(rows: DataFrame, table: str) -> DataFrame:
@@ -103,9 +105,7 @@ def check_unique(
     losers = lookup(claims, contested_values(claims, column, stored, order), column).filter(
         f"NOT {order} <=> winner_{order}"
     )
-    return losers.selectExpr(
-        *rows.columns, f"'{column}' AS column_name", "stored_id", f"winner_{order}", "'unique' AS rule"
-    )
+    return losers.selectExpr("*", f"'{column}' AS column_name", "'unique' AS rule")
 
 
 def contested_values(
@@ -166,7 +166,7 @@ def _offenders(rows: DataFrame, table: str, rule: str, **details: str) -> DataFr
         return rows.limit(0).selectExpr("*", "'' AS column_name", *blanks, f"'{rule}' AS rule")
 
     def fault(field: Field, condition: str) -> str:
-        values = "".join(f", {sql.format(**vars(field))} AS {name}" for name, sql in details.items())
+        values = "".join(f", {sql.format(**vars(field))} AS {key}" for key, sql in details.items())
         return f"if({condition}, struct('{field.name}' AS column_name{values}), NULL)"
 
     faults = ", ".join(fault(field, condition) for field, condition in conditions.items())

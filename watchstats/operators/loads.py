@@ -28,7 +28,7 @@ from watchstats.operators.integrity import (
 )
 from watchstats.operators.totals import refresh_totals, store_totals
 from watchstats.plans.concurrency import map_together
-from watchstats.plans.joins import lookup
+from watchstats.plans.joins import lookup, union_all
 from watchstats.plans.staging import stage
 from watchstats.schema import INSERT_CALLS, KEYED_TABLES, MOVIE_TOTALS, columns_of
 
@@ -39,6 +39,8 @@ LOAD_WAVES = (
     ("movie_actor", "user_movie", "movie_rate"),
 )
 
+_REJECTED = "rejected_"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -112,6 +114,25 @@ def load_dataset(
     return db
 
 
+def rejection_summary(db: Database) -> DataFrame:
+    """Per table of rejects and rule: the rejected `rows`, their `calls`, and the first `seq`."""
+    rejects = [
+        db[name].selectExpr(f"'{name.removeprefix(_REJECTED)}' AS table_name", "rule", "seq")
+        for name in db.tables
+        if name.startswith(_REJECTED)
+    ]
+    nothing = db.spark.range(0).selectExpr("'' AS table_name", "'' AS rule", "id AS seq")
+    return (
+        union_all([nothing, *rejects])
+        .groupBy("table_name", "rule")
+        .agg(
+            F.expr("count(1) AS rows"),
+            F.expr("count(DISTINCT seq) AS calls"),
+            F.expr("min(seq) AS first_seq"),
+        )
+    )
+
+
 def complete_export(db: Database, as_of: date | None = None) -> Database:
     """Derive what an export lacks: each movie's totals, and a log row for every stored fact."""
     log = log_activity(db["user_movie"], db["movie_rate"], as_of)
@@ -188,15 +209,14 @@ def _load_wave(
     accepted = {table: rows.filter("rule IS NULL") for table, rows in judged.items()}
 
     watches, ratings = accepted.get("user_movie"), accepted.get("movie_rate")
-    if watches is not None or ratings is not None:
-        db = refresh_totals(db, watches, ratings)
+    db = refresh_totals(db, watches, ratings)
     if watches is not None:
         db = db.append("user_log", log_watches(watches, as_of))
     if ratings is not None:
         db = db.append("user_log", log_ratings(ratings, as_of))
     for table, (_, last_id) in verdicts.items():
         db = db.append(table, accepted[table].select(columns_of(table)))
-        db = db.append(f"rejected_{table}", judged[table].filter("rule IS NOT NULL"))
+        db = db.append(_REJECTED + table, judged[table].filter("rule IS NOT NULL"))
         if last_id is not None:
             db = use_up_ids(db, table, last_id)
     return db, judged

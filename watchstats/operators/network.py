@@ -166,6 +166,5 @@ def _search_lane(credits: pa.Table) -> pa.Table:
             if actor not in degrees:
                 degrees[actor] = degree + 1
                 queue.extend((other, degree + 1) for other in movies_of[actor])
-    return pa.table(
-        {"actor_id": pa.array(list(degrees), pa.int64()), "degree": pa.array(degrees.values(), pa.int32())}
-    )
+    schema = pa.schema({"actor_id": pa.int64(), "degree": pa.int32()})
+    return pa.table([list(degrees), list(degrees.values())], schema=schema)

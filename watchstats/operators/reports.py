@@ -3,6 +3,9 @@
 Eight of them answer for one movie, user, director, actor, producer or genre. Called without that
 key they answer for all at once; an unknown key, or None, gives no rows. Repeated watches, credits
 and names give repeated rows unless a report says otherwise, and text always compares exactly.
+
+Most names are attached by plain joins to the stored tables. Spark can split a hot key in those as
+they are, and it carries a filter on the report's key to the scans on both sides.
 """
 
 from __future__ import annotations
@@ -49,7 +52,7 @@ def rated_history(db: Database, user_id: Key = ALL) -> DataFrame:
         "id AS movie_id", "name AS movie", "rate AS movie_rate"
     )
     lines = lookup(informed, movies, "movie_id").drop("movie_id").distinct()
-    return lookup(lines, _user_names(db), "user_id").selectExpr(
+    return lines.join(_user_names(db), "user_id").selectExpr(
         "user_id AS id", "first_name", "last_name", "movie", "user_rate", "movie_rate"
     )
 
@@ -71,7 +74,7 @@ def director_filmography(db: Database, director_id: Key = ALL) -> DataFrame:
 def actor_filmography(db: Database, actor_id: Key = ALL) -> DataFrame:
     """An actor's credits with each movie's director, producer and rate."""
     actors = db.keyed("actor", "actor_id", "first_name", "last_name")
-    credits = lookup(_only(db["movie_actor"], "actor_id", actor_id), actors, "actor_id")
+    credits = _only(db["movie_actor"], "actor_id", actor_id).join(actors, "actor_id")
     movies = _with_makers(db, movies_with(db, "rate")).withColumnRenamed("id", "movie_id")
     return lookup(credits, movies, "movie_id").selectExpr(
         "actor_id AS id",
@@ -101,8 +104,8 @@ def genre_catalog(db: Database, genre: Key = ALL) -> DataFrame:
 
 def favorite_genre(db: Database, user_id: Key = ALL) -> DataFrame:
     """The genre that a user watched most often. Null is a genre and can win."""
-    counts = genre_counts(_only(db["user_movie"], "user_id", user_id), db)
-    return lookup(most_watched_genre(counts), _user_names(db), "user_id").selectExpr(
+    favorites = most_watched_genre(genre_counts(_only(db["user_movie"], "user_id", user_id), db))
+    return favorites.join(_user_names(db), "user_id").selectExpr(
         "user_id AS id", "first_name", "last_name", "genre", "genre_count"
     )
 
@@ -248,8 +251,8 @@ def _producer_names(db: Database) -> DataFrame:
 
 
 def _named_watches(db: Database, watches: DataFrame) -> DataFrame:
-    titled = lookup(watches, db.keyed("movie", "movie_id", "name AS movie"), "movie_id")
-    return lookup(titled, _user_names(db), "user_id").selectExpr(
+    titled = watches.join(db.keyed("movie", "movie_id", "name AS movie"), "movie_id")
+    return titled.join(_user_names(db), "user_id").selectExpr(
         "movie_id", "user_id AS id", "first_name", "last_name", "movie"
     )
 
@@ -261,4 +264,4 @@ def _with_makers(db: Database, movies: DataFrame) -> DataFrame:
         "first_name AS director_first_name",
         "last_name AS director_last_name",
     )
-    return lookup(lookup(movies, directors, "director_id"), _producer_names(db), "producer_id")
+    return movies.join(directors, "director_id").join(_producer_names(db), "producer_id")

@@ -41,12 +41,9 @@ def movie_scorecard(db: Database) -> DataFrame:
             F.expr("sum(if(watches > 0, score_sum, 0)) AS viewer_sum"),
         )
     )
-    # A movie has one row per distinct number of minutes here, however often it was watched.
+    lengths = db["user_movie"].groupBy("movie_id", "seen_min").count()
     finished = (
-        db["user_movie"]
-        .groupBy("movie_id", "seen_min")
-        .count()
-        .join(db.keyed("movie", "movie_id", "duration"), "movie_id")
+        lookup(lengths, db.keyed("movie", "movie_id", "duration"), "movie_id")
         .groupBy("movie_id")
         .agg(F.expr("sum(if(seen_min >= duration, count, 0)) AS finished"))
     )
@@ -114,7 +111,7 @@ def genre_ranking(db: Database) -> DataFrame:
             F.expr("sum(score_sum) / sum(ratings) AS mean_score"),
         )
     )
-    return with_shared_places(stage(summary), "attendee").select(*summary.columns, "place")
+    return with_shared_places(stage(summary), "attendee")
 
 
 def weekly_genre_charts(db: Database, n: int = 3) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from watchstats.database import Database
 from watchstats.functions.means import rounded_mean
-from watchstats.plans.joins import union_all
-from watchstats.schema import columns_of
+from watchstats.plans.staging import stage
+from watchstats.schema import MOVIE_TOTALS, columns_of
 
 # The table that keeps each movie's exact sum and count of scores beside the rounded rate,
 # so that a new batch never has to read the old ratings again.
@@ -83,21 +83,20 @@ def store_totals(db: Database, *totals: str) -> Database:
 
 
 def refresh_totals(db: Database, watches: DataFrame | None, ratings: DataFrame | None) -> Database:
-    """Count new facts into the totals that `db` stores. Only the touched movies are rewritten.
+    """Count new facts into the totals that `db` stores, before the facts are appended.
 
-    Call it before the facts are appended.
+    Only the movies whose totals change are written again.
     """
-    movie, counted = db["movie"], []
-    if watches is not None and "attendee" in movie.columns:
+    kept = [total for total in MOVIE_TOTALS if total in db["movie"].columns]
+    if not kept or (watches is None and ratings is None):
+        return db
+    movie = db["movie"].withColumn("_before", F.struct(*kept))
+    if watches is not None and "attendee" in kept:
         movie = update_attendance(movie, watches)
-        counted.append(watches)
-    if ratings is not None and "rate" in movie.columns:
+    if ratings is not None and "rate" in kept:
         db = store_totals(db, "rate")
-        totals = add_scores(db[SCORE_TOTALS], ratings)
+        totals = stage(add_scores(db[SCORE_TOTALS], ratings))
         db = db.upsert(SCORE_TOTALS, totals, ["movie_id"])
         movie = update_ratings(movie, totals)
-        counted.append(ratings)
-    if not counted:
-        return db
-    touched = union_all(facts.selectExpr("movie_id AS id") for facts in counted).distinct()
-    return db.upsert("movie", movie.join(touched, "id", "left_semi"), ["id"])
+    changed = movie.filter(F.struct(*kept) != F.col("_before")).drop("_before")
+    return db.upsert("movie", changed, ["id"])

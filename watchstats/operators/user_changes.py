@@ -6,13 +6,15 @@ that they break: `unknown_user`, `length`, `not_null`, `domain` or `unique`.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchstats.database import Database
 from watchstats.operators.email_claims import refused_claims
 from watchstats.operators.integrity import apply_defaults, assign_ids, breaks, use_up_ids
-from watchstats.operators.loads import Load
+from watchstats.operators.loads import Load, load_dataset
 from watchstats.plans.components import TASK_ROWS
 from watchstats.plans.joins import lookup
 from watchstats.plans.staging import stage
@@ -47,6 +49,14 @@ def replay_user_calls(db: Database, calls: DataFrame, task_rows: int = TASK_ROWS
     return _apply(use_up_ids(db, "users", last_id), settled)
 
 
+def apply_all_calls(db: Database, feeds: Mapping[str, DataFrame]) -> Database:
+    """Like `load_dataset`, but with patches and renames: the account calls are replayed first."""
+    others = dict(feeds)
+    if "user_calls" in others:
+        db = replay_user_calls(db, others.pop("user_calls")).db
+    return load_dataset(db, others)
+
+
 def track_edits(db: Database) -> Database:
     """Give `db` an empty table of edit versions, unless it has one."""
     columns = ["id", *(f"{name}_seq" for name in _PROFILE), "last_seq"]

@@ -12,6 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# For each type of key, a cheap function that keeps different keys different.
+_ONE_TO_ONE = {"bigint": "~{}", "int": "~{}", "double": "-{}", "string": "binary({})"}
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -21,14 +24,14 @@ def lookup(
     Adaptive execution splits a hot key over many tasks, but only in a join that has a shuffle of
     its own on both sides and whose partitioning no later step reuses. A plain join to a per-key
     aggregate fails the first condition, and one followed by `groupBy(key)` fails the second.
-    Joining on a hash of the key as well meets both, and changes no result.
+    Joining on a one-to-one function of the key meets both, and changes no result.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    spread = f"hash({', '.join(keys)}) AS _spread"
-    joined = rows.selectExpr("*", spread).join(
-        table.selectExpr("*", spread), [*keys, "_spread"], how
-    )
-    return joined.drop("_spread")
+    first, *others = keys = [on] if isinstance(on, str) else list(on)
+    image = _ONE_TO_ONE[dict(rows.dtypes)[first]].format
+    matches = [f"{image(first)} = {image(f'_{first}')}", *(f"{key} = _{key}" for key in others)]
+    renamed = {key: f"_{key}" for key in keys}
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how)
+    return joined.drop(*renamed.values())
 
 
 def tiled_pairs(rows: DataFrame, bucket: str, member: str, tile: int = 256) -> DataFrame:
@@ -52,6 +55,14 @@ def tiled_pairs(rows: DataFrame, bucket: str, member: str, tile: int = 256) -> D
     return matches.filter(f"a.{member} < b.{member}").select("a", "b")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply.
+
+    Adaptive execution sizes tasks by their input, and would give such rows far too few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def same_values(left: str, right: str, columns: Sequence[str]) -> Column:
     """A join condition between two aliases under which null equals null."""
     return F.expr(" AND ".join(f"{left}.{name} <=> {right}.{name}" for name in columns))

@@ -11,9 +11,7 @@ from watchstats.plans.joins import lookup
 from watchstats.plans.staging import stage
 
 
-def number_rows(
-    rows: DataFrame, order: str, name: str, after: int = 0
-) -> tuple[DataFrame, int]:
+def number_rows(rows: DataFrame, order: str, name: str, after: int = 0) -> tuple[DataFrame, int]:
     """Number rows consecutively from `after + 1` by a column that has no value twice.
 
     Each task sorts and numbers one range of `order`. Only the size of each range is collected,

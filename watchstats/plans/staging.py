@@ -33,12 +33,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/watchstats/{label}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
-    """Write `rows` to a new scratch folder and read them back, in `session` if one is given.
+def stage(rows: DataFrame) -> DataFrame:
+    """Write `rows` to a new scratch folder and read them back.
 
     The folder is removed when the enclosing `staging_scope` ends, or else with the application.
     """
-    spark = session or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_folder(spark, "staged")
     rows.write.parquet(path)
     folder, scope = Location(spark, path), _staged_in_scope.get()

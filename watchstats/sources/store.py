@@ -15,7 +15,7 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from watchstats.database import Database, Part, Table
+from watchstats.database import Commit, Database, Part, Table
 from watchstats.plans.concurrency import map_together
 from watchstats.schema import EXPORTED_TABLES, TABLES, ddl, exported_fields
 from watchstats.sources.files import Location
@@ -24,9 +24,6 @@ from watchstats.sources.tables import table_path, verify_files
 # Upserts are merged on reading; a table that has gathered more than this many is rewritten.
 MAX_OVERLAY_PARTS = 8
 
-# The mark that holds the number of the commit that a database was read from.
-VERSION = "version"
-
 
 def open_database(spark: SparkSession, folder: str, verify: bool = False) -> Database:
     """The tables in a folder: the last commit of a store, or an export of `<table>.parquet`.
@@ -46,11 +43,11 @@ def read_store(spark: SparkSession, folder: str, version: int | None = None) ->
     tables = {
         name: Table(
             table["schema"],
-            tuple(Part(_resolve(root, part["path"]), tuple(part["key"])) for part in table["parts"]),
+            tuple(Part(_resolve(root, p["path"]), tuple(p["key"])) for p in table["parts"]),
         )
         for name, table in state["tables"].items()
     }
-    return Database(spark, tables, state["marks"])
+    return Database(spark, tables, state["marks"], Commit(root, version))
 
 
 def write_changes(db: Database, folder: str, names: Iterable[str] | None = None) -> Database:
@@ -66,8 +63,6 @@ def write_changes(db: Database, folder: str, names: Iterable[str] | None = None)
 
     def write_table(name: str) -> Table:
         table = db.tables[name]
-        if len(table.overlay) > MAX_OVERLAY_PARTS:
-            table = db.rewrite(name).tables[name]
         return Table(table.schema, tuple(write_part(name, part) for part in table.parts))
 
     changed = [
@@ -83,11 +78,15 @@ def commit(db: Database, folder: str) -> Database:
     """Make `db` the state of the store in `folder`, and return it backed by the written files.
 
     Rows that are already in files, also those of an export elsewhere, are listed and not copied;
-    use `Database.rewrite` for a store that stands alone. A store has one writer at a time.
+    use `Database.rewrite` for a store that stands alone. A store has one writer at a time: if it
+    has moved on since `db` was read from it, this raises `FileExistsError` and changes nothing.
     """
     root = Location(db.spark, folder).absolute()
-    version = _last_version(db.spark, root) + 1
-    db = write_changes(db, root).mark(VERSION, version)
+    follows_on = db.origin and db.origin.folder == root
+    version = 1 + (db.origin.version if follows_on else _last_version(db.spark, root))
+    db = write_changes(db, root)
+    if crowded := [name for name, t in db.tables.items() if len(t.overlay) > MAX_OVERLAY_PARTS]:
+        db = write_changes(db.rewrite(*crowded), root)
     tables = {
         name: {
             "schema": table.schema,
@@ -100,7 +99,24 @@ def commit(db: Database, folder: str) -> Database:
     }
     state = json.dumps({"tables": tables, "marks": db.marks}, indent=1)
     _commit_file(db.spark, root, version).create_text(state)
-    return db
+    return replace(db, origin=Commit(root, version))
+
+
+def unused_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The data folders of a store that its last commit does not list.
+
+    They hold replaced tables and the writes of stopped jobs. Their owner may delete them once no
+    job is writing to the store and no reader needs an earlier commit.
+    """
+    db = read_store(spark, folder)
+    root = db.origin.folder
+    listed = {part.rows for table in db.tables.values() for part in table.parts}
+    present = [
+        f"{root}/{table}/{name}"
+        for table in db.tables
+        for name in Location(spark, f"{root}/{table}").names("*")
+    ]
+    return [path for path in present if path not in listed]
 
 
 def _read_export(spark: SparkSession, folder: str, verify: bool) -> Database:

@@ -8,6 +8,12 @@ from watchstats.plans.concurrency import map_together
 from watchstats.schema import Field, ddl, exported_fields, fields_of
 from watchstats.sources.files import Location
 
+# Times that were written without a zone are taken as UTC.
+_READ_AS = {"timestamp_ntz": "timestamp"}
+
+# A stream works off a backlog in batches of at most this size, so that a crash repeats little.
+MAX_BATCH_BYTES = 64 * 2**30
+
 
 class SchemaMismatch(ValueError):
     """A file or a batch lacks a required column, or has a column of the wrong type."""
@@ -35,7 +41,8 @@ def read_calls(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 def read_feeds(spark: SparkSession, folder: str, *feeds: str) -> dict[str, DataFrame]:
     """Several call feeds in a folder, by name."""
-    return dict(zip(feeds, map_together(spark, lambda feed: read_calls(spark, folder, feed), feeds)))
+    frames = map_together(spark, lambda feed: read_calls(spark, folder, feed), feeds)
+    return dict(zip(feeds, frames))
 
 
 def verify_files(spark: SparkSession, path: str, table: str) -> None:
@@ -46,9 +53,11 @@ def verify_files(spark: SparkSession, path: str, table: str) -> None:
     """
     merged = spark.read.option("mergeSchema", "true").parquet(path)
     fields = _matching_fields(dict(merged.dtypes), table, path)
-    if Location(spark, path).is_file():
-        return
     required = [field.name for field in fields if field.required]
+    # For sound files, Parquet's statistics answer this without reading any rows.
+    gaps = merged.filter(" OR ".join(f"{name} IS NULL" for name in required))
+    if Location(spark, path).is_file() or gaps.isEmpty():
+        return
     filled = merged.groupBy("_metadata.file_path").agg(dict.fromkeys(required, "count"))
     hollow = filled.filter(" OR ".join(f"`count({name})` = 0" for name in required))
     for (file,) in hollow.select("file_path").toLocalIterator():
@@ -68,6 +77,8 @@ def stream_table(
     reader = spark.readStream.schema(ddl(exported_fields(table)))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     path = table_path(folder, table)
     if Location(spark, path).is_file():
         # A file stream takes a folder or a glob, so a single file is named by a glob.
@@ -81,7 +92,7 @@ def _matching_fields(found: dict[str, str], table: str, origin: str) -> tuple[Fi
         if field.name not in found:
             if field.required:
                 faults.append(f"{field.name} is missing")
-        elif found[field.name] != field.type:
+        elif _READ_AS.get(found[field.name], found[field.name]) != field.type:
             faults.append(f"{field.name} is {found[field.name]}, not {field.type}")
     if faults:
         raise SchemaMismatch(f"{origin} does not fit {table}: {'; '.join(faults)}")

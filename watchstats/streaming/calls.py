@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from watchstats.database import Database
-from watchstats.operators.loads import add_users, load_dataset
+from watchstats.operators.loads import add_users
 from watchstats.operators.totals import store_totals
-from watchstats.operators.user_changes import merge_edits, replay_user_calls, track_edits
+from watchstats.operators.user_changes import apply_all_calls, merge_edits, track_edits
 from watchstats.plans.joins import union_all
 from watchstats.plans.staging import stage
 from watchstats.schema import MOVIE_TOTALS
@@ -68,9 +68,7 @@ def stream_calls(
             for name in feeds
             if sizes[name]
         }
-        if "user_calls" in arrived:
-            db = replay_user_calls(db, arrived.pop("user_calls")).db
-        return load_dataset(db, arrived)
+        return apply_all_calls(db, arrived)
 
     initial = store_totals(initial, *MOVIE_TOTALS)
     return into_store(union_all(tagged, fill=True), "calls", store, initial, apply_calls, interval)

@@ -7,9 +7,10 @@ micro-batch, where adaptive execution can, and added to the stored table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,13 +45,15 @@ def stream_watched_and_rated(
     Either side may come first, by any length of time, so both are remembered for good. They are
     made distinct before the join, which keeps repeats out of its state.
     """
-    watched = watches.select("user_id", "movie_id").dropDuplicates()
-    scores = ratings.selectExpr("user_id", "movie_id", "rate AS user_rate").dropDuplicates()
+    watched = _first_arrivals(watches.select("user_id", "movie_id"))
+    scores = _first_arrivals(ratings.selectExpr("user_id", "movie_id", "rate AS user_rate"))
     matched = scores.join(watched, ["user_id", "movie_id"])
     return into_folder(matched, "watched_and_rated", output, interval)
 
 
-def stream_attendance(watches: DataFrame, store: str, interval: str | None = None) -> StreamingQuery:
+def stream_attendance(
+    watches: DataFrame, store: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the table `attendance`: the number of watches of every movie id."""
     return _mirror(watch_counts(watches), "attendance", store, interval)
 
@@ -74,7 +77,7 @@ def stream_top_movies(
 
     def redraw(db: Database, counts: DataFrame) -> Database:
         contenders = (
-            genres.join(counts, "movie_id")
+            genres.join(stage(counts), "movie_id")
             .unionByName(db["top_movies"].select("movie_id", "genre", "attendee"))
             .groupBy("movie_id", "genre")
             .agg(F.expr("max(attendee) AS attendee"))
@@ -131,6 +134,20 @@ def stream_favorite_genre(
     return into_store(watches, "favorite_genre", store, initial, add_batch, interval)
 
 
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once. Copies are thinned out where they are read, before the shuffle.
+
+    A streaming `dropDuplicates` alone would send every copy of a row to the same task.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+
+
 def _mirror(totals: DataFrame, name: str, store: str, interval: str | None) -> StreamingQuery:
     """Upsert the changed rows of a streaming aggregate by movie into a table."""
 
