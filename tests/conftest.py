@@ -41,6 +41,12 @@ def medium():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large():
+    """The largest shared data set, for what could get worse as the data grows."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory):
     """A tiny export that is dense with ties, repeats, nulls, orphans and broken rules."""

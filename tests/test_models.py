@@ -116,8 +116,10 @@ def test_held_out_labels_and_subscription_dates_do_not_reach_the_model(spark, od
     assert_same_rows(rows_of(after, "id", "probability"), rows_of(before, "id", "probability"))
 
 
-def test_suggested_genres_mostly_match_those_that_new_movies_came_with(spark, medium):
-    suggested = models.infer_movie_genre(spark, medium).toPandas().dropna(subset="genre")
+@pytest.mark.parametrize("dataset", ["medium", "large"])
+def test_suggested_genres_mostly_match_those_that_new_movies_came_with(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    suggested = models.infer_movie_genre(spark, folder).toPandas().dropna(subset="genre")
     assert len(suggested) > 300 and (suggested.genre == suggested.suggested_genre).mean() > 0.7
 
 

@@ -1,7 +1,7 @@
 """Account changes against a plain loop that runs the calls one by one. All accounts are made up."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -19,7 +19,9 @@ KINDS = ("add_user", "patch_user", "rename_user")
 def one_by_one(users, calls, kinds=KINDS):
     """The users at the end, and for each call its `seq`, user and rule."""
     users = {row["id"]: dict(row) for row in users}
-    last_id, outcomes = max(users, default=0), []
+    last_id, outcomes, ever_held = max(users, default=0), [], defaultdict(set)
+    for id, row in users.items():
+        ever_held[row["email"]].add(id)
     for call in sorted((c for c in calls if c["kind"] in kinds), key=lambda c: c["seq"]):
         target, values = call.get("user_id"), {name: call.get(name) for name in ACCOUNT[1:]}
         if call["kind"] == "add_user":
@@ -28,7 +30,7 @@ def one_by_one(users, calls, kinds=KINDS):
             values = {name: value for name, value in values.items() if value is not None}
         else:
             values = {"first_name": values["first_name"]}
-        texts = [values[name] for name in TEXTS if name in values]
+        texts, email = [values[name] for name in TEXTS if name in values], values.get("email")
         if call["kind"] != "add_user" and target not in users:
             rule = "unknown_user"
         elif any(len(text or "") > 100 for text in texts):
@@ -37,11 +39,12 @@ def one_by_one(users, calls, kinds=KINDS):
             rule = "not_null"
         elif values.get("age") is not None and values["age"] < 1:
             rule = "domain"
-        elif any(u["email"] == values.get("email") for id, u in users.items() if id != target):
+        elif any(users[id]["email"] == email for id in ever_held[email] - {target}):
             rule = "unique"
         else:
             rule = None
             users.setdefault(target, {"id": target}).update(values)
+            ever_held[users[target]["email"]].add(target)
         outcomes.append((call["seq"], target, rule))
     return in_order([row.get(name) for name in ACCOUNT] for row in users.values()), outcomes
 
@@ -123,6 +126,25 @@ def test_a_tangle_too_large_for_one_task_is_replayed_in_slices(spark, monkeypatc
     assert len(lane_sizes) > 1 and max(lane_sizes) <= task_rows
 
 
+@pytest.mark.parametrize("task_rows", [100_000, 2_000], ids=["one lane", "many lanes"])
+def test_thousands_of_small_random_contests(spark, task_rows):
+    rng, contests, users, calls = random.Random(11), 2000, [], []
+    next_id = 3 * contests
+    for contest in range(contests):
+        emails = [f"{contest}.{n}@example.com" for n in range(rng.randint(2, 12))]
+        players = [3 * contest + n for n in range(3)]
+        users += [user(id, email=rng.choice(emails)) for id in players]
+        for _ in range(rng.randint(1, 14)):
+            if rng.random() < 0.25:
+                calls.append(person(0, kind="add_user", email=rng.choice(emails)))
+                players.append(next_id)
+                next_id += 1
+            else:
+                calls.append(move(rng.choice([*players, next_id]), rng.choice(emails)))
+    rules = assert_replays_exactly(spark, users, numbered(calls), task_rows=task_rows)
+    assert min(rules[None], rules["unique"], rules["unknown_user"]) > 1000
+
+
 def test_calls_of_one_kind_need_only_their_own_arguments(spark):
     calls = spark.sql("VALUES (1L, 1L, ''), (2L, 1L, NULL) AS t(seq, user_id, first_name)")
     load = user_changes.rename_users(database(spark, users=[user(1), user(2)]), calls)

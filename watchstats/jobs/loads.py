@@ -18,7 +18,7 @@ from watchstats.plans.joins import union_all
 from watchstats.plans.staging import stage
 from watchstats.schema import FEEDS, INSERT_CALLS, KEYED_TABLES, MOVIE_TOTALS, TABLES, columns_of
 from watchstats.sources import call_files
-from watchstats.sources.store import commit, open_database, write_changes
+from watchstats.sources.store import commit, open_database, open_store, write_changes
 from watchstats.sources.tables import read_calls, read_feeds
 
 _ACCOUNT = ("id", "first_name", "last_name", "age", "email")
@@ -64,7 +64,7 @@ def load_batch(spark: SparkSession, source: str, calls: str, batch: str) -> Data
     The store remembers the name of each `batch`, so running one again changes nothing. Returns
     the store's rejects by table and rule.
     """
-    db, mark = open_database(spark, source), f"loaded.{batch}"
+    db, mark = open_store(spark, source), f"loaded.{batch}"
     if mark not in db.marks:
         db = user_changes.apply_all_calls(db, read_feeds(spark, calls, *FEEDS))
         db = commit(db.mark(mark, 1), source)

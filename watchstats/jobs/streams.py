@@ -1,6 +1,7 @@
 """Streaming jobs over a folder. Each catches up with the files so far and returns its table.
 
-Run one again with the same `output` and it resumes: it takes only the files that are new, and
+`source` is laid out like an export, and new files arrive in its `<table>.parquet` folders.
+Run a job again with the same `output` and it resumes: it takes only the files that are new, and
 finishes a batch that was cut short. `files_per_batch` bounds the size of a micro-batch. For a
 query that keeps running, use `watchstats.streaming` with an interval.
 """
@@ -18,7 +19,7 @@ from watchstats.jobs import EXPORT_DAY, output_folder
 from watchstats.jobs.loads import movie_activity, movie_overview
 from watchstats.operators.user_changes import EDIT_VERSIONS
 from watchstats.schema import FEEDS
-from watchstats.sources.store import open_database, read_store
+from watchstats.sources.store import open_database, open_store
 from watchstats.sources.tables import stream_table
 from watchstats.streaming import calls, facts
 
@@ -58,7 +59,7 @@ def stream_attendance(
     output = output_folder(spark, output)
     watches = stream_table(spark, source, "user_movie", files_per_batch)
     facts.stream_attendance(watches, output).awaitTermination()
-    return read_store(spark, output)["attendance"]
+    return open_store(spark, output)["attendance"]
 
 
 def stream_ratings(
@@ -68,7 +69,7 @@ def stream_ratings(
     output = output_folder(spark, output)
     ratings = stream_table(spark, source, "movie_rate", files_per_batch)
     facts.stream_ratings(ratings, output).awaitTermination()
-    return read_store(spark, output)["ratings"]
+    return open_store(spark, output)["ratings"]
 
 
 def stream_top_movies(
@@ -139,7 +140,7 @@ def _catch_up(
     output = output_folder(spark, output)
     rows = stream_table(spark, source, table, files_per_batch)
     start(rows, open_database(spark, source), output).awaitTermination()
-    return read_store(spark, output)
+    return open_store(spark, output)
 
 
 def _apply_feeds(
@@ -152,4 +153,4 @@ def _apply_feeds(
     output = output_folder(spark, output)
     feeds = {name: stream_table(spark, source, name, files_per_batch) for name in names}
     calls.stream_calls(feeds, open_database(spark, source), output).awaitTermination()
-    return read_store(spark, output)
+    return open_store(spark, output)

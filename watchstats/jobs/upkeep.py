@@ -2,26 +2,47 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from watchstats.database import Database, Part, Table
 from watchstats.operators.audit import stale_totals
-from watchstats.sources.store import commit, open_database, unused_folders
+from watchstats.sources.files import Location
+from watchstats.sources.store import commit, open_store, unused_folders
+
+# Parts of this size or more are not worth copying again.
+SMALL_PART_BYTES = 8 * 2**30
 
 
 def reconcile_totals(spark: SparkSession, source: str) -> DataFrame:
     """Recount every movie's totals from the facts. Returns those where the store disagrees."""
-    return stale_totals(open_database(spark, source))
+    return stale_totals(open_store(spark, source))
 
 
 def compact_store(spark: SparkSession, source: str) -> DataFrame:
-    """Rewrite each table that batches have split up. Returns the folders no longer in use.
+    """Merge the parts that batches have left in a store. Returns the folders no longer in use.
 
-    A table is written in order of its first column, its id or the key that reports look up, so
-    that Parquet's statistics let such a lookup skip nearly every file. Stop the store's writer
-    first. Nothing is deleted: earlier commits stay readable until their folders are removed.
+    Stop the store's writer first. Nothing is deleted: earlier commits stay readable until their
+    folders are removed.
     """
-    db = open_database(spark, source)
-    split = [name for name, table in db.tables.items() if len(table.parts) > 1]
-    commit(db.put(**{name: db[name].orderBy(db[name].columns) for name in split}), source)
+    db = open_store(spark, source)
+    commit(replace(db, tables={name: _compacted(db, name) for name in db.tables}), source)
     unused = [(path,) for path in unused_folders(spark, source)]
     return spark.createDataFrame(unused, "folder string")
+
+
+def _compacted(db: Database, name: str) -> Table:
+    """A table with upserts becomes one part. Of any other, only the small parts are merged.
+
+    Rows are written in order, so that Parquet's statistics serve lookups by the first column.
+    """
+    table = db.tables[name]
+    merged, kept = [], []
+    for part in table.parts:
+        small = Location(db.spark, part.rows).size() < SMALL_PART_BYTES
+        (merged if small or table.overlay else kept).append(part)
+    if len(merged) < 2:
+        return table
+    rows = Database(db.spark, {name: Table(table.schema, tuple(merged))})[name]
+    return Table(table.schema, (*kept, Part(rows.orderBy(rows.columns))))

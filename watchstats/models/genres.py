@@ -9,9 +9,10 @@ from watchstats.plans.joins import lookup, spread
 from watchstats.plans.ordering import top_per_group
 from watchstats.plans.staging import stage, stage_counted
 
-# Each genre's vocabulary is padded with this many tokens drawn from the whole catalog, so that a
-# genre with few movies resembles the catalog instead of winning or losing on single words.
-SMOOTHING_TOKENS = 200
+# Each genre's tokens are padded with tokens of the whole catalog: as many again as its own, plus
+# this share of all. A genre with few movies then resembles the catalog at any catalog size,
+# instead of winning or losing on single words.
+PADDING_SHARE = 0.02
 
 _TOKENS = r"""
     explode(concat(
@@ -34,14 +35,14 @@ def suggest_genres(catalog: DataFrame, new_movies: DataFrame) -> DataFrame:
     )
     genres = stage(
         counts.groupBy("genre")
-        .agg(F.expr(f"ln({SMOOTHING_TOKENS} / (sum(count) + {SMOOTHING_TOKENS})) AS token_cost"))
+        .agg(F.expr("sum(count) AS own"))
+        .withColumn("padding", F.col("own") + PADDING_SHARE * total)
+        .selectExpr("genre", "padding", "ln(padding / (own + padding)) AS token_cost")
         .join(labelled.groupBy("genre").agg(F.expr("ln(count(1)) AS prior")), "genre")
     )
-    vocabulary = counts.groupBy("token").agg(
-        F.expr(f"{SMOOTHING_TOKENS} * sum(count) / {total} AS padding")
-    )
-    evidence = lookup(counts, vocabulary, "token").selectExpr(
-        "token", "genre", "log1p(count / padding) AS evidence"
+    vocabulary = counts.groupBy("token").agg(F.expr(f"sum(count) / {total} AS frequency"))
+    evidence = lookup(lookup(counts, vocabulary, "token"), genres, "genre").selectExpr(
+        "token", "genre", "log1p(count / (padding * frequency)) AS evidence"
     )
 
     tokens = lookup(new_movies.selectExpr("seq", _TOKENS), vocabulary, "token", "left_semi")

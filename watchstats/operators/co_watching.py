@@ -30,7 +30,7 @@ SHARD_ENTRIES = 4_000_000
 
 # Hubs beyond the bits of one mask take the ordinary path, which is exact for any user.
 _MASK_BITS = 64
-_BASKET_SIZE = 4096
+_CHUNK_SIZE = 1024
 _KEEP_ALL = 2**31 - 1
 
 
@@ -63,15 +63,21 @@ def _shared_viewers(viewers: DataFrame, n: int, shard_entries: int) -> DataFrame
     """
     sizes = viewers.groupBy("user_id").agg(F.expr("count(1) AS size"))
     sized, entries = stage_counted(lookup(viewers, sizes, "user_id"), "sum(size)")
-    chunk = f"pmod(hash(movie_id), ceil(size / {min(_BASKET_SIZE, shard_entries)})) AS chunk"
-    baskets = sized.groupBy("user_id", F.expr(chunk)).agg(F.expr("collect_list(movie_id) basket"))
+    # A large basket is cut into chunks, which meet their user's movies in different tasks.
+    chunks = f"int(ceil(size / {min(_CHUNK_SIZE, shard_entries)}))"
+    baskets = sized.groupBy("user_id", F.expr(f"pmod(hash(movie_id), {chunks}) AS chunk")).agg(
+        F.expr("collect_list(movie_id) AS basket")
+    )
     blockbusters = (
         sized.groupBy("movie_id")
         .agg(F.expr(f"ceil(sum(size) / {shard_entries}) AS shards"))
         .filter("shards > 1")
     )
+    requests = lookup(sized, blockbusters, "movie_id", "left").selectExpr(
+        "*", f"explode(sequence(0, {chunks} - 1)) AS chunk"
+    )
     shard = "pmod(hash(user_id, chunk), coalesce(shards, 1))"
-    tiles = lookup(lookup(sized, blockbusters, "movie_id", "left"), baskets, "user_id").selectExpr(
+    tiles = requests.join(baskets, ["user_id", "chunk"]).selectExpr(
         f"pmod(xxhash64(movie_id, {shard}), {8 * entries // shard_entries + 1}) AS tile",
         "movie_id",
         f"nvl2(shards, {_KEEP_ALL}, slack) AS slack",

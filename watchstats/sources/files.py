@@ -22,6 +22,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str, last: int | None = None) -> list[str]:
         """The sorted names in this folder that match a glob, or just the `last` few of them."""
         matches = self._fs.globStatus(self._new_path(self._path, pattern)) or []

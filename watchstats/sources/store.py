@@ -33,6 +33,13 @@ def open_database(spark: SparkSession, folder: str, verify: bool = False) -> Dat
     return read_store(spark, folder) or _read_export(spark, folder, verify)
 
 
+def open_store(spark: SparkSession, folder: str) -> Database:
+    """The last commit of a store. Unlike `open_database`, this refuses an export."""
+    if db := read_store(spark, folder):
+        return db
+    raise FileNotFoundError(f"{folder} holds no store")
+
+
 def read_store(spark: SparkSession, folder: str, version: int | None = None) -> Database | None:
     """A store as of one commit, by default the last. None if nothing was committed yet."""
     version = version or _last_version(spark, folder)
@@ -108,7 +115,7 @@ def unused_folders(spark: SparkSession, folder: str) -> list[str]:
     They hold replaced tables and the writes of stopped jobs. Their owner may delete them once no
     job is writing to the store and no reader needs an earlier commit.
     """
-    db = read_store(spark, folder)
+    db = open_store(spark, folder)
     root = db.origin.folder
     listed = {part.rows for table in db.tables.values() for part in table.parts}
     present = [
