@@ -21,6 +21,10 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "2g",
+            # The suite is thousands of tiny Spark jobs, so quick compilation beats good code.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn300m"
+            ),
             "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )

@@ -1,12 +1,13 @@
 import json
 import shutil
+from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.datasets import arrow_table
-from tests.support import frame, rows_of
+from tests.support import frame, in_order, rows_of
 from watchstats import Database, commit, open_database
 from watchstats.jobs import loads
 from watchstats.sources import store, tables
@@ -131,6 +132,15 @@ def test_a_copied_store_reads_its_own_files(spark, tmp_path):
     assert rows_of(table) == [("x", 1)] and all("/new/" in file for file in table.inputFiles())
 
 
+def test_a_store_can_grow_on_an_export_that_is_partitioned_by_day(spark, tmp_path):
+    watches = [(1, 2, 30, None), (1, 2, 30, date(2024, 1, 5))]
+    rows = frame(spark, "user_movie", watches)
+    rows.write.partitionBy("watch_date").parquet(f"{tmp_path}/export/user_movie.parquet")
+    db = open_database(spark, f"{tmp_path}/export", verify=True)
+    db = commit(db.append("user_movie", rows), f"{tmp_path}/store")
+    assert rows_of(db["user_movie"]) == in_order(watches * 2)
+
+
 def test_mistakes_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         open_database(spark, str(tmp_path))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.datasets import arrow_table, movie, numbered, person, user, write_export
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, side_by_side
 from watchstats import open_database
 from watchstats.jobs import streams, streams_sql
 from watchstats.schema import FEEDS
@@ -79,8 +79,24 @@ def test_three_batches_with_one_replayed_after_a_crash(spark, odd, tmp_path, job
 
 
 @pytest.mark.parametrize("job", CASES)
-def test_catching_up_with_a_whole_export(spark, small, job):
-    assert_matches_sql(job(spark, small), small, CASES[job][1])
+def test_catching_up_with_a_whole_export(spark, small, empty, job):
+    def check(session, folder):
+        assert_matches_sql(job(session, folder), folder, CASES[job][1])
+
+    side_by_side(spark, check, [small, empty])
+
+
+def test_a_score_is_reported_once_in_the_batch_that_completes_it(spark, empty, tmp_path):
+    inbox, store = Inbox(empty, tmp_path / "inbox", FACTS), str(tmp_path / "store")
+    batches = [
+        ([(1, 1, 30)], [(2, 1, 7)], []),
+        ([(2, 1, 30)], [(1, 1, 4), (1, 1, 4)], [(1, 1, 4), (2, 1, 7)]),
+        ([(2, 1, 30)], [(1, 1, 4), (1, 1, 5), (3, 1, 9)], [(1, 1, 4), (1, 1, 5), (2, 1, 7)]),
+    ]
+    for watches, ratings, reported in batches:
+        inbox.deliver("user_movie", watches)
+        inbox.deliver("movie_rate", ratings)
+        assert rows_of(streams.stream_watched_and_rated(spark, inbox.folder, store)) == reported
 
 
 def test_a_crash_between_writing_a_batch_and_its_commit_loses_and_doubles_nothing(

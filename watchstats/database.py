@@ -94,7 +94,7 @@ class Database:
 
     def put(self, **frames: DataFrame) -> Database:
         """Create tables, or replace all their rows."""
-        tables = {name: Table(_schema_of(rows), (Part(rows),)) for name, rows in frames.items()}
+        tables = {name: Table(schema_of(rows), (Part(rows),)) for name, rows in frames.items()}
         return replace(self, tables={**self.tables, **tables})
 
     def append(self, name: str, rows: DataFrame) -> Database:
@@ -127,11 +127,12 @@ class Database:
         if not parts:
             nulls = [f"CAST(NULL AS {type_}) AS {name}" for name, type_ in table.dtypes]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        columns = [name for name, _ in table.dtypes]
-        frames = [part.rows.select(columns) for part in parts if not part.written]
-        if paths := [part.rows for part in parts if part.written]:
-            frames.insert(0, self.spark.read.schema(table.schema).parquet(*paths))
-        return union_all(frames)
+        # The first path may be an export's partitioned folder, which Spark has to scan on its own.
+        paths = [part.rows for part in parts if part.written]
+        scans = [group for group in (paths[:1], paths[1:]) if group]
+        frames = [self.spark.read.schema(table.schema).parquet(*group) for group in scans]
+        frames += [part.rows for part in parts if not part.written]
+        return union_all(rows.selectExpr(*dict(table.dtypes)) for rows in frames)
 
     def _merge(self, table: Table) -> DataFrame:
         overlay = table.overlay
@@ -153,5 +154,6 @@ class Database:
         return unchanged.unionByName(newest)
 
 
-def _schema_of(rows: DataFrame) -> str:
+def schema_of(rows: DataFrame) -> str:
+    """A DataFrame's columns as `name type, name type, ...`."""
     return ", ".join(f"{name} {type_}" for name, type_ in rows.dtypes)

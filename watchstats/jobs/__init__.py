@@ -10,6 +10,7 @@ Beside each module, `<module>_sql.py` states the same results in plain DuckDB SQ
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -22,4 +23,7 @@ EXPORT_DAY = date(2024, 2, 1)
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """`output`, or a new folder in the shared scratch space."""
-    return output or scratch_folder(spark, "output")
+    if not output:
+        output = scratch_folder(spark, "output")
+        logging.getLogger(__name__).info("No output folder given; writing to %s", output)
+    return output

@@ -18,7 +18,7 @@ from watchstats.database import Database
 from watchstats.jobs import EXPORT_DAY, output_folder
 from watchstats.jobs.loads import movie_activity, movie_overview
 from watchstats.operators.user_changes import EDIT_VERSIONS
-from watchstats.schema import FEEDS
+from watchstats.schema import FEEDS, TABLES, ddl
 from watchstats.sources.store import open_database, open_store
 from watchstats.sources.tables import stream_table
 from watchstats.streaming import calls, facts
@@ -37,8 +37,7 @@ def stream_activity_log(
     output = output_folder(spark, output)
     watches, ratings = (stream_table(spark, source, table, files_per_batch) for table in _FACTS)
     facts.stream_activity_log(watches, ratings, output, as_of).awaitTermination()
-    schema = "user_id bigint, movie_id bigint, actions string, log_date date"
-    return spark.read.schema(schema).parquet(f"{output}/user_log")
+    return spark.read.schema(ddl(TABLES["user_log"])).parquet(f"{output}/user_log")
 
 
 def stream_watched_and_rated(
@@ -48,8 +47,7 @@ def stream_watched_and_rated(
     output = output_folder(spark, output)
     watches, ratings = (stream_table(spark, source, table, files_per_batch) for table in _FACTS)
     facts.stream_watched_and_rated(watches, ratings, output).awaitTermination()
-    schema = "user_id bigint, movie_id bigint, user_rate int"
-    return spark.read.schema(schema).parquet(f"{output}/watched_and_rated")
+    return open_store(spark, output)["watched_and_rated"]
 
 
 def stream_attendance(

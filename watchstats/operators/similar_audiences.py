@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from watchstats.database import Database
 from watchstats.operators.audience import known_viewers
 from watchstats.plans.joins import lookup, tiled_pairs
+from watchstats.plans.ordering import top_per_group
 from watchstats.plans.staging import stage
 
 # The viewers that one band draws from an audience. More would mean fewer chance matches, and
@@ -26,8 +27,7 @@ def approx_similar_audiences(
     probability at most `miss_rate`, and a more similar one far less often.
     """
     viewers = stage(known_viewers(db))
-    min_shared = math.ceil(2 * min_viewers * min_similarity / (1 + min_similarity) - 1e-9)
-    buckets = stage(_buckets(viewers, min_viewers, min_shared, min_similarity, miss_rate))
+    buckets = stage(_buckets(viewers, min_viewers, min_similarity, miss_rate))
     smaller_first = "if(a.size <= b.size, struct(a, b), struct(b AS a, a AS b)) AS pair"
     candidates = (
         tiled_pairs(buckets, "bucket", "movie_id")
@@ -54,32 +54,34 @@ def approx_similar_audiences(
 
 
 def _buckets(
-    viewers: DataFrame, min_viewers: int, min_shared: int, min_similarity: float, miss_rate: float
+    viewers: DataFrame, min_viewers: int, min_similarity: float, miss_rate: float
 ) -> DataFrame:
     """Per movie and band, a hash of the viewers that the band draws: `bucket`, `movie_id`, `size`.
 
-    A user who watches everything would be drawn for many small audiences and flood one bucket.
-    A true pair shares `min_shared` viewers or more, so it cannot depend on fewer users than that:
-    draws made only of the few busiest users are ignored, and extra bands make up for them.
+    Users who watch everything would be drawn for many small audiences and flood their buckets.
+    But a true pair shares `min_shared` viewers or more, so it cannot hinge on fewer: draws made
+    only of a movie's few busiest viewers are ignored, and extra bands make up for them.
     """
+    min_shared = math.ceil(round(2 * min_viewers * min_similarity / (1 + min_similarity), 9))
     ignored = min(min_shared - 1, _DRAWS)
-    busiest = viewers.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").take(ignored)
     match_chance = min_similarity**_DRAWS * (1 - (ignored / min_shared) ** _DRAWS)
     bands = math.ceil(math.log(miss_rate) / math.log1p(-min(match_chance, 0.99)))
 
-    draws = [f"draw_{i}" for i in range(_DRAWS)]
-    lowest = (
-        F.expr(f"min_by(user_id, xxhash64({_DRAWS} * band + {i}, user_id)) AS {name}")
-        for i, name in enumerate(draws)
+    active = lookup(viewers, viewers.groupBy("user_id").count(), "user_id")
+    busiest = (
+        top_per_group(active, "movie_id", "count DESC, user_id", _DRAWS)
+        .groupBy("movie_id")
+        .agg(F.expr(f"collect_list(if(place <= {ignored}, user_id, NULL)) AS busiest"))
     )
-    common = ", ".join(["bigint(NULL)", *(f"{user}L" for user, _ in busiest)])
+    draws = (f"min_by(user_id, xxhash64({_DRAWS} * band + {i}, user_id))" for i in range(_DRAWS))
     return (
         # With a movie's viewers mostly in one partition, its bands shrink before the shuffle.
         viewers.hint("rebalance", "movie_id")
         .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
         .groupBy("movie_id", "band")
-        .agg(F.expr("count(1) AS size"), *lowest)
+        .agg(F.expr("count(1) AS size"), F.expr(f"array({', '.join(draws)}) AS drawn"))
         .filter(f"size >= {min_viewers}")
-        .filter(f"array_size(array_except(array({', '.join(draws)}), array({common}))) > 0")
-        .selectExpr(f"xxhash64(band, {', '.join(draws)}) AS bucket", "movie_id", "size")
+        .join(busiest, "movie_id")
+        .filter("array_size(array_except(drawn, busiest)) > 0")
+        .selectExpr("xxhash64(band, drawn) AS bucket", "movie_id", "size")
     )

@@ -30,8 +30,8 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     One footer is checked at once; `verify_files` covers the rest. An optional column that a file
     lacks reads as null. A movie's totals are returned only if the files have them.
     """
-    found = dict(spark.read.parquet(path).dtypes)
-    return spark.read.schema(ddl(_matching_fields(found, table, path))).parquet(path)
+    fields = _matching_fields(dict(spark.read.parquet(path).dtypes), table, path)
+    return spark.read.schema(ddl(fields)).parquet(path)
 
 
 def read_calls(spark: SparkSession, folder: str, feed: str) -> DataFrame:

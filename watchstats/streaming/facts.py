@@ -7,20 +7,19 @@ micro-batch, where adaptive execution can, and added to the stored table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchstats.database import Database
+from watchstats.database import Database, schema_of
 from watchstats.functions.means import rounded_mean
 from watchstats.operators.activity_log import log_activity
 from watchstats.operators.reports import genre_counts, most_watched_genre
 from watchstats.operators.totals import score_totals, watch_counts
-from watchstats.plans.joins import lookup, same_values
+from watchstats.plans.joins import lookup, same_values, union_all
 from watchstats.plans.ordering import top_per_group
 from watchstats.plans.staging import stage
 from watchstats.streaming.sinks import into_folder, into_store
@@ -38,31 +37,48 @@ def stream_activity_log(
 
 
 def stream_watched_and_rated(
-    watches: DataFrame, ratings: DataFrame, output: str, interval: str | None = None
+    watches: DataFrame, ratings: DataFrame, store: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each distinct score to `<output>/watched_and_rated` once its movie is watched too.
+    """Append each distinct score to the table `watched_and_rated` once its movie is watched too.
 
-    Either side may come first, by any length of time, so both are remembered for good. They are
-    made distinct before the join, which keeps repeats out of its state.
+    Either side may come first, by any length of time. A stream-stream join would keep every row
+    of both for good, and send all copies of a row to one task. This aggregates both into one
+    state row per user and movie, which notes in which micro-batches each side was seen.
     """
-    watched = _first_arrivals(watches.select("user_id", "movie_id"))
-    scores = _first_arrivals(ratings.selectExpr("user_id", "movie_id", "rate AS user_rate"))
-    matched = scores.join(watched, ["user_id", "movie_id"])
-    return into_folder(matched, "watched_and_rated", output, interval)
+    # Within a streaming query this is the micro-batch's own start time, so it names the batch.
+    this_batch = F.current_timestamp()
+    sides = [watches.selectExpr("user_id", "movie_id", "true AS watch"), ratings]
+    pairs = (
+        union_all(sides, fill=True)
+        .withColumn("batch", this_batch)
+        .groupBy("user_id", "movie_id")
+        .agg(
+            F.expr("min(if(watch, batch, NULL)) AS first_watch"),
+            F.expr("max(if(watch, batch, NULL)) AS last_watch"),
+            F.expr("collect_set(nvl2(rate, struct(rate, batch), NULL)) AS scores"),
+        )
+        .filter("first_watch IS NOT NULL")
+        .withColumn("now", this_batch)
+    )
+    reported = "filter(scores, s -> s.batch != now AND (first_watch != now OR last_watch != now))"
+    matches = pairs.selectExpr(
+        "user_id", "movie_id", f"explode(array_except(scores.rate, {reported}.rate)) AS user_rate"
+    )
+    return _into_table(matches, "watched_and_rated", [], store, interval)
 
 
 def stream_attendance(
     watches: DataFrame, store: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table `attendance`: the number of watches of every movie id."""
-    return _mirror(watch_counts(watches), "attendance", store, interval)
+    return _into_table(watch_counts(watches), "attendance", ["movie_id"], store, interval)
 
 
 def stream_ratings(ratings: DataFrame, store: str, interval: str | None = None) -> StreamingQuery:
     """Keep the table `ratings`: every movie id's count and mean. Only the output is rounded."""
     rate = rounded_mean("score_sum", "ratings").alias("rate")
     means = score_totals(ratings).select("movie_id", "ratings", rate)
-    return _mirror(means, "ratings", store, interval)
+    return _into_table(means, "ratings", ["movie_id"], store, interval)
 
 
 def stream_top_movies(
@@ -134,29 +150,16 @@ def stream_favorite_genre(
     return into_store(watches, "favorite_genre", store, initial, add_batch, interval)
 
 
-def _first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once. Copies are thinned out where they are read, before the shuffle.
-
-    A streaming `dropDuplicates` alone would send every copy of a row to the same task.
-    """
-
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from grouped.aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
-
-
-def _mirror(totals: DataFrame, name: str, store: str, interval: str | None) -> StreamingQuery:
-    """Upsert the changed rows of a streaming aggregate by movie into a table."""
+def _into_table(
+    rows: DataFrame, name: str, key: Sequence[str], store: str, interval: str | None
+) -> StreamingQuery:
+    """Upsert what a streaming aggregate emits into a table. Without a key, append it."""
 
-    def upsert(db: Database, changed: DataFrame) -> Database:
-        return db.upsert(name, changed, ["movie_id"])
+    def add_batch(db: Database, batch: DataFrame) -> Database:
+        return db.upsert(name, batch, key) if key else db.append(name, batch)
 
-    schema = ", ".join(map(" ".join, totals.dtypes))
-    initial = Database(totals.sparkSession).declare(name, schema)
-    return into_store(totals, name, store, initial, upsert, interval)
+    initial = Database(rows.sparkSession).declare(name, schema_of(rows))
+    return into_store(rows, name, store, initial, add_batch, interval)
 
 
 def _add_to_stored(
