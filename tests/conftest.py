@@ -1,4 +1,8 @@
+import inspect
 import os
+import tempfile
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -7,6 +11,30 @@ from watchstats import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+_OUTCOME = pytest.StashKey()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all selected cases of a test marked `concurrent` at once, and report them one by one.
+
+    Small Spark jobs mostly wait, so this saves minutes. Each case gets its own Spark session and
+    `tmp_path`; any other fixture is shared.
+    """
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test, shared = pyfuncitem.function, pyfuncitem.funcargs
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            for case in (item for item in pyfuncitem.session.items if item.function is test):
+                given = {**shared, **case.callspec.params, "spark": shared["spark"].newSession()}
+                if "tmp_path" in shared:
+                    given["tmp_path"] = Path(tempfile.mkdtemp(dir=shared["tmp_path"]))
+                arguments = {name: given[name] for name in inspect.signature(test).parameters}
+                case.stash[_OUTCOME] = pool.submit(test, **arguments)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -45,12 +73,6 @@ def medium():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def large():
-    """The largest shared data set, for what could get worse as the data grows."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-
-
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory):
     """A tiny export that is dense with ties, repeats, nulls, orphans and broken rules."""
@@ -61,3 +83,10 @@ def odd(tmp_path_factory):
 def empty(tmp_path_factory):
     """An export in which every table and feed has no rows."""
     return write_export(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def datasets(small, medium, odd, empty):
+    """The folders by name, for tests that run on several."""
+    large = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return {"small": small, "medium": medium, "large": large, "odd": odd, "empty": empty}

@@ -9,7 +9,6 @@ import pytest
 
 from tests.datasets import arrow_table
 from watchstats import Database
-from watchstats.plans.concurrency import map_together
 from watchstats.schema import EXPORTED_TABLES, FEEDS
 
 
@@ -67,19 +66,6 @@ def assert_matches_sql(result, folder, sql):
     assert_same_rows(result.collect(), expected)
 
 
-def side_by_side(spark, check, folders):
-    """Run `check(session, folder)` for several folders at once, each in a session of its own."""
-
-    def run(folder):
-        try:
-            check(spark.newSession(), folder)
-        except Exception as error:
-            error.add_note(f"with the data in {folder}")
-            raise
-
-    map_together(spark, run, folders)
-
-
 def plan_of(result):
     """The physical plan as text. After an action on `result` it is the plan that really ran."""
     return result._jdf.queryExecution().executedPlan().toString()

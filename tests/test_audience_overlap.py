@@ -29,6 +29,7 @@ def lopsided(tmp_path_factory):
     return export_of_baskets(tmp_path_factory.mktemp("lopsided"), casual + hubs)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     "tuning",
     [
@@ -50,9 +51,10 @@ def assert_finds_similar_audiences(spark, folder):
     return len(exact)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("dataset", ["odd", "medium", "empty"])
-def test_similar_audiences_are_exact_and_nearly_complete(spark, request, dataset):
-    assert_finds_similar_audiences(spark, request.getfixturevalue(dataset))
+def test_similar_audiences_are_exact_and_nearly_complete(spark, datasets, dataset):
+    assert_finds_similar_audiences(spark, datasets[dataset])
 
 
 def test_users_who_watch_everything_neither_hide_pairs_nor_flood_buckets(

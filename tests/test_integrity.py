@@ -26,6 +26,7 @@ def test_a_new_user_is_unsubscribed(spark):
     assert rows_of(completed, "is_subscribed", "subscription_date", "age") == [(False, None, None)]
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("table", TABLES)
 def test_every_check_fits_every_table(spark, table):
     db = Database.of(spark)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, side_by_side
+from tests.support import assert_matches_sql
 from watchstats.jobs import (
     analytics,
     analytics_sql,
@@ -62,9 +62,8 @@ STATEMENTS = {
 }
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("dataset", ["small", "odd", "empty"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, small, odd, empty, job):
-    def check(session, folder):
-        assert_matches_sql(job(session, folder), folder, STATEMENTS[job])
-
-    side_by_side(spark, check, [small, odd, empty])
+def test_job_matches_its_statement(spark, datasets, job, dataset):
+    assert_matches_sql(job(spark, datasets[dataset]), datasets[dataset], STATEMENTS[job])

@@ -92,6 +92,7 @@ def test_batches_on_a_store_end_like_one_load_with_totals_derived_afresh(spark,
         assert rows_of(stepwise[table]) == rows_of(at_once[table])
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("job", [jobs.create_store, jobs.load_dataset])
 def test_a_rerun_replaces_a_store_that_holds_all_nine_tables_itself(spark, odd, tmp_path, job):
     def run():

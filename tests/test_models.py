@@ -64,6 +64,7 @@ def test_recommendations_beat_popularity_and_report_both_hit_counts(spark, mediu
     assert len(set(offered)) == 10 * len(unseen) and hits > 1.5 * baseline
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("n", [3, 20])
 def test_recommendations_are_the_best_unseen_movies_of_the_whole_catalog(spark, odd, n):
     unseen, viewers = unseen_movies(odd)
@@ -116,9 +117,10 @@ def test_held_out_labels_and_subscription_dates_do_not_reach_the_model(spark, od
     assert_same_rows(rows_of(after, "id", "probability"), rows_of(before, "id", "probability"))
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("dataset", ["medium", "large"])
-def test_suggested_genres_mostly_match_those_that_new_movies_came_with(spark, request, dataset):
-    folder = request.getfixturevalue(dataset)
+def test_suggested_genres_mostly_match_those_that_new_movies_came_with(spark, datasets, dataset):
+    folder = datasets[dataset]
     suggested = models.infer_movie_genre(spark, folder).toPandas().dropna(subset="genre")
     assert len(suggested) > 300 and (suggested.genre == suggested.suggested_genre).mean() > 0.7
 
@@ -130,9 +132,10 @@ def test_every_new_movie_gets_a_stored_genre(spark, odd):
     assert set(suggested.values()) <= {row["genre"] for row in records(odd, "movie")} - {None}
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("dataset", ["odd", "medium"])
-def test_segments_are_tight_and_their_distances_exact(spark, request, dataset):
-    folder = request.getfixturevalue(dataset)
+def test_segments_are_tight_and_their_distances_exact(spark, datasets, dataset):
+    folder = datasets[dataset]
     watched = table_of(folder, WATCHED_GENRES)
     counts = pd.crosstab(watched.user_id, watched.genre)
     tastes = counts.div(counts.sum(axis=1), axis=0)
@@ -168,6 +171,7 @@ def test_vote_stuffers_and_blind_raters_are_flagged_but_not_harsh_critics(spark)
     assert flagged[stuffer].worst_shift == pytest.approx(300 / 44 - 190 / 33)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     "job",
     [

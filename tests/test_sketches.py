@@ -10,6 +10,7 @@ from watchstats.jobs import analytics, analytics_sql
 DATASETS = ["odd", "medium", "empty"]
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize(
     ("job", "statement"),
@@ -19,17 +20,18 @@ DATASETS = ["odd", "medium", "empty"]
     ],
     ids=["per maker", "rolling"],
 )
-def test_viewer_estimates_are_close_and_watch_counts_exact(spark, request, dataset, job, statement):
-    folder = request.getfixturevalue(dataset)
+def test_viewers_are_close_and_watch_counts_exact(spark, datasets, dataset, job, statement):
+    folder = datasets[dataset]
     estimated, exact = rows_of(job(spark, folder)), in_order(run_sql(folder, statement)[1])
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     for (*_, estimate), (*_, viewers) in zip(estimated, exact):
         assert abs(estimate - viewers) <= max(0.05 * viewers, 2)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("dataset", DATASETS)
-def test_completion_quantiles_are_real_values_near_their_rank(spark, request, dataset):
-    folder = request.getfixturevalue(dataset)
+def test_completion_quantiles_are_real_values_near_their_rank(spark, datasets, dataset):
+    folder = datasets[dataset]
     completions = dict(run_sql(folder, analytics_sql.SORTED_COMPLETIONS)[1])
     estimates = analytics.approx_completion_quantiles(spark, folder)
     for genre, watches, *quantiles in estimates.collect():

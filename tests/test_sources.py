@@ -54,6 +54,7 @@ def test_appending_matches_names_keeps_repeats_and_leaves_old_files(spark, tmp_p
         tables.append_rows(credits.drop("actor_id"), path, "movie_actor")
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("feed", ["watch_calls", "catalog_calls"])
 def test_calls_survive_the_trip_through_json_unchanged(spark, odd, tmp_path, feed):
     calls = tables.read_calls(spark, odd, feed)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.datasets import arrow_table, movie, numbered, person, user, write_export
-from tests.support import assert_matches_sql, rows_of, side_by_side
+from tests.support import assert_matches_sql, rows_of
 from watchstats import open_database
 from watchstats.jobs import streams, streams_sql
 from watchstats.schema import FEEDS
@@ -58,6 +58,7 @@ def forget_last_batch(output):
         (commits / name).unlink(missing_ok=True)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("job", CASES)
 def test_three_batches_with_one_replayed_after_a_crash(spark, odd, tmp_path, job):
     streamed, statement = CASES[job]
@@ -78,12 +79,11 @@ def test_three_batches_with_one_replayed_after_a_crash(spark, odd, tmp_path, job
     assert_matches_sql(job(spark, inbox.folder, str(output), files_per_batch=1), odd, statement)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("job", CASES)
-def test_catching_up_with_a_whole_export(spark, small, empty, job):
-    def check(session, folder):
-        assert_matches_sql(job(session, folder), folder, CASES[job][1])
-
-    side_by_side(spark, check, [small, empty])
+@pytest.mark.parametrize("dataset", ["small", "empty"])
+def test_catching_up_with_a_whole_export(spark, datasets, job, dataset):
+    assert_matches_sql(job(spark, datasets[dataset]), datasets[dataset], CASES[job][1])
 
 
 def test_a_score_is_reported_once_in_the_batch_that_completes_it(spark, empty, tmp_path):

@@ -67,9 +67,10 @@ def address(user_id):
     return user(user_id)["email"]
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("dataset", ["odd", "medium"])
-def test_patch_job(spark, request, tmp_path, dataset):
-    folder = request.getfixturevalue(dataset)
+def test_patch_job(spark, datasets, tmp_path, dataset):
+    folder = datasets[dataset]
     stored = records(folder, "users")
     users, outcomes = one_by_one(stored, records(folder, "user_calls"), ["patch_user"])
     tally = Counter((id, rule is None) for _, id, rule in outcomes)
@@ -83,9 +84,10 @@ def test_patch_job(spark, request, tmp_path, dataset):
     assert rows_of(written["users"], *others) == in_order([u[c] for c in others] for u in stored)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("dataset", ["odd", "medium", "empty"])
-def test_replay_job(spark, request, dataset):
-    folder = request.getfixturevalue(dataset)
+def test_replay_job(spark, datasets, dataset):
+    folder = datasets[dataset]
     users, outcomes = one_by_one(records(folder, "users"), records(folder, "user_calls"))
     applied = Counter(id for _, id, rule in outcomes if rule is None)
     assert rows_of(jobs.replay_user_calls(spark, folder)) == [(*u, applied[u[0]]) for u in users]
@@ -126,6 +128,7 @@ def test_a_tangle_too_large_for_one_task_is_replayed_in_slices(spark, monkeypatc
     assert len(lane_sizes) > 1 and max(lane_sizes) <= task_rows
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("task_rows", [100_000, 2_000], ids=["one lane", "many lanes"])
 def test_thousands_of_small_random_contests(spark, task_rows):
     rng, contests, users, calls = random.Random(11), 2000, [], []
