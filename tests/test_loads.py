@@ -1,3 +1,5 @@
+"""The rules of each load, and what it leaves in the tables. All accounts are made up."""
+
 from datetime import date
 
 import pytest

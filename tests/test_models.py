@@ -65,8 +65,8 @@ def test_recommendations_beat_popularity_and_report_both_hit_counts(spark, mediu
 
 
 @pytest.mark.concurrent
-@pytest.mark.parametrize("n", [3, 20])
-def test_recommendations_are_the_best_unseen_movies_of_the_whole_catalog(spark, odd, n):
+@pytest.mark.parametrize(("n", "page"), [(3, 1024), (3, 4), (20, 7)])
+def test_recommendations_are_the_best_unseen_movies_of_the_whole_catalog(spark, odd, n, page):
     unseen, viewers = unseen_movies(odd)
     genre = {row["id"]: row["genre"] for row in records(odd, "movie")}
     votes, market, scores = defaultdict(Counter), Counter(), defaultdict(list)
@@ -86,7 +86,8 @@ def test_recommendations_are_the_best_unseen_movies_of_the_whole_catalog(spark,
         pull = taste[genre[id]] / max(market[genre[id]], 1) + prior / market.total()
         return len(viewers[id]) * pull / (taste.total() + prior)
 
-    model, lists = recommendations.fit_recommender(open_database(spark, odd)), defaultdict(list)
+    model = recommendations.fit_recommender(open_database(spark, odd), page)
+    lists = defaultdict(list)
     for viewer, *row in rows_of(model.recommend(n)):
         lists[viewer].append(row)
     assert lists.keys() == unseen.keys()

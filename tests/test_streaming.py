@@ -134,6 +134,7 @@ def test_a_running_query_keeps_its_table_current_from_unrounded_state(spark, emp
 
 
 def test_the_live_store_carries_parents_ids_and_emails_across_restarts(spark, tmp_path):
+    # The accounts and their emails are made up.
     export = write_export(tmp_path / "export", users=[user(1)], producer=[(1, "Studio")])
     inbox, store = Inbox(export, tmp_path / "inbox", FEEDS), str(tmp_path / "store")
     watch = {"user_id": 2, "movie_ids": [1], "seen_mins": [30]}

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from watchstats.database import Database
 from watchstats.operators.audience import user_movie_activity
+from watchstats.plans.concurrency import map_together
 from watchstats.plans.joins import lookup, spread, union_all
 from watchstats.plans.ordering import running_sums, top_per_group
 from watchstats.plans.staging import stage, stage_counted
@@ -31,7 +32,6 @@ POPULARITY_WEIGHT = 4
 RATING_WEIGHT = 0.5
 
 _CATALOG = "'catalog'"
-_POSITIONS_PER_ROW = 1024
 
 
 @dataclass(frozen=True)
@@ -39,11 +39,14 @@ class Recommender:
     """What was learned from the stored watches and ratings.
 
     * `shelves`: `shelf`, `position`, `movie_id` and its `viewers`.
+    * `fronts`: the first `page` positions of each shelf, which are usually few enough to broadcast.
     * `tastes`: per user and shelf, the movies `seen` and the `pull` of one viewer on the score.
     * `watched`: the `user_id` and `movie_id` that must not be recommended.
     """
 
     shelves: DataFrame
+    fronts: DataFrame
+    page: int
     tastes: DataFrame
     watched: DataFrame
 
@@ -53,7 +56,7 @@ class Recommender:
         # floor under the user's list. Most offers from their other shelves fall below it.
         deepest = self.tastes.withColumn("position", F.col("seen") + n)
         floors = (
-            lookup(deepest, self.shelves, ["position", "shelf"])
+            lookup(deepest, self.fronts, ["position", "shelf"])
             .groupBy("user_id")
             .agg(F.expr("max(pull * viewers) AS floor"))
         )
@@ -77,18 +80,16 @@ class Recommender:
 
     def _best_unseen(self, visits: DataFrame, n: int) -> DataFrame:
         """Take `seen + n` positions off each shelf that a user visits, and keep their best `n`."""
-        # A deep visit is cut into rows, which go to different tasks, before it is listed.
-        starts = f"explode(sequence(1L, seen + {n}, {_POSITIONS_PER_ROW})) AS start"
-        listed = f"explode(sequence(start, least(seen + {n}, start + {_POSITIONS_PER_ROW - 1})))"
-        stretches = spread(visits.selectExpr("*", starts), "user_id", "start")
-        positions = stretches.withColumn("position", F.expr(listed))
-        offers = (
-            lookup(positions, self.shelves, ["position", "shelf"])
-            .filter("pull * viewers >= floor")
-            .selectExpr("user_id", "movie_id", "pull * viewers AS score")
+        # Nearly every visit ends on its first page. The few deeper ones are cut into pages, which
+        # go to different tasks, and only those are joined to the whole catalog.
+        visits = visits.withColumn("depth", F.col("seen") + n)
+        first_pages = visits.selectExpr("*", "1L AS start")
+        later_pages = visits.filter(f"depth > {self.page}").selectExpr(
+            "*", f"explode(sequence({self.page + 1}L, depth, {self.page})) AS start"
         )
+        offers = [self._offers(first_pages, self.fronts), self._offers(later_pages, self.shelves)]
         unseen = (
-            union_all([offers, self.watched], fill=True)
+            union_all([*offers, self.watched], fill=True)
             .groupBy("user_id", "movie_id")
             .agg(F.expr("max(score) AS score"), F.expr("bool_or(score IS NULL) AS watched"))
             .filter("NOT watched")
@@ -96,8 +97,17 @@ class Recommender:
         best = top_per_group(unseen, "user_id", "score DESC, movie_id", n)
         return best.select("user_id", "place", "movie_id", "score")
 
+    def _offers(self, pages: DataFrame, shelves: DataFrame) -> DataFrame:
+        listed = f"explode(sequence(start, least(depth, start + {self.page - 1}))) AS position"
+        positions = spread(pages, "user_id", "start").selectExpr("*", listed)
+        return (
+            lookup(positions, shelves, ["position", "shelf"])
+            .filter("pull * viewers >= floor")
+            .selectExpr("user_id", "movie_id", "pull * viewers AS score")
+        )
+
 
-def fit_recommender(db: Database) -> Recommender:
+def fit_recommender(db: Database, page: int = 1024) -> Recommender:
     """Rank the movies and learn every stored user's taste, also of those with no activity."""
     movies = db.keyed("movie", "movie_id", "concat_ws(':', 'genre', genre) AS shelf")
     verdict = f"greatest(-1, least(1, 2 * score_sum / ({MAX_SCORE} * ratings) - 1))"
@@ -112,7 +122,9 @@ def fit_recommender(db: Database) -> Recommender:
     stock = stage(movies.join(audiences, "movie_id", "left").fillna(0))
     tastes = _tastes(db.keyed("users", "user_id"), history, stock, max(all_viewers, 1))
     watched = history.filter("seen").select("user_id", "movie_id")
-    return Recommender(stage(_shelves(stock)), stage(tastes), watched)
+    shelves, tastes = map_together(db.spark, stage, [_shelves(stock), tastes])
+    fronts = stage(shelves.filter(f"position <= {page}"))
+    return Recommender(shelves, fronts, page, tastes, watched)
 
 
 def _shelves(stock: DataFrame) -> DataFrame:
