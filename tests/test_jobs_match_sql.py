@@ -27,6 +27,8 @@ STATEMENTS = {
     checks.check_domain: checks_sql.VALUES_OUT_OF_RANGE,
     checks.check_unique: checks_sql.TAKEN_EMAILS,
     checks.check_references: checks_sql.MISSING_PARENTS,
+    checks.repeated_calls: checks_sql.REPEATED_CALLS,
+    checks.spelling_variants: checks_sql.SPELLING_VARIANTS,
     loads.create_store: loads_sql.STORE_SIZES,
     loads.load_dataset: loads_sql.LOADED_MOVIES,
     loads.preview_rejects: loads_sql.REJECTS_BY_RULE,
@@ -45,6 +47,7 @@ STATEMENTS = {
     loads.update_ratings: loads_sql.RATE_CHANGES,
     weekly_loads.resume_batch_loads: loads_sql.WEEKLY_CONTROL_TOTALS,
     analytics.movie_scorecard: analytics_sql.MOVIE_SCORECARD,
+    analytics.fair_ratings: analytics_sql.FAIR_RATINGS,
     analytics.talent_scorecard: analytics_sql.TALENT_SCORECARD,
     analytics.genre_ranking: analytics_sql.GENRE_RANKING,
     analytics.weekly_genre_charts: analytics_sql.WEEKLY_GENRE_CHARTS,

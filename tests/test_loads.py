@@ -1,16 +1,17 @@
 """The rules of each load, and what it leaves in the tables. All accounts are made up."""
 
 from datetime import date
+from functools import reduce
 
 import pytest
 
-from tests.datasets import movie, numbered, person, user
+from tests.datasets import movie, numbered, odd_tables, person, user, write_export
 from tests.support import database, frame, rows_of
 from watchstats import commit, open_database
 from watchstats.jobs import loads as jobs
 from watchstats.operators import loads
 from watchstats.operators.totals import store_totals
-from watchstats.schema import TABLES, columns_of
+from watchstats.schema import FEEDS, TABLES, columns_of
 from watchstats.sources.tables import read_feeds
 
 
@@ -82,6 +83,19 @@ def test_ratings_refresh_only_their_movies_from_the_exact_scores(spark, db):
     assert rows_of(load.db["user_log"]) == [(1, 1, "rate", date(2030, 1, 1))]
 
 
+def test_a_retry_counts_a_late_parents_ratings_once_and_stops_at_a_real_fault(spark, db, tmp_path):
+    scores = [{"user_id": 1, "movie_ids": [2, 4, 2, 2, 2], "rates": [4, 9, 7, 11, 10]}]
+    early = loads.add_ratings(db, frame(spark, "rating_calls", numbered(scores))).db
+    release = frame(spark, "catalog_calls", numbered([movie(4)], kind="add_movie"))
+    commit(loads.add_movies(early, release).db, str(tmp_path))
+    for _ in range(2):
+        left = jobs.retry_rejects(spark, str(tmp_path))
+        assert rows_of(left, "rule", "rows") == [("domain", 1), ("skipped", 1)]
+    after = open_database(spark, str(tmp_path))
+    assert rows_of(after["movie"], "id", "rate") == [(1, 6.0), (2, 5.5), (3, 9.0), (4, 9.0)]
+    assert rows_of(after["user_log"], "movie_id") == [(2,), (2,), (4,)]
+
+
 def test_batches_on_a_store_end_like_one_load_with_totals_derived_afresh(spark, odd, tmp_path):
     export = open_database(spark, odd)
     feeds = read_feeds(spark, odd, "watch_calls", "rating_calls")
@@ -94,6 +108,29 @@ def test_batches_on_a_store_end_like_one_load_with_totals_derived_afresh(spark,
         assert rows_of(stepwise[table]) == rows_of(at_once[table])
 
 
+def test_children_loaded_before_their_parents_end_the_same_after_a_retry(spark, tmp_path):
+    tables = odd_tables()
+    for id in range(30, 130):
+        premiere = {"seq": 10**6 + id, "movie_ids": [id, 0], "seen_mins": [5, 5], "rates": [3, 8]}
+        for feed in ("watch_calls", "rating_calls"):
+            tables[feed] += numbered([premiere], user_id=1)
+    folder = write_export(tmp_path, **tables)
+    export, feeds = open_database(spark, folder), read_feeds(spark, folder, *FEEDS)
+    catalog = feeds["catalog_calls"]
+    children_first = [
+        {name: feeds[name] for name in ("watch_calls", "rating_calls")}
+        | {"catalog_calls": catalog.filter("kind IN ('add_cast', 'add_movie')")},
+        {"user_calls": feeds["user_calls"]}
+        | {"catalog_calls": catalog.filter("kind NOT IN ('add_cast', 'add_movie')")},
+    ]
+    hasty = reduce(loads.load_dataset, children_first, export)
+    retried, orderly = loads.retry_rejects(hasty), loads.load_dataset(export, feeds)
+    for table in ("movie", "movie_actor", "user_movie", "movie_rate"):
+        assert hasty[table].count() < retried[table].count()
+    for table in orderly.tables:
+        assert rows_of(retried[table]) == rows_of(orderly[table])
+
+
 @pytest.mark.concurrent
 @pytest.mark.parametrize("job", [jobs.create_store, jobs.load_dataset])
 def test_a_rerun_replaces_a_store_that_holds_all_nine_tables_itself(spark, odd, tmp_path, job):

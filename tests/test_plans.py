@@ -14,7 +14,7 @@ from watchstats import open_database
 from watchstats.jobs import reports as report_jobs
 from watchstats.operators import loads, reports
 from watchstats.plans.joins import lookup, tiled_pairs
-from watchstats.plans.ordering import number_rows, running_sums, top_per_group
+from watchstats.plans.ordering import number_rows, running_totals, top_per_group
 from watchstats.plans.staging import stage, staging_scope
 from watchstats.schema import INSERT_CALLS
 from watchstats.sources.tables import read_calls
@@ -108,12 +108,18 @@ def test_numbering_is_consecutive_across_ranges_of_very_uneven_keys(huge):
 
 def test_running_sums_carry_a_hot_key_across_ranges(huge):
     rows = huge.range(3000).selectExpr("if(id % 2 = 0, 7, id % 20) AS k", "id", "id % 11 AS v")
-    summed = rows_of(running_sums(rows, "k", ["id"], {"total": "v"}), "k", "id", "v", "total")
+    summed = rows_of(running_totals(rows, "k", ["id"], {"total": "v"}), "k", "id", "v", "total")
     for key in {row[0] for row in summed}:
         values, totals = zip(*(row[2:] for row in summed if row[0] == key))
         assert list(totals) == list(accumulate(values))
 
 
+def test_running_maxima_reach_across_ranges_that_have_no_value(huge):
+    rows = huge.range(3000).selectExpr("7 AS k", "id", "if(id IN (5, 2900), id, NULL) AS v")
+    highest = rows_of(running_totals(rows, "k", ["id"], {}, {"top": "v"}), "id", "top")
+    assert [top for _, top in highest] == [None] * 5 + [5] * 2895 + [2900] * 100
+
+
 def test_tiles_give_each_pair_of_a_bucket_once(spark):
     rows = spark.range(43).selectExpr("least(id div 40 + id div 42, 2) AS bucket", "id")
     expected = [(a, b) for a in range(40) for b in range(a + 1, 40)] + [(40, 41)]

@@ -118,6 +118,16 @@ def test_a_crash_between_writing_a_batch_and_its_commit_loses_and_doubles_nothin
     assert_matches_sql(result, odd, streams_sql.INGESTED_TOTALS)
 
 
+def test_a_store_that_starts_from_a_streamed_one_skips_no_batch(spark, tmp_path):
+    watch = numbered([{"user_id": 1, "movie_ids": [1], "seen_mins": [30]}])
+    export = write_export(tmp_path / "export", users=[user(1)], movie=[movie(1)], watch_calls=watch)
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    streams.stream_ingest_activity(spark, export, first)
+    later = write_export(tmp_path / "later", watch_calls=watch)
+    totals = streams.stream_ingest_activity(spark, first, second, calls=later)
+    assert rows_of(totals) == [(1, 2, 0.0, 2)]
+
+
 def test_a_running_query_keeps_its_table_current_from_unrounded_state(spark, empty, tmp_path):
     inbox, store = Inbox(empty, tmp_path / "inbox", ["movie_rate"]), str(tmp_path / "store")
     ratings = stream_table(spark, inbox.folder, "movie_rate")

@@ -1,12 +1,17 @@
-"""The life of a store: created, loaded in batches, reconciled and compacted."""
+"""The life of a store: created, loaded in batches, reconciled, exported and compacted."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
-from watchstats import open_database
+from tests.datasets import movie, numbered, user
+from tests.support import database, frame, in_order, records, rows_of
+from watchstats import commit, open_database
 from watchstats.jobs import loads, upkeep
 from watchstats.operators.audit import stale_totals
+from watchstats.operators.loads import add_ratings
+from watchstats.operators.totals import store_totals
+from watchstats.schema import MOVIE_TOTALS
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +43,29 @@ def test_a_total_that_drifted_is_found(spark, store):
     assert rows_of(found, "id", "stored_attendee", "attendee") == [(id, attendee + 1, attendee)]
 
 
+def test_facts_that_bypassed_a_load_are_counted_by_a_repair(spark, tmp_path):
+    folder = str(tmp_path)
+    db = database(spark, users=[user(1)], movie=[movie(1), movie(2)], movie_rate=[(1, 1, 4)])
+    db = store_totals(db, *MOVIE_TOTALS)
+    commit(db.append("movie_rate", frame(spark, "movie_rate", [(1, 1, 9)])), folder)
+    assert rows_of(upkeep.repair_totals(spark, folder)) == [(1, 0, 4.0, 0, 6.5)]
+
+    later = numbered([{"user_id": 1, "movie_ids": [1], "rates": [8]}])
+    repaired = open_database(spark, folder)
+    assert rows_of(repaired["movie"], "id", "rate") == [(1, 6.5), (2, 0.0)]
+    load = add_ratings(repaired, frame(spark, "rating_calls", later))
+    assert rows_of(load.db["movie"], "id", "rate") == [(1, 7.0), (2, 0.0)]
+
+
+def test_an_exported_store_is_plain_parquet_and_overwrites_nothing(spark, store, tmp_path):
+    sizes = dict(upkeep.export_store(spark, store, str(tmp_path)).collect())
+    db = open_database(spark, store)
+    assert sizes == {name: len(records(tmp_path, name)) for name in db.tables}
+    assert in_order(row.values() for row in records(tmp_path, "movie")) == rows_of(db["movie"])
+    with pytest.raises(AnalysisException, match="already exists"):
+        upkeep.export_store(spark, store, str(tmp_path))
+
+
 def test_compaction_keeps_every_row_and_frees_the_old_folders(spark, store):
     before = open_database(spark, store)
     freed = {folder for (folder,) in upkeep.compact_store(spark, store).collect()}

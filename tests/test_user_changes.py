@@ -93,6 +93,25 @@ def test_replay_job(spark, datasets, dataset):
     assert rows_of(jobs.replay_user_calls(spark, folder)) == [(*u, applied[u[0]]) for u in users]
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("dataset", ["odd", "small", "empty"])
+def test_history_gives_the_accounts_as_they_were_after_every_call(spark, datasets, dataset):
+    users, calls = records(datasets[dataset], "users"), records(datasets[dataset], "user_calls")
+    history = jobs.account_history(spark, datasets[dataset]).collect()
+    for now in (call["seq"] for call in calls):
+        current = [
+            [row[name] for name in ACCOUNT]
+            for row in history
+            if (row.from_seq is None or row.from_seq <= now)
+            and (row.to_seq is None or now < row.to_seq)
+        ]
+        assert in_order(current) == one_by_one(users, [c for c in calls if c["seq"] <= now])[0]
+    versions = Counter(id for _, id, rule in one_by_one(users, calls)[1] if rule is None)
+    versions.update(row["id"] for row in users)
+    expected = [(id, n + 1) for id, count in sorted(versions.items()) for n in range(count)]
+    assert sorted((row.id, row.version) for row in history) == expected
+
+
 def test_long_chains_succeed_and_rings_fail_without_a_pass_per_link(spark):
     chain = [move(1, "fresh@example.com"), *(move(n, address(n - 1)) for n in range(2, 301))]
     ring = [move(301, address(600)), *(move(n, address(n - 1)) for n in range(302, 601))]

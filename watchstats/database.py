@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,6 +113,14 @@ class Database:
         """Set a counter."""
         return replace(self, marks={**self.marks, name: value})
 
+    def combine(self, branches: Iterable[Database]) -> Database:
+        """Take over the changes of bundles that were made from this one, each to other tables."""
+        tables, marks = dict(self.tables), dict(self.marks)
+        for branch in branches:
+            tables.update((n, t) for n, t in branch.tables.items() if t is not self.tables.get(n))
+            marks.update(branch.marks.items() - self.marks.items())
+        return replace(self, tables=tables, marks=marks)
+
     def _add(self, name: str, part: Part) -> Database:
         if name not in self.tables:
             return self.put(**{name: part.rows})
@@ -146,8 +154,9 @@ class Database:
         )
         newest = changes.drop("_part")
         if len(overlay) > 1:
-            row = F.max_by(F.struct(*base.columns), "_part").alias("row")
-            newest = changes.groupBy(*key).agg(row).select("row.*")
+            # Column by column, so that a reader pays only for the columns that it selects.
+            values = [F.max_by(c, "_part").alias(c) for c in changes.columns if c not in key]
+            newest = changes.groupBy(*key).agg(*values).drop("_part")
         unchanged = base.alias("old").join(
             changes.select(*key).alias("new"), same_values("old", "new", key), "left_anti"
         )

@@ -23,6 +23,11 @@ def movie_scorecard(spark: SparkSession, source: str) -> DataFrame:
     return scorecards.movie_scorecard(open_database(spark, source))
 
 
+def fair_ratings(spark: SparkSession, source: str) -> DataFrame:
+    """Each movie's rate beside one that gives every actual viewer a single vote."""
+    return scorecards.fair_ratings(open_database(spark, source))
+
+
 def talent_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """The record of every director, actor and producer."""
     return scorecards.talent_scorecard(open_database(spark, source))

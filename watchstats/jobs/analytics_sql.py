@@ -33,6 +33,15 @@ SELECT id, name, attendee,
         WHERE movie_id = id) AS viewer_rate
 FROM films"""
 
+FAIR_RATINGS = f"""
+WITH {FILMS},
+votes AS (
+    SELECT movie_id, avg(rate) AS vote
+    FROM movie_rate SEMI JOIN user_movie USING (user_id, movie_id) GROUP BY user_id, movie_id)
+SELECT id, name, rate, count(vote) AS voters,
+       (coalesce(sum(vote), 0) + 10 * (SELECT avg(vote) FROM votes)) / (voters + 10) AS fair_rate
+FROM films LEFT JOIN votes ON movie_id = id GROUP BY id, name, rate"""
+
 TALENT_SCORECARD = f"""
 WITH {FILMS},
 people AS (

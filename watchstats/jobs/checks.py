@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchstats.database import Database
 from watchstats.jobs import output_folder
-from watchstats.operators import audit, integrity
+from watchstats.operators import audit, integrity, look_alikes
 from watchstats.operators.calls import incoming_rows
 from watchstats.plans.concurrency import map_together
 from watchstats.plans.joins import union_all
-from watchstats.schema import INSERT_CALLS, KEYED_TABLES, TABLES
+from watchstats.schema import FEEDS, INSERT_CALLS, KEYED_TABLES, TABLES
 from watchstats.sources.store import commit, open_database
 from watchstats.sources.tables import read_calls, read_feeds
 
@@ -80,6 +80,16 @@ def check_unique(spark: SparkSession, source: str, calls: str | None = None) ->
     return losers.select("seq", "email", "stored_id", "winner_seq")
 
 
+def repeated_calls(spark: SparkSession, source: str) -> DataFrame:
+    """The calls that repeat an earlier one's arguments, and so would be loaded a second time."""
+    return look_alikes.repeated_calls(read_feeds(spark, source, *FEEDS))
+
+
+def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Stored genres, countries and emails that differ from a commoner one only in spelling."""
+    return look_alikes.spelling_variants(open_database(spark, source))
+
+
 def _with_rule(attribute: str) -> list[str]:
     return [t for t in INSERT_CALLS if any(getattr(field, attribute) for field in TABLES[t])]
 

@@ -1,7 +1,7 @@
 """What the data-quality jobs return, in DuckDB SQL."""
 
 from watchstats.jobs.loads_sql import new_id
-from watchstats.schema import EXPORTED_TABLES, exported_fields
+from watchstats.schema import EXPORTED_TABLES, FEEDS, columns_of, exported_fields
 
 _LIST = "unnest(generate_series(1, len({}))) p(pos)"
 
@@ -130,3 +130,30 @@ AUDIT_VERDICTS = _stack(
     FROM {table}"""
     for table, column, rule, violations in _AUDITS
 )
+
+
+def _repeats(feed: str) -> str:
+    arguments = ", ".join(columns_of(feed)[2:])
+    return f"""(
+        SELECT '{feed}' AS feed, seq, first(seq) OVER same AS first_seq,
+               (epoch_us(called_at) - epoch_us(first(called_at) OVER same)) / 1e6 AS seconds_later
+        FROM {feed} WINDOW same AS (PARTITION BY {arguments} ORDER BY seq)
+        QUALIFY seq > first_seq)"""
+
+
+REPEATED_CALLS = " UNION ALL ".join(map(_repeats, FEEDS))
+
+SPELLING_VARIANTS = r"""
+WITH texts(table_name, column_name, spelling, plain) AS (
+    SELECT 'movie', 'genre', genre, regexp_replace(genre, '[\pZ\p{Cc}\pP]', '', 'g') FROM movie
+    UNION ALL
+    SELECT 'producer', 'country', country, regexp_replace(country, '[\pZ\p{Cc}\pP]', '', 'g')
+    FROM producer
+    UNION ALL
+    SELECT 'users', 'email', email, regexp_replace(email, '[\pZ\p{Cc}]', '', 'g') FROM users),
+spellings AS (SELECT *, count(*) AS n FROM texts WHERE spelling IS NOT NULL GROUP BY ALL)
+SELECT table_name, column_name, spelling, n AS rows,
+       first(spelling) OVER alike AS usual, first(n) OVER alike AS usual_rows
+FROM spellings
+WINDOW alike AS (PARTITION BY table_name, lower(plain) ORDER BY n DESC, spelling)
+QUALIFY spelling != usual"""

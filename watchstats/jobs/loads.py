@@ -18,7 +18,7 @@ from watchstats.plans.joins import union_all
 from watchstats.plans.staging import stage
 from watchstats.schema import FEEDS, INSERT_CALLS, KEYED_TABLES, MOVIE_TOTALS, TABLES, columns_of
 from watchstats.sources import call_files
-from watchstats.sources.store import commit, open_database, open_store, write_changes
+from watchstats.sources.store import commit, open_database, open_store
 from watchstats.sources.tables import read_calls, read_feeds
 
 _ACCOUNT = ("id", "first_name", "last_name", "age", "email")
@@ -77,6 +77,11 @@ def preview_rejects(spark: SparkSession, source: str, calls: str | None = None)
     return loads.rejection_summary(loads.load_dataset(open_database(spark, source), feeds))
 
 
+def retry_rejects(spark: SparkSession, source: str) -> DataFrame:
+    """Load the rejected rows of a store whose parents have arrived since. Returns what is left."""
+    return loads.rejection_summary(commit(loads.retry_rejects(open_store(spark, source)), source))
+
+
 def add_users(
     spark: SparkSession, source: str, output: str | None = None, calls: str | None = None
 ) -> DataFrame:
@@ -157,6 +162,12 @@ def replay_user_calls(
     return users.selectExpr(*_ACCOUNT, "accepted AS applied")
 
 
+def account_history(spark: SparkSession, source: str, calls: str | None = None) -> DataFrame:
+    """Every version of every account under the calls, with the span of `seq` in which it held."""
+    feed = read_calls(spark, calls or source, "user_calls")
+    return user_changes.account_history(open_database(spark, source), feed)
+
+
 def log_watches(
     spark: SparkSession, source: str, output: str | None = None, calls: str | None = None
 ) -> DataFrame:
@@ -247,11 +258,11 @@ def _insert(
     calls: str | None,
     total: str | None = None,
 ) -> DataFrame:
-    db, output = open_database(spark, source), output_folder(spark, output)
-    if total:
-        db = write_changes(totals.store_totals(db, total), output)
-    outcome = load(db, read_calls(spark, calls or source, INSERT_CALLS[table].feed))
-    commit(outcome.db, output)
+    feed = read_calls(spark, calls or source, INSERT_CALLS[table].feed)
+    outcome = load(open_database(spark, source), feed)
+    # The load has updated a total that the source stores. An export gets it here, from all facts.
+    db = totals.store_totals(outcome.db, total) if total else outcome.db
+    commit(db, output_folder(spark, output))
     position = [] if table in KEYED_TABLES else ["pos"]
     return outcome.judged.select("seq", *position, *columns_of(table), "rule")
 

@@ -1,6 +1,7 @@
 """Streaming jobs over a folder. Each catches up with the files so far and returns its table.
 
-`source` is laid out like an export, and new files arrive in its `<table>.parquet` folders.
+`source` is laid out like an export, and new files arrive in its `<table>.parquet` folders. Calls
+may arrive in a folder of their own, `calls`; `source` can then be a store, and `output` the same.
 Run a job again with the same `output` and it resumes: it takes only the files that are new, and
 finishes a batch that was cut short. `files_per_batch` bounds the size of a micro-batch. For a
 query that keeps running, use `watchstats.streaming` with an interval.
@@ -21,7 +22,8 @@ from watchstats.operators.user_changes import EDIT_VERSIONS
 from watchstats.schema import FEEDS, TABLES, ddl
 from watchstats.sources.store import open_database, open_store
 from watchstats.sources.tables import stream_table
-from watchstats.streaming import calls, facts
+from watchstats.streaming import calls as call_streams
+from watchstats.streaming import facts
 
 _FACTS = ("user_movie", "movie_rate")
 
@@ -96,35 +98,55 @@ def stream_daily_genre_watches(
 
 
 def stream_signups(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    calls: str | None = None,
 ) -> DataFrame:
     """Add users as their sign-ups arrive. Returns the new users with the `seq` of their call."""
-    db = _catch_up(calls.stream_signups, "user_calls", spark, source, output, files_per_batch)
-    return db[calls.SIGNUPS].join(db["users"], "id").drop("is_subscribed", "subscription_date")
+    start = call_streams.stream_signups
+    db = _catch_up(start, "user_calls", spark, source, output, files_per_batch, calls)
+    new_users = db[call_streams.SIGNUPS].join(db["users"], "id")
+    return new_users.drop("is_subscribed", "subscription_date")
 
 
 def stream_user_edits(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    calls: str | None = None,
 ) -> DataFrame:
     """Merge name and age edits as they arrive. Returns every user with their last edit's `seq`."""
-    db = _catch_up(calls.stream_user_edits, "user_calls", spark, source, output, files_per_batch)
+    start = call_streams.stream_user_edits
+    db = _catch_up(start, "user_calls", spark, source, output, files_per_batch, calls)
     users = db["users"].join(db[EDIT_VERSIONS], "id", "left")
     return users.select("id", "first_name", "last_name", "age", "last_seq")
 
 
 def stream_ingest_activity(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    calls: str | None = None,
 ) -> DataFrame:
     """Load watch and rating calls as they arrive. Returns each movie's totals and log rows."""
-    db = _apply_feeds(["watch_calls", "rating_calls"], spark, source, output, files_per_batch)
+    feeds = ["watch_calls", "rating_calls"]
+    db = _apply_feeds(feeds, spark, source, output, files_per_batch, calls)
     return movie_activity(db).select("id", "attendee", "rate", "logged")
 
 
 def stream_all_calls(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    calls: str | None = None,
 ) -> DataFrame:
     """Run the whole store from all four feeds. Returns each movie's credits, totals and log."""
-    return movie_overview(_apply_feeds(FEEDS, spark, source, output, files_per_batch))
+    return movie_overview(_apply_feeds(FEEDS, spark, source, output, files_per_batch, calls))
 
 
 def _catch_up(
@@ -134,9 +156,10 @@ def _catch_up(
     source: str,
     output: str | None,
     files_per_batch: int | None,
+    inbox: str | None = None,
 ) -> Database:
     output = output_folder(spark, output)
-    rows = stream_table(spark, source, table, files_per_batch)
+    rows = stream_table(spark, inbox or source, table, files_per_batch)
     start(rows, open_database(spark, source), output).awaitTermination()
     return open_store(spark, output)
 
@@ -147,8 +170,9 @@ def _apply_feeds(
     source: str,
     output: str | None,
     files_per_batch: int | None,
+    inbox: str | None,
 ) -> Database:
     output = output_folder(spark, output)
-    feeds = {name: stream_table(spark, source, name, files_per_batch) for name in names}
-    calls.stream_calls(feeds, open_database(spark, source), output).awaitTermination()
+    feeds = {name: stream_table(spark, inbox or source, name, files_per_batch) for name in names}
+    call_streams.stream_calls(feeds, open_database(spark, source), output).awaitTermination()
     return open_store(spark, output)

@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchstats.database import Database, Part, Table
 from watchstats.operators.audit import stale_totals
+from watchstats.operators.totals import SCORE_TOTALS, score_totals
+from watchstats.plans.concurrency import map_together
+from watchstats.plans.joins import union_all
+from watchstats.plans.staging import stage
+from watchstats.schema import MOVIE_TOTALS
 from watchstats.sources.files import Location
 from watchstats.sources.store import commit, open_store, unused_folders
+from watchstats.sources.tables import table_path
 
 # Parts of this size or more are not worth copying again.
 SMALL_PART_BYTES = 8 * 2**30
@@ -20,6 +26,28 @@ def reconcile_totals(spark: SparkSession, source: str) -> DataFrame:
     return stale_totals(open_store(spark, source))
 
 
+def repair_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Set the totals that `reconcile_totals` finds wrong to their recount. Returns those movies."""
+    db = open_store(spark, source)
+    stale = stage(stale_totals(db))
+    repaired = db["movie"].drop(*MOVIE_TOTALS).join(stale, "id").select(db["movie"].columns)
+    db = db.upsert("movie", repaired, ["id"])
+    commit(db.put(**{SCORE_TOTALS: score_totals(db["movie_rate"])}), source)
+    return stale
+
+
+def export_store(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Copy a store's tables to new folders `<table>.parquet` for other tools. Returns the sizes."""
+    db = open_store(spark, source)
+
+    def export(name: str) -> DataFrame:
+        db[name].write.parquet(table_path(output, name))
+        written = spark.read.schema(db[name].schema).parquet(table_path(output, name))
+        return written.selectExpr(f"'{name}' AS table_name", "count(1) AS row_count")
+
+    return union_all(map_together(spark, export, db.tables))
+
+
 def compact_store(spark: SparkSession, source: str) -> DataFrame:
     """Merge the parts that batches have left in a store. Returns the folders no longer in use.
 

@@ -21,7 +21,7 @@ from watchstats.database import Database
 from watchstats.operators.audience import user_movie_activity
 from watchstats.plans.concurrency import map_together
 from watchstats.plans.joins import lookup, spread, union_all
-from watchstats.plans.ordering import running_sums, top_per_group
+from watchstats.plans.ordering import running_totals, top_per_group
 from watchstats.plans.staging import stage, stage_counted
 from watchstats.schema import MAX_SCORE
 
@@ -129,7 +129,7 @@ def fit_recommender(db: Database, page: int = 1024) -> Recommender:
 
 def _shelves(stock: DataFrame) -> DataFrame:
     twice = stock.withColumn("shelf", F.expr(f"explode(array(shelf, {_CATALOG}))"))
-    return running_sums(twice, "shelf", [F.desc("viewers"), "movie_id"], {"position": "1"})
+    return running_totals(twice, "shelf", [F.desc("viewers"), "movie_id"], {"position": "1"})
 
 
 def _tastes(users: DataFrame, history: DataFrame, stock: DataFrame, all_viewers: int) -> DataFrame:

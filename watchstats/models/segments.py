@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import Normalizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,15 +35,20 @@ def viewer_segments(db: Database, segments: int = 8, seed: int = 1) -> DataFrame
 
 
 def _taste_vectors(counts: DataFrame, axes: list[str]) -> DataFrame:
-    """Axis 0 takes the genres that are not in `axes`."""
-    share = "sum(if(axis = {}, genre_count, 0)) / sum(genre_count)"
-    shares = map(share.format, range(len(axes) + 1))
-    tastes = (
+    """Per user, `watches` and the sparse `features`. Axis 0 takes the genres not in `axes`."""
+    positions = list(range(len(axes) + 1))
+    columns = [f"axis_{position}" for position in positions]
+    tallies = (
         counts.withColumn("axis", F.array_position(F.lit(axes), F.col("genre")))
         .groupBy("user_id")
-        .agg(F.expr("sum(genre_count) AS watches"), F.expr(f"array({', '.join(shares)}) AS taste"))
+        .pivot("axis", positions)
+        .sum("genre_count")
+        .toDF("user_id", *columns)
+        .fillna(0)
     )
-    return stage(tastes).withColumn("features", array_to_vector(F.col("taste")))
+    tallies = VectorAssembler(inputCols=columns, outputCol="tally").transform(tallies)
+    tastes = Normalizer(p=1.0, inputCol="tally", outputCol="features").transform(tallies)
+    return stage(tastes.selectExpr("user_id", f"{' + '.join(columns)} AS watches", "features"))
 
 
 def _with_distances(members: DataFrame, counts: DataFrame) -> DataFrame:

@@ -114,6 +114,17 @@ def load_dataset(
     return db
 
 
+def retry_rejects(db: Database, as_of: date | None = None) -> Database:
+    """Judge the rejected movies, credits, watches and ratings again, and load those now valid.
+
+    A row that came before its parent ends as if both had been in one load: a movie keeps the id
+    that its call was given, and the positions skipped behind a watch or rating get their turn.
+    """
+    for wave in LOAD_WAVES[1:]:
+        db = _retry_wave(db, [table for table in wave if _REJECTED + table in db], as_of)
+    return db
+
+
 def rejection_summary(db: Database) -> DataFrame:
     """Per table of rejects and rule: the rejected `rows`, their `calls`, and the first `seq`."""
     rejects = [
@@ -147,15 +158,11 @@ def judge(db: Database, table: str, calls: DataFrame) -> DataFrame:
     if table in LIST_ARGUMENTS:
         elements = list(LIST_ARGUMENTS[table].values())
         rows = flag_orphans(positions(rows, table), db, table, elements)
-    own_faults = " ".join(f"WHEN {breaks(r, table, rows.columns)} THEN '{r}'" for r in ROW_RULES)
-    rule = f"CASE WHEN bad_date THEN 'bad_date' {own_faults} WHEN orphan THEN 'reference' END"
-    rows = rows.withColumn("rule", F.expr(rule)).drop("bad_date", "orphan")
+    rows = _with_rule(rows, table)
     if table == "users":
         return _one_holder_per_email(rows, db["users"])
     if table == "movie_actor":
-        return _all_or_nothing(rows, calls)
-    if table in LIST_ARGUMENTS:
-        return _stop_at_first_fault(rows)
+        return rows.unionByName(_casts_without_a_list(calls))
     return rows
 
 
@@ -164,6 +171,16 @@ def accepted_rows(db: Database, table: str, calls: DataFrame) -> DataFrame:
     return Load(db, judge(db, table, calls)).accepted
 
 
+def _with_rule(rows: DataFrame, table: str) -> DataFrame:
+    """Replace the flags `bad_date` and `orphan` by the first rule that a row or its call breaks."""
+    own_faults = " ".join(f"WHEN {breaks(r, table, rows.columns)} THEN '{r}'" for r in ROW_RULES)
+    rule = f"CASE WHEN bad_date THEN 'bad_date' {own_faults} WHEN orphan THEN 'reference' END"
+    rows = rows.withColumn("rule", F.expr(rule)).drop("bad_date", "orphan")
+    if table == "movie_actor":
+        return _all_or_nothing(rows)
+    return _stop_at_first_fault(rows) if table in LIST_ARGUMENTS else rows
+
+
 def _one_holder_per_email(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Only otherwise valid calls compete for an email; a rejected call blocks nobody."""
     contested = contested_values(rows.filter("rule IS NULL"), "email", users)
@@ -175,12 +192,15 @@ def _one_holder_per_email(rows: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def _all_or_nothing(rows: DataFrame, calls: DataFrame) -> DataFrame:
-    first_fault = "min_by(rule, if(rule IS NULL, NULL, pos)) OVER (PARTITION BY seq)"
-    no_list = calls.filter("actor_ids IS NULL").selectExpr(
+def _casts_without_a_list(calls: DataFrame) -> DataFrame:
+    return calls.filter("actor_ids IS NULL").selectExpr(
         "seq", "called_at", "movie_id", "0 AS pos", "bigint(NULL) AS actor_id", "'not_null' AS rule"
     )
-    return rows.withColumn("rule", F.expr(first_fault)).unionByName(no_list)
+
+
+def _all_or_nothing(rows: DataFrame) -> DataFrame:
+    first_fault = "min_by(rule, if(rule IS NULL, NULL, pos)) OVER (PARTITION BY seq)"
+    return rows.withColumn("rule", F.expr(first_fault))
 
 
 def _stop_at_first_fault(rows: DataFrame) -> DataFrame:
@@ -206,17 +226,34 @@ def _load_wave(
 
     verdicts = dict(zip(calls, map_together(db.spark, judge_once, calls)))
     judged = {table: apply_defaults(rows, table, as_of) for table, (rows, _) in verdicts.items()}
-    accepted = {table: rows.filter("rule IS NULL") for table, rows in judged.items()}
+    for table, (_, last_id) in verdicts.items():
+        db = db.append(_REJECTED + table, judged[table].filter("rule IS NOT NULL"))
+        if last_id is not None:
+            db = use_up_ids(db, table, last_id)
+    return _store_accepted(db, judged, as_of), judged
+
+
+def _retry_wave(db: Database, tables: list[str], as_of: date | None) -> Database:
+    """A call's rejects are all of its rows from the first fault on, so they can be judged alone."""
+
+    def judge_again(table: str) -> DataFrame:
+        rows = db[_REJECTED + table].withColumn("bad_date", F.expr("rule = 'bad_date'"))
+        return stage(_with_rule(flag_orphans(rows, db, table, rows.columns), table))
 
+    judged = dict(zip(tables, map_together(db.spark, judge_again, tables)))
+    rejects = {_REJECTED + table: rows.filter("rule IS NOT NULL") for table, rows in judged.items()}
+    return _store_accepted(db.put(**rejects), judged, as_of)
+
+
+def _store_accepted(db: Database, judged: Mapping[str, DataFrame], as_of: date | None) -> Database:
+    """Append each table's valid rows, and bring the totals and the log up to date with them."""
+    accepted = {table: rows.filter("rule IS NULL") for table, rows in judged.items()}
     watches, ratings = accepted.get("user_movie"), accepted.get("movie_rate")
     db = refresh_totals(db, watches, ratings)
     if watches is not None:
         db = db.append("user_log", log_watches(watches, as_of))
     if ratings is not None:
         db = db.append("user_log", log_ratings(ratings, as_of))
-    for table, (_, last_id) in verdicts.items():
-        db = db.append(table, accepted[table].select(columns_of(table)))
-        db = db.append(_REJECTED + table, judged[table].filter("rule IS NOT NULL"))
-        if last_id is not None:
-            db = use_up_ids(db, table, last_id)
-    return db, judged
+    for table, rows in accepted.items():
+        db = db.append(table, rows.select(columns_of(table)))
+    return db

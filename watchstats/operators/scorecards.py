@@ -18,7 +18,7 @@ from watchstats.operators.totals import (
     update_ratings,
 )
 from watchstats.plans.joins import lookup, union_all
-from watchstats.plans.ordering import running_sums, top_per_group, with_shared_places
+from watchstats.plans.ordering import running_totals, top_per_group, with_shared_places
 from watchstats.plans.staging import stage
 
 
@@ -63,6 +63,24 @@ def movie_scorecard(db: Database) -> DataFrame:
     )
 
 
+def fair_ratings(db: Database, prior_votes: int = 10) -> DataFrame:
+    """Each movie's `rate` beside a `fair_rate` that no single account can push far.
+
+    Only users who watched the movie vote, each once, with the mean of their scores for it. Every
+    movie also gets `prior_votes` at the mean of all votes, so that two fans do not top a chart.
+    """
+    polls = stage(
+        user_movie_activity(db)
+        .filter("watches > 0 AND ratings > 0")
+        .groupBy(F.expr("movie_id AS id"))
+        .agg(F.expr("count(1) AS voters"), F.expr("sum(score_sum / ratings) AS vote_sum"))
+    )
+    usual = polls.selectExpr("sum(vote_sum) / sum(voters)").scalar()
+    fair = F.try_divide(F.col("vote_sum") + prior_votes * usual, F.col("voters") + prior_votes)
+    movies = movies_with(db, "rate").join(polls, "id", "left").fillna(0, ["voters", "vote_sum"])
+    return movies.select("id", "name", "rate", "voters", fair.alias("fair_rate"))
+
+
 def talent_scorecard(db: Database) -> DataFrame:
     """Per director, actor and producer: distinct movies, their watches, mean rate and best one."""
     movies = stage(
@@ -136,7 +154,8 @@ def weekly_genre_charts(db: Database, n: int = 3) -> DataFrame:
 def rating_trajectory(db: Database, new_ratings: DataFrame) -> DataFrame:
     """The number of scores and the rate that a movie had right after each of `new_ratings`."""
     scores = new_ratings.selectExpr("seq", "pos", "movie_id", "rate AS score")
-    so_far = running_sums(scores, "movie_id", ["seq", "pos"], {"added": "1", "added_sum": "score"})
+    sums = {"added": "1", "added_sum": "score"}
+    so_far = running_totals(scores, "movie_id", ["seq", "pos"], sums)
     return (
         lookup(so_far, stored_score_totals(db), "movie_id", "left")
         .selectExpr(

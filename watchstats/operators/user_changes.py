@@ -16,7 +16,9 @@ from watchstats.operators.email_claims import refused_claims
 from watchstats.operators.integrity import apply_defaults, assign_ids, breaks, use_up_ids
 from watchstats.operators.loads import Load, load_dataset
 from watchstats.plans.components import TASK_ROWS
+from watchstats.plans.concurrency import map_together
 from watchstats.plans.joins import lookup
+from watchstats.plans.ordering import running_totals
 from watchstats.plans.staging import stage
 from watchstats.schema import FEEDS, columns_of
 
@@ -50,11 +52,20 @@ def replay_user_calls(db: Database, calls: DataFrame, task_rows: int = TASK_ROWS
 
 
 def apply_all_calls(db: Database, feeds: Mapping[str, DataFrame]) -> Database:
-    """Like `load_dataset`, but with patches and renames: the account calls are replayed first."""
-    others = dict(feeds)
-    if "user_calls" in others:
-        db = replay_user_calls(db, others.pop("user_calls")).db
-    return load_dataset(db, others)
+    """Like `load_dataset`, but with patches and renames.
+
+    Accounts and the catalog do not depend on each other, so they change side by side. Watches and
+    ratings, which depend on both, come after them.
+    """
+
+    def apply_feed(name: str) -> Database:
+        if name == "user_calls":
+            return replay_user_calls(db, feeds[name]).db
+        return load_dataset(db, {name: feeds[name]})
+
+    parents = [name for name in ("user_calls", "catalog_calls") if name in feeds]
+    activity = {name: calls for name, calls in feeds.items() if name not in parents}
+    return load_dataset(db.combine(map_together(db.spark, apply_feed, parents)), activity)
 
 
 def track_edits(db: Database) -> Database:
@@ -107,6 +118,26 @@ def users_with_call_counts(load: Load) -> DataFrame:
     return load.db["users"].join(counts, "id", "left").fillna(0, ["accepted", "rejected"])
 
 
+def account_history(db: Database, calls: DataFrame) -> DataFrame:
+    """Every state that each account passes through as the calls are replayed.
+
+    A user's `version` 1 is the stored row or the sign-up, and each accepted call adds one. It holds
+    from the call `from_seq` (null if stored) until just before `to_seq` (null if still current).
+    """
+    changes = replay_user_calls(db, calls).accepted.selectExpr("user_id AS id", "seq", *_EDITABLE)
+    steps = changes.unionByName(db["users"].selectExpr("id", "bigint(NULL) AS seq", *_EDITABLE))
+    last_set = {f"last_set_{c}": f"nvl2({c}, struct(seq, {c}), NULL)" for c in _EDITABLE}
+    versions = stage(
+        running_totals(steps, "id", ["seq"], sums={"version": "1"}, maxima=last_set).selectExpr(
+            "id", "version", "seq AS from_seq", *(f"last_set_{c}.{c}" for c in _EDITABLE)
+        )
+    )
+    ends = versions.filter("version > 1").selectExpr("id", "version - 1", "from_seq")
+    return versions.join(ends.toDF("id", "version", "to_seq"), ["id", "version"], "left").select(
+        "id", "version", "from_seq", "to_seq", *_EDITABLE
+    )
+
+
 def _checked(calls: DataFrame, *kinds: str) -> DataFrame:
     """Calls of some kinds, cleared of what a kind does not use, with the rule they break alone.
 

@@ -1,4 +1,4 @@
-"""Numbering, running sums and rankings that never sort a whole table or hot key in one task."""
+"""Numbering, running totals and rankings that never sort a whole table or hot key in one task."""
 
 from __future__ import annotations
 
@@ -31,32 +31,35 @@ def number_rows(rows: DataFrame, order: str, name: str, after: int = 0) -> tuple
     return ranged.withColumn(name, F.expr(f"_slot + {shift}")).drop("_range", "_slot"), after
 
 
-def running_sums(
-    rows: DataFrame, key: str, order: Sequence[str | Column], sums: Mapping[str, str]
+def running_totals(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str | Column],
+    sums: Mapping[str, str],
+    maxima: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add, for each `name: expression`, its sum over the key's rows up to and including this one.
+    """Add, for each `name: expression`, its sum or maximum over the key's rows up to this one.
 
     The rows are cut into even ranges of (key, order), so a hot key spans many of them. Each range
-    sums its own rows, then adds the totals of the key's earlier ranges. Keys must not be null.
+    runs over its own rows, then takes in the totals of the key's earlier ranges. Keys must not be
+    null.
     """
     ranged = stage(
         rows.repartitionByRange(key, *order).selectExpr("*", "spark_partition_id() AS _range")
     )
-    totals = {name: F.expr(f"sum({value})") for name, value in sums.items()}
+    totals = [(name, F.expr(value), F.sum, _plus) for name, value in sums.items()]
+    totals += [(name, F.expr(value), F.max, F.greatest) for name, value in (maxima or {}).items()]
     earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy(key, "_range")
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums})
+        .agg(*(total(value).alias(name) for name, value, total, _ in totals))
+        .withColumns({name: total(name).over(earlier) for name, _, total, _ in totals})
     )
     so_far = (
         Window.partitionBy(key, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
-    return (
-        ranged.join(carried, [key, "_range"])
-        .withColumns({name: F.col(name) + total.over(so_far) for name, total in totals.items()})
-        .drop("_range")
-    )
+    running = {name: merge(name, total(value).over(so_far)) for name, value, total, merge in totals}
+    return ranged.join(carried, [key, "_range"]).withColumns(running).drop("_range")
 
 
 def top_per_group(rows: DataFrame, group: str, order: str, n: int) -> DataFrame:
@@ -77,3 +80,7 @@ def with_shared_places(rows: DataFrame, value: str) -> DataFrame:
     higher = Window.orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
     place = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
     return lookup(rows, rows.groupBy(value).count().select(value, place.alias("place")), value)
+
+
+def _plus(carried: str, own: Column) -> Column:
+    return F.coalesce(carried, F.lit(0)) + own

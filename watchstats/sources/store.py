@@ -61,24 +61,23 @@ def write_changes(db: Database, folder: str, names: Iterable[str] | None = None)
     """Write the pending rows of some tables, by default all. Readers do not see them yet."""
     root = Location(db.spark, folder).absolute()
 
-    def write_part(name: str, part: Part) -> Part:
-        if part.written:
-            return part
-        path = f"{root}/{name}/{uuid.uuid4().hex}"
+    def write(place: tuple[str, int]) -> Part:
+        name, index = place
+        part, path = db.tables[name].parts[index], f"{root}/{name}/{uuid.uuid4().hex}"
         part.rows.write.parquet(path)
         return Part(path, part.key)
 
-    def write_table(name: str) -> Table:
-        table = db.tables[name]
-        return Table(table.schema, tuple(write_part(name, part) for part in table.parts))
-
-    changed = [
-        name
-        for name in (db.tables if names is None else names)
-        if not all(part.written for part in db.tables[name].parts)
+    parts = {name: list(table.parts) for name, table in db.tables.items()}
+    pending = [
+        (name, index)
+        for name in (parts if names is None else names)
+        for index, part in enumerate(parts[name])
+        if not part.written
     ]
-    written = dict(zip(changed, map_together(db.spark, write_table, changed)))
-    return replace(db, tables={**db.tables, **written})
+    for (name, index), part in zip(pending, map_together(db.spark, write, pending)):
+        parts[name][index] = part
+    tables = {name: Table(table.schema, tuple(parts[name])) for name, table in db.tables.items()}
+    return replace(db, tables=tables)
 
 
 def commit(db: Database, folder: str) -> Database:

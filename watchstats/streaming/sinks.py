@@ -6,6 +6,7 @@ folder resumes it. Without an `interval` a query stops when it has caught up wit
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from watchstats.database import Database
 from watchstats.plans.staging import staging_scope
+from watchstats.sources.files import Location
 from watchstats.sources.store import commit, read_store
 
 # State grows with the catalog or the audience, so it is kept on disk rather than on the heap,
@@ -38,14 +40,16 @@ def into_store(
     """Commit `apply(db, batch)` to a store for every micro-batch. A new store starts as `initial`.
 
     Spark repeats a batch that it did not see finish. The batch's number is committed together
-    with its changes, so a repeat of one that did finish is recognised and changes nothing.
+    with its changes, so a repeat of one that did finish is recognised and changes nothing. Numbers
+    are kept per query id, since `initial` may carry those of the query that fed another store.
     """
-    spark, mark = stream.sparkSession, f"batch.{name}"
+    spark = stream.sparkSession
     if read_store(spark, store) is None:
         commit(initial, store)
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        db = read_store(spark, store)
+        query = json.loads(Location(spark, f"{_checkpoint(store, name)}/metadata").read_text())
+        db, mark = read_store(spark, store), f"batch.{name}.{query['id']}"
         if number <= db.marks.get(mark, -1):
             # A stateful query must still run the batch, to save its own state.
             batch.write.format("noop").mode("append").save()
@@ -65,11 +69,15 @@ def into_folder(
     return _start(stream.sparkSession, writer, output, name, interval)
 
 
+def _checkpoint(output: str, name: str) -> str:
+    return f"{output}/_streams/{name}"
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, output: str, name: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", f"{output}/_streams/{name}")
+    writer = writer.trigger(**trigger).option("checkpointLocation", _checkpoint(output, name))
     with _state_defaults(spark):
         return writer.start()
 
