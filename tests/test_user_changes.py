@@ -128,20 +128,37 @@ def test_an_address_that_everyone_wants_is_settled_without_a_replay(spark, monke
     assert rules == {None: 1, "unique": 247}
 
 
-def test_a_tangle_too_large_for_one_task_is_replayed_in_slices(spark, monkeypatch):
-    rng, task_rows, lane_sizes = random.Random(3), 75, []
-    replay = email_claims._replay
+@pytest.fixture
+def lane_sizes(monkeypatch):
+    """For each replay during the test, the rows of its largest lane."""
+    sizes, replay = [], email_claims._replay
 
     def measured_replay(events):
-        lane_sizes.append(max(row["count"] for row in events.groupBy("lane").count().collect()))
+        sizes.append(max(row["count"] for row in events.groupBy("lane").count().collect()))
         return replay(events)
 
+    monkeypatch.setattr(email_claims, "_replay", measured_replay)
+    return sizes
+
+
+def test_a_user_who_takes_part_in_every_handover_does_not_tie_them_together(spark, lane_sizes):
+    rng, task_rows, calls = random.Random(8), 400, []
+    for n in range(2, 400):
+        contest = [move(n, f"new{n}@example.com"), move(1, address(n)), move(n, address(n))]
+        calls += [*rng.sample(contest, 3), move(1, f"fresh{n}@example.com"), move(n, address(n))]
+    users = [user(n) for n in range(1, 400)]
+    rules = assert_replays_exactly(spark, users, numbered(calls), task_rows=task_rows)
+    assert rules["unique"] > 100 and len(lane_sizes) == 1 and lane_sizes[0] <= task_rows
+
+
+def test_a_tangle_too_large_for_one_task_is_replayed_in_slices(spark, lane_sizes):
+    rng, task_rows = random.Random(3), 75
+
     def call():
         email = address(rng.randrange(1, 15))
         signup = person(0, kind="add_user", email=email)
         return signup if rng.random() < 0.1 else move(rng.randrange(1, 14), email)
 
-    monkeypatch.setattr(email_claims, "_replay", measured_replay)
     users = [*(user(n) for n in range(1, 7)), user(7, email=address(1))]
     assert_replays_exactly(spark, users, numbered(call() for _ in range(100)), task_rows=task_rows)
     assert len(lane_sizes) > 1 and max(lane_sizes) <= task_rows

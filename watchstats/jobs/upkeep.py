@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchstats.database import Database, Part, Table
 from watchstats.operators.audit import stale_totals
@@ -73,4 +74,6 @@ def _compacted(db: Database, name: str) -> Table:
     if len(merged) < 2:
         return table
     rows = Database(db.spark, {name: Table(table.schema, tuple(merged))})[name]
-    return Table(table.schema, (*kept, Part(rows.orderBy(rows.columns))))
+    # The last sort key lets the copies of a much repeated row go to different tasks.
+    salted = rows.withColumn("_salt", F.spark_partition_id())
+    return Table(table.schema, (*kept, Part(salted.orderBy(salted.columns).drop("_salt"))))

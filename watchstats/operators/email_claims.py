@@ -6,7 +6,8 @@ on a long chain of earlier ones. The work is narrowed in three steps:
 
 1. Aggregates settle the plain claims: the first on an unused email, and those on an email whose
    holder has not tried to leave it. That covers an address that millions ask for.
-2. The remaining hand-overs are split into lanes of users who cannot affect each other.
+2. The remaining hand-overs are split into lanes of users who cannot affect each other. A user
+   counts as a new one after each claim that is sure to succeed, so a busy one joins no lanes up.
 3. Each lane is replayed in `seq` order. A lane too large for a task replays its earliest claims,
    and its later ones go back to step 1.
 
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 
 from watchstats.plans.components import TASK_ROWS, in_lanes
 from watchstats.plans.joins import lookup, union_all
+from watchstats.plans.ordering import running_totals
 from watchstats.plans.staging import stage, stage_counted
+from watchstats.schema import SHORT_TEXT
 
 _EVENT = ("seq", "user_id", "email", "signup")
 _NEVER = f"{2**63 - 1}L"
@@ -44,6 +47,8 @@ def refused_claims(users: DataFrame, claims: DataFrame, task_rows: int = TASK_RO
         handovers, size = stage_counted(_handovers(events))
         if not size:
             return union_all(refused)
+        if size > task_rows:
+            handovers, size = stage_counted(_split_accounts(handovers))
         links = handovers.filter("contested")
         lanes, all_fit = in_lanes(handovers, size, links, "user_id", "email", task_rows)
         if all_fit:
@@ -108,13 +113,37 @@ def _handovers(events: DataFrame) -> DataFrame:
     block = "PARTITION BY user_id, shiftright(seq, 16) ORDER BY seq"
     return (
         lookup(live, involved, "user_id", "left_semi")
-        .selectExpr(*_EVENT, "contested IS NOT NULL AS contested")
+        .selectExpr(*_EVENT, "verdict", "contested IS NOT NULL AS contested")
         .withColumn("needed", F.expr(f"contested OR lag(contested, 1, true) OVER ({block})"))
         .filter("needed")
         .drop("needed")
     )
 
 
+def _split_accounts(handovers: DataFrame) -> DataFrame:
+    """Give each stretch between a user's sure claims a `user_id` of its own. No verdict changes.
+
+    After a free claim, a user who surely exists holds that email, whatever went before. So the
+    claim is replaced by two: the old account leaves its email for one that is too long for any
+    call to ask for, and a new account signs up with the claimed one.
+    """
+    existing = handovers.filter("seq IS NULL OR (signup AND verdict = 'free')")
+    marked = lookup(handovers, existing.selectExpr("user_id", "true AS known"), "user_id", "left")
+    sure = F.expr("known IS NOT NULL AND verdict = 'free' AND NOT signup")
+    departures = marked.filter(sure).withColumns(
+        {"email": F.expr(f"space({SHORT_TEXT}) || seq"), "contested": F.lit(False)}
+    )
+    events = marked.withColumn("signup", F.col("signup") | sure).unionByName(departures)
+    events = stage(events.withColumn("event_id", F.monotonically_increasing_id()))
+    opening = {"opening": "if(seq IS NULL OR signup, struct(seq, event_id), NULL)"}
+    return (
+        running_totals(events, "user_id", ["seq", "signup"], sums={}, maxima=opening)
+        .filter("opening IS NOT NULL")
+        .withColumn("user_id", F.col("opening.event_id"))
+        .select(*_EVENT, "contested")
+    )
+
+
 def _split_lanes(claims: DataFrame, size: int, task_rows: int) -> tuple[DataFrame, DataFrame]:
     """Each lane's earliest claims, halved until they fit a task with their holders; the rest."""
     shares = [0.5**halvings for halvings in range(size.bit_length() + 3)]

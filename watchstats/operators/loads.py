@@ -151,19 +151,21 @@ def complete_export(db: Database, as_of: date | None = None) -> Database:
 
 
 def judge(db: Database, table: str, calls: DataFrame) -> DataFrame:
-    """The rows that `calls` offer to `table`, each with its `rule`. Nothing is stored or run."""
+    """The rows that `calls` offer to `table`, each with its `rule`. Nothing is stored or run.
+
+    Of a list's elements only the ids travel to their parents. The few faults found are joined
+    back to the calls, which are unpacked last, so whole rows are never shuffled.
+    """
     calls = insert_calls(calls, table)
     # A call's own parent is looked up once, before its lists multiply the rows.
-    rows = flag_orphans(calls, db, table, calls.columns)
-    if table in LIST_ARGUMENTS:
-        elements = list(LIST_ARGUMENTS[table].values())
-        rows = flag_orphans(positions(rows, table), db, table, elements)
-    rows = _with_rule(rows, table)
-    if table == "users":
-        return _one_holder_per_email(rows, db["users"])
-    if table == "movie_actor":
-        return rows.unionByName(_casts_without_a_list(calls))
-    return rows
+    flagged = flag_orphans(calls, db, table, calls.columns)
+    if table not in LIST_ARGUMENTS:
+        rows = _with_row_rule(flagged, table)
+        return _one_holder_per_email(rows, db["users"]) if table == "users" else rows
+    elements = list(LIST_ARGUMENTS[table].values())
+    faults = _first_faults(flag_orphans(positions(flagged, table), db, table, elements), table)
+    rows = _with_call_rule(positions(calls.join(faults, "seq", "left"), table), table)
+    return rows.unionByName(_casts_without_a_list(calls)) if table == "movie_actor" else rows
 
 
 def accepted_rows(db: Database, table: str, calls: DataFrame) -> DataFrame:
@@ -171,14 +173,32 @@ def accepted_rows(db: Database, table: str, calls: DataFrame) -> DataFrame:
     return Load(db, judge(db, table, calls)).accepted
 
 
-def _with_rule(rows: DataFrame, table: str) -> DataFrame:
-    """Replace the flags `bad_date` and `orphan` by the first rule that a row or its call breaks."""
+def _fault(rows: DataFrame, table: str) -> str:
+    """SQL for the first rule that a row breaks by its own values, or by being an `orphan`."""
     own_faults = " ".join(f"WHEN {breaks(r, table, rows.columns)} THEN '{r}'" for r in ROW_RULES)
-    rule = f"CASE WHEN bad_date THEN 'bad_date' {own_faults} WHEN orphan THEN 'reference' END"
-    rows = rows.withColumn("rule", F.expr(rule)).drop("bad_date", "orphan")
-    if table == "movie_actor":
-        return _all_or_nothing(rows)
-    return _stop_at_first_fault(rows) if table in LIST_ARGUMENTS else rows
+    return f"CASE {own_faults} WHEN orphan THEN 'reference' END"
+
+
+def _with_row_rule(rows: DataFrame, table: str) -> DataFrame:
+    rule = F.expr(f"if(bad_date, 'bad_date', {_fault(rows, table)})")
+    return rows.withColumn("rule", rule).drop("bad_date", "orphan")
+
+
+def _first_faults(rows: DataFrame, table: str) -> DataFrame:
+    """Per call with a bad position: `seq`, and the `pos` and `rule` of the first one as `fault`."""
+    faults = rows.selectExpr("seq", "pos", f"{_fault(rows, table)} AS rule").dropna(subset="rule")
+    return faults.groupBy("seq").agg(F.expr("min(struct(pos, rule)) AS fault"))
+
+
+def _with_call_rule(rows: DataFrame, table: str) -> DataFrame:
+    """A call's first `fault` rejects a whole cast, but only the rest of any other list."""
+    from_the_fault_on = """
+        CASE WHEN bad_date THEN 'bad_date'
+             WHEN pos = fault.pos THEN fault.rule
+             WHEN pos > fault.pos THEN 'skipped'
+        END"""
+    rule = "fault.rule" if table == "movie_actor" else from_the_fault_on
+    return rows.withColumn("rule", F.expr(rule)).drop("bad_date", "fault")
 
 
 def _one_holder_per_email(rows: DataFrame, users: DataFrame) -> DataFrame:
@@ -198,18 +218,6 @@ def _casts_without_a_list(calls: DataFrame) -> DataFrame:
     )
 
 
-def _all_or_nothing(rows: DataFrame) -> DataFrame:
-    first_fault = "min_by(rule, if(rule IS NULL, NULL, pos)) OVER (PARTITION BY seq)"
-    return rows.withColumn("rule", F.expr(first_fault))
-
-
-def _stop_at_first_fault(rows: DataFrame) -> DataFrame:
-    """The window holds one call's positions, which together were a single input row."""
-    first_fault = "min(if(rule IS NULL, NULL, pos)) OVER (PARTITION BY seq)"
-    skipped = f"pos > {first_fault} AND NOT rule <=> 'bad_date'"
-    return rows.withColumn("rule", F.expr(f"if({skipped}, 'skipped', rule)"))
-
-
 def _load_table(db: Database, table: str, calls: DataFrame, as_of: date | None = None) -> Load:
     db, judged = _load_wave(db, {table: calls}, as_of)
     return Load(db, judged[table])
@@ -238,7 +246,11 @@ def _retry_wave(db: Database, tables: list[str], as_of: date | None) -> Database
 
     def judge_again(table: str) -> DataFrame:
         rows = db[_REJECTED + table].withColumn("bad_date", F.expr("rule = 'bad_date'"))
-        return stage(_with_rule(flag_orphans(rows, db, table, rows.columns), table))
+        flagged = flag_orphans(rows, db, table, rows.columns)
+        if table not in LIST_ARGUMENTS:
+            return stage(_with_row_rule(flagged, table))
+        faults = _first_faults(flagged, table)
+        return stage(_with_call_rule(rows.join(faults, "seq", "left"), table))
 
     judged = dict(zip(tables, map_together(db.spark, judge_again, tables)))
     rejects = {_REJECTED + table: rows.filter("rule IS NOT NULL") for table, rows in judged.items()}
