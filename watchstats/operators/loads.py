@@ -154,7 +154,7 @@ def judge(db: Database, table: str, calls: DataFrame) -> DataFrame:
     """The rows that `calls` offer to `table`, each with its `rule`. Nothing is stored or run.
 
     Of a list's elements only the ids travel to their parents. The few faults found are joined
-    back to the calls, which are unpacked last, so whole rows are never shuffled.
+    back to the calls, which are unpacked last, so the unpacked rows are never shuffled.
     """
     calls = insert_calls(calls, table)
     # A call's own parent is looked up once, before its lists multiply the rows.
