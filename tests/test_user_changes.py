@@ -151,6 +151,21 @@ def test_a_user_who_takes_part_in_every_handover_does_not_tie_them_together(spar
     assert rules["unique"] > 100 and len(lane_sizes) == 1 and lane_sizes[0] <= task_rows
 
 
+@pytest.mark.parametrize("step", [1, -1], ids=["rows in order", "rows reversed"])
+def test_a_split_account_can_claim_the_email_that_it_already_holds(spark, step):
+    handovers = spark.sql(
+        """VALUES (bigint(NULL), 1L, 'own@example.com', false, 'held', false),
+                  (NULL, 2L, 'taken@example.com', false, 'held', true),
+                  (10L, 1L, 'taken@example.com', false, 'open', true),
+                  (20L, 1L, 'own@example.com', false, 'free', false),
+                  (30L, 1L, 'taken@example.com', false, 'open', true)
+           AS t(seq, user_id, email, signup, verdict, contested)"""
+    )
+    events = email_claims._split_accounts(handovers).toArrow()
+    replayed = email_claims._replay_lane(events[::step]).to_pylist()
+    assert [row["seq"] for row in replayed if row["verdict"] == "refused"] == [10, 30]
+
+
 def test_a_tangle_too_large_for_one_task_is_replayed_in_slices(spark, lane_sizes):
     rng, task_rows = random.Random(3), 75
 

@@ -124,15 +124,14 @@ def _split_accounts(handovers: DataFrame) -> DataFrame:
     """Give each stretch between a user's sure claims a `user_id` of its own. No verdict changes.
 
     After a free claim, a user who surely exists holds that email, whatever went before. So the
-    claim is replaced by two: the old account leaves its email for one that is too long for any
-    call to ask for, and a new account signs up with the claimed one.
+    claim is replaced by two: the old account leaves for an uncontested email, and a new account
+    signs up with the claimed one. Every uncontested email becomes a stand-in that is too long for
+    a call to ask for, so that the accounts of one user cannot block each other over it.
     """
     existing = handovers.filter("seq IS NULL OR (signup AND verdict = 'free')")
     marked = lookup(handovers, existing.selectExpr("user_id", "true AS known"), "user_id", "left")
     sure = F.expr("known IS NOT NULL AND verdict = 'free' AND NOT signup")
-    departures = marked.filter(sure).withColumns(
-        {"email": F.expr(f"space({SHORT_TEXT}) || seq"), "contested": F.lit(False)}
-    )
+    departures = marked.filter(sure).withColumn("contested", F.lit(False))
     events = marked.withColumn("signup", F.col("signup") | sure).unionByName(departures)
     events = stage(events.withColumn("event_id", F.monotonically_increasing_id()))
     opening = {"opening": "if(seq IS NULL OR signup, struct(seq, event_id), NULL)"}
@@ -140,6 +139,7 @@ def _split_accounts(handovers: DataFrame) -> DataFrame:
         running_totals(events, "user_id", ["seq", "signup"], sums={}, maxima=opening)
         .filter("opening IS NOT NULL")
         .withColumn("user_id", F.col("opening.event_id"))
+        .withColumn("email", F.expr(f"if(contested, email, space({SHORT_TEXT}) || event_id)"))
         .select(*_EVENT, "contested")
     )
 
