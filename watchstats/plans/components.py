@@ -26,6 +26,14 @@ def connected_components(
     return _contract(stage(links), 0, task_rows).withColumnRenamed("node", member)
 
 
+def linked_components(links: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """`node` and `component` for both ends, `a` and `b`, of the links in a staged table.
+
+    A component's label is one of its nodes.
+    """
+    return _contract(links.select("a", "b"), 0, task_rows)
+
+
 def in_lanes(
     rows: DataFrame, size: int, links: DataFrame, member: str, group: str, task_rows: int
 ) -> tuple[DataFrame, bool]:
