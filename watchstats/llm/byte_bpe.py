@@ -76,8 +76,8 @@ class Vocabulary:
         """The ids of each pre-token."""
         guesses = self._id_in_slot[self._hash.slots(pieces)]
         missed = pc.not_equal(self._tokens.take(guesses), pieces)
-        recall = self._memo.get
-        merged = [recall(piece) or self._learn(piece) for piece in pieces.filter(missed).to_pylist()]
+        recall, misses = self._memo.get, pieces.filter(missed).to_pylist()
+        merged = [recall(piece) or self._learn(piece) for piece in misses]
         whole = pa.array(guesses).view(pa.binary(4)).cast(pa.large_binary())
         packed = utf8(pc.replace_with_mask(whole, missed, pa.array(merged, pa.large_binary())))
         offsets = (packed.offsets // 4).astype(np.int32)

@@ -139,12 +139,11 @@ class _GroupedJoin:
             return pairs.select("a", "b", F.lit(0.0).alias("similarity"))
         sets = fetch_sets(self.docs, self.n, pairs.select(F.explode("locators").alias("locator")))
         both = lookup(lookup(pairs, sets.toDF("a", "x"), "a"), sets.toDF("b", "y"), "b")
-        compared = both.selectExpr(
-            "a", "b", "bigint(size(array_intersect(x, y))) AS common", "bigint(size(x)) + size(y) AS sizes"
-        )
+        shared, total = "bigint(size(array_intersect(x, y)))", "bigint(size(x)) + size(y)"
+        compared = stage(both.selectExpr("a", "b", f"{shared} AS common", f"{total} AS sizes"))
         common, union = F.col("common"), F.col("sizes") - F.col("common")
         similar = common * self.threshold.denominator >= union * self.threshold.numerator
-        return stage(compared).filter(similar).select("a", "b", (common / union).alias("similarity"))
+        return compared.filter(similar).select("a", "b", (common / union).alias("similarity"))
 
     def _expanded(self, pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
         """Turn pairs of keys `x` and `y` into pairs of members, given rows of key and member."""

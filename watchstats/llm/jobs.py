@@ -80,8 +80,8 @@ def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
 
 def texts_without_boilerplate(spark: SparkSession, source: str) -> DataFrame:
     """Give every text without the lines that many sources have."""
-    cleaned = remove_boilerplate(read(spark, source, "documents").select("doc_id", "text", "source"))
-    return cleaned.drop("source")
+    cleaned = remove_boilerplate(read(spark, source, "documents"))
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 
 
 def pseudo_likelihoods(spark: SparkSession, source: str) -> DataFrame:
@@ -117,5 +117,5 @@ def _fold(folds: int) -> Column:
 
 
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

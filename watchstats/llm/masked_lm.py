@@ -99,8 +99,8 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
         return pa.StructArray.from_arrays(columns, ["n_tokens", "known_part", "rare"])
 
     scores = from_texts(docs, score, "n_tokens long, known_part double, rare array<long>")
-    scored = docs.select("doc_id", scores.alias("scores"))
-    scored = stage(scored.select("doc_id", "scores.*", F.monotonically_increasing_id().alias("row")))
+    scored = docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+    scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
     rare_parts = (
         lookup(scored.select("row", F.explode("rare").alias("word")), model.rare_counts, "word")
         .groupBy("row")
@@ -130,7 +130,8 @@ def _lexicon(frequent: pa.Table, total: int) -> Lexicon:
     before = np.concatenate([[0], np.cumsum(counts)])
     classes, start = np.full(len(counts) + 1, _RARE), 0
     for number in range(_RARE):
-        end = np.searchsorted(before, before[start] + (before[-1] - before[start]) / (_RARE - number))
+        mass = (before[-1] - before[start]) / (_RARE - number)
+        end = np.searchsorted(before, before[start] + mass)
         classes[start:end], start = number, end
     inputs = OWN_INPUTS + classes
     inputs[:-1][:OWN_INPUTS] = np.arange(min(len(counts), OWN_INPUTS))

@@ -96,8 +96,8 @@ def _targets(measured: DataFrame, weights: Weights, budget: float, max_epochs: i
     cap = F.col("source_size") * float(max_epochs)
     sources = sources.withColumns({"weight": _weight(weights), "cap": cap})
     target = F.least("cap", F.col("weight") * _words_per_weight(sources, budget))
-    epochs = F.floor(target / F.greatest("source_size", F.lit(1))).cast("int")
-    return sources.select("source_key", "source_size", target.alias("target"), epochs.alias("epochs"))
+    epochs = F.floor(target / F.greatest("source_size", F.lit(1))).cast("int").alias("epochs")
+    return sources.select("source_key", "source_size", target.alias("target"), epochs)
 
 
 def _weight(weights: Weights) -> Column:
@@ -114,7 +114,8 @@ def _words_per_weight(sources: DataFrame, budget: float) -> float:
     while True:
         full = F.col("cap") <= F.col("weight") * level
         left = budget * F.sum("source_size") - F.sum(F.when(full, F.col("cap")).otherwise(0))
-        (higher,) = sources.select(F.try_divide(left, F.sum(F.when(~full, F.col("weight"))))).first()
+        open_weight = F.sum(F.when(~full, F.col("weight")))
+        (higher,) = sources.select(F.try_divide(left, open_weight)).first()
         if higher is None or higher <= level:
             return level
         level = higher

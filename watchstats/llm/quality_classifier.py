@@ -98,7 +98,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
 def fit_positive_unlabelled(
     positives: np.ndarray, unlabelled: np.ndarray, prior: float | None = None
 ) -> QualityModel:
-    """Fit a score to two feature matrices. A better ranking sharpens the prior, so they alternate."""
+    """Fit a score to two feature matrices. It and the prior are improved in turn."""
     if not len(positives) or not len(unlabelled):
         return QualityModel(LinearScore(np.zeros(positives.shape[1]), 0.0), prior or 0.5)
     if prior is not None:

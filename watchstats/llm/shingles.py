@@ -77,7 +77,8 @@ def fetch_sets(docs: DataFrame, n: int, wanted: DataFrame) -> DataFrame:
             locators = batch["locator"].to_numpy()
             picked = bits[locators >> 6] >> (locators & 63) & 1 == 1
             sets = shingle_sets(batch["text"].filter(picked), n)
-            yield pa.record_batch({"node": _digest(sets, sets.sizes()), "shingles": sets.to_arrow()})
+            nodes = _digest(sets, sets.sizes())
+            yield pa.record_batch({"node": nodes, "shingles": sets.to_arrow()})
 
     located = docs.select("text", _locator())
     return map_texts(located, read, "node long, shingles array<long>").distinct()

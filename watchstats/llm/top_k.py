@@ -111,7 +111,7 @@ class BlockIndex:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(weights AS array<long>) AS weights")
+    typed = vectors.selectExpr("cast(vec_id AS long)", "cast(weights AS array<long>)")
     return typed.filter("vec_id IS NOT NULL AND forall(weights, weight -> weight IS NOT NULL)")
 
 
@@ -125,8 +125,8 @@ def _tiled(rows: DataFrame, own: str, owns: int, other: str, others: int):
 def _search_tile(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     columns = np.empty((3, 0), np.int64)
     if len(asked) and len(offered):
-        vectors = _exact_matrix(pa.concat_arrays(asked["weights"].chunks + offered["weights"].chunks))
-        query_ids = asked["vec_id"].to_numpy()
+        weights = pa.concat_arrays(asked["weights"].chunks + offered["weights"].chunks)
+        vectors, query_ids = _exact_matrix(weights), asked["vec_id"].to_numpy()
         index = BlockIndex(offered["vec_id"].to_numpy(), vectors[len(asked) :])
         ids, scores = index.search(query_ids, vectors[: len(asked)], k)
         found = scores > -np.inf

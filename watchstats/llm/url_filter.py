@@ -77,7 +77,8 @@ def train_url_model(
     Rows with a null are ignored and repeats count once. With no example of one class, the model
     gives every URL the other's verdict, and with none at all it allows everything.
     """
-    known = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna().distinct()
+    known = labelled.select("url", F.col("blocked").cast("double").alias("label"))
+    known = known.dropna().distinct()
     allowed, blocked = (sample(known.filter(known.label == kind), max_per_class) for kind in (0, 1))
     examples = allowed.union(blocked).withColumns(_parts()).withColumn("grams", _gram_hashes())
     examples = examples.coalesce(1).cache()
@@ -122,7 +123,7 @@ def _block_score(model: UrlModel) -> Column:
     # The optimiser folds this into one array literal, far sooner than a literal per weight.
     weights = F.from_json(F.lit(json.dumps(list(model.weights))), "array<double>")
     # The slot that HashingTF gives an integer.
-    slots = F.transform(_gram_hashes(), lambda gram: F.pmod(F.hash(gram), F.lit(len(model.weights))))
+    slots = F.transform(_gram_hashes(), lambda gram: F.pmod(F.hash(gram), len(model.weights)))
     margin = F.aggregate(
         F.array_distinct(slots), F.lit(float(model.bias)), lambda total, slot: total + weights[slot]
     )

@@ -27,7 +27,8 @@ class WindowNetwork:
     @classmethod
     def untrained(cls, width: int, inputs: int, class_counts: np.ndarray) -> WindowNetwork:
         """A network that gives each class about its overall share, whatever the window."""
-        weights = np.random.default_rng(0).normal(0, 0.1, (width * inputs + len(class_counts)) * HIDDEN)
+        rows = width * inputs + len(class_counts)
+        weights = np.random.default_rng(0).normal(0, 0.1, rows * HIDDEN)
         parameters = np.concatenate([weights, np.log(class_counts / class_counts.sum())])
         state = np.concatenate([parameters, np.ones_like(parameters)]).astype(np.float32)
         return cls(width, inputs, len(class_counts), state)
