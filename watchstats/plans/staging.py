@@ -15,9 +15,15 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from watchstats.session import default_settings
 from watchstats.sources.files import Location
 
+# Once a copy is written, the shuffles behind it are of no more use. Left alone, their files would
+# stay on the executors' disks until the next garbage collection in the application's own JVM.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _staged_in_scope: ContextVar[list[Location] | None] = ContextVar("staged", default=None)
 
 
@@ -33,20 +39,36 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/watchstats/{label}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Write `rows` to a new scratch folder and read them back.
+def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+    """Write `rows` to a new scratch folder and read them back, by default with their own schema.
 
     The folder is removed when the enclosing `staging_scope` ends, or else with the application.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "staged")
-    rows.write.parquet(path)
-    folder, scope = Location(spark, path), _staged_in_scope.get()
-    if scope is None:
-        folder.remove_at_exit()
-    else:
-        scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(path)
+    with default_settings(spark, _DROP_SHUFFLES):
+        rows.write.parquet(path)
+    _remove_later(Location(spark, path))
+    return spark.read.schema(read_as or rows.schema).parquet(path)
+
+
+class StagedSteps:
+    """Staged rows that are filed under their `step`, so that each step reads only its own."""
+
+    def __init__(self, rows: DataFrame):
+        self._nothing = rows.limit(0).drop("step")
+        self._path = scratch_folder(rows.sparkSession, "steps")
+        self.add(rows)
+        _remove_later(Location(rows.sparkSession, self._path))
+
+    def add(self, rows: DataFrame) -> None:
+        rows.hint("rebalance", "step").write.partitionBy("step").mode("append").parquet(self._path)
+
+    def __getitem__(self, step: int) -> DataFrame:
+        spark, path = self._nothing.sparkSession, f"{self._path}/step={step}"
+        if not Location(spark, path).exists():
+            return self._nothing
+        return spark.read.schema(self._nothing.schema).parquet(path)
 
 
 def stage_counted(rows: DataFrame, measure: str = "count(1)") -> tuple[DataFrame, int]:
@@ -67,3 +89,11 @@ def staging_scope() -> Iterator[None]:
         _staged_in_scope.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def _remove_later(folder: Location) -> None:
+    scope = _staged_in_scope.get()
+    if scope is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)

@@ -19,6 +19,9 @@ class Location:
         """The full path with its scheme, which means the same from any working directory."""
         return self._fs.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
@@ -50,6 +53,11 @@ class Location:
         if self._fs.exists(self._path) or not self._fs.rename(draft, self._path):
             raise FileExistsError(self.absolute())
 
+    def publish_as(self, target: Location) -> None:
+        """Give this finished draft its final name, which must be unused."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(target.absolute())
+
     def remove(self) -> None:
         """Delete this folder. Only for scratch folders that this application made."""
         self._fs.delete(self._path, True)

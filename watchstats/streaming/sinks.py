@@ -7,14 +7,14 @@ folder resumes it. Without an `interval` a query stops when it has caught up wit
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from watchstats.database import Database
 from watchstats.plans.staging import staging_scope
+from watchstats.session import default_settings
 from watchstats.sources.files import Location
 from watchstats.sources.store import commit, read_store
 
@@ -78,18 +78,6 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", _checkpoint(output, name))
-    with _state_defaults(spark):
+    # A query copies the session's settings as it starts, so they are needed only that long.
+    with default_settings(spark, STATE_DEFAULTS):
         return writer.start()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are needed only that long."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
