@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchstats.llm.tasks import Batches, from_texts, map_texts, sum_over_tasks
-from watchstats.llm.text import Ragged, distinct, items_left, ngrams, scramble, utf8, words
+from watchstats.llm.text import Ragged, distinct, items_left, ngrams, scramble, utf8, word_spans
 
 # Shingle frequencies are summed over the corpus in this many hashed counters.
 COUNTERS = 1 << 22
@@ -26,10 +26,17 @@ SIGNATURE = [f"bits_{word}" for word in range(8)]
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Ragged:
-    """The different runs of `n` words, with A-Z lower-cased. A shorter text is one shingle."""
-    spoken = words(utf8(pc.ascii_lower(texts)))
+    """The different runs of `n` words, with A-Z lower-cased. A shorter text is one shingle.
+
+    The top bits of a shingle's hash fall with its length, so that the longest sort first.
+    """
+    spans = word_spans(utf8(pc.ascii_lower(texts)))
+    spoken = spans.hashes()
+    letters = Ragged(spans.ends - spans.starts, spoken.offsets)
+    shortness = np.maximum(63 - sum(letters.shifted(step, 0) for step in range(n)), 0)
+    shingles = Ragged(shortness.view(np.uint64) << 58 | ngrams(spoken, n) >> 6, spoken.offsets)
     needed = np.repeat(np.minimum(spoken.sizes(), n), spoken.sizes())
-    return distinct(Ragged(ngrams(spoken, n), spoken.offsets).where(items_left(spoken) >= needed))
+    return distinct(shingles.where(items_left(spoken) >= needed))
 
 
 def profile_sets(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
@@ -38,13 +45,14 @@ def profile_sets(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     The prefix is the set's rarest shingles, so many that two sets with a similarity of `threshold`
     must share one. `node` is a hash of the set, and `group` one of its prefix and size.
     """
-    rarity = _rarity(docs, n)
+    commonness = _commonness(docs, n)
 
     def profile(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, n)
         sizes = sets.sizes()
-        # Any order that all sets share gives exact results. This one puts the rare first.
-        keys = rarity.take(_counter(sets.values)).astype(np.uint64) << 48 | sets.values >> 16
+        # Any order that all sets share gives exact results. This one puts the rare first, and
+        # where the counters cannot tell, the long: those are the least likely to match by chance.
+        keys = commonness.take(_counter(sets.values)).astype(np.uint64) << 56 | sets.values >> 8
         ordered = Ragged(keys, sets.offsets)
         for run in ordered.runs():
             run.sort()
@@ -84,8 +92,8 @@ def fetch_sets(docs: DataFrame, n: int, wanted: DataFrame) -> DataFrame:
     return map_texts(located, read, "node long, shingles array<long>").distinct()
 
 
-def _rarity(docs: DataFrame, n: int) -> np.ndarray:
-    """For each counter, the rank of the number of documents that its shingles occur in."""
+def _commonness(docs: DataFrame, n: int) -> np.ndarray:
+    """For each counter, a byte that grows with how far it stands out from the median one."""
 
     def count(batches: Batches) -> np.ndarray:
         counts = np.zeros(COUNTERS, np.float32)
@@ -94,7 +102,8 @@ def _rarity(docs: DataFrame, n: int) -> np.ndarray:
         return counts
 
     counts = sum_over_tasks(docs.select("text"), count, COUNTERS)
-    return np.searchsorted(np.unique(counts)[: 2**16 - 1], counts).astype(np.uint16)
+    excess = np.maximum(counts - np.median(counts), 0, dtype=np.float32)
+    return (4 * np.log2(1 + excess)).astype(np.uint8)
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:

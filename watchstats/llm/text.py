@@ -101,9 +101,14 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | (data - np.uint8(9) < 5)
 
 
+def word_spans(texts: Ragged) -> Spans:
+    """The stretches between ASCII white space."""
+    return _stretches(texts, ~is_space(texts.values))
+
+
 def words(texts: Ragged) -> Ragged:
-    """The hashes of the stretches between ASCII white space, exactly as written."""
-    return _stretches(texts, ~is_space(texts.values)).hashes()
+    """The hashes of the `word_spans`, exactly as written."""
+    return word_spans(texts).hashes()
 
 
 def lines(texts: Ragged) -> Ragged:
