@@ -76,7 +76,7 @@ class Vocabulary:
         """The ids of each pre-token."""
         guesses = self._id_in_slot[self._hash.slots(pieces)]
         missed = pc.not_equal(self._tokens.take(guesses), pieces)
-        recall, misses = self._memo.get, pieces.filter(missed).to_pylist()
+        recall, misses = self._memo.get, pieces.filter(missed).to_numpy(zero_copy_only=False)
         merged = [recall(piece) or self._learn(piece) for piece in misses]
         whole = pa.array(guesses).view(pa.binary(4)).cast(pa.large_binary())
         packed = utf8(pc.replace_with_mask(whole, missed, pa.array(merged, pa.large_binary())))
@@ -120,7 +120,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     There are no special tokens: their spelling in a text is ordinary text.
     """
-    return docs.withColumn("token_ids", from_texts(docs, vocabulary.encode, "array<int>"))
+    ids = from_texts(docs, vocabulary.encode, "array<int>", once=True)
+    return docs.withColumn("token_ids", ids)
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

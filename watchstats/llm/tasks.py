@@ -19,14 +19,20 @@ _BATCH_BYTES = 4 << 20
 _PIECE_LENGTH = 1 << 14
 
 
-def from_texts(docs: DataFrame, compute: Callable[[pa.Array], pa.Array], kind: str) -> Column:
-    """A column of type `kind`, which `compute` derives from one slice of `text` at a time."""
+def from_texts(
+    docs: DataFrame, compute: Callable[[pa.Array], pa.Array], kind: str, once: bool = False
+) -> Column:
+    """A column of type `kind`, which `compute` derives from one slice of `text` at a time.
+
+    Spark computes such a column again for every Python function that reads it. `once` forbids that.
+    """
 
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
 
     use_small_batches(docs)
-    return F.arrow_udf(by_slice, kind)(F.col("text").cast("string"))
+    function = F.arrow_udf(by_slice, kind)
+    return (function.asNondeterministic() if once else function)(F.col("text").cast("string"))
 
 
 def map_texts(docs: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
