@@ -36,13 +36,14 @@ def test_mirrors_can_be_spared(spark, count_mirrors, left):
     rows = [(1, "Mirrored article\nFooter", site) for site in "abc"]
     rows += [(2, f"Page of {site}\nFooter", site) for site in "abc"]
     cleaned = remove_boilerplate(documents(spark, rows), min_sites=3, count_mirrors=count_mirrors)
-    assert {text for (text,) in rows_of(cleaned, "text")} == {left, *(f"Page of {s}" for s in "abc")}
+    assert {row.text for row in cleaned.collect()} == {left, *(f"Page of {s}" for s in "abc")}
 
 
 def test_the_threshold_is_exact_where_a_sketch_is_not(spark):
     spreads = [100, 4000, *range(4980, 5020), 6000, 20_000]
     lines = spark.createDataFrame([(spread,) for spread in spreads], "line long")
-    sightings = lines.selectExpr("line", "explode(sequence(line * line + 1, line * line + line)) site")
+    sites = "explode(sequence(line * line + 1, line * line + line)) AS site"
+    sightings = lines.selectExpr("line", sites)
     found = widespread_lines(sightings.union(sightings), 5000)
     assert rows_of(found) == [(spread,) for spread in spreads if spread >= 5000]
 
