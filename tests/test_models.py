@@ -10,7 +10,7 @@ from tests.datasets import movie, user
 from tests.support import assert_same_rows, database, records, rows_of, run_sql
 from watchstats import open_database
 from watchstats.jobs import models
-from watchstats.models import recommendations, subscriptions, suspicious_raters
+from watchstats.models import recommendations, segments, subscriptions, suspicious_raters
 
 ASKED_SCORES = """
 SELECT seq, pos, rates[pos] AS score,
@@ -149,6 +149,20 @@ def test_segments_are_tight_and_their_distances_exact(spark, datasets, dataset):
     assert distances.sum() < 0.6 * ((tastes - tastes.mean()) ** 2).to_numpy().sum()
 
 
+def test_viewers_who_differ_only_in_the_rarest_of_many_genres_are_told_apart(spark):
+    common = [(0, id, 90) for id in range(8, 400)] * 20
+    niches = [(id, id % 8, 90) for id in range(1, 81)]
+    db = database(
+        spark,
+        users=[user(id) for id in range(81)],
+        movie=[movie(id, genre=f"genre {id}") for id in range(400)],
+        user_movie=common + niches,
+    )
+    found = segments.viewer_segments(db).collect()
+    in_one_segment = 80 * 7 / 8
+    assert sum(row.distance for row in found) < 0.2 * in_one_segment
+
+
 def test_vote_stuffers_and_blind_raters_are_flagged_but_not_harsh_critics(spark):
     stuffer, bomber, critic, movies = 100, 101, 102, range(10)
     honest = [(id, m) for id in range(30) for m in movies]

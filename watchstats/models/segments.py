@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from watchstats.database import Database
 from watchstats.operators.reports import genre_counts
 from watchstats.plans.joins import lookup
+from watchstats.plans.ordering import number_rows
 from watchstats.plans.staging import stage
 
-# Genres are free text, so their number has no limit. For clustering, the most watched get an axis
-# each and the rest share one more. The reported distances use every genre.
-MAX_AXES = 64
-
 
 def viewer_segments(db: Database, segments: int = 8, seed: int = 1) -> DataFrame:
     """Per viewer: `watches`, a k-means `segment`, and the squared `distance` to its mean taste."""
@@ -23,32 +21,27 @@ def viewer_segments(db: Database, segments: int = 8, seed: int = 1) -> DataFrame
         lookup(genre_counts(db["user_movie"], db), db.keyed("users", "user_id"), "user_id")
         .withColumn("genre", F.expr("concat_ws(':', 'genre', genre)"))
     )
-    popular = counts.groupBy("genre").agg(F.expr("sum(genre_count) AS watches"))
-    axes = [genre for genre, _ in popular.orderBy(F.desc("watches"), "genre").take(MAX_AXES)]
-    if not axes:
+    axes, last_axis = number_rows(counts.select("genre").distinct(), "genre", "axis", after=-1)
+    if last_axis < 0:
         return counts.selectExpr("user_id", "0L AS watches", "0 AS segment", "0D AS distance")
 
-    tastes = _taste_vectors(counts, axes)
+    tastes = _taste_vectors(lookup(counts, axes, "genre"), last_axis + 1)
     model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(tastes)
     members = stage(model.transform(tastes).select("user_id", "watches", "segment"))
     return _with_distances(members, counts)
 
 
-def _taste_vectors(counts: DataFrame, axes: list[str]) -> DataFrame:
-    """Per user, `watches` and the sparse `features`. Axis 0 takes the genres not in `axes`."""
-    positions = list(range(len(axes) + 1))
-    columns = [f"axis_{position}" for position in positions]
-    tallies = (
-        counts.withColumn("axis", F.array_position(F.lit(axes), F.col("genre")))
-        .groupBy("user_id")
-        .pivot("axis", positions)
-        .sum("genre_count")
-        .toDF("user_id", *columns)
-        .fillna(0)
+def _taste_vectors(counts: DataFrame, size: int) -> DataFrame:
+    """Per user, `watches` and the sparse `features`, in which every genre has an axis."""
+    tallies = counts.groupBy("user_id").agg(
+        F.expr("sum(genre_count) AS watches"),
+        F.expr("sort_array(collect_list(struct(int(axis) AS axis, genre_count))) AS tally"),
     )
-    tallies = VectorAssembler(inputCols=columns, outputCol="tally").transform(tallies)
-    tastes = Normalizer(p=1.0, inputCol="tally", outputCol="features").transform(tallies)
-    return stage(tastes.selectExpr("user_id", f"{' + '.join(columns)} AS watches", "features"))
+    # The form in which MLlib stores a sparse vector, so that it reads back as one.
+    shares = "transform(tally, genre -> genre.genre_count / watches)"
+    vector = f"struct(0Y AS type, {size} AS size, tally.axis AS indices, {shares} AS values)"
+    tastes = tallies.selectExpr("user_id", "watches", f"{vector} AS features")
+    return stage(tastes, StructType(tastes.schema.fields[:2]).add("features", VectorUDT()))
 
 
 def _with_distances(members: DataFrame, counts: DataFrame) -> DataFrame:
