@@ -33,9 +33,10 @@ def lopsided(tmp_path_factory):
 @pytest.mark.parametrize(
     "tuning",
     [
-        pytest.param({}, id="three hubs"),
-        pytest.param({"hub_size": 2, "shard_entries": 500}, id="more hubs than mask bits"),
-        pytest.param({"hub_size": 1000, "shard_entries": 300}, id="no hubs, split baskets"),
+        pytest.param({}, id="one tile"),
+        pytest.param({"hub_size": 100}, id="three hubs"),
+        pytest.param({"hub_size": 2, "shard_entries": 500, "tile_shape": (64, 99)}, id="many hubs"),
+        pytest.param({"shard_entries": 300, "tile_shape": (32, 128)}, id="no hubs, split baskets"),
     ],
 )
 def test_co_watching_is_exact_however_the_work_is_split(spark, lopsided, tuning):

@@ -1,19 +1,24 @@
 """For each movie, the movies that most of its viewers also watched, counted exactly.
 
-A self-join on the user would shuffle a row for every two movies that anyone watched. Instead each
-user's movies are packed into a basket, and a task adds up the baskets of a movie's viewers as one
-row of a sparse matrix product, of which it returns only the best entries.
+A self-join on the user would shuffle a row for every two movies that anyone watched. Instead the
+matrix of shared viewers is cut into tiles of fixed size. A user's basket of movies travels once to
+each tile that it adds to, and a task streams through those baskets and returns only the best
+entries. Large baskets are added by matrix multiplication, so heavy users cost little each.
 
 Two kinds of skew get their own exact treatment:
 
 * A blockbuster's viewers are dealt into shards, whose partial counts Spark adds up.
-* A *hub*, a user whose basket is so large that pairing it would outweigh the whole input, is left
-  out of the product. Each movie gets a bit mask of its hubs, and the hubs that two movies share
-  are then a bit count.
+* A *hub*, a user whose basket is so large that even multiplying it would outweigh the whole input,
+  is left out of the product. Each movie lists its hubs, and two movies compare those lists.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,34 +26,57 @@ from pyspark.sql import functions as F
 
 from watchstats.database import Database
 from watchstats.operators.audience import known_viewers
-from watchstats.plans.joins import lookup
-from watchstats.plans.ordering import top_per_group
+from watchstats.plans.joins import lookup, spread
+from watchstats.plans.ordering import number_rows, top_per_group
 from watchstats.plans.staging import stage, stage_counted
 
-# The basket entries of one movie that one task adds up. A tile holds an eighth of that on average.
-SHARD_ENTRIES = 4_000_000
+# The basket entries of one movie that one shard adds up.
+SHARD_ENTRIES = 16_000_000
+# A tile counts this many movies against this many others.
+TILE_SHAPE = (256, 16_384)
 
-# Hubs beyond the bits of one mask take the ordinary path, which is exact for any user.
-_MASK_BITS = 64
-_CHUNK_SIZE = 1024
+_BASKETS_AT_ONCE = 512
+# A basket that fills more than this share of a tile is multiplied rather than paired up.
+_DENSE_SHARE = 1 / 512
 _KEEP_ALL = 2**31 - 1
+_TILE_KEY = ["row_block", "shard", "column_block"]
+
+
+class _Grid(NamedTuple):
+    """Movie number `m` lies in block `m % blocks` at place `m // blocks`, along either side."""
+
+    movies: int
+    row_blocks: int
+    column_blocks: int
+    shard_entries: int
 
 
 def co_watched_movies(
-    db: Database, n: int = 5, hub_size: int | None = None, shard_entries: int = SHARD_ENTRIES
+    db: Database,
+    n: int = 5,
+    hub_size: int | None = None,
+    shard_entries: int = SHARD_ENTRIES,
+    tile_shape: tuple[int, int] = TILE_SHAPE,
 ) -> DataFrame:
     """Each movie's `n` partners with the most shared viewers. Ties go to the lower id.
 
-    `hub_size` and `shard_entries` tune the work and never change the result.
+    The other arguments tune the work and never change the result.
     """
     viewers, size = stage_counted(known_viewers(db))
-    busiest = viewers.groupBy("user_id").count().filter(f"count > {hub_size or 2 * size**0.5}")
-    hubs = [user for user, _ in busiest.orderBy(F.desc("count"), "user_id").take(_MASK_BITS)]
-    if hubs:
-        shared = _shared_with_hubs(viewers, hubs, n, shard_entries)
+    # Numbers keep the order of the ids, and stand in for them until the end.
+    numbers, last = number_rows(viewers.select("movie_id").distinct(), "movie_id", "number", -1)
+    grid = _Grid(last + 1, *(max(last, 0) // side + 1 for side in tile_shape), shard_entries)
+    viewers = lookup(viewers, numbers, "movie_id").selectExpr("user_id", "int(number) AS movie_id")
+    viewers, largest = stage_counted(_with_basket_size(viewers), "max(size)")
+    hub_size = hub_size or 20 * math.isqrt(size)
+    if largest > hub_size:
+        shared = _shared_with_hubs(viewers, hub_size, n, grid)
     else:
-        shared = _shared_viewers(viewers.selectExpr("*", "0 AS slack"), n + 1, shard_entries)
+        shared = _shared_viewers(viewers.selectExpr("*", "0 AS slack"), n + 1, grid)
     partners = _best(shared.filter("movie_id != other_movie_id"), n)
+    for column in ("movie_id", "other_movie_id"):
+        ids = numbers.selectExpr(f"int(number) AS {column}", "movie_id AS id")
+        partners = lookup(partners, ids, column).withColumn(column, F.col("id")).drop("id")
     return partners.select("movie_id", "place", "other_movie_id", "shared_viewers")
 
 
@@ -56,36 +84,37 @@ def _best(shared: DataFrame, n: int) -> DataFrame:
     return top_per_group(shared, "movie_id", "shared_viewers DESC, other_movie_id", n)
 
 
-def _shared_viewers(viewers: DataFrame, n: int, shard_entries: int) -> DataFrame:
+def _with_basket_size(viewers: DataFrame) -> DataFrame:
+    return lookup(viewers, viewers.groupBy("user_id").agg(F.expr("count(1) AS size")), "user_id")
+
+
+def _shared_viewers(viewers: DataFrame, n: int, grid: _Grid) -> DataFrame:
     """Exact counts for each movie's best `n` partners, itself included.
 
     Also kept are the partners that `slack` more shared viewers could lift among the best.
     """
-    sizes = viewers.groupBy("user_id").agg(F.expr("count(1) AS size"))
-    sized, entries = stage_counted(lookup(viewers, sizes, "user_id"), "sum(size)")
-    # A large basket is cut into chunks, which meet their user's movies in different tasks.
-    chunks = f"int(ceil(size / {min(_CHUNK_SIZE, shard_entries)}))"
-    baskets = sized.groupBy("user_id", F.expr(f"pmod(hash(movie_id), {chunks}) AS chunk")).agg(
-        F.expr("collect_list(movie_id) AS basket")
-    )
     blockbusters = (
-        sized.groupBy("movie_id")
-        .agg(F.expr(f"ceil(sum(size) / {shard_entries}) AS shards"))
+        viewers.groupBy("movie_id")
+        .agg(F.expr(f"int(ceil(sum(size) / {grid.shard_entries})) AS shards"))
         .filter("shards > 1")
     )
-    requests = lookup(sized, blockbusters, "movie_id", "left").selectExpr(
-        "*", f"explode(sequence(0, {chunks} - 1)) AS chunk"
+    row = f"int(movie_id div {grid.row_blocks}) AS place, nvl2(shards, {_KEEP_ALL}, slack) AS slack"
+    rows = (
+        lookup(viewers, blockbusters, "movie_id", "left")
+        .groupBy(
+            "user_id",
+            F.expr(f"movie_id % {grid.row_blocks} AS row_block"),
+            F.expr("coalesce(pmod(hash(user_id), shards), 0) AS shard"),
+        )
+        .agg(F.expr(f"collect_list(struct({row})) AS rows"))
     )
-    shard = "pmod(hash(user_id, chunk), coalesce(shards, 1))"
-    tiles = requests.join(baskets, ["user_id", "chunk"]).selectExpr(
-        f"pmod(xxhash64(movie_id, {shard}), {8 * entries // shard_entries + 1}) AS tile",
-        "movie_id",
-        f"nvl2(shards, {_KEEP_ALL}, slack) AS slack",
-        "basket",
-    )
-    counts = tiles.groupBy("tile").applyInArrow(
-        lambda tile: _count_tile(tile, n),
-        "movie_id bigint, other_movie_id bigint, shared_viewers bigint",
+    columns = viewers.groupBy(
+        "user_id", F.expr(f"movie_id % {grid.column_blocks} AS column_block")
+    ).agg(F.expr(f"collect_list(int(movie_id div {grid.column_blocks})) AS columns"))
+    baskets = spread(lookup(rows, columns, "user_id").drop("user_id"), *_TILE_KEY)
+    counts = baskets.sortWithinPartitions(_TILE_KEY).mapInArrow(
+        lambda batches: _count_tiles(batches, n, grid),
+        "movie_id int, other_movie_id int, shared_viewers bigint",
     )
     return _summed(counts)
 
@@ -95,64 +124,98 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("movie_id", "other_movie_id").agg(total)
 
 
-def _shared_with_hubs(viewers: DataFrame, hubs: list[int], n: int, shard_entries: int) -> DataFrame:
+def _shared_with_hubs(viewers: DataFrame, hub_size: int, n: int, grid: _Grid) -> DataFrame:
     """Counts for every pair that can be among a movie's best `n`, without pairing the hubs.
 
-    A partner that shares only hubs ranks by its mask and id alone. So of the movies with one mask
-    only the lowest ids can be such a partner, and movies with one mask have the same best ones.
+    A partner that shares only hubs ranks by its hubs and id alone. So of the movies with the same
+    hubs only the lowest ids can be such a partner, and all of them have the same best ones. There
+    are fewer hubs than the square root of the input's rows, which bounds a movie's list.
     """
-    is_hub = F.col("user_id").isin(hubs)
-    by_hubs = viewers.filter(is_hub)
-    masks = stage(
-        by_hubs.withColumn("bit", F.array_position(F.lit(hubs), F.col("user_id")) - 1)
-        .groupBy("movie_id")
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit))) AS mask"))
-    )
-    ordinary = lookup(viewers.filter(~is_hub), masks, "movie_id", "left").selectExpr(
-        "user_id", "movie_id", "bit_count(coalesce(mask, 0L)) AS slack"
-    )
-    delegates = stage(top_per_group(masks, "mask", "movie_id", n + 1))
-    among = by_hubs.join(delegates, "movie_id", "left_semi").selectExpr("*", "0 AS slack")
-    best_of_mask = (
-        _best(_shared_viewers(among, n + 1, shard_entries), n + 1)
+    by_hubs = viewers.filter(f"size > {hub_size}").drop("size")
+    hubs = by_hubs.groupBy("movie_id").agg(F.expr("sort_array(collect_list(user_id)) AS hubs"))
+    hubs = stage(hubs.selectExpr("*", "xxhash64(hubs) AS kind"))
+    ordinary = lookup(viewers.filter(f"size <= {hub_size}"), _slack(hubs), "movie_id", "left")
+    delegates = stage(top_per_group(hubs, "kind, hubs", "movie_id", n + 1))
+    among = stage(_with_basket_size(by_hubs.join(delegates, "movie_id", "left_semi")))
+    best_of_kind = (
+        _best(_shared_viewers(among.selectExpr("*", "0 AS slack"), n + 1, grid), n + 1)
         .join(delegates.filter("place = 1"), "movie_id")
-        .select("mask", "other_movie_id")
+        .select("kind", "hubs", "other_movie_id")
     )
-    through_hubs = lookup(masks, best_of_mask, "mask").selectExpr(
+    through_hubs = lookup(hubs, best_of_kind, ["kind", "hubs"]).selectExpr(
         "movie_id", "other_movie_id", "0L AS shared_viewers"
     )
-    pairs = _summed(_shared_viewers(ordinary, n + 1, shard_entries).unionByName(through_hubs))
-    pairs = lookup(pairs, masks, "movie_id", "left")
-    pairs = lookup(pairs, masks.toDF("other_movie_id", "other_mask"), "other_movie_id", "left")
+    pairs = _summed(_shared_viewers(ordinary.fillna(0), n + 1, grid).unionByName(through_hubs))
+    lists = hubs.drop("kind")
+    pairs = lookup(pairs, lists, "movie_id", "left")
+    pairs = lookup(pairs, lists.toDF("other_movie_id", "others"), "other_movie_id", "left")
     return pairs.selectExpr(
         "movie_id",
         "other_movie_id",
-        "shared_viewers + bit_count(coalesce(mask & other_mask, 0L)) AS shared_viewers",
+        "shared_viewers + coalesce(array_size(array_intersect(hubs, others)), 0) AS shared_viewers",
     )
 
 
-def _count_tile(tile: pa.Table, n: int) -> pa.Table:
-    """Add up the baskets of each movie in a tile, and keep the entries that can be its best."""
-    baskets = tile["basket"].combine_chunks()
-    movies, first_row, row = np.unique(
-        tile["movie_id"].to_numpy(), return_index=True, return_inverse=True
-    )
-    encoded = baskets.flatten().dictionary_encode()
-    others, rank = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    cells = np.repeat(row * len(others), baskets.value_lengths().to_numpy())
-    cells, shared = np.unique(cells + rank[encoded.indices.to_numpy()], return_counts=True)
-
-    row, column = np.divmod(cells, len(others))
+def _slack(hubs: DataFrame) -> DataFrame:
+    return hubs.selectExpr("movie_id", "size(hubs) AS slack")
+
+
+def _count_tiles(batches: Iterable[pa.RecordBatch], n: int, grid: _Grid) -> Iterator:
+    """Add up the baskets of one tile after another, and keep the entries that can be the best."""
+    shape = [math.ceil(grid.movies / blocks) for blocks in (grid.row_blocks, grid.column_blocks)]
+    for (row_block, _, column_block), parts in groupby(_parts(batches), lambda part: part[0]):
+        counts, slack = np.zeros(shape, np.int64), np.zeros(shape[0], np.int64)
+        for _, baskets in parts:
+            places, slacks = (field.to_numpy() for field in baskets["rows"].flatten().flatten())
+            slack[places] = slacks
+            _add_baskets(counts, places, baskets)
+        row, column = _best_cells(counts, slack, n)
+        yield pa.record_batch(
+            {
+                "movie_id": (row * grid.row_blocks + row_block).astype(np.int32),
+                "other_movie_id": (column * grid.column_blocks + column_block).astype(np.int32),
+                "shared_viewers": counts[row, column],
+            }
+        )
+
+
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """Cut sorted batches into short runs of baskets for one tile, each with that tile's key."""
+    for batch in batches:
+        keys = np.column_stack([batch[name].to_numpy() for name in _TILE_KEY])
+        fresh = np.diff(keys, axis=0, prepend=-1).any(1)
+        fresh[::_BASKETS_AT_ONCE] = True
+        starts = np.flatnonzero(fresh).tolist()
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            yield keys[start].tolist(), batch[start:end]
+
+
+def _add_baskets(counts: np.ndarray, rows: np.ndarray, baskets: pa.RecordBatch) -> None:
+    """Add one to every cell whose row and column are in the same basket."""
+    columns = baskets["columns"].flatten().to_numpy()
+    heights, widths = (baskets[side].value_lengths().to_numpy() for side in ("rows", "columns"))
+    dense = heights * widths > _DENSE_SHARE * counts.size
+
+    def indicators(places: np.ndarray, lengths: np.ndarray, side: int) -> np.ndarray:
+        matrix = np.zeros((dense.sum(), counts.shape[side]), np.float32)
+        matrix[np.arange(len(matrix)).repeat(lengths[dense]), places[dense.repeat(lengths)]] = 1
+        return matrix
+
+    if dense.any():
+        counts += (indicators(rows, heights, 0).T @ indicators(columns, widths, 1)).astype(np.int64)
+    # Each row of a sparse basket takes a copy of the basket's run of columns.
+    runs = np.where(dense, 0, widths).repeat(heights)
+    shifts = (np.cumsum(widths) - widths).repeat(heights) - (np.cumsum(runs) - runs)
+    paired = columns[np.arange(runs.sum()) + shifts.repeat(runs)]
+    np.add.at(counts.reshape(-1), (rows * np.int64(counts.shape[1])).repeat(runs) + paired, 1)
+
+
+def _best_cells(counts: np.ndarray, slack: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    row, column = np.nonzero(counts)
+    shared = counts[row, column]
     best_first = np.argsort(row * (shared.max() + 1) - shared, kind="stable")
     column, shared = column[best_first], shared[best_first]
-    starts = np.searchsorted(row, np.arange(len(movies) + 1))
+    starts = np.searchsorted(row, np.arange(len(counts) + 1))
     cut = (np.minimum(starts[:-1] + n, starts[1:]) - 1)[row]
-    slack = tile["slack"].to_numpy()[first_row][row]
-    keep = (np.arange(len(row)) <= cut) | ((slack > 0) & (shared + slack >= shared[cut]))
-    return pa.table(
-        {
-            "movie_id": movies[row[keep]],
-            "other_movie_id": others[column[keep]],
-            "shared_viewers": shared[keep],
-        }
-    )
+    keep = (np.arange(len(row)) <= cut) | ((slack[row] > 0) & (shared + slack[row] >= shared[cut]))
+    return row[keep], column[keep]
