@@ -5,10 +5,11 @@ import random
 import pytest
 
 from tests.datasets import movie, person, write_export
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of
 from watchstats import open_database
 from watchstats.jobs import analytics_sql
 from watchstats.operators import network
+from watchstats.plans import paths
 
 
 def export_of_casts(folder, casts):
@@ -39,7 +40,7 @@ def test_components_that_need_several_contractions(spark, comet):
     assert_matches_sql(circles, comet, analytics_sql.COSTAR_COMPONENTS)
 
 
-def test_separation_along_chains_that_are_searched_in_separate_lanes(spark, comet):
+def test_separation_along_chains_that_are_contracted_to_fit_a_task(spark, comet):
     degrees = network.actor_separation(open_database(spark, comet), task_rows=390)
     assert_matches_sql(degrees, comet, analytics_sql.ACTOR_SEPARATION)
 
@@ -50,6 +51,28 @@ def test_separation_goes_on_by_joins_while_a_piece_is_too_large_for_a_task(spark
     assert_matches_sql(degrees, folder, analytics_sql.ACTOR_SEPARATION)
 
 
+def test_separation_through_a_core_that_cannot_be_contracted(spark, tmp_path):
+    chain = [[0], [0], [0], [0], [0], [0, 1], [1, 2], [2, 3], [3, 10]]
+    folder = export_of_casts(tmp_path, [*chain, *[range(10, 16)] * 4, [15, 20]])
+    degrees = network.actor_separation(open_database(spark, folder), task_rows=20)
+    assert_matches_sql(degrees, folder, analytics_sql.ACTOR_SEPARATION)
+
+
+def test_a_chain_far_longer_than_a_task_is_staged_only_a_few_times_over(spark, monkeypatch):
+    sizes, stage_counted = [], paths.stage_counted
+
+    def counted(rows):
+        staged, size = stage_counted(rows)
+        sizes.append(size)
+        return staged, size
+
+    monkeypatch.setattr(paths, "stage_counted", counted)
+    chain = spark.range(5000).selectExpr("string(id) AS a", "string(id + 1) AS b", "2L AS length")
+    distances = paths.distances_from("0", chain, task_rows=1000)
+    assert rows_of(distances) == sorted((str(node), 2 * node) for node in range(5001))
+    assert sum(sizes) < 3.5 * sizes[0] and len(sizes) < 10
+
+
 def test_a_giant_cast_counts_for_costars_without_being_paired_up(spark, tmp_path, monkeypatch):
     rng, candidates = random.Random(2), []
     casts = [range(1000), *(rng.sample(range(990, 1020), 4) for _ in range(40))]

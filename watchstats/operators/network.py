@@ -6,17 +6,15 @@ between actors are never built, since a cast of n would give n² of them.
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchstats.database import Database
 from watchstats.functions.means import tenths
 from watchstats.operators.totals import movies_with
-from watchstats.plans.components import TASK_ROWS, connected_components, in_lanes
+from watchstats.plans.components import TASK_ROWS, connected_components
 from watchstats.plans.joins import lookup, tiled_pairs, union_all
+from watchstats.plans.paths import distances_from
 from watchstats.plans.staging import stage, stage_counted
 
 # Iterations of `actor_influence` between two cuts of its lineage.
@@ -91,26 +89,22 @@ def actor_separation(db: Database, task_rows: int = TASK_ROWS) -> DataFrame:
     """The fewest shared-movie links from the actor with the most movies to each actor, if any.
 
     A breadth-first search takes the dense core in a few steps of joins. What is left when the
-    frontier stops growing is mostly thin chains, where a step per link would be slow. It is split
-    into unconnected pieces, and if each fits in a task, tasks finish the search.
+    frontier stops growing is mostly thin chains, where a step per link would be slow. Those are
+    contracted into weighted links first.
     """
     credits = stage(known_credits(db))
     busiest = credits.groupBy("actor_id").count().orderBy(F.desc("count"), "actor_id").limit(1)
     frontier, size = stage_counted(busiest.selectExpr("actor_id", "0 AS degree"))
     centre = frontier.select("actor_id").scalar()
-    levels, next_attempt = [frontier], 1
-    while size:
+    levels, previous_size = [frontier], 0
+    while size > previous_size:
         degree, previous_size = len(levels), size
         # A neighbour of the frontier is new, or in one of the last two levels.
         found = _costars_of(levels[-1], credits).join(union_all(levels[-2:]), "actor_id", "anti")
         frontier, size = stage_counted(found.selectExpr("actor_id", f"{degree} AS degree"))
         levels.append(frontier)
-        if 0 < size <= previous_size and degree >= next_attempt:
-            outskirts = _search_outskirts(credits, levels, task_rows)
-            if outskirts is not None:
-                levels.append(outskirts)
-                break
-            next_attempt = 2 * degree
+    if size:
+        levels.append(_search_outskirts(credits, levels, task_rows))
     degrees = db.keyed("actor", "actor_id").join(union_all(levels), "actor_id", "left")
     return degrees.select(F.expr("actor_id AS id"), centre.alias("centre_id"), "degree")
 
@@ -137,34 +131,14 @@ def _costars_of(actors: DataFrame, credits: DataFrame) -> DataFrame:
     return lookup(credits, movies, "movie_id").select("actor_id").distinct()
 
 
-def _search_outskirts(
-    credits: DataFrame, levels: list[DataFrame], task_rows: int
-) -> DataFrame | None:
-    """The degrees of all actors beyond the last level, or None if a piece is too large."""
+def _search_outskirts(credits: DataFrame, levels: list[DataFrame], task_rows: int) -> DataFrame:
+    """The degrees of all actors beyond the last level, which is merged into one starting node."""
     unreached = lookup(credits, union_all(levels), "actor_id", "left_anti")
-    entrances = lookup(credits, levels[-1], "actor_id").select("movie_id", "degree").distinct()
-    rest, size = stage_counted(lookup(unreached, entrances, "movie_id", "left"))
-    lanes, all_fit = in_lanes(rest, size, rest, "actor_id", "movie_id", task_rows)
-    if not all_fit:
-        return None
-    return lanes.groupBy("lane").applyInArrow(_search_lane, "actor_id bigint, degree int")
-
-
-def _search_lane(credits: pa.Table) -> pa.Table:
-    """Search on from the movies with a `degree`, which have a frontier actor in their cast."""
-    casts, movies_of, entrances = defaultdict(list), defaultdict(list), {}
-    columns = (credits[name].to_pylist() for name in ("movie_id", "actor_id", "degree"))
-    for movie, actor, degree in zip(*columns):
-        casts[movie].append(actor)
-        movies_of[actor].append(movie)
-        if degree is not None:
-            entrances[movie] = degree
-    queue, degrees = deque(entrances.items()), {}
-    while queue:
-        movie, degree = queue.popleft()
-        for actor in casts.pop(movie, ()):
-            if actor not in degrees:
-                degrees[actor] = degree + 1
-                queue.extend((other, degree + 1) for other in movies_of[actor])
-    schema = pa.schema({"actor_id": pa.int64(), "degree": pa.int32()})
-    return pa.table([list(degrees), list(degrees.values())], schema=schema)
+    entrances = lookup(credits, levels[-1], "actor_id", "left_semi").select("movie_id").distinct()
+    links = union_all([unreached, entrances], fill=True).selectExpr(
+        "coalesce('a' || actor_id, 'start') AS a", "'m' || movie_id AS b", "1L AS length"
+    )
+    actors = distances_from("start", links, task_rows).filter("startswith(node, 'a')")
+    return actors.selectExpr(
+        "bigint(substr(node, 2)) AS actor_id", f"int({len(levels) - 1} + distance / 2) AS degree"
+    )
