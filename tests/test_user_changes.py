@@ -179,6 +179,19 @@ def test_a_tangle_too_large_for_one_task_is_replayed_in_slices(spark, lane_sizes
     assert len(lane_sizes) > 1 and max(lane_sizes) <= task_rows
 
 
+def test_each_slice_of_a_long_chain_stages_only_the_holders_that_it_hands_on(spark, monkeypatch):
+    staged, add = [], email_claims.StagedSteps.add
+
+    def counted_add(steps, rows):
+        staged.append(rows.count())
+        add(steps, rows)
+
+    monkeypatch.setattr(email_claims.StagedSteps, "add", counted_add)
+    chain = [move(1, "fresh@example.com"), *(move(n, address(n - 1)) for n in range(2, 401))]
+    assert_replays_exactly(spark, [user(n) for n in range(1, 401)], numbered(chain), task_rows=300)
+    assert len(staged) > 3 and staged[0] <= 2 * len(chain) + 1 and max(staged[1:]) <= 2
+
+
 @pytest.mark.concurrent
 @pytest.mark.parametrize("task_rows", [100_000, 2_000], ids=["one lane", "many lanes"])
 def test_thousands_of_small_random_contests(spark, task_rows):

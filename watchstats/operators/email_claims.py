@@ -8,8 +8,8 @@ on a long chain of earlier ones. The work is narrowed in three steps:
    holder has not tried to leave it. That covers an address that millions ask for.
 2. The remaining hand-overs are split into lanes of users who cannot affect each other. A user
    counts as a new one after each claim that is sure to succeed, so a busy one joins no lanes up.
-3. Each lane is replayed in `seq` order. A lane too large for a task replays its earliest claims,
-   and its later ones go back to step 1.
+3. Each lane is replayed in `seq` order. A lane too large for a task is cut into slices, once. Each
+   slice hands its holders on to the next slice that concerns them, so the work stays linear.
 
 Holders and claims share one layout: `seq`, `user_id`, `email`, `signup`. A holder has no `seq`.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from watchstats.plans.components import TASK_ROWS, in_lanes
 from watchstats.plans.joins import lookup, union_all
 from watchstats.plans.ordering import running_totals
-from watchstats.plans.staging import stage, stage_counted
+from watchstats.plans.staging import StagedSteps, stage, stage_counted
 from watchstats.schema import SHORT_TEXT
 
 _EVENT = ("seq", "user_id", "email", "signup")
@@ -39,26 +39,16 @@ def refused_claims(users: DataFrame, claims: DataFrame, task_rows: int = TASK_RO
     has no effect, and may or may not be listed.
     """
     holders = users.selectExpr("bigint(NULL) AS seq", "id AS user_id", "email", "false AS signup")
-    claims = claims.select(*_EVENT)
-    refused = []
-    while True:
-        events = stage(_settle_plain_claims(stage(_with_holders(claims, holders))))
-        refused.append(_refused(events))
-        handovers, size = stage_counted(_handovers(events))
-        if not size:
-            return union_all(refused)
-        if size > task_rows:
-            handovers, size = stage_counted(_split_accounts(handovers))
-        links = handovers.filter("contested")
-        lanes, all_fit = in_lanes(handovers, size, links, "user_id", "email", task_rows)
-        if all_fit:
-            return union_all([*refused, _refused(stage(_replay(lanes)))])
-
-        holders = lanes.filter("seq IS NULL")
-        earliest, claims = _split_lanes(lanes.filter("seq IS NOT NULL"), size, task_rows)
-        replayed = stage(_replay(_with_holders(earliest, holders)))
-        refused = [stage(union_all([*refused, _refused(replayed)]))]
-        holders = _holders_after(holders, replayed)
+    events = stage(_settle_plain_claims(stage(_with_holders(claims.select(*_EVENT), holders))))
+    handovers, size = stage_counted(_handovers(events))
+    if not size:
+        return _refused(events)
+    if size > task_rows:
+        handovers, size = stage_counted(_split_accounts(handovers))
+    links = handovers.filter("contested")
+    lanes, all_fit = in_lanes(handovers, size, links, "user_id", "email", task_rows)
+    losers = _refused(stage(_replay(lanes))) if all_fit else _refused_in_slices(lanes, task_rows)
+    return union_all([_refused(events), losers])
 
 
 def _refused(events: DataFrame) -> DataFrame:
@@ -144,22 +134,35 @@ def _split_accounts(handovers: DataFrame) -> DataFrame:
     )
 
 
-def _split_lanes(claims: DataFrame, size: int, task_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Each lane's earliest claims, halved until they fit a task with their holders; the rest."""
-    shares = [0.5**halvings for halvings in range(size.bit_length() + 3)]
-    accuracy = max(10_000, 100 * size // task_rows)
-    quantiles = claims.groupBy("lane").agg(
-        F.count("*").alias("claims"), F.percentile_approx("seq", shares, accuracy).alias("cuts")
-    )
-    halvings = f"int(ceil(log2(greatest(3 * claims / {task_rows}, 1))))"
-    cut = lookup(claims, stage(quantiles.selectExpr("lane", f"cuts[{halvings}] AS cut")), "lane")
-    return cut.filter("seq <= cut").drop("cut"), cut.filter("seq > cut").select(*_EVENT)
-
+def _refused_in_slices(lanes: DataFrame, task_rows: int) -> DataFrame:
+    """Replay all lanes one slice after another. A slice fits a task together with its holders.
 
-def _holders_after(holders: DataFrame, replayed: DataFrame) -> DataFrame:
-    history = holders.unionByName(replayed.filter("verdict = 'won'"), allowMissingColumns=True)
-    latest = history.groupBy("user_id").agg(F.expr("max(struct(seq, email)).email AS email"))
-    return latest.selectExpr("bigint(NULL) AS seq", "user_id", "email", "false AS signup")
+    Each event is `due` at the steps in which its user or its email has a claim. A holder waits
+    under the first of those that is still to come, and a refusal under the step after the last.
+    """
+    numbered = running_totals(lanes.filter("seq IS NOT NULL"), "lane", ["seq"], {"number": "1"})
+    slice_of = f"int((number - 1) div {max(task_rows // 3, 1)}) AS step"
+    claims, last = stage_counted(numbered.selectExpr("lane", *_EVENT, slice_of), "max(step)")
+    events = union_all([claims, lanes.filter("seq IS NULL").select("lane", *_EVENT)], fill=True)
+    for key in ("user_id", "email"):
+        busy = claims.groupBy(key).agg(F.collect_set("step").alias(f"{key}_steps"))
+        events = lookup(events, busy, key, "left")
+    due = "array_union(coalesce(user_id_steps, array()), coalesce(email_steps, array())) AS due"
+    events = events.selectExpr("lane", *_EVENT, due, "coalesce(step, array_min(due)) AS step")
+    steps = StagedSteps(events.dropna(subset="step"))
+
+    for step in range(last + 1):
+        claims, holders = steps[step].filter("seq IS NOT NULL"), steps[step].filter("seq IS NULL")
+        replayed = stage(_replay(_with_holders(claims, holders)))
+        won = claims.join(replayed.filter("verdict = 'won'"), "seq", "left_semi")
+        latest = holders.unionByName(won).groupBy("lane", "user_id")
+        handed_on = latest.agg(F.expr("max(struct(seq, email, due)) AS last")).selectExpr(
+            *("lane", "user_id", "last.email", "false AS signup", "last.due"),
+            f"array_min(filter(last.due, due -> due > {step})) AS step",
+        )
+        refusals = _refused(replayed).withColumn("step", F.lit(last + 1))
+        steps.add(union_all([handed_on.dropna(subset="step"), refusals], fill=True))
+    return steps[last + 1].select("seq")
 
 
 def _replay(events: DataFrame) -> DataFrame:
