@@ -1,7 +1,7 @@
 """Helpers to build DataFrames, run the SQL statements and compare results."""
 
-import os
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -9,7 +9,6 @@ import pytest
 
 from tests.datasets import arrow_table
 from watchstats import Database
-from watchstats.schema import EXPORTED_TABLES, FEEDS
 
 
 def frame(spark, table, rows):
@@ -44,10 +43,9 @@ def rows_of(result, *columns):
 def run_sql(folder, sql):
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect(config={"threads": 1}) as connection:
-        for table in (*EXPORTED_TABLES, *FEEDS):
-            path = f"{folder}/{table}.parquet"
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         answer = connection.sql(sql)
         return answer.columns, answer.fetchall()
 

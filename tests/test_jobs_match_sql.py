@@ -8,6 +8,8 @@ from watchstats.jobs import (
     analytics_sql,
     checks,
     checks_sql,
+    cleanup,
+    cleanup_sql,
     loads,
     loads_sql,
     reports,
@@ -46,6 +48,8 @@ STATEMENTS = {
     loads.update_attendance: loads_sql.ATTENDANCE_CHANGES,
     loads.update_ratings: loads_sql.RATE_CHANGES,
     weekly_loads.resume_batch_loads: loads_sql.WEEKLY_CONTROL_TOTALS,
+    cleanup.repair_store: cleanup_sql.REPAIR_OUTCOMES,
+    cleanup.erase_dormant_users: cleanup_sql.TOTALS_AFTER_ERASURE,
     analytics.movie_scorecard: analytics_sql.MOVIE_SCORECARD,
     analytics.fair_ratings: analytics_sql.FAIR_RATINGS,
     analytics.talent_scorecard: analytics_sql.TALENT_SCORECARD,

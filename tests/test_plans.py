@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.datasets import movie, user, write_export
+from tests.datasets import movie, numbered, user, write_export
 from tests.support import plan_of, rows_of
 from watchstats import open_database
 from watchstats.jobs import reports as report_jobs
@@ -81,15 +81,26 @@ def lopsided(tmp_path_factory):
         movie_actor=[(key(), key()) for _ in range(3 * size)],
         user_movie=[(key(), key(), 1) for _ in range(3 * size)],
         movie_rate=[(key(), key(), rng.randrange(11)) for _ in range(3 * size)],
+        watch_calls=numbered(
+            {"user_id": key(), "movie_ids": [key(), key()], "seen_mins": [1, 1]}
+            for _ in range(size)
+        ),
     )
 
 
+def judged_watches(spark, folder):
+    calls = read_calls(spark, folder, "watch_calls")
+    return loads.judge(open_database(spark, folder), "user_movie", calls)
+
+
 @pytest.mark.parametrize(
     ("job", "hot_joins"),
     [
         (report_jobs.movie_viewers, 2),
         (report_jobs.actor_filmography, 4),
         (report_jobs.register_reports, 2),
+        (report_jobs.favorite_genre, 1),
+        (judged_watches, 2),
     ],
 )
 def test_every_join_on_a_hot_key_is_split(huge, lopsided, job, hot_joins):

@@ -116,6 +116,18 @@ def test_upserts_replace_by_key_and_are_folded_in_when_they_pile_up(spark, tmp_p
     assert len(db.tables["a"].parts) == 1
 
 
+def test_tiny_batches_never_rewrite_a_large_table(spark, tmp_path):
+    rows = spark.range(50_000).selectExpr("id", "xxhash64(id) AS value")
+    db = commit(Database(spark).put(a=rows), str(tmp_path))
+    (base,) = db.tables["a"].parts
+    for batch in range(20):
+        change = spark.sql(f"SELECT {batch % 7}L AS id, {batch}L AS value")
+        db = commit(db.upsert("a", change, ["id"]), str(tmp_path))
+    assert db.tables["a"].parts[0] == base and len(db.tables["a"].overlay) <= 8
+    assert rows_of(db["a"].filter("id < 7")) == sorted((n % 7, n) for n in range(13, 20))
+    assert db["a"].count() == 50_000
+
+
 def test_a_writer_that_fell_behind_cannot_undo_another_one(spark, tmp_path):
     db = commit(Database(spark).put(a=pairs(spark, "('x', 1)")), str(tmp_path))
     commit(db.append("a", pairs(spark, "('y', 2)")), str(tmp_path))

@@ -11,7 +11,8 @@ from tests.datasets import arrow_table, movie, numbered, person, user, write_exp
 from tests.support import assert_matches_sql, rows_of
 from watchstats import open_database
 from watchstats.jobs import streams, streams_sql
-from watchstats.schema import FEEDS
+from watchstats.plans.concurrency import map_together
+from watchstats.schema import FEEDS, TABLES
 from watchstats.sources.files import Location
 from watchstats.sources.tables import stream_table
 from watchstats.streaming import facts
@@ -20,7 +21,7 @@ FACTS = ["user_movie", "movie_rate"]
 
 # Each job with the tables that it reads as streams, and the statement of its final result.
 CASES = {
-    streams.stream_activity_log: (FACTS, streams_sql.ACTIVITY_LOG),
+    streams.backfill_activity_log: (FACTS, streams_sql.ACTIVITY_LOG),
     streams.stream_watched_and_rated: (FACTS, streams_sql.WATCHED_AND_RATED),
     streams.stream_attendance: (["user_movie"], streams_sql.WATCH_COUNTS),
     streams.stream_ratings: (["movie_rate"], streams_sql.MEAN_RATINGS),
@@ -168,7 +169,7 @@ def test_the_live_store_carries_parents_ids_and_emails_across_restarts(spark, tm
     inbox.deliver("watch_calls", numbered([watch], seq=20))
     inbox.deliver("rating_calls", numbered([{"user_id": 4, "movie_ids": [1, 1], "rates": [7, 8]}]))
     assert rows_of(streams.stream_all_calls(spark, inbox.folder, store)) == [
-        (1, "Movie 1", None, 1, 1, 7.5, 3)
+        (1, "Movie 1", None, 1, 2, 7.5, 4)
     ]
 
     db = open_database(spark, store)
@@ -178,4 +179,33 @@ def test_the_live_store_carries_parents_ids_and_emails_across_restarts(spark, tm
         (4, "user1@example.com"),
     ]
     assert rows_of(db["rejected_user_calls"], "seq", "rule") == [(20, "unique")]
-    assert rows_of(db["rejected_user_movie"], "seq", "rule") == [(10, "reference")]
+    assert db["rejected_user_movie"].isEmpty() and db["waiting_user_movie"].isEmpty()
+
+
+def test_the_live_store_ends_the_same_however_the_calls_are_batched(spark, odd, tmp_path):
+    def final_tables(pieces):
+        inbox, store = Inbox(odd, tmp_path / f"inbox{pieces}", FEEDS), f"{tmp_path}/store{pieces}"
+        for piece in range(pieces):
+            for feed in FEEDS:
+                rows = pq.read_table(f"{odd}/{feed}.parquet").sort_by("seq").to_pylist()
+                start, end = (len(rows) * edge // pieces for edge in (piece, piece + 1))
+                inbox.deliver(feed, rows[start:end])
+            streams.stream_all_calls(spark.newSession(), inbox.folder, store)
+        db = open_database(spark, store)
+        return [rows_of(db[name]) for name in (*TABLES, "rejected_movie", "waiting_user_movie")]
+
+    in_one_batch, in_two = map_together(spark, final_tables, [1, 2])
+    assert in_two == in_one_batch
+
+
+def test_repeats_add_nothing_to_the_state_of_matched_scores(spark, empty, tmp_path):
+    inbox, session = Inbox(empty, tmp_path / "inbox", FACTS), spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    for table in FACTS * 4:
+        inbox.deliver(table, [(1, 1, 7)] * 3)
+    sides = (stream_table(session, inbox.folder, table, files_per_batch=1) for table in FACTS)
+    query = facts.stream_watched_and_rated(*sides, str(tmp_path / "output"))
+    query.awaitTermination()
+    sizes = [sum(op.numRowsTotal for op in batch.stateOperators) for batch in query.recentProgress]
+    assert sizes == [4] * 4

@@ -1,6 +1,7 @@
 from datetime import date
 
-from tests.support import assert_matches_sql, records
+from tests.datasets import movie, numbered, user, write_export
+from tests.support import assert_matches_sql, records, rows_of
 from watchstats import open_database
 from watchstats.jobs import loads_sql, streams_sql
 from watchstats.jobs.loads import movie_activity
@@ -25,3 +26,13 @@ def test_a_stopped_load_resumes_with_the_unfinished_week_only(spark, odd, tmp_pa
 
     assert_matches_sql(load_weekly(spark, odd, store), odd, loads_sql.WEEKLY_CONTROL_TOTALS)
     assert open_database(spark, store).origin == finished.origin
+
+
+def test_late_calls_of_a_finished_week_are_loaded_exactly_once(spark, tmp_path):
+    store, catalog = str(tmp_path / "store"), {"users": [user(1)], "movie": [movie(1)]}
+    watches = numbered([{"user_id": 1, "movie_ids": [1], "seen_mins": [30]}] * 3)
+    load_weekly(spark, write_export(tmp_path / "early", **catalog, watch_calls=watches[1:2]), store)
+    complete = write_export(tmp_path / "complete", **catalog, watch_calls=watches)
+    for _ in range(2):
+        assert rows_of(load_weekly(spark, complete, store)) == [(date(2024, 1, 29), 3, 0, 3, 0, 3)]
+    assert open_database(spark, store)["user_movie"].count() == 3

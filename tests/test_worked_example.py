@@ -5,10 +5,10 @@ from datetime import date
 import pytest
 
 from tests.datasets import movie, numbered, person, user, write_export
-from tests.support import rows_of
+from tests.support import assert_same_rows, database, frame, rows_of
 from watchstats import open_database
 from watchstats.jobs.loads import load_dataset
-from watchstats.operators import reports
+from watchstats.operators import audience, co_watching, look_alikes, network, reports, scorecards
 from watchstats.operators.table_functions import REPORT_KEYS, register_reports
 
 # Per movie: director, producer, genre and cast. Actor 1 is credited twice in movie 2.
@@ -120,6 +120,56 @@ def test_thresholds_are_arguments(db):
     assert reports.acclaimed_movies(db, min_rate=6.3).count() == 3
 
 
+def test_scorecards(db):
+    assert rows_of(scorecards.movie_scorecard(db).filter("id IN (2, 5)")) == [
+        (2, "Movie 2", 5, 3, 150, 0, 2, 2, 8.0, 9.0),
+        (5, "Movie 5", 0, 0, 0, 0, 0, 0, 0.0, None),
+    ]
+    talents = set(rows_of(scorecards.talent_scorecard(db)))
+    assert {("actor", 1, 2, 10, 7.15, 2), ("director", 3, 1, 0, 0.0, 5)} <= talents
+    assert_same_rows(
+        scorecards.genre_ranking(db).collect(),
+        [("noir", 2, 10, 4, 41 / 6, 1), ("farce", 2, 3, 2, 7.0, 2), (None, 1, 2, 1, 2.0, 3)],
+    )
+
+
+def test_a_fair_rate_gives_one_vote_to_each_viewer(db):
+    # The six votes add up to 37. User 1 votes once for movie 1, and user 5 not at all.
+    fair = scorecards.fair_ratings(db, prior_votes=6).filter("id IN (1, 2, 5)")
+    expected = [(1, 3, (19 + 37) / 9), (2, 1, (9 + 37) / 7), (5, 0, 37 / 6)]
+    assert_same_rows(rows_of(fair, "id", "voters", "fair_rate"), expected)
+
+
+def test_neighbours_of_movies_and_actors(db):
+    partners = rows_of(co_watching.co_watched_movies(db).filter("movie_id IN (1, 3)"))
+    assert partners == [(1, 1, 2, 3), (1, 2, 3, 2), (1, 3, 4, 1), (3, 1, 1, 2), (3, 2, 2, 2)]
+    assert rows_of(network.actor_separation(db)) == [(1, 1, 0), (2, 1, 1), (3, 1, 1), (4, 1, 2)]
+
+
+def test_streaks_cohorts_and_weeks_across_the_turn_of_a_year(spark):
+    sunday, monday, march = date(2023, 12, 31), date(2024, 1, 1), date(2024, 3, 4)
+    days = {1: [sunday, monday, monday, march, None], 2: [sunday]}
+    watches = [(id, 1, 10, day) for id, own in days.items() for day in own]
+    db = database(spark, users=[user(1), user(2)], movie=[movie(1)], user_movie=watches)
+    profiles = rows_of(audience.user_activity_profile(db), "id", "watches", "longest_streak")
+    assert profiles == [(1, 5, 2), (2, 1, 1)]
+    cohorts = rows_of(audience.retention_cohorts(db), "month_offset", "cohort_size", "retention")
+    assert cohorts == [(0, 2, 1.0), (1, 2, 0.5), (3, 2, 0.5)]
+    charts = scorecards.weekly_genre_charts(db).select("week_start", "watches", "previous_watches")
+    assert rows_of(charts) == [(date(2023, 12, 25), 2, 0), (monday, 2, 2), (march, 1, 0)]
+
+
+def test_look_alikes(spark):
+    genres = ["com\u00e9die", "com\u00e9die", "come\u0301die", "COM\u00c9DIE ", "comedie", None]
+    db = database(spark, movie=[movie(id, genre=genre) for id, genre in enumerate(genres)])
+    variants = rows_of(look_alikes.spelling_variants(db), "spelling", "usual", "usual_rows")
+    assert variants == [(genres[3], genres[0], 2), (genres[2], genres[0], 2)]
+    lists = [[1, 2], [2, 1], [1, 2], [], None, [1, 2]]
+    calls = frame(spark, "rating_calls", numbered({"movie_ids": ids} for ids in lists))
+    repeats = look_alikes.repeated_calls({"rating_calls": calls})
+    assert rows_of(repeats, "seq", "first_seq") == [(30, 10), (60, 10)]
+
+
 @pytest.fixture(scope="module")
 def sql(spark, db):
     register_reports(db.put(users=db["users"].limit(0)))

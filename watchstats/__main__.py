@@ -10,12 +10,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from watchstats.jobs import analytics, checks, loads, models, reports, streams, upkeep, weekly_loads
+from watchstats.jobs import (
+    analytics,
+    checks,
+    cleanup,
+    loads,
+    models,
+    reports,
+    streams,
+    upkeep,
+    weekly_loads,
+)
 from watchstats.session import build_session
 
+_MODULES = (loads, weekly_loads, checks, upkeep, cleanup, reports, analytics, streams, models)
+
 # How to read a job's arguments from text. Any other argument is a folder or a name.
 _ARGUMENT_TYPES = {
     "as_of": date.fromisoformat,
+    "cutoff": date.fromisoformat,
     "files_per_batch": int,
     "movie_id": int,
     "user_id": int,
@@ -29,7 +42,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of `watchstats.jobs` that turn a session and a source into rows."""
     return {
         name: job
-        for module in (loads, weekly_loads, checks, upkeep, reports, analytics, streams, models)
+        for module in _MODULES
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__
         and not name.startswith("_")

@@ -88,6 +88,15 @@ class Database:
         """Some columns of a table, with its `id` renamed to `key` so that it can be joined."""
         return self[name].selectExpr(f"id AS {key}", *columns)
 
+    def rows_in(self, name: str, parts: slice) -> DataFrame:
+        """The rows in some of a table's parts, such as those appended after the first few."""
+        table = self.tables[name]
+        return self._merge(Table(table.schema, table.parts[parts]))
+
+    def drop(self, *names: str) -> Database:
+        """Leave out these tables, if they exist."""
+        return replace(self, tables={n: t for n, t in self.tables.items() if n not in names})
+
     def declare(self, name: str, schema: str) -> Database:
         """Create an empty table from `name type, name type, ...`, unless it exists."""
         return replace(self, tables={name: Table(schema), **self.tables})

@@ -3,7 +3,9 @@
 `source` is an export (a folder of `<table>.parquet`) or a store that an earlier job wrote. The
 call feeds are read from `calls`, by default the same folder. A job that changes tables commits
 them to the store in `output`; without one it works in a new scratch folder, as a dry run. A batch
-job always starts from `source`, so running it again replaces its output and doubles nothing.
+job always starts from `source`, so running it again replaces its output and doubles nothing. For
+that reason it refuses to write to `source`. To change a store in place, use `load_batch` or
+`load_delivery`.
 
 Beside each module, `<module>_sql.py` states the same results in plain DuckDB SQL.
 """
@@ -16,8 +18,9 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from watchstats.plans.staging import scratch_folder
+from watchstats.sources.files import Location
 
-# The day on which the service's database was exported; the default load day of its rows.
+# The day on which the service's database was exported. Backfills log its rows under this day.
 EXPORT_DAY = date(2024, 2, 1)
 
 
@@ -27,3 +30,11 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
         output = scratch_folder(spark, "output")
         logging.getLogger(__name__).info("No output folder given; writing to %s", output)
     return output
+
+
+def separate_output(spark: SparkSession, source: str | None, output: str | None) -> str:
+    """Like `output_folder`, for a job that would apply its calls twice if rerun on its output."""
+    output = output_folder(spark, output)
+    if source and Location(spark, source).absolute() == Location(spark, output).absolute():
+        raise ValueError("output must not be source; load_batch changes a store in place")
+    return output

@@ -155,5 +155,5 @@ spellings AS (SELECT *, count(*) AS n FROM texts WHERE spelling IS NOT NULL GROU
 SELECT table_name, column_name, spelling, n AS rows,
        first(spelling) OVER alike AS usual, first(n) OVER alike AS usual_rows
 FROM spellings
-WINDOW alike AS (PARTITION BY table_name, lower(plain) ORDER BY n DESC, spelling)
+WINDOW alike AS (PARTITION BY table_name, lower(nfc_normalize(plain)) ORDER BY n DESC, spelling)
 QUALIFY spelling != usual"""

@@ -2,43 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchstats.database import Database
 from watchstats.functions.means import tenths
-from watchstats.jobs import EXPORT_DAY, output_folder
+from watchstats.jobs import EXPORT_DAY, output_folder, separate_output
 from watchstats.operators import activity_log, loads, totals, user_changes
+from watchstats.operators.activity_log import log_counts
 from watchstats.operators.loads import Load
+from watchstats.plans.concurrency import map_together
 from watchstats.plans.joins import union_all
 from watchstats.plans.staging import stage
 from watchstats.schema import FEEDS, INSERT_CALLS, KEYED_TABLES, MOVIE_TOTALS, TABLES, columns_of
 from watchstats.sources import call_files
-from watchstats.sources.store import commit, open_database, open_store
+from watchstats.sources.files import Location
+from watchstats.sources.store import commit, open_database, open_store, write_changes
 from watchstats.sources.tables import read_calls, read_feeds
 
 _ACCOUNT = ("id", "first_name", "last_name", "age", "email")
 
 
 def create_store(
-    spark: SparkSession, source: str, output: str | None = None, as_of: date = EXPORT_DAY
+    spark: SparkSession, source: str, output: str | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Turn an export into a store of nine tables, with totals and log. Returns their sizes."""
+    """Turn an export into a store of nine tables, with totals and log. Returns their sizes.
+
+    The stored watches and ratings are logged under `as_of`, by default today.
+    """
     db = loads.complete_export(open_database(spark, source, verify=True), as_of)
-    db = commit(db.rewrite(*db.tables), output_folder(spark, output))
+    return table_sizes(commit(db.rewrite(*db.tables), output_folder(spark, output)), TABLES)
 
-    def size(table: str) -> DataFrame:
-        figures = [F.expr(f"'{table}' AS table_name"), F.expr("count(1) AS row_count")]
-        if table == "movie":
-            figures.append(F.expr("coalesce(sum(attendee), 0) AS attendee_total"))
-            figures.append(F.coalesce(F.sum(tenths("rate")) / 10, F.lit(0.0)).alias("rate_total"))
-        return db[table].select(figures)
 
-    return union_all(map(size, TABLES), fill=True)
+def backfill_store(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Like `create_store`, with the log dated by the day of the service's export."""
+    return create_store(spark, source, output, EXPORT_DAY)
 
 
 def load_dataset(
@@ -49,17 +51,44 @@ def load_dataset(
 ) -> DataFrame:
     """Load all insert calls, parents first, and write a store of nine tables with the rejects.
 
-    Without a `source` the calls go into an empty store, with ids from 1. Returns each movie with
-    its credits, totals and log rows.
+    Any of the feeds may be absent. Without a `source` the calls go into an empty store, with ids
+    from 1. Returns each movie with its credits, totals and new log rows.
     """
+    output = separate_output(spark, source, output)
     db = open_database(spark, source, verify=True) if source else Database.of(spark)
+    # An earlier log is copied as one part, and the new rows go into the parts after it.
+    old_parts = min(len(db.tables["user_log"].parts), 1)
+    db = db.rewrite("user_log") if old_parts else db
     db = loads.load_dataset(db, read_feeds(spark, calls or source, *FEEDS))
     db = totals.store_totals(db, *MOVIE_TOTALS)
-    return movie_overview(commit(db.rewrite(*db.tables), output_folder(spark, output)))
+    db = commit(db.rewrite(*db.drop("user_log").tables), output)
+    return movie_overview(db, log_counts(db.rows_in("user_log", slice(old_parts, None))))
+
+
+def load_delivery(
+    spark: SparkSession,
+    source: str,
+    delivery: str,
+    as_of: date | None = None,
+    batch: str | None = None,
+) -> DataFrame:
+    """Load the inserts in a folder of `<feed>.jsonl` files straight into the store in `source`.
+
+    Any of the feeds may be absent. Activity is logged under `as_of`, by default today, and lines
+    that cannot be read go to the table `quarantine`. The store remembers a delivery as `batch`, by
+    default its path, so offering it again changes nothing. Returns the store's rejects by rule.
+    """
+    db, mark = open_store(spark, source), f"loaded.{batch or Location(spark, delivery).absolute()}"
+    if mark not in db.marks:
+        feeds, unreadable = call_files.read_delivery(spark, delivery)
+        db = loads.load_dataset(db, feeds, as_of or datetime.now(UTC).date())
+        db = totals.store_totals(db, *MOVIE_TOTALS)
+        db = commit(db.append("quarantine", unreadable).mark(mark, 1), source)
+    return loads.rejection_summary(db)
 
 
 def load_batch(spark: SparkSession, source: str, calls: str, batch: str) -> DataFrame:
-    """Apply a folder of calls of every kind to the store in `source`, writing only the changes.
+    """Apply a folder of calls of any kinds to the store in `source`, writing only the changes.
 
     The store remembers the name of each `batch`, so running one again changes nothing. Returns
     the store's rejects by table and rule.
@@ -171,28 +200,23 @@ def account_history(spark: SparkSession, source: str, calls: str | None = None)
 def log_watches(
     spark: SparkSession, source: str, output: str | None = None, calls: str | None = None
 ) -> DataFrame:
-    """Append a log row for every valid watch in the calls. Returns the log."""
-    db = open_database(spark, source)
-    log = activity_log.log_watches(accepted_calls(db, "user_movie", calls or source))
-    return commit(db.append("user_log", log), output_folder(spark, output))["user_log"]
+    """Append a log row for every valid watch in the calls. Returns the new rows."""
+    return _log(activity_log.log_watches, "user_movie", spark, source, output, calls)
 
 
 def log_ratings(
     spark: SparkSession, source: str, output: str | None = None, calls: str | None = None
 ) -> DataFrame:
-    """Append a log row for every valid rating in the calls. Returns the log."""
-    db = open_database(spark, source)
-    log = activity_log.log_ratings(accepted_calls(db, "movie_rate", calls or source))
-    return commit(db.append("user_log", log), output_folder(spark, output))["user_log"]
+    """Append a log row for every valid rating in the calls. Returns the new rows."""
+    return _log(activity_log.log_ratings, "movie_rate", spark, source, output, calls)
 
 
 def update_attendance(
     spark: SparkSession, source: str, output: str | None = None, calls: str | None = None
 ) -> DataFrame:
     """Add the valid watches in the calls to the stored counts. Returns old and new counts."""
-    output = output_folder(spark, output)
-    old = commit(totals.store_totals(open_database(spark, source), "attendee"), output)
-    watches = accepted_calls(old, "user_movie", calls or source)
+    output = separate_output(spark, source, output)
+    old, watches = _totals_and_new_facts("attendee", "user_movie", spark, source, output, calls)
     new = commit(old.put(movie=totals.update_attendance(old["movie"], watches)), output)
     before = old["movie"].selectExpr("id", "attendee AS old_attendee")
     return before.join(new["movie"].select("id", "attendee"), "id")
@@ -202,10 +226,11 @@ def update_ratings(
     spark: SparkSession, source: str, output: str | None = None, calls: str | None = None
 ) -> DataFrame:
     """Refresh the stored rate of the movies that the calls rate. Returns old and new rates."""
-    output = output_folder(spark, output)
-    old = commit(totals.store_totals(open_database(spark, source), "rate"), output)
-    ratings = stage(accepted_calls(old, "movie_rate", calls or source).select("movie_id", "rate"))
-    new = commit(totals.refresh_totals(old, None, ratings).rewrite("movie"), output)
+    output = separate_output(spark, source, output)
+    old, ratings = _totals_and_new_facts("rate", "movie_rate", spark, source, output, calls)
+    scores = totals.add_scores(old[totals.SCORE_TOTALS], ratings)
+    new = old.upsert(totals.SCORE_TOTALS, scores, ["movie_id"])
+    new = commit(new.put(movie=totals.update_ratings(old["movie"], scores)), output)
     return (
         old["movie"]
         .selectExpr("id", "rate AS old_rate")
@@ -229,22 +254,61 @@ def accepted_calls(db: Database, table: str, calls: str) -> DataFrame:
     return loads.accepted_rows(db, table, read_calls(db.spark, calls, INSERT_CALLS[table].feed))
 
 
-def movie_overview(db: Database) -> DataFrame:
-    """Each movie of a store with its stored totals and its numbers of credits and log rows."""
+def table_sizes(db: Database, tables: Iterable[str]) -> DataFrame:
+    """The `row_count` of each table, and for `movie` the sums of its two totals."""
+
+    def size(table: str) -> DataFrame:
+        figures = [F.expr(f"'{table}' AS table_name"), F.expr("count(1) AS row_count")]
+        if table == "movie":
+            figures.append(F.expr("coalesce(sum(attendee), 0) AS attendee_total"))
+            figures.append(F.coalesce(F.sum(tenths("rate")) / 10, F.lit(0.0)).alias("rate_total"))
+        return db[table].select(figures)
+
+    return union_all(map(size, tables), fill=True)
+
+
+def movie_overview(db: Database, logged: DataFrame | None = None) -> DataFrame:
+    """Each movie of a store with its totals, its number of credits and its `movie_activity`."""
     return (
-        movie_activity(db)
+        movie_activity(db, logged)
         .join(_rows_per_movie(db["movie_actor"], "credits"), "id", "left")
         .fillna(0, "credits")
         .select("id", "name", "release_date", "credits", "attendee", "rate", "logged")
     )
 
 
-def movie_activity(db: Database) -> DataFrame:
-    """Each movie of a store with `logged`, its number of log rows."""
-    logged = _rows_per_movie(db["user_log"], "logged")
+def movie_activity(db: Database, logged: DataFrame | None = None) -> DataFrame:
+    """Each movie of a store with its count in `logged`, by default that of the whole log."""
+    logged = log_counts(db["user_log"]) if logged is None else logged
     return db["movie"].join(logged, "id", "left").fillna(0, "logged")
 
 
+def _log(
+    entries: Callable[[DataFrame], DataFrame],
+    table: str,
+    spark: SparkSession,
+    source: str,
+    output: str | None,
+    calls: str | None,
+) -> DataFrame:
+    output, db = separate_output(spark, source, output), open_database(spark, source)
+    db = commit(db.append("user_log", entries(accepted_calls(db, table, calls or source))), output)
+    return db.rows_in("user_log", slice(-1, None))
+
+
+def _totals_and_new_facts(
+    total: str, table: str, spark: SparkSession, source: str, output: str, calls: str | None
+) -> tuple[Database, DataFrame]:
+    """Side by side: write a total that the source does not store yet, and judge the calls."""
+    db = open_database(spark, source)
+    facts = accepted_calls(db, table, calls or source)
+    steps = [
+        lambda: write_changes(totals.store_totals(db, total), output),
+        lambda: stage(facts.select([c for c in ("movie_id", "rate") if c in facts.columns])),
+    ]
+    return tuple(map_together(spark, lambda step: step(), steps))
+
+
 def _rows_per_movie(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("movie_id").count().toDF("id", name)
 
@@ -258,11 +322,12 @@ def _insert(
     calls: str | None,
     total: str | None = None,
 ) -> DataFrame:
+    output = separate_output(spark, source, output)
     feed = read_calls(spark, calls or source, INSERT_CALLS[table].feed)
     outcome = load(open_database(spark, source), feed)
     # The load has updated a total that the source stores. An export gets it here, from all facts.
     db = totals.store_totals(outcome.db, total) if total else outcome.db
-    commit(db, output_folder(spark, output))
+    commit(db, output)
     position = [] if table in KEYED_TABLES else ["pos"]
     return outcome.judged.select("seq", *position, *columns_of(table), "rule")
 
@@ -274,6 +339,7 @@ def _change_users(
     output: str | None,
     calls: str | None,
 ) -> DataFrame:
+    output = separate_output(spark, source, output)
     load = change(open_database(spark, source), read_calls(spark, calls or source, "user_calls"))
-    db = commit(load.db.rewrite("users"), output_folder(spark, output))
+    db = commit(load.db.rewrite("users"), output)
     return user_changes.users_with_call_counts(replace(load, db=db))

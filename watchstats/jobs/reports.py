@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from watchstats.database import Database
 from watchstats.jobs import output_folder
 from watchstats.operators import reports, table_functions
 from watchstats.operators.reports import ALL, REPORTS, Key
 from watchstats.operators.totals import movies_with
+from watchstats.plans.concurrency import map_together
 from watchstats.plans.joins import union_all
 from watchstats.plans.staging import stage
 from watchstats.schema import MOVIE_TOTALS
-from watchstats.sources.store import commit, open_database
+from watchstats.sources.files import Location
+from watchstats.sources.store import open_database
 
 
 def movie_viewers(spark: SparkSession, source: str, movie_id: Key = ALL) -> DataFrame:
@@ -106,16 +109,33 @@ def register_reports(spark: SparkSession, source: str) -> DataFrame:
 
 
 def publish_reports(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write all reports, each under `<output>/<report>`, and return their row counts.
+    """Write all reports from one state of the tables, each as plain Parquet in `<output>/<report>`.
 
-    They are computed from one state of the tables and replace an earlier edition in one commit,
-    so readers never see a mix. Read them with `open_database(spark, output)[report]`.
+    A folder appears only when it is complete, so a rerun adds those that a stopped run left out.
+    Nothing is ever deleted: if a folder holds other rows, this raises `FileExistsError` before it
+    writes any, and the new edition needs an `output` of its own. Returns the row counts.
     """
-    db = open_database(spark, source)
+    output, db = output_folder(spark, output).rstrip("/"), open_database(spark, source)
     db = db.put(movie=stage(movies_with(db, *MOVIE_TOTALS).drop("summary")))
-    edition = Database(spark).put(**{report.__name__: report(db) for report in REPORTS})
-    published = commit(edition, output_folder(spark, output))
+    edition = {report.__name__: report(db) for report in REPORTS}
+    present = [name for name in edition if Location(spark, f"{output}/{name}").exists()]
+
+    def published(name: str) -> DataFrame:
+        return spark.read.schema(edition[name].schema).parquet(f"{output}/{name}")
+
+    def confirm(name: str) -> None:
+        old, new = published(name), edition[name]
+        if not old.exceptAll(new).union(new.exceptAll(old)).isEmpty():
+            raise FileExistsError(f"{output}/{name} holds another edition")
+
+    def write(name: str) -> None:
+        draft = f"{output}/_draft-{uuid.uuid4().hex}"
+        edition[name].write.parquet(draft)
+        Location(spark, draft).publish_as(Location(spark, f"{output}/{name}"))
+
+    map_together(spark, confirm, present)
+    map_together(spark, write, [name for name in edition if name not in present])
     return union_all(
-        published[name].selectExpr(f"'{name}' AS report", "count(1) AS row_count")
-        for name in published.tables
+        published(name).selectExpr(f"'{name}' AS report", "count(1) AS row_count")
+        for name in edition
     )

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from watchstats.database import Database
 from watchstats.jobs import EXPORT_DAY, output_folder
 from watchstats.jobs.loads import movie_activity, movie_overview
-from watchstats.operators.user_changes import EDIT_VERSIONS
+from watchstats.operators.user_changes import EDIT_VERSIONS, SIGNUPS
 from watchstats.schema import FEEDS, TABLES, ddl
 from watchstats.sources.store import open_database, open_store
 from watchstats.sources.tables import stream_table
@@ -33,15 +33,22 @@ def stream_activity_log(
     source: str,
     output: str | None = None,
     files_per_batch: int | None = None,
-    as_of: date | None = EXPORT_DAY,
+    as_of: date | None = None,
 ) -> DataFrame:
-    """Keep one activity log for the stored watches and ratings."""
+    """Keep one activity log for the stored watches and ratings, dated `as_of` or on arrival."""
     output = output_folder(spark, output)
     watches, ratings = (stream_table(spark, source, table, files_per_batch) for table in _FACTS)
     facts.stream_activity_log(watches, ratings, output, as_of).awaitTermination()
     return spark.read.schema(ddl(TABLES["user_log"])).parquet(f"{output}/user_log")
 
 
+def backfill_activity_log(
+    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Like `stream_activity_log`, with the log dated by the day of the service's export."""
+    return stream_activity_log(spark, source, output, files_per_batch, EXPORT_DAY)
+
+
 def stream_watched_and_rated(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -49,7 +56,8 @@ def stream_watched_and_rated(
     output = output_folder(spark, output)
     watches, ratings = (stream_table(spark, source, table, files_per_batch) for table in _FACTS)
     facts.stream_watched_and_rated(watches, ratings, output).awaitTermination()
-    return open_store(spark, output)["watched_and_rated"]
+    schema = "user_id bigint, movie_id bigint, user_rate int"
+    return spark.read.schema(schema).parquet(f"{output}/watched_and_rated")
 
 
 def stream_attendance(
@@ -107,7 +115,7 @@ def stream_signups(
     """Add users as their sign-ups arrive. Returns the new users with the `seq` of their call."""
     start = call_streams.stream_signups
     db = _catch_up(start, "user_calls", spark, source, output, files_per_batch, calls)
-    new_users = db[call_streams.SIGNUPS].join(db["users"], "id")
+    new_users = db[SIGNUPS].join(db["users"], "id")
     return new_users.drop("is_subscribed", "subscription_date")
 
 
@@ -132,10 +140,11 @@ def stream_ingest_activity(
     files_per_batch: int | None = None,
     calls: str | None = None,
 ) -> DataFrame:
-    """Load watch and rating calls as they arrive. Returns each movie's totals and log rows."""
+    """Load watch and rating calls as they arrive. Returns each movie's totals and new log."""
     feeds = ["watch_calls", "rating_calls"]
     db = _apply_feeds(feeds, spark, source, output, files_per_batch, calls)
-    return movie_activity(db).select("id", "attendee", "rate", "logged")
+    movies = movie_activity(db, call_streams.streamed_log_counts(db))
+    return movies.select("id", "attendee", "rate", "logged")
 
 
 def stream_all_calls(
@@ -146,7 +155,8 @@ def stream_all_calls(
     calls: str | None = None,
 ) -> DataFrame:
     """Run the whole store from all four feeds. Returns each movie's credits, totals and log."""
-    return movie_overview(_apply_feeds(FEEDS, spark, source, output, files_per_batch, calls))
+    db = _apply_feeds(FEEDS, spark, source, output, files_per_batch, calls)
+    return movie_overview(db, call_streams.streamed_log_counts(db))
 
 
 def _catch_up(

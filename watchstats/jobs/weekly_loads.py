@@ -3,24 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchstats.database import Database
 from watchstats.functions.dates import utc_day, week_start
 from watchstats.jobs import output_folder
 from watchstats.operators.loads import load_dataset
 from watchstats.operators.totals import SCORE_TOTALS, store_totals
+from watchstats.plans.concurrency import map_together
 from watchstats.plans.joins import union_all
+from watchstats.plans.staging import stage
 from watchstats.schema import MOVIE_TOTALS
 from watchstats.sources.store import commit, open_database, read_store, write_changes
 from watchstats.sources.tables import read_feeds
 
-# The table with one row of control totals per finished week.
+# The table with one row of control totals per finished batch.
 HISTORY = "weekly_loads"
-_FIGURES = ("watch_logs", "rate_logs", "watch_rows", "rating_rows", "attendee_total")
+# With a feed's name, the table of the `seq` of its calls that were loaded.
+LOADED = "loaded_"
+
+_FEEDS = ("watch_calls", "rating_calls")
+_LOGS = ("watch_logs", "rate_logs")
+_SIZES = {"watch_rows": "user_movie", "rating_rows": "movie_rate"}
+_FIGURES = (*_LOGS, *_SIZES, "attendee_total")
 
 
 class Progress(NamedTuple):
@@ -34,11 +43,15 @@ class Progress(NamedTuple):
 def load_weekly(
     spark: SparkSession, source: str, output: str | None = None, calls: str | None = None
 ) -> DataFrame:
-    """Load every week that the store in `output` lacks. Returns the control totals per week."""
+    """Load every call that the store in `output` lacks. Returns the control totals per week.
+
+    They are the week's log rows, and the sizes of the tables after its latest batch.
+    """
     output = output_folder(spark, output)
     for _ in weekly_steps(spark, source, output, calls or source):
         pass
-    return read_store(spark, output)[HISTORY]
+    figures = [(F.sum if name in _LOGS else F.max)(name).alias(name) for name in _FIGURES]
+    return read_store(spark, output)[HISTORY].groupBy("week_start").agg(*figures)
 
 
 def resume_batch_loads(
@@ -58,52 +71,67 @@ def resume_batch_loads(
 def weekly_steps(spark: SparkSession, source: str, output: str, calls: str) -> Iterator[Progress]:
     """Load one batch per week of `called_at` (from Monday, UTC), oldest first, step by step.
 
-    The store in `output` starts from `source`. A week's commit records that it is done, so a week
-    that is offered again is passed over, and one that was cut short is loaded afresh. Offer a
-    week only once all its calls are in.
+    The store in `output` starts from `source`. A batch's commit records which calls it loaded. So
+    calls that are offered again are passed over, a batch that was cut short is loaded afresh, and
+    calls that arrive after their week was loaded make a further batch for it.
     """
     db = read_store(spark, output) or commit(_starting_state(spark, source), output)
-    feeds = read_feeds(spark, calls, "watch_calls", "rating_calls")
-    weeks = [week for week in _weeks(feeds) if _done_mark(week) not in db.marks]
+    feeds = _new_calls(db, calls)
+    weeks = _weeks(feeds)
+    sizes = {name: db[table].count() for name, table in _SIZES.items() if weeks}
     for week in weeks:
-        following = week + timedelta(days=7)
-        in_week = (
-            f"called_at >= TIMESTAMP '{week} 00:00:00Z' "
-            f"AND called_at < TIMESTAMP '{following} 00:00:00Z'"
-        )
-        db = load_dataset(db, {name: feed.filter(in_week) for name, feed in feeds.items()})
+        batch = {name: feed.filter(f"week = DATE '{week}'") for name, feed in feeds.items()}
+        old_parts = {name: len(table.parts) for name, table in db.tables.items()}
+        db = load_dataset(db, batch)
+        for name, feed in batch.items():
+            db = db.append(LOADED + name, feed.select("seq"))
         db = write_changes(db, output, set(db.tables) - {"movie", SCORE_TOTALS})
         yield Progress(week, committed=False, last=week == weeks[-1])
         db = write_changes(db, output)
-        db = db.append(HISTORY, _control_totals(db, week, following)).mark(_done_mark(week), 1)
-        db = commit(db, output)
+        totals = stage(_control_totals(db, week, old_parts, sizes))
+        sizes = totals.select(*_SIZES).first().asDict()
+        db = commit(db.append(HISTORY, totals), output)
         yield Progress(week, committed=True, last=week == weeks[-1])
 
 
 def _starting_state(spark: SparkSession, source: str) -> Database:
     db = store_totals(open_database(spark, source), *MOVIE_TOTALS)
+    for feed in _FEEDS:
+        db = db.declare(LOADED + feed, "seq bigint")
     return db.declare(HISTORY, ", ".join(["week_start date", *(f"{f} bigint" for f in _FIGURES)]))
 
 
-def _done_mark(week: date) -> str:
-    return f"week.{week}"
+def _new_calls(db: Database, folder: str) -> dict[str, DataFrame]:
+    """The calls of each feed that `db` has not loaded, each with its `week`."""
+    feeds = read_feeds(db.spark, folder, *_FEEDS)
+
+    def unseen(name: str) -> DataFrame:
+        calls = feeds[name].join(db[LOADED + name], "seq", "left_anti")
+        weekly = calls.withColumn("week", week_start(utc_day("called_at")))
+        return stage(weekly.sortWithinPartitions("week"))
+
+    return dict(zip(feeds, map_together(db.spark, unseen, feeds)))
 
 
 def _weeks(feeds: Mapping[str, DataFrame]) -> list[date]:
-    mondays = union_all(feed.select(week_start(utc_day("called_at"))) for feed in feeds.values())
+    mondays = union_all(feed.select("week") for feed in feeds.values())
     return sorted(monday for (monday,) in mondays.distinct().collect())
 
 
-def _control_totals(db: Database, week: date, following: date) -> DataFrame:
-    log = db["user_log"].filter(f"log_date >= DATE '{week}' AND log_date < DATE '{following}'")
+def _control_totals(
+    db: Database, week: date, old_parts: Mapping[str, int], old_sizes: Mapping[str, int]
+) -> DataFrame:
+    """The figures of a batch. Of the facts and the log, only the parts that it wrote are read."""
+
+    def written(table: str) -> DataFrame:
+        return db.rows_in(table, slice(old_parts[table], None))
+
     amounts = [
-        log.selectExpr(
+        written("user_log").selectExpr(
             "int(actions = 'watch') AS watch_logs", "int(actions = 'rate') AS rate_logs"
         ),
-        db["user_movie"].selectExpr("1 AS watch_rows"),
-        db["movie_rate"].selectExpr("1 AS rating_rows"),
+        *(written(table).selectExpr(f"1 AS {name}") for name, table in _SIZES.items()),
         db["movie"].selectExpr("attendee AS attendee_total"),
     ]
-    return union_all(amounts, fill=True).selectExpr(
-        f"DATE '{week}' AS week_start", *(f"coalesce(sum({f}), 0) AS {f}" for f in _FIGURES)
-    )
+    sums = (f"coalesce(sum({f}), 0) + {old_sizes.get(f, 0)} AS {f}" for f in _FIGURES)
+    return union_all(amounts, fill=True).selectExpr(f"DATE '{week}' AS week_start", *sums)

@@ -25,6 +25,11 @@ def log_activity(watches: DataFrame, ratings: DataFrame, as_of: date | None = No
     return log_watches(watches, as_of).unionByName(log_ratings(ratings, as_of))
 
 
+def log_counts(log: DataFrame) -> DataFrame:
+    """Per movie `id`, the number of log rows as `logged`."""
+    return log.groupBy("movie_id").count().toDF("id", "logged")
+
+
 def daily_log_summary(watches: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per day and action: entries, distinct users and movies, and watches reported late."""
     entries = _entries(watches, "watch", None, "watch_date").unionByName(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from watchstats.database import Database
 from watchstats.functions.dates import load_day
+from watchstats.plans.concurrency import map_together
 from watchstats.plans.joins import lookup, union_all
 from watchstats.plans.ordering import number_rows
 from watchstats.plans.staging import stage
@@ -47,15 +48,25 @@ def assign_ids(db: Database, table: str, rows: DataFrame) -> tuple[DataFrame, in
     a gap instead of shifting the rest. Returns the rows and the last id used. Pass that id to
     `use_up_ids`, or the next batch would reuse the ids of rows rejected at the end of this one.
     """
+    return number_rows(rows, "seq", "id", after=last_id(db, table))
+
+
+def last_id(db: Database, table: str) -> int:
+    """The highest id of `table` that was given out, or 0."""
     last = db.marks.get(_last_id_mark(table))
-    if last is None:
-        last = db[table].selectExpr("coalesce(max(id), 0)").first()[0]
-    return number_rows(rows, "seq", "id", after=last)
+    return db[table].selectExpr("coalesce(max(id), 0)").first()[0] if last is None else last
+
+
+def use_up_ids(db: Database, table: str, last: int) -> Database:
+    """Record that no id of `table` up to `last` may be given out again."""
+    return db.mark(_last_id_mark(table), last)
 
 
-def use_up_ids(db: Database, table: str, last_id: int) -> Database:
-    """Record that no id of `table` up to `last_id` may be given out again."""
-    return db.mark(_last_id_mark(table), last_id)
+def fix_last_ids(db: Database, *tables: str) -> Database:
+    """Record the last id of these tables, so that it no longer depends on their rows."""
+    for table, last in zip(tables, map_together(db.spark, lambda name: last_id(db, name), tables)):
+        db = use_up_ids(db, table, last)
+    return db
 
 
 def check_not_null(rows: DataFrame, table: str) -> DataFrame:

@@ -7,7 +7,7 @@ not stop the load: its rows go to `rejected_<table>` with the first rule that th
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -26,7 +26,7 @@ from watchstats.operators.integrity import (
     flag_orphans,
     use_up_ids,
 )
-from watchstats.operators.totals import refresh_totals, store_totals
+from watchstats.operators.totals import refresh_totals, store_totals, with_earlier_facts
 from watchstats.plans.concurrency import map_together
 from watchstats.plans.joins import lookup, union_all
 from watchstats.plans.staging import stage
@@ -39,7 +39,11 @@ LOAD_WAVES = (
     ("movie_actor", "user_movie", "movie_rate"),
 )
 
-_REJECTED = "rejected_"
+REJECTED = "rejected_"
+
+# What becomes of a table's judged rows: it records the faulty ones, and returns the rows to go on
+# with, of which the valid ones are loaded.
+Settle = Callable[[Database, str, DataFrame], tuple[Database, DataFrame]]
 
 
 @dataclass(frozen=True)
@@ -101,8 +105,16 @@ def add_ratings(db: Database, calls: DataFrame, as_of: date | None = None) -> Lo
     return _load_table(db, "movie_rate", calls, as_of)
 
 
+def reject_faulty(db: Database, table: str, judged: DataFrame) -> tuple[Database, DataFrame]:
+    """The usual `Settle`: every row that breaks a rule goes to the table's rejects."""
+    return db.append(REJECTED + table, judged.filter("rule IS NOT NULL")), judged
+
+
 def load_dataset(
-    db: Database, feeds: Mapping[str, DataFrame], as_of: date | None = None
+    db: Database,
+    feeds: Mapping[str, DataFrame],
+    as_of: date | None = None,
+    settle: Settle = reject_faulty,
 ) -> Database:
     """Apply the inserts of some call feeds, by feed name. Patches and renames are ignored.
 
@@ -110,7 +122,7 @@ def load_dataset(
     """
     for wave in LOAD_WAVES:
         calls = {t: feeds[INSERT_CALLS[t].feed] for t in wave if INSERT_CALLS[t].feed in feeds}
-        db, _ = _load_wave(db, calls, as_of)
+        db, _ = _load_wave(db, calls, as_of, settle)
     return db
 
 
@@ -121,16 +133,16 @@ def retry_rejects(db: Database, as_of: date | None = None) -> Database:
     that its call was given, and the positions skipped behind a watch or rating get their turn.
     """
     for wave in LOAD_WAVES[1:]:
-        db = _retry_wave(db, [table for table in wave if _REJECTED + table in db], as_of)
+        db = _retry_wave(db, [table for table in wave if REJECTED + table in db], as_of)
     return db
 
 
 def rejection_summary(db: Database) -> DataFrame:
     """Per table of rejects and rule: the rejected `rows`, their `calls`, and the first `seq`."""
     rejects = [
-        db[name].selectExpr(f"'{name.removeprefix(_REJECTED)}' AS table_name", "rule", "seq")
+        db[name].selectExpr(f"'{name.removeprefix(REJECTED)}' AS table_name", "rule", "seq")
         for name in db.tables
-        if name.startswith(_REJECTED)
+        if name.startswith(REJECTED)
     ]
     nothing = db.spark.range(0).selectExpr("'' AS table_name", "'' AS rule", "id AS seq")
     return (
@@ -168,6 +180,15 @@ def judge(db: Database, table: str, calls: DataFrame) -> DataFrame:
     return rows.unionByName(_casts_without_a_list(calls)) if table == "movie_actor" else rows
 
 
+def judge_again(db: Database, table: str, rejects: DataFrame) -> DataFrame:
+    """A call's rejects are all of its rows from the first fault on, so they can be judged alone."""
+    rows = rejects.withColumn("bad_date", F.expr("rule = 'bad_date'"))
+    flagged = flag_orphans(rows, db, table, rows.columns)
+    if table not in LIST_ARGUMENTS:
+        return _with_row_rule(flagged, table)
+    return _with_call_rule(rows.join(_first_faults(flagged, table), "seq", "left"), table)
+
+
 def accepted_rows(db: Database, table: str, calls: DataFrame) -> DataFrame:
     """The rows that a load of `calls` into `table` would accept."""
     return Load(db, judge(db, table, calls)).accepted
@@ -219,12 +240,12 @@ def _casts_without_a_list(calls: DataFrame) -> DataFrame:
 
 
 def _load_table(db: Database, table: str, calls: DataFrame, as_of: date | None = None) -> Load:
-    db, judged = _load_wave(db, {table: calls}, as_of)
+    db, judged = _load_wave(db, {table: calls}, as_of, reject_faulty)
     return Load(db, judged[table])
 
 
 def _load_wave(
-    db: Database, calls: Mapping[str, DataFrame], as_of: date | None
+    db: Database, calls: Mapping[str, DataFrame], as_of: date | None, settle: Settle
 ) -> tuple[Database, dict[str, DataFrame]]:
     """Judge the calls of independent tables side by side, then apply what they add."""
 
@@ -235,31 +256,26 @@ def _load_wave(
     verdicts = dict(zip(calls, map_together(db.spark, judge_once, calls)))
     judged = {table: apply_defaults(rows, table, as_of) for table, (rows, _) in verdicts.items()}
     for table, (_, last_id) in verdicts.items():
-        db = db.append(_REJECTED + table, judged[table].filter("rule IS NOT NULL"))
+        db, judged[table] = settle(db, table, judged[table])
         if last_id is not None:
             db = use_up_ids(db, table, last_id)
     return _store_accepted(db, judged, as_of), judged
 
 
 def _retry_wave(db: Database, tables: list[str], as_of: date | None) -> Database:
-    """A call's rejects are all of its rows from the first fault on, so they can be judged alone."""
-
-    def judge_again(table: str) -> DataFrame:
-        rows = db[_REJECTED + table].withColumn("bad_date", F.expr("rule = 'bad_date'"))
-        flagged = flag_orphans(rows, db, table, rows.columns)
-        if table not in LIST_ARGUMENTS:
-            return stage(_with_row_rule(flagged, table))
-        faults = _first_faults(flagged, table)
-        return stage(_with_call_rule(rows.join(faults, "seq", "left"), table))
+    def retry(table: str) -> DataFrame:
+        return stage(judge_again(db, table, db[REJECTED + table]))
 
-    judged = dict(zip(tables, map_together(db.spark, judge_again, tables)))
-    rejects = {_REJECTED + table: rows.filter("rule IS NOT NULL") for table, rows in judged.items()}
+    judged = dict(zip(tables, map_together(db.spark, retry, tables)))
+    rejects = {REJECTED + table: rows.filter("rule IS NOT NULL") for table, rows in judged.items()}
     return _store_accepted(db.put(**rejects), judged, as_of)
 
 
 def _store_accepted(db: Database, judged: Mapping[str, DataFrame], as_of: date | None) -> Database:
     """Append each table's valid rows, and bring the totals and the log up to date with them."""
     accepted = {table: rows.filter("rule IS NULL") for table, rows in judged.items()}
+    if "movie" in accepted:
+        accepted["movie"] = with_earlier_facts(db, accepted["movie"])
     watches, ratings = accepted.get("user_movie"), accepted.get("movie_rate")
     db = refresh_totals(db, watches, ratings)
     if watches is not None:

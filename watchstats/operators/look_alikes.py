@@ -16,7 +16,7 @@ from watchstats.plans.joins import lookup, union_all
 from watchstats.plans.staging import stage
 
 # The free text that reports and rules match exactly, by table and column, each with the characters
-# that make no difference to a reader. Case never makes one.
+# that make no difference to a reader. Nor do case and the Unicode form of an accent.
 IGNORED_CHARACTERS = {
     ("movie", "genre"): r"[\p{Z}\p{Cc}\p{P}]",
     ("producer", "country"): r"[\p{Z}\p{Cc}\p{P}]",
@@ -68,6 +68,7 @@ def spelling_variants(db: Database) -> DataFrame:
             for (table, column), ignored in IGNORED_CHARACTERS.items()
         )
     )
+    spellings = spellings.withColumn("plain", F.collate("plain", "UNICODE"))
     key = ["plain", "table_name", "column_name"]
     contested = (
         spellings.groupBy(key)
@@ -78,5 +79,5 @@ def spelling_variants(db: Database) -> DataFrame:
         )
         .filter("spellings > 1")
     )
-    variants = lookup(spellings, contested, key).filter("spelling != usual")
+    variants = spellings.join(contested, key).filter("spelling != usual")
     return variants.select("table_name", "column_name", "spelling", "rows", "usual", "usual_rows")

@@ -91,7 +91,8 @@ def actor_filmography(db: Database, actor_id: Key = ALL) -> DataFrame:
 def producer_catalog(db: Database, producer_id: Key = ALL) -> DataFrame:
     """A producer's movies with their rates."""
     movies = _only(movies_with(db, "rate"), "producer_id", producer_id)
-    return lookup(movies, _producer_names(db), "producer_id").selectExpr(
+    producers = _only(_producer_names(db), "producer_id", producer_id)
+    return lookup(movies, producers, "producer_id").selectExpr(
         "producer_id AS id", "producer AS name", "name AS movie", "rate"
     )
 

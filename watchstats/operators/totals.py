@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from watchstats.database import Database
 from watchstats.functions.means import rounded_mean
+from watchstats.plans.staging import stage
 from watchstats.schema import MOVIE_TOTALS, columns_of
 
 # The table that keeps each movie's exact sum and count of scores beside the rounded rate,
@@ -99,3 +100,38 @@ def refresh_totals(db: Database, watches: DataFrame | None, ratings: DataFrame |
         movie = update_ratings(movie, totals)
     changed = movie.filter(F.struct(*kept) != F.col("_before")).drop("_before")
     return db.upsert("movie", changed, ["id"])
+
+
+def with_earlier_facts(db: Database, new_movies: DataFrame) -> DataFrame:
+    """Start new movies' totals from the stored facts that already name their ids, if there are any.
+
+    An export can hold such facts. The ids are the highest, so Parquet's statistics skip the rest.
+    """
+    if not set(MOVIE_TOTALS) & set(db["movie"].columns):
+        return new_movies
+    ahead = F.col("movie_id") >= new_movies.select(F.min("id")).scalar()
+    if "attendee" in db["movie"].columns:
+        new_movies = update_attendance(new_movies, db["user_movie"].filter(ahead))
+    if "rate" in db["movie"].columns:
+        new_movies = update_ratings(new_movies, stored_score_totals(db).filter(ahead))
+    return stage(new_movies)
+
+
+def retract_totals(db: Database, watches: DataFrame, ratings: DataFrame) -> Database:
+    """Take facts that are about to be removed out of the totals, which `db` must store."""
+    lost_scores = score_totals(ratings).toDF("movie_id", "lost", "lost_sum")
+    scores = db[SCORE_TOTALS].join(lost_scores, "movie_id", "left").withColumns(
+        {
+            "ratings": F.expr("ratings - coalesce(lost, 0)"),
+            "score_sum": F.expr("score_sum - coalesce(lost_sum, 0)"),
+        }
+    )
+    # A sum of 0 over one rating gives the rate of a movie that has none left.
+    touched = scores.filter("lost > 0").withColumn("ratings", F.expr("greatest(ratings, 1)"))
+    movie = (
+        update_ratings(db["movie"], touched)
+        .join(watch_counts(watches).toDF("id", "_lost"), "id", "left")
+        .withColumn("attendee", F.expr("attendee - coalesce(_lost, 0)"))
+    )
+    remaining = scores.filter("ratings > 0").drop("lost", "lost_sum")
+    return db.put(movie=movie.drop("_lost"), **{SCORE_TOTALS: remaining})

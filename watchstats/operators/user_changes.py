@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from watchstats.database import Database
 from watchstats.operators.email_claims import refused_claims
 from watchstats.operators.integrity import apply_defaults, assign_ids, breaks, use_up_ids
-from watchstats.operators.loads import Load, load_dataset
+from watchstats.operators.loads import Load, Settle, load_dataset, reject_faulty
 from watchstats.plans.components import TASK_ROWS
 from watchstats.plans.concurrency import map_together
 from watchstats.plans.joins import lookup
@@ -27,6 +27,12 @@ REJECTED = "rejected_user_calls"
 # The table in which `merge_edits` keeps, per user, the `seq` behind each current value.
 EDIT_VERSIONS = "edit_versions"
 
+# The table that tells which streamed call made which user.
+SIGNUPS = "signups"
+
+# The feeds that add the rows which other calls name.
+PARENT_FEEDS = ("user_calls", "catalog_calls")
+
 _PROFILE = ("first_name", "last_name", "age")
 _EDITABLE = (*_PROFILE, "email")
 
@@ -51,7 +57,9 @@ def replay_user_calls(db: Database, calls: DataFrame, task_rows: int = TASK_ROWS
     return _apply(use_up_ids(db, "users", last_id), settled)
 
 
-def apply_all_calls(db: Database, feeds: Mapping[str, DataFrame]) -> Database:
+def apply_all_calls(
+    db: Database, feeds: Mapping[str, DataFrame], settle: Settle = reject_faulty
+) -> Database:
     """Like `load_dataset`, but with patches and renames.
 
     Accounts and the catalog do not depend on each other, so they change side by side. Watches and
@@ -61,11 +69,12 @@ def apply_all_calls(db: Database, feeds: Mapping[str, DataFrame]) -> Database:
     def apply_feed(name: str) -> Database:
         if name == "user_calls":
             return replay_user_calls(db, feeds[name]).db
-        return load_dataset(db, {name: feeds[name]})
+        return load_dataset(db, {name: feeds[name]}, settle=settle)
 
-    parents = [name for name in ("user_calls", "catalog_calls") if name in feeds]
+    parents = [name for name in PARENT_FEEDS if name in feeds]
     activity = {name: calls for name, calls in feeds.items() if name not in parents}
-    return load_dataset(db.combine(map_together(db.spark, apply_feed, parents)), activity)
+    db = db.combine(map_together(db.spark, apply_feed, parents))
+    return load_dataset(db, activity, settle=settle)
 
 
 def track_edits(db: Database) -> Database:

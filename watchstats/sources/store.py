@@ -21,8 +21,10 @@ from watchstats.schema import EXPORTED_TABLES, TABLES, ddl, exported_fields
 from watchstats.sources.files import Location
 from watchstats.sources.tables import table_path, verify_files
 
-# Upserts are merged on reading; a table that has gathered more than this many is rewritten.
+# Upserts are merged on reading. More than this many are folded into one, or into their table once
+# they have grown to this share of it.
 MAX_OVERLAY_PARTS = 8
+REWRITE_SHARE = 0.25
 
 
 def open_database(spark: SparkSession, folder: str, verify: bool = False) -> Database:
@@ -83,16 +85,18 @@ def write_changes(db: Database, folder: str, names: Iterable[str] | None = None)
 def commit(db: Database, folder: str) -> Database:
     """Make `db` the state of the store in `folder`, and return it backed by the written files.
 
-    Rows that are already in files, also those of an export elsewhere, are listed and not copied;
-    use `Database.rewrite` for a store that stands alone. A store has one writer at a time: if it
-    has moved on since `db` was read from it, this raises `FileExistsError` and changes nothing.
+    The files of an export are listed and not copied; use `Database.rewrite` for a store that
+    stands alone. Those of another store are copied, since that one may give them up. A store has
+    one writer at a time: if it has moved on since `db` was read from it, this raises
+    `FileExistsError` and changes nothing.
     """
     root = Location(db.spark, folder).absolute()
     follows_on = db.origin and db.origin.folder == root
     version = 1 + (db.origin.version if follows_on else _last_version(db.spark, root))
+    if db.origin and not follows_on:
+        db = replace(db, tables={name: _copied_from_origin(db, name) for name in db.tables})
     db = write_changes(db, root)
-    if crowded := [name for name, t in db.tables.items() if len(t.overlay) > MAX_OVERLAY_PARTS]:
-        db = write_changes(db.rewrite(*crowded), root)
+    db = write_changes(replace(db, tables={name: _folded(db, name) for name in db.tables}), root)
     tables = {
         name: {
             "schema": table.schema,
@@ -125,6 +129,26 @@ def unused_folders(spark: SparkSession, folder: str) -> list[str]:
     return [path for path in present if path not in listed]
 
 
+def _copied_from_origin(db: Database, name: str) -> Table:
+    table, home = db.tables[name], f"{db.origin.folder}/{name}/"
+    ends = [n for n, p in enumerate(table.parts, 1) if p.written and p.rows.startswith(home)]
+    if not ends:
+        return table
+    return Table(table.schema, (Part(db.rows_in(name, slice(ends[-1]))), *table.parts[ends[-1] :]))
+
+
+def _folded(db: Database, name: str) -> Table:
+    table, overlay = db.tables[name], db.tables[name].overlay
+    if len(overlay) <= MAX_OVERLAY_PARTS:
+        return table
+    first = len(table.parts) - len(overlay)
+    sizes = [Location(db.spark, part.rows).size() for part in table.parts]
+    if sum(sizes[first:]) >= REWRITE_SHARE * sum(sizes[:first]):
+        return Table(table.schema, (Part(db[name]),))
+    changes = Part(db.rows_in(name, slice(first, None)), overlay[0].key)
+    return Table(table.schema, (*table.parts[:first], changes))
+
+
 def _read_export(spark: SparkSession, folder: str, verify: bool) -> Database:
     location = Location(spark, folder)
     root = location.absolute()

@@ -40,9 +40,12 @@ def read_calls(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 
 def read_feeds(spark: SparkSession, folder: str, *feeds: str) -> dict[str, DataFrame]:
-    """Several call feeds in a folder, by name."""
-    frames = map_together(spark, lambda feed: read_calls(spark, folder, feed), feeds)
-    return dict(zip(feeds, frames))
+    """Those of some call feeds that a folder has, by name. It must have at least one."""
+    present = [feed for feed in feeds if Location(spark, table_path(folder, feed)).exists()]
+    if not present:
+        raise FileNotFoundError(f"{folder} holds none of {', '.join(feeds)}")
+    frames = map_together(spark, lambda feed: read_calls(spark, folder, feed), present)
+    return dict(zip(present, frames))
 
 
 def verify_files(spark: SparkSession, path: str, table: str) -> None:

@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from watchstats.database import Database
-from watchstats.operators.loads import add_users
+from watchstats.operators.activity_log import log_counts
+from watchstats.operators.loads import add_users, load_dataset
 from watchstats.operators.totals import store_totals
-from watchstats.operators.user_changes import apply_all_calls, merge_edits, track_edits
+from watchstats.operators.user_changes import PARENT_FEEDS, SIGNUPS, merge_edits, track_edits
+from watchstats.operators.waiting_calls import apply_or_hold
 from watchstats.plans.joins import union_all
 from watchstats.plans.staging import stage
 from watchstats.schema import MOVIE_TOTALS
 from watchstats.streaming.sinks import into_store
 
-# The table that tells which call made which user.
-SIGNUPS = "signups"
+# The table with the number of log rows that each micro-batch added for each movie.
+STREAMED_LOG = "streamed_log"
 
 
 def stream_signups(
@@ -54,11 +56,12 @@ def stream_calls(
     """Apply any of the four call feeds, by name, to the nine tables as the calls arrive.
 
     The feeds run as one query, so that the store has one writer. Within a micro-batch, account
-    changes come first and parents before children. A call whose parent arrives only in a later
-    batch is rejected, as it would be by a live database. Account and catalog calls take their ids
-    and effect in order of arrival; watches and ratings may arrive in any order.
+    changes come first and parents before children. A call whose parent may come in a later batch
+    waits for it, so the tables do not depend on where the batches are cut. Account and catalog
+    calls must arrive in order of `seq`; watches and ratings may arrive in any order.
     """
     tagged = (feed.selectExpr(f"struct(*) AS {name}") for name, feed in feeds.items())
+    apply = apply_or_hold if any(name in feeds for name in PARENT_FEEDS) else load_dataset
 
     def apply_calls(db: Database, batch: DataFrame) -> Database:
         batch = stage(batch)
@@ -68,7 +71,14 @@ def stream_calls(
             for name in feeds
             if sizes[name]
         }
-        return apply_all_calls(db, arrived)
+        new_parts, db = slice(len(db.tables["user_log"].parts), None), apply(db, arrived)
+        return db.append(STREAMED_LOG, log_counts(db.rows_in("user_log", new_parts)))
 
-    initial = store_totals(initial, *MOVIE_TOTALS)
+    initial = store_totals(initial, *MOVIE_TOTALS).drop(STREAMED_LOG)
     return into_store(union_all(tagged, fill=True), "calls", store, initial, apply_calls, interval)
+
+
+def streamed_log_counts(db: Database) -> DataFrame:
+    """Per movie `id`, the log rows that `stream_calls` has added to this store, as `logged`."""
+    batches = db[STREAMED_LOG] if STREAMED_LOG in db else log_counts(db["user_log"].limit(0))
+    return batches.groupBy("id").sum("logged").toDF("id", "logged")

@@ -7,9 +7,10 @@ micro-batch, where adaptive execution can, and added to the stored table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +20,7 @@ from watchstats.functions.means import rounded_mean
 from watchstats.operators.activity_log import log_activity
 from watchstats.operators.reports import genre_counts, most_watched_genre
 from watchstats.operators.totals import score_totals, watch_counts
-from watchstats.plans.joins import lookup, same_values, union_all
+from watchstats.plans.joins import lookup, same_values
 from watchstats.plans.ordering import top_per_group
 from watchstats.plans.staging import stage
 from watchstats.streaming.sinks import into_folder, into_store
@@ -37,34 +38,17 @@ def stream_activity_log(
 
 
 def stream_watched_and_rated(
-    watches: DataFrame, ratings: DataFrame, store: str, interval: str | None = None
+    watches: DataFrame, ratings: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each distinct score to the table `watched_and_rated` once its movie is watched too.
+    """Append each distinct score to `<output>/watched_and_rated` once its movie is watched too.
 
-    Either side may come first, by any length of time. A stream-stream join would keep every row
-    of both for good, and send all copies of a row to one task. This aggregates both into one
-    state row per user and movie, which notes in which micro-batches each side was seen.
+    Either side may come first, by any length of time. Only first sightings reach the join, so
+    repeats add nothing to the state, however often they come.
     """
-    # Within a streaming query this is the micro-batch's own start time, so it names the batch.
-    this_batch = F.current_timestamp()
-    sides = [watches.selectExpr("user_id", "movie_id", "true AS watch"), ratings]
-    pairs = (
-        union_all(sides, fill=True)
-        .withColumn("batch", this_batch)
-        .groupBy("user_id", "movie_id")
-        .agg(
-            F.expr("min(if(watch, batch, NULL)) AS first_watch"),
-            F.expr("max(if(watch, batch, NULL)) AS last_watch"),
-            F.expr("collect_set(nvl2(rate, struct(rate, batch), NULL)) AS scores"),
-        )
-        .filter("first_watch IS NOT NULL")
-        .withColumn("now", this_batch)
-    )
-    reported = "filter(scores, s -> s.batch != now AND (first_watch != now OR last_watch != now))"
-    matches = pairs.selectExpr(
-        "user_id", "movie_id", f"explode(array_except(scores.rate, {reported}.rate)) AS user_rate"
-    )
-    return _into_table(matches, "watched_and_rated", [], store, interval)
+    watched = _first_sightings(watches.select("user_id", "movie_id"))
+    scores = _first_sightings(ratings.selectExpr("user_id", "movie_id", "rate AS user_rate"))
+    matches = scores.join(watched, ["user_id", "movie_id"])
+    return into_folder(matches, "watched_and_rated", output, interval)
 
 
 def stream_attendance(
@@ -150,13 +134,24 @@ def stream_favorite_genre(
     return into_store(watches, "favorite_genre", store, initial, add_batch, interval)
 
 
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Spark sends all copies of a streamed row to one task, so they are thinned out beforehand."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates()
+
+
 def _into_table(
     rows: DataFrame, name: str, key: Sequence[str], store: str, interval: str | None
 ) -> StreamingQuery:
-    """Upsert what a streaming aggregate emits into a table. Without a key, append it."""
+    """Upsert what a streaming aggregate emits into a table."""
 
     def add_batch(db: Database, batch: DataFrame) -> Database:
-        return db.upsert(name, batch, key) if key else db.append(name, batch)
+        return db.upsert(name, batch, key)
 
     initial = Database(rows.sparkSession).declare(name, schema_of(rows))
     return into_store(rows, name, store, initial, add_batch, interval)
