@@ -23,7 +23,7 @@ from watchstats.llm.text import Ragged, distinct, lines, ngrams, utf8, words
 # The kinds of character whose shares are features.
 CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&|<>=~^_{}[]\\", "\n")
 FEATURES = len(CHARACTER_KINDS) + 5
-STEPS, STEP_SIZE, RIDGE = 600, 0.1, 1e-4
+STEPS, STEP_SIZE = 600, 0.1
 
 
 @dataclass(frozen=True)
@@ -128,9 +128,9 @@ def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float)
     """Adam on `prior * R+(P) + max(0, R-(U) - prior * R-(P))` with the sigmoid loss.
 
     The second term estimates the loss on the unseen negatives. Below zero it is overfitted, and
-    the step then raises it instead.
+    the step then raises it instead. The fewer the positives, the stronger the ridge penalty.
     """
-    scaling = Scaling.of(unlabelled)
+    scaling, ridge = Scaling.of(unlabelled), 1 / (len(positives) + 100)
     positives, unlabelled = scaling.design(positives), scaling.design(unlabelled)
     coefficients, momentum, squares = np.zeros((3, positives.shape[1]))
 
@@ -143,7 +143,7 @@ def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float)
         mixed_loss, mixed_slope = loss_as_negative(unlabelled)
         negative_slope = mixed_slope - prior * positive_slope
         if mixed_loss >= prior * positive_loss:
-            slope = negative_slope - prior * positive_slope + RIDGE * coefficients
+            slope = negative_slope - prior * positive_slope + ridge * coefficients
         else:
             slope = -negative_slope
         momentum += 0.1 * (slope - momentum)
