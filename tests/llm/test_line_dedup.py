@@ -31,12 +31,15 @@ def test_a_line_goes_by_its_sites_and_not_by_its_repeats(spark):
 
 
 @pytest.mark.concurrent
-@pytest.mark.parametrize(("count_mirrors", "left"), [(True, ""), (False, "Mirrored article")])
-def test_mirrors_can_be_spared(spark, count_mirrors, left):
-    rows = [(1, "Mirrored article\nFooter", site) for site in "abc"]
+@pytest.mark.parametrize("spare_copies", [False, True])
+def test_near_copies_of_an_article_can_be_spared(spark, spare_copies):
+    article = "A paragraph that every site carries. " * 20
+    rows = [(1, f"{article}\nEdited at {site}\nFooter", site) for site in "abc"]
     rows += [(2, f"Page of {site}\nFooter", site) for site in "abc"]
-    cleaned = remove_boilerplate(documents(spark, rows), min_sites=3, count_mirrors=count_mirrors)
-    assert {row.text for row in cleaned.collect()} == {left, *(f"Page of {s}" for s in "abc")}
+    cleaned = remove_boilerplate(documents(spark, rows), min_sites=3, spare_copies=spare_copies)
+    lost = "" if spare_copies else f"{article}\n"
+    expected = [(text.removeprefix(lost).removesuffix("\nFooter"),) for _, text, _ in rows]
+    assert rows_of(cleaned, "text") == sorted(expected)
 
 
 def test_the_threshold_is_exact_where_a_sketch_is_not(spark):

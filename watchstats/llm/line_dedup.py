@@ -18,13 +18,15 @@ MIN_SITES = 8
 # A sketch has 2^11 registers. An estimate within six standard errors of the threshold is checked.
 SKETCH_BITS = 11
 DOUBT = 6 * 1.04 / 2 ** (SKETCH_BITS / 2)
+# A text is taken for a copy if widespread lines are more than this share and these bytes of it.
+COPY_SHARE, COPY_BYTES = 0.25, 300
 
 _BLANKS = " \t\x0b\x0c\r"
 _TEXT_KEYS = ["text_hash", "text_check"]
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, count_mirrors: bool = True
+    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, spare_copies: bool = False
 ) -> DataFrame:
     """Take out of `text` every line that occurs on at least `min_sites` different sites.
 
@@ -32,18 +34,17 @@ def remove_boilerplate(
     compare without the white space around them. Blank lines and repeats within one site stay. All
     null sites are one site, and a null text stays null. Every row is returned, repeats too.
 
-    Without `count_mirrors`, identical texts speak for just one of their sites. A widely mirrored
-    article then stays whole, for document-level deduplication to keep one copy.
+    An article that many sites carry would lose every line in every copy. With `spare_copies`, texts
+    that consist largely of widespread lines do not count towards a line's sites. They then lose
+    only true boilerplate, and document-level deduplication can keep one of them whole.
     """
     lines = stage(_lines(docs, site))
-    votes = lines
-    if not count_mirrors:
-        votes = lines.groupBy(*_TEXT_KEYS, "line").agg(F.min("site").alias("site"))
-    removals = (
-        lookup(lines, widespread_lines(votes, min_sites), "line", "left_semi")
-        .groupBy(*_TEXT_KEYS)
-        .agg(F.collect_set("place").alias("removed"))
-    )
+    hits = lookup(lines, widespread_lines(lines, min_sites), "line", "left_semi")
+    if spare_copies:
+        hits = stage(hits)
+        votes = lookup(hits, _copies(hits), _TEXT_KEYS, "left_anti")
+        hits = lookup(hits, widespread_lines(votes, min_sites), "line", "left_semi")
+    removals = hits.groupBy(*_TEXT_KEYS).agg(F.collect_set("place").alias("removed"))
     remaining = F.expr("array_except(sequence(0, size(lines) - 1), removed)")
     rebuilt = F.array_join(F.transform(remaining, lambda place: F.col("lines")[place]), "\n")
     cleaned = (
@@ -75,17 +76,24 @@ def widespread_lines(sightings: DataFrame, min_sites: int) -> DataFrame:
     return likely.filter(sure).union(confirmed).select("line")
 
 
+def _copies(hits: DataFrame) -> DataFrame:
+    covered = hits.drop("site").distinct().groupBy(*_TEXT_KEYS, "text_bytes").sum("bytes")
+    enough = F.greatest(COPY_SHARE * F.col("text_bytes"), F.lit(COPY_BYTES))
+    return covered.filter(F.col("sum(bytes)") > enough).select(_TEXT_KEYS)
+
+
 def _text_keys() -> dict[str, Column]:
     """96 bits that stand for a text. Equal texts lose the same lines, whatever their ids."""
     return dict(zip(_TEXT_KEYS, (F.xxhash64("text"), F.hash("text"))))
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """The hash, place and site of every line that is not blank."""
+    """The hash, place, size and site of every line that is not blank."""
+    of_text = {"site": F.xxhash64(site), "text_bytes": F.octet_length("text"), **_text_keys()}
     return (
-        pack(docs.select("text", site), site=F.xxhash64(site), **_text_keys())
-        .select(*_TEXT_KEYS, "site", F.posexplode(F.split("doc.text", "\n")).alias("place", "line"))
+        pack(docs.select("text", site), **of_text)
+        .select(*of_text, F.posexplode(F.split("doc.text", "\n")).alias("place", "line"))
         .withColumn("line", F.btrim("line", F.lit(_BLANKS)))
         .filter("line != ''")
-        .withColumn("line", F.xxhash64("line"))
+        .withColumns({"line": F.xxhash64("line"), "bytes": F.octet_length("line")})
     )
