@@ -29,9 +29,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources have, and drop the documents left without a word.
 
-    Identical texts count as one here, so that the next stage can keep one whole copy of them.
+    Widely copied articles are spared, so that the next stage can keep one whole copy of each.
     """
-    cleaned = remove_boilerplate(docs, count_mirrors=False).filter(F.col("text").rlike(WORD))
+    cleaned = remove_boilerplate(docs, spare_copies=True).filter(F.col("text").rlike(WORD))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
