@@ -85,9 +85,10 @@ class _GroupedJoin:
         filled = self.profiles.filter("size > 0")
         firsts = F.min("doc_id").alias("first_id"), F.min("locator").alias("locator")
         self.nodes = stage(filled.groupBy("node", "group", "size", *SIGNATURE).agg(*firsts))
-        self.postings = stage(_shared_postings(filled))
+        # The members of one group meet under the group's own hash, as if it were a shingle.
         crowded = self.nodes.groupBy("group", "size").count().filter("count > 1")
-        self.crowded_groups = crowded.drop("count")
+        own = crowded.selectExpr("group AS shingle", "group", "size", "size AS rest")
+        self.postings = stage(_shared_postings(filled).unionByName(own))
 
     def likeliest_pairs(self) -> DataFrame:
         """A linear number of pairs: for each shingle, every group with the one that has it first.
@@ -98,9 +99,9 @@ class _GroupedJoin:
         own = self.postings.select("shingle", F.struct("group", "size", "rest").alias("a"))
         groups = (
             lookup(own, self.postings.groupBy("shingle").agg(hub), "shingle")
-            .filter(F.expr("a.group != b.group") & self._enough(F.least("a.rest", "b.rest")))
+            .filter("a.group != b.group OR shingle = a.group")
+            .filter(self._enough(F.least("a.rest", "b.rest")))
             .selectExpr("a.group AS x", "b.group AS y")
-            .union(self.crowded_groups.select("group", "group"))
         )
         members = self.nodes.select("group", F.struct(*_MEMBER).alias("member"))
         return self._expanded(groups, members, members.groupBy("group").agg(F.min("member")))
@@ -113,10 +114,7 @@ class _GroupedJoin:
             *(F.bit_and(word).alias(f"all_{word}") for word in SIGNATURE),
             *(F.bit_or(word).alias(f"any_{word}") for word in SIGNATURE),
         )
-        cells = stage(cells)
-        # The cells of one group meet under the group's own hash.
-        own = self.crowded_groups.selectExpr("group AS shingle", "group", "size", "size AS rest")
-        left, right = _tiles(self.postings.unionByName(own), cells)
+        left, right = _tiles(self.postings, stage(cells))
         differing = sum(
             F.expr(f"bit_count(a.all_{word} & ~b.any_{word} | b.all_{word} & ~a.any_{word})")
             for word in SIGNATURE
@@ -201,7 +199,7 @@ def _tiles(postings: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]
         .filter("rows > 0")
     )
     entries = lookup(lookup(posted, grids, "shingle"), cells.drop("group", "component"), "cell")
-    entries = entries.withColumn("in_main", F.expr("component = main"))
+    entries = stage(entries.withColumn("in_main", F.expr("component = main")).drop("main"))
     entry = f"struct(in_main, size, rest, {', '.join(cells.drop('group').columns)})"
     own, every = "pmod(hash(cell), {})".format, "explode(sequence(0, {} - 1))".format
     left = entries.filter("NOT in_main").selectExpr(
