@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
-from tests.support import in_order, records, rows_of
+from tests.support import in_order, plan_of, records, rows_of
 from watchstats.llm import byte_bpe, jobs
 from watchstats.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode_ids, encode_texts
 from watchstats.llm.perfect_hash import MinimalPerfectHash
@@ -66,7 +66,8 @@ def test_job_digests_the_ids_and_the_decoded_bytes(spark, medium, expected_ids):
         ids = expected_ids(doc["text"])
         digests = (sha256(s.encode()).hexdigest() for s in (",".join(map(str, ids)), doc["text"]))
         expected.append((doc["doc_id"], len(ids), *digests))
-    assert rows_of(jobs.token_digests(spark, medium)) == in_order(expected)
+    digests = jobs.token_digests(spark, medium)
+    assert rows_of(digests) == in_order(expected) and plan_of(digests).count("by_slice(") == 1
 
 
 def test_odd_rows(spark, vocabulary, expected_ids):

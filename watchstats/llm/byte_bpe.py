@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchstats.llm.frames import pack, unpack
 from watchstats.llm.perfect_hash import MinimalPerfectHash
 from watchstats.llm.tasks import from_texts, use_small_batches
 from watchstats.llm.text import Ragged, utf8
@@ -132,3 +133,14 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     use_small_batches(rows)
     return rows.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The columns of `encode_texts` and then `decode_ids`, with one Python process per task."""
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["token_ids", "decoded"])
+
+    both = from_texts(docs, round_trip, "token_ids array<int>, decoded binary")
+    return unpack(pack(docs, both=both).select("doc", "both.*"), "token_ids", "decoded")

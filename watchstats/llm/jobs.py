@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchstats.llm.byte_bpe import Vocabulary, decode_ids, encode_texts
+from watchstats.llm.byte_bpe import Vocabulary, encode_and_decode
 from watchstats.llm.host_rules import apply_host_rules
 from watchstats.llm.jaccard_join import jaccard_components
 from watchstats.llm.line_dedup import remove_boilerplate
@@ -63,9 +63,8 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
 def token_digests(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and give checksums of its ids and of the decoded bytes."""
     vocabulary = Vocabulary.load(RANK_FILE, tokenizers)
-    encoded = encode_texts(read(spark, source, "documents"), vocabulary)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return decode_ids(encoded, vocabulary).select(
+    return encode_and_decode(read(spark, source, "documents"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
