@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchstats.llm import jobs
-from watchstats.llm.byte_bpe import Vocabulary, decode_ids, encode_texts
+from watchstats.llm.byte_bpe import Vocabulary, encode_and_decode
 from watchstats.llm.jaccard_join import drop_near_duplicates
 from watchstats.llm.line_dedup import remove_boilerplate
 from watchstats.llm.mixing import WORD, mix_sources
@@ -47,8 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids, and whether they decode to its text."""
-    vocabulary = Vocabulary.load(jobs.RANK_FILE)
-    return decode_ids(encode_texts(docs, vocabulary), vocabulary).selectExpr(
+    return encode_and_decode(docs, Vocabulary.load(jobs.RANK_FILE)).selectExpr(
         "doc_id",
         "lang",
         "source",
