@@ -1,13 +1,14 @@
 """Each stage of the corpus pipeline, judged on what the stage before it kept."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, split_words
+from tests.llm.corpus import ODD_TEXTS, documents, split_words, with_clashing_columns
 from tests.llm.test_jaccard_join import components_by_hand
 from tests.support import records
 from watchstats.llm import jobs
@@ -68,5 +69,16 @@ def test_every_mixed_document_is_encoded_and_decodes_to_itself(outputs):
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in outputs[5])
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_nulls_repeats_and_foreign_columns(spark, small, name):
+    rows = [(id or None, text) for id, text in enumerate([*ODD_TEXTS, "on and " * 100_000])] * 2
+    docs = documents(spark, rows).selectExpr("*", "string(NULL) AS lang", "bigint(NULL) AS n_chars")
+    result = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(docs), small)
+    copies = Counter(row.doc_id for row in result.collect())
+    assert copies and all(count % 2 == 0 for count in copies.values())
+    assert result.columns == corpus_pipeline.COLUMNS or name == "byte_bpe"
+
+
 def test_an_empty_corpus_runs_through(spark, small, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, small, [])).isEmpty()

@@ -51,7 +51,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
-        """Read a `.tiktoken` rank file on the driver. `folder` defaults to `$TOKENIZER_DIR`."""
+        """Read a `.tiktoken` rank file from a local `folder`, by default `$TOKENIZER_DIR`."""
         with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
             tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, file)}
         return cls([tokens[rank] for rank in range(len(tokens))], pattern)

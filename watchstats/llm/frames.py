@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +23,10 @@ def unpack(packed: DataFrame, *outputs: str) -> DataFrame:
 
 
 def sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most `size` rows, drawn by a hash of their content and so the same in every run."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(size)
-
-
-def sampled_texts(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """At most `size` rows of `ids`, each with the `text` of its `doc_id`.
+    """At most `size` rows, drawn by a hash of their content and so the same in every run.
 
-    The sample is drawn first and then broadcast, so the corpus is not shuffled.
+    A limit alone would send `size` rows of every partition to one task, so a filter goes first.
     """
-    return docs.select("doc_id", "text").join(F.broadcast(sample(ids, size)), "doc_id")
+    draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)
+    share = (math.sqrt(size) + 4) ** 2 / max(rows.count(), 1)
+    return rows.filter(draw / 2.0**63 <= share).orderBy(draw).limit(size)

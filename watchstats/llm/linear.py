@@ -1,4 +1,4 @@
-"""Linear scores, fitted on the driver to the features of a bounded sample."""
+"""Linear scores, fitted in NumPy to the collected features of a bounded sample."""
 
 from __future__ import annotations
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchstats.llm.frames import sample, sampled_texts
+from watchstats.llm.frames import sample
 from watchstats.llm.linear import LinearScore, Scaling, fit_logistic, sigmoid
 from watchstats.llm.tasks import from_texts, to_lists, to_matrix
 from watchstats.llm.text import Ragged, distinct, lines, ngrams, utf8, words
@@ -40,14 +40,14 @@ def train_quality(
     """Learn what sets the documents whose `doc_id` is in `trusted` apart from `docs` at large.
 
     At most `max_sample` trusted and as many unlabelled documents are drawn, and only their
-    features reach the driver. Pass `prior` if the share of good documents is known. Without any
+    features are collected. Pass `prior` if the share of good documents is known. Without any
     trusted document nothing can be told apart, and every text scores 0.5.
     """
     positives = sample(trusted.select("doc_id").dropna(), max_sample)
     # The extra column makes this draw independent of the first.
     unlabelled = sample(docs.select("doc_id", F.lit(False).alias("trusted")).dropna(), max_sample)
     ids = positives.withColumn("trusted", F.lit(True)).union(unlabelled).distinct()
-    examples = sampled_texts(docs, ids, 2 * max_sample)
+    examples = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
     measure = from_texts(examples, lambda texts: to_lists(text_features(texts)), "array<double>")
     measured = examples.select("doc_id", "trusted", measure.alias("features"))
     table = measured.groupBy("doc_id", "trusted").agg(F.min("features").alias("features")).toArrow()
@@ -59,8 +59,8 @@ def train_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, from 0 for junk to 1 for text like the trusted, without a shuffle.
 
-    Each row is scored on its own and over its whole text, repeats too. A null text scores as an
-    empty one.
+    Each row is scored on its own and over its whole text, repeats too. A null or empty text shows
+    no sign of junk, and scores like a very short clean one.
     """
 
     def score(texts: pa.Array) -> pa.Array:

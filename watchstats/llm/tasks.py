@@ -1,4 +1,4 @@
-"""Ways to run NumPy over a corpus with bounded memory in every task and on the driver."""
+"""Ways to run NumPy over a corpus with bounded memory in every process."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
-_PIECE_LENGTH = 1 << 14
+_PIECES = 512
 
 
 def from_texts(
@@ -50,22 +50,22 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """The sum of the vectors of `length` numbers that `compute` makes of each task's slices.
 
-    The vectors are cut into pieces, which are added up after a shuffle. So the driver receives
-    one vector however many tasks there are. They travel in single precision.
+    The vectors are cut into pieces, which are added up after a shuffle. So one vector is
+    collected however many tasks there are. They travel in single precision.
     """
-    schema = "start int, numbers binary"
+    schema, step = "start int, numbers binary", -(-length // _PIECES)
 
     def cut(batches: Batches) -> Batches:
         if (first := next(batches, None)) is not None:
             vector = compute(chain([first], batches)).astype(np.float32, copy=False)
-            starts = range(0, length, _PIECE_LENGTH)
-            pieces = (vector[start : start + _PIECE_LENGTH].tobytes() for start in starts)
+            starts = range(0, length, step)
+            pieces = (vector[start : start + step].tobytes() for start in starts)
             yield _pieces(starts, (pa.compress(piece, "zstd", asbytes=True) for piece in pieces))
 
     def add(batches: Batches) -> Batches:
         sums = {}
         for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-            size = 4 * min(_PIECE_LENGTH, length - row["start"])
+            size = 4 * min(step, length - row["start"])
             piece = np.frombuffer(pa.decompress(row["numbers"], size, "zstd"), np.float32)
             sums[row["start"]] = sums.get(row["start"], np.float64(0)) + piece
         yield _pieces(sums, (piece.tobytes() for piece in sums.values()))
@@ -73,7 +73,7 @@ def sum_over_tasks(
     total = np.zeros(length)
     added = map_texts(docs, cut, schema).repartition("start").mapInArrow(add, schema)
     for start, numbers in added.collect():
-        total[start : start + _PIECE_LENGTH] = np.frombuffer(numbers, np.float64)
+        total[start : start + step] = np.frombuffer(numbers, np.float64)
     return total
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchstats.llm.frames import sampled_texts
+from watchstats.llm.frames import sample
 from watchstats.llm.linear import LinearScore, fit_logistic
 from watchstats.llm.tasks import Batches, from_texts, map_texts, to_lists, to_matrix
 from watchstats.llm.text import Ragged, scramble, tokens
@@ -86,7 +86,8 @@ def train_toxicity(
     every text gets the same score.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    examples = sampled_texts(docs, known, max_labelled).select("text", "toxic").distinct()
+    drawn = F.broadcast(sample(known, max_labelled))
+    examples = docs.select("doc_id", "text").join(drawn, "doc_id").drop("doc_id").distinct()
     examples = stage(examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS))))
     *without_fold, complete = _fit_pairs(examples, max_entries)
 

@@ -77,11 +77,10 @@ def train_url_model(
     Rows with a null are ignored and repeats count once. With no example of one class, the model
     gives every URL the other's verdict, and with none at all it allows everything.
     """
-    known = labelled.select("url", F.col("blocked").cast("double").alias("label"))
-    known = known.dropna().distinct()
+    known = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()
     allowed, blocked = (sample(known.filter(known.label == kind), max_per_class) for kind in (0, 1))
-    examples = allowed.union(blocked).withColumns(_parts()).withColumn("grams", _gram_hashes())
-    examples = examples.coalesce(1).cache()
+    examples = allowed.union(blocked).coalesce(1).distinct()
+    examples = examples.withColumns(_parts()).withColumn("grams", _gram_hashes()).cache()
     try:
         count, positives = examples.selectExpr("count(1)", "count_if(label = 1)").first()
         if positives in (0, count):
