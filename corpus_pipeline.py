@@ -1,7 +1,11 @@
 """From raw documents to the token ids of a filtered, deduplicated and mixed training corpus.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of the input
-tables. All but the last return the columns of `documents`.
+tables. All but the last return the columns of `documents`; any other column is dropped.
+
+A null text counts as an empty one, all null sources as one source, and other nulls pass through.
+Texts of any length are read whole. Repeated rows each count and share their fate. An empty input
+gives an empty output.
 """
 
 from __future__ import annotations
