@@ -75,7 +75,7 @@ def movies_with(db: Database, *totals: str) -> DataFrame:
 def store_totals(db: Database, *totals: str) -> Database:
     """Make the named totals columns of `movie`, which later loads then keep current."""
     if "rate" in totals and SCORE_TOTALS not in db:
-        db = db.put(**{SCORE_TOTALS: score_totals(db["movie_rate"])})
+        db = db.put(**{SCORE_TOTALS: stage(score_totals(db["movie_rate"]))})
     if set(totals) <= set(db["movie"].columns):
         return db
     movie = movies_with(db, *totals)
