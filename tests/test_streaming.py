@@ -126,7 +126,8 @@ def test_a_store_that_starts_from_a_streamed_one_skips_no_batch(spark, tmp_path)
     streams.stream_ingest_activity(spark, export, first)
     later = write_export(tmp_path / "later", watch_calls=watch)
     totals = streams.stream_ingest_activity(spark, first, second, calls=later)
-    assert rows_of(totals) == [(1, 2, 0.0, 2)]
+    assert rows_of(totals) == [(1, 2, 0.0, 1)]
+    assert open_database(spark, second)["user_log"].count() == 2
 
 
 def test_a_running_query_keeps_its_table_current_from_unrounded_state(spark, empty, tmp_path):
