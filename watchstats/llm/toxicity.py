@@ -11,6 +11,7 @@ under one model as under the other.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,7 +72,7 @@ class ModelPair:
 class ToxicityModel:
     """A pair of models for each of `STEMS`, and the curve from their ratios to a probability."""
 
-    pairs: list[ModelPair]
+    pairs: Sequence[ModelPair]
     calibration: LinearScore
 
 
@@ -116,7 +117,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", from_texts(docs, score, "double"))
 
 
-def _ratios(pairs: list[ModelPair], texts: pa.Array) -> np.ndarray:
+def _ratios(pairs: Sequence[ModelPair], texts: pa.Array) -> np.ndarray:
     spans = tokens(texts, punctuation=False)
     return np.column_stack([pair.log_ratios(spans.hashes(n)) for pair, n in zip(pairs, STEMS)])
 
@@ -141,56 +142,64 @@ def _bigrams(batches: Batches) -> Batches:
             )
 
 
-def _fit_pairs(examples: DataFrame, max_entries: int) -> list[list[ModelPair]]:
+def _fit_pairs(examples: DataFrame, max_entries: int) -> list[tuple[ModelPair, ...]]:
     """The models that leave out each fold, then those of all folds, from one count."""
     sightings = map_texts(examples, _bigrams, "view long, context long, word long, cell long")
     cells = [F.count_if(F.col("cell") == cell).alias(f"in_{cell}") for cell in range(2 * FOLDS)]
     counted = stage(sightings.groupBy("view", "context", "word").agg(*cells))
-    counts = [
-        sum(F.col(f"in_{2 * fold + toxic}") for fold in range(FOLDS) if fold != left_out)
-        for left_out in range(FOLDS + 1)
-        for toxic in (0, 1)
-    ]
-
-    def commonest(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.orderBy(_overall().desc(), "view", *keys).limit(max_entries)
+    views = (counted.filter(F.col("view") == view) for view in range(len(STEMS)))
+    return list(zip(*(_fit_view(bigrams, max_entries) for bigrams in views)))
 
-    continuations = F.array(*(F.count_if(count > 0) for count in counts)).alias("counts")
-    words = commonest(counted.groupBy("view", "word").agg(continuations), "word").toArrow()
-    repeated = counted.select("view", "context", "word", F.array(*counts).alias("counts"))
-    repeated = commonest(repeated.filter(_overall() > 2), "context", "word")
-    totals = counted.groupBy("view", "context").agg(F.array(*map(F.sum, counts)).alias("totals"))
-    bigrams = totals.join(F.broadcast(repeated), ["view", "context"]).toArrow()
 
-    views = [
-        [table.filter(table["view"].to_numpy() == view) for table in (words, bigrams)]
-        for view in range(len(STEMS))
-    ]
-    return [[_smooth(*tables, fit) for tables in views] for fit in range(FOLDS + 1)]
+def _fit_view(counted: DataFrame, max_entries: int) -> list[ModelPair]:
+    """Collect the words, and of the bigrams just those with a count above some discount."""
+    fits = range(FOLDS + 1)
+    counts = {
+        (fit, toxic): sum(F.col(f"in_{2 * fold + toxic}") for fold in range(FOLDS) if fold != fit)
+        for fit in fits
+        for toxic in (0, 1)
+    }
 
+    def each(measure: Callable[[Column], Column], name: str) -> Column:
+        return F.array(*map(measure, counts.values())).cast("array<int>").alias(name)
 
-def _overall() -> Column:
-    return F.element_at("counts", -1) + F.element_at("counts", -2)
+    def commonest(rows: DataFrame, *keys: str) -> DataFrame:
+        overall = F.element_at("counts", -1) + F.element_at("counts", -2)
+        return rows.orderBy(overall.desc(), *keys).limit(max_entries)
+
+    continuations = each(lambda count: F.count_if(count > 0), "counts")
+    words = commonest(counted.groupBy("word").agg(continuations), "word").toArrow()
+    discounts = [_discounts(_numbers(words, "counts", fit), BIGRAM_CHANCE) for fit in fits]
+    left_over = (
+        count - discounts[fit][0][toxic] - counts[fit, 1 - toxic] * discounts[fit][1][toxic]
+        for (fit, toxic), count in counts.items()
+    )
+    telling = counted.filter(F.greatest(*left_over) > 0)
+    telling = telling.select("context", "word", each(lambda count: count, "counts"))
+    totals = counted.groupBy("context").agg(each(F.sum, "totals"))
+    bigrams = totals.join(F.broadcast(commonest(telling, "context", "word")), "context").toArrow()
+    return [_smooth(words, bigrams, fit) for fit in fits]
 
 
 def _smooth(words: pa.Table, bigrams: pa.Table, fit: int) -> ModelPair:
     """Turn the counts of one fit into interpolated probabilities."""
+    seen_after = _numbers(words, "counts", fit)
 
-    def numbers(table: pa.Table, name: str) -> np.ndarray:
-        return np.vstack([to_matrix(table[name], FOLDS + 1, 2)[:, fit], np.zeros(2)])
+    def discounted(counts: np.ndarray, chance: float) -> np.ndarray:
+        fixed, per_rival = _discounts(seen_after, chance)
+        return np.maximum(counts - fixed - counts[:, ::-1] * per_rival, 0)
 
     def hashes(table: pa.Table, name: str) -> np.ndarray:
         return table[name].to_numpy().view(np.uint64)
 
-    seen_after = numbers(words, "counts")
     sizes = np.maximum(seen_after.sum(0), 1)
     shared = np.maximum(seen_after.sum(1, keepdims=True) - DISCOUNT, 0) / sizes.sum()
     shared += (1 - shared.sum()) / len(shared)
     plain = PLAIN_SHARE * (seen_after - DISCOUNT)
-    own = np.maximum(_discounted(seen_after, sizes, WORD_CHANCE), plain) / sizes
+    own = np.maximum(discounted(seen_after, WORD_CHANCE), plain) / sizes
 
-    totals = np.maximum(numbers(bigrams, "totals"), 1)
-    chances = _discounted(numbers(bigrams, "counts"), sizes, BIGRAM_CHANCE) / totals
+    totals = np.maximum(_numbers(bigrams, "totals", fit), 1)
+    chances = discounted(_numbers(bigrams, "counts", fit), BIGRAM_CHANCE) / totals
     kept = np.flatnonzero(chances.any(1))
     before, after = hashes(bigrams, "context")[kept], hashes(bigrams, "word")[kept]
     contexts, context_of = np.unique(before, return_inverse=True)
@@ -206,7 +215,13 @@ def _smooth(words: pa.Table, bigrams: pa.Table, fit: int) -> ModelPair:
     )
 
 
-def _discounted(counts: np.ndarray, sizes: np.ndarray, chance: float) -> np.ndarray:
-    by_chance = np.log(chance) / np.log(sizes / sizes.sum())
-    by_rival = RIVAL_FACTOR * (counts / sizes)[:, ::-1] * sizes
-    return np.maximum(counts - by_chance - by_rival, 0)
+def _numbers(table: pa.Table, name: str, fit: int) -> np.ndarray:
+    """One fit's two columns of some counts, with a last row of zeros for the unseen."""
+    return np.vstack([to_matrix(table[name], FOLDS + 1, 2)[:, fit], np.zeros(2)])
+
+
+def _discounts(continuations: np.ndarray, chance: float) -> tuple[list[float], list[float]]:
+    """What each class takes off every count, and off it for each sighting in the other class."""
+    sizes = np.maximum(continuations.sum(0), 1)
+    fixed = np.log(chance) / np.log(sizes / sizes.sum())
+    return fixed.tolist(), (RIVAL_FACTOR * sizes / sizes[::-1]).tolist()
