@@ -97,7 +97,7 @@ JUDGED_RATINGS = f"""
 WITH {judged_ratings()}
 SELECT seq, pos, user_id, movie_id, rate, rule FROM rating_rows"""
 
-_WHOLE_LOAD = f"""
+WHOLE_LOAD = f"""
 {_stored_or_accepted("users", JUDGED_USERS)},
 {_stored_or_accepted("director", JUDGED_DIRECTORS)},
 {_stored_or_accepted("actor", JUDGED_ACTORS)},
@@ -109,7 +109,7 @@ credit_rows AS ({_judged_casts("all_movie", "all_actor")}),
 {judged_ratings("all_users", "all_movie")}"""
 
 REJECTS_BY_RULE = f"""
-WITH {_WHOLE_LOAD}
+WITH {WHOLE_LOAD}
 SELECT table_name, rule, count(*) AS rows, count(DISTINCT seq) AS calls, min(seq) AS first_seq
 FROM (SELECT 'users' AS table_name, seq, rule FROM ({JUDGED_USERS})
       UNION ALL SELECT 'director', seq, rule FROM ({JUDGED_DIRECTORS})
@@ -122,7 +122,7 @@ FROM (SELECT 'users' AS table_name, seq, rule FROM ({JUDGED_USERS})
 WHERE rule IS NOT NULL GROUP BY ALL"""
 
 LOADED_MOVIES = f"""
-WITH {_WHOLE_LOAD},
+WITH {WHOLE_LOAD},
 new_credits AS (FROM credit_rows WHERE rule IS NULL),
 {movies_with_totals("films", "all_movie", ALL_WATCHES, ALL_RATINGS)}
 SELECT id, name, release_date,
