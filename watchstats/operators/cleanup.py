@@ -49,7 +49,7 @@ def dormant_users(db: Database, cutoff: date) -> DataFrame:
 
 
 def erase_users(db: Database, erased: DataFrame) -> Database:
-    """Drop the rows of each `user_id` in `erased` from every table, rejects included.
+    """Drop the rows of each `user_id` in `erased` from every table that names users.
 
     `db` must store its totals. Only those of the movies that lose a watch or a rating change.
     """
