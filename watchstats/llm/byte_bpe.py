@@ -28,7 +28,7 @@ from watchstats.llm.text import Ragged, utf8
 # The pre-tokens of the published byte-level vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A task remembers the ids of this many merged pre-tokens, of up to this many bytes each.
-MEMO_ENTRIES, MEMO_LENGTH = 600_000, 32
+MEMO_ENTRIES, MEMO_LENGTH = 340_000, 32
 
 
 class Vocabulary:

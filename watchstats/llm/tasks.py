@@ -28,7 +28,10 @@ def from_texts(
     """
 
     def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+        result = pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+        # A worker outlives its task, and would sit on Arrow's freed memory meanwhile.
+        pa.default_memory_pool().release_unused()
+        return result
 
     use_small_batches(docs)
     function = F.arrow_udf(by_slice, kind)
