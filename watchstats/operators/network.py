@@ -15,7 +15,7 @@ from watchstats.operators.totals import movies_with
 from watchstats.plans.components import TASK_ROWS, connected_components
 from watchstats.plans.joins import lookup, tiled_pairs, union_all
 from watchstats.plans.paths import distances_from
-from watchstats.plans.staging import stage, stage_counted
+from watchstats.plans.staging import stage, stage_counted, staging_loop
 
 # Iterations of `actor_influence` between two cuts of its lineage.
 _ITERATIONS_PER_STAGE = 4
@@ -117,12 +117,14 @@ def actor_influence(db: Database, iterations: int = 20, damping: float = 0.85) -
     per_cast_member = F.expr("sum(score / movies) / count(1) AS share")
     new_score = ((1 - damping) * even_share + damping * F.sum("share")).alias("score")
     scores = actors.withColumn("score", F.lit(even_share))
-    for iteration in range(1, iterations + 1):
-        shares = lookup(credits, scores, "actor_id").groupBy("movie_id").agg(per_cast_member)
-        received = lookup(credits, shares, "movie_id").groupBy("actor_id")
-        scores = received.agg(F.expr("count(1) AS movies"), new_score)
-        if iteration % _ITERATIONS_PER_STAGE == 0 and iteration < iterations:
-            scores = stage(scores)
+    with staging_loop() as keep_only_latest:
+        for iteration in range(1, iterations + 1):
+            shares = lookup(credits, scores, "actor_id").groupBy("movie_id").agg(per_cast_member)
+            received = lookup(credits, shares, "movie_id").groupBy("actor_id")
+            scores = received.agg(F.expr("count(1) AS movies"), new_score)
+            if iteration % _ITERATIONS_PER_STAGE == 0 and iteration < iterations:
+                scores = stage(scores)
+                keep_only_latest()
     return scores.withColumnRenamed("actor_id", "id")
 
 

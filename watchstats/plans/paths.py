@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from watchstats.plans.components import TASK_ROWS
 from watchstats.plans.joins import lookup
-from watchstats.plans.staging import stage, stage_counted
+from watchstats.plans.staging import stage, stage_counted, staging_loop
 
 # Bypassing goes on while it leaves no more than this share of the links.
 _WORTHWHILE = 0.95
@@ -68,14 +68,16 @@ def _relax(start: str, links: DataFrame) -> DataFrame:
     """Bellman-Ford by joins, going on from just the nodes that the last step brought nearer."""
     origin = F.lit(start).alias("node"), F.expr("0L AS distance"), F.expr("true AS nearer")
     best, changes = links.sparkSession.range(1).select(*origin), 1
-    while changes:
-        offers = _offers(links, best.filter("nearer")).toDF("node", "offer")
-        merged = best.join(offers, "node", "full").selectExpr(
-            "node",
-            "least(distance, offer) AS distance",
-            "distance IS NULL OR offer < distance AS nearer",
-        )
-        best, changes = stage_counted(merged, "count_if(nearer)")
+    with staging_loop() as keep_only_latest:
+        while changes:
+            offers = _offers(links, best.filter("nearer")).toDF("node", "offer")
+            merged = best.join(offers, "node", "full").selectExpr(
+                "node",
+                "least(distance, offer) AS distance",
+                "distance IS NULL OR offer < distance AS nearer",
+            )
+            best, changes = stage_counted(merged, "count_if(nearer)")
+            keep_only_latest()
     return best.drop("nearer")
 
 

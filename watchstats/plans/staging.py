@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -81,14 +81,36 @@ def stage_counted(rows: DataFrame, measure: str = "count(1)") -> tuple[DataFrame
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Remove what the block staged when it ends, so that an endless job does not fill the disk."""
+    with _collecting_folders(Location.remove):
+        yield
+
+
+@contextmanager
+def staging_loop() -> Iterator[Callable[[], None]]:
+    """For steps that each need only the one before, so that they take the space of a single step.
+
+    Gives a function that removes all that the block has staged but the latest table. What is left
+    at the end stays as long as it would have without the block.
+    """
+
+    def keep_only_latest() -> None:
+        while len(folders) > 1:
+            folders.pop(0).remove()
+
+    with _collecting_folders(_remove_later) as folders:
+        yield keep_only_latest
+
+
+@contextmanager
+def _collecting_folders(finish: Callable[[Location], None]) -> Iterator[list[Location]]:
     folders: list[Location] = []
     token = _staged_in_scope.set(folders)
     try:
-        yield
+        yield folders
     finally:
         _staged_in_scope.reset(token)
         for folder in folders:
-            folder.remove()
+            finish(folder)
 
 
 def _remove_later(folder: Location) -> None:
