@@ -1,9 +1,11 @@
 """The plans keep their work spread out, and reach the files with their filters."""
 
 import random
+import re
 from contextlib import contextmanager
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -12,10 +14,11 @@ from tests.datasets import movie, numbered, user, write_export
 from tests.support import plan_of, rows_of
 from watchstats import open_database
 from watchstats.jobs import reports as report_jobs
+from watchstats.models import recommendations
 from watchstats.operators import loads, reports
-from watchstats.plans.joins import lookup, tiled_pairs
+from watchstats.plans.joins import lookup, spread, tiled_pairs
 from watchstats.plans.ordering import number_rows, running_totals, top_per_group
-from watchstats.plans.staging import stage, staging_scope
+from watchstats.plans.staging import stage, stage_counted, staging_loop, staging_scope
 from watchstats.schema import INSERT_CALLS
 from watchstats.sources.tables import read_calls
 
@@ -110,6 +113,19 @@ def test_every_join_on_a_hot_key_is_split(huge, lopsided, job, hot_joins):
     assert plan_of(result).count("skew=true") >= hot_joins
 
 
+def test_recommendations_split_a_hot_movie_and_a_busy_user(huge, lopsided):
+    with (
+        patch.object(recommendations, "stage_counted", wraps=stage_counted) as staging,
+        patch.object(recommendations, "spread", wraps=spread) as spreading,
+    ):
+        recommendations.fit_recommender(open_database(huge, lopsided), page=64).recommend()
+    history, later_pages = staging.call_args.args[0], spread(*spreading.call_args.args)
+    history.collect()
+    assert "skew=true" in plan_of(history)
+    tasks = later_pages.filter("user_id = 0").selectExpr("spark_partition_id()")
+    assert len(set(tasks.collect())) == 8
+
+
 def test_numbering_is_consecutive_across_ranges_of_very_uneven_keys(huge):
     rows = huge.range(-500, 1500, 1, 4).selectExpr("id * id * id * id * id AS seq").repartition(5)
     numbered, last = number_rows(rows, "seq", "id", after=2**40)
@@ -162,8 +178,44 @@ def test_a_report_key_reaches_the_scans_and_unused_columns_do_not(spark, small):
     assert "summary" not in plan and "seen_min" not in plan
 
 
+@pytest.mark.parametrize(
+    ("report", "key", "fact_tables"),
+    [
+        (reports.rated_history, 1, 1),
+        (reports.director_filmography, 1, 2),
+        (reports.actor_filmography, 1, 1),
+        (reports.producer_catalog, 1, 1),
+        (reports.genre_catalog, "drama", 1),
+    ],
+)
+def test_a_report_on_one_key_sums_only_the_facts_of_its_movies(
+    spark, small, report, key, fact_tables
+):
+    plan = plan_of(report(open_database(spark, small), key))
+    sums_of_matches = re.findall(r"partial_count.*\n.*BroadcastHashJoin.*LeftSemi", plan)
+    assert len(sums_of_matches) == plan.count("partial_count") == fact_tables
+
+
+def file_of(staged):
+    return Path(urlparse(staged.inputFiles()[0]).path)
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with staging_scope():
-        file = Path(urlparse(stage(spark.range(3)).inputFiles()[0]).path)
+        file = file_of(stage(spark.range(3)))
         assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()
+
+
+def test_a_loop_keeps_only_its_input_and_its_latest_table(spark):
+    with staging_scope():
+        rows = stage(spark.range(2))
+        files = [file_of(rows)]
+        with staging_loop() as keep_only_latest:
+            for _ in range(3):
+                rows = stage(rows.selectExpr("id + 1 AS id"))
+                files.append(file_of(rows))
+                keep_only_latest()
+        assert [file.exists() for file in files] == [True, False, False, True]
+        assert rows_of(rows) == [(3,), (4,)]
+    assert not any(file.exists() for file in files)

@@ -48,7 +48,7 @@ def rated_history(db: Database, user_id: Key = ALL) -> DataFrame:
     scores = _only(db["movie_rate"], "user_id", user_id).withColumnRenamed("rate", "user_rate")
     watched = db["user_movie"].select("user_id", "movie_id").distinct()
     informed = scores.distinct().join(watched, ["user_id", "movie_id"], "left_semi")
-    movies = movies_with(db, "rate").selectExpr(
+    movies = movies_with(db, "rate", needed=_ids_if_keyed(scores, "movie_id", user_id)).selectExpr(
         "id AS movie_id", "name AS movie", "rate AS movie_rate"
     )
     lines = lookup(informed, movies, "movie_id").drop("movie_id").distinct()
@@ -59,7 +59,7 @@ def rated_history(db: Database, user_id: Key = ALL) -> DataFrame:
 
 def director_filmography(db: Database, director_id: Key = ALL) -> DataFrame:
     """A director's movies with their producer, watch count and rate."""
-    movies = _only(movies_with(db, "attendee", "rate"), "director_id", director_id)
+    movies = _movies_of(db, "director_id", director_id, "attendee", "rate")
     return _with_makers(db, movies).selectExpr(
         "director_id AS id",
         "director_first_name AS first_name",
@@ -74,9 +74,10 @@ def director_filmography(db: Database, director_id: Key = ALL) -> DataFrame:
 def actor_filmography(db: Database, actor_id: Key = ALL) -> DataFrame:
     """An actor's credits with each movie's director, producer and rate."""
     actors = db.keyed("actor", "actor_id", "first_name", "last_name")
-    credits = _only(db["movie_actor"], "actor_id", actor_id).join(actors, "actor_id")
-    movies = _with_makers(db, movies_with(db, "rate")).withColumnRenamed("id", "movie_id")
-    return lookup(credits, movies, "movie_id").selectExpr(
+    credits = _only(db["movie_actor"], "actor_id", actor_id)
+    rated = movies_with(db, "rate", needed=_ids_if_keyed(credits, "movie_id", actor_id))
+    movies = _with_makers(db, rated).withColumnRenamed("id", "movie_id")
+    return lookup(credits.join(actors, "actor_id"), movies, "movie_id").selectExpr(
         "actor_id AS id",
         "first_name AS actor_first_name",
         "last_name AS actor_last_name",
@@ -90,7 +91,7 @@ def actor_filmography(db: Database, actor_id: Key = ALL) -> DataFrame:
 
 def producer_catalog(db: Database, producer_id: Key = ALL) -> DataFrame:
     """A producer's movies with their rates."""
-    movies = _only(movies_with(db, "rate"), "producer_id", producer_id)
+    movies = _movies_of(db, "producer_id", producer_id, "rate")
     producers = _only(_producer_names(db), "producer_id", producer_id)
     return lookup(movies, producers, "producer_id").selectExpr(
         "producer_id AS id", "producer AS name", "name AS movie", "rate"
@@ -99,7 +100,7 @@ def producer_catalog(db: Database, producer_id: Key = ALL) -> DataFrame:
 
 def genre_catalog(db: Database, genre: Key = ALL) -> DataFrame:
     """A genre's movies with their rates. A movie without a genre is in no catalog."""
-    movies = _only(movies_with(db, "rate").filter("genre IS NOT NULL"), "genre", genre)
+    movies = _movies_of(db, "genre", genre, "rate").filter("genre IS NOT NULL")
     return movies.selectExpr("genre", "name AS movie", "rate")
 
 
@@ -243,6 +244,15 @@ def _only(rows: DataFrame, column: str, key: Key) -> DataFrame:
     return rows if key is ALL else rows.filter(F.col(column) == F.lit(key))
 
 
+def _ids_if_keyed(rows: DataFrame, column: str, key: Key) -> DataFrame | None:
+    return None if key is ALL else rows.select(column)
+
+
+def _movies_of(db: Database, column: str, key: Key, *totals: str) -> DataFrame:
+    ids = _ids_if_keyed(_only(db["movie"], column, key), "id", key)
+    return _only(movies_with(db, *totals, needed=ids), column, key)
+
+
 def _user_names(db: Database) -> DataFrame:
     return db.keyed("users", "user_id", "first_name", "last_name")
 

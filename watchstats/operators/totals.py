@@ -62,13 +62,25 @@ def update_ratings(movie: DataFrame, totals: DataFrame) -> DataFrame:
     return movie.join(rates, "id", "left").withColumn("rate", fresh).drop("_rate")
 
 
-def movies_with(db: Database, *totals: str) -> DataFrame:
-    """`movie` with the named totals. Only the facts behind a missing one are read."""
-    movie = db["movie"]
-    if "attendee" in totals and "attendee" not in movie.columns:
-        movie = update_attendance(movie.selectExpr("*", "0L AS attendee"), db["user_movie"])
-    if "rate" in totals and "rate" not in movie.columns:
-        movie = update_ratings(movie.selectExpr("*", "0D AS rate"), stored_score_totals(db))
+def movies_with(db: Database, *totals: str, needed: DataFrame | None = None) -> DataFrame:
+    """`movie` with the named totals. Only the facts behind a missing one are read.
+
+    Given the ids that are `needed`, other movies may be left out. Staging tells Spark how many the
+    ids are: if few, it drops all other facts in the scan, and if not, it sums the facts first.
+    """
+    missing = set(totals) - set(db["movie"].columns)
+    ids = stage(needed.distinct()) if missing and needed is not None else None
+
+    def narrowed(rows: DataFrame, key: str) -> DataFrame:
+        return rows if ids is None else rows.join(ids.toDF(key), key, "left_semi")
+
+    movie = narrowed(db["movie"], "id")
+    if "attendee" in missing:
+        counts = narrowed(watch_counts(db["user_movie"]), "movie_id").toDF("id", "attendee")
+        movie = movie.join(counts, "id", "left").fillna(0, "attendee")
+    if "rate" in missing:
+        scores = narrowed(stored_score_totals(db), "movie_id")
+        movie = update_ratings(movie.selectExpr("*", "0D AS rate"), scores)
     return movie
 
 
