@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,8 @@ from watchstats.jobs import (
 )
 from watchstats.session import build_session
 
+Job = Callable[..., DataFrame]
+
 _MODULES = (loads, weekly_loads, checks, upkeep, cleanup, reports, analytics, streams, models)
 
 # How to read a job's arguments from text. Any other argument is a folder or a name.
@@ -38,7 +40,7 @@ _ARGUMENT_TYPES = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs() -> dict[str, Job]:
     """The public functions of `watchstats.jobs` that turn a session and a source into rows."""
     return {
         name: job
@@ -51,13 +53,13 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(program: str, jobs: Iterable[Job]) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser(prog="watchstats", description="Run a job on a data folder.")
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on a data folder.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for job in jobs:
         text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = commands.add_parser(job.__name__, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(
@@ -71,8 +73,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def run_command(program: str, jobs: Iterable[Job], argv: Sequence[str] | None) -> None:
+    """Run the job that the arguments name, and save or print its result."""
+    arguments = vars(build_parser(program, jobs).parse_args(argv))
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig()
     logging.getLogger("watchstats").setLevel(logging.INFO)
@@ -83,5 +86,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(show, truncate=False)
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    run_command("watchstats", find_jobs().values(), argv)
+
+
 if __name__ == "__main__":
     main()
