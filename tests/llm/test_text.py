@@ -6,8 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, split_words
+from tests.support import rows_of
 from watchstats.llm import text
-from watchstats.llm.tasks import sum_over_tasks
+from watchstats.llm.tasks import from_texts, map_texts, sum_over_tasks
 
 TEXTS = st.lists(st.none() | st.text("ab\x00é \t\n", max_size=40), max_size=6)
 
@@ -51,3 +52,18 @@ def test_vectors_of_all_tasks_are_summed(spark):
     docs = documents(spark, [(id, "text") for id in range(7)])
     assert (sum_over_tasks(docs, tally, 40_000) == 7 * np.arange(40_000)).all()
     assert not sum_over_tasks(docs.limit(0), tally, 40_000).any()
+
+
+def test_bytes_that_are_not_utf8_reach_python_as_replacement_characters(spark):
+    # Corrupted on purpose for this test: a stray byte, and a character that is cut short.
+    docs = spark.createDataFrame([(b"ok \xff caf\xc3\xa9 \xe2\x80",)], "raw binary")
+    docs, mended = docs.selectExpr("string(raw) AS text"), [("ok \ufffd café \ufffd",)]
+
+    def decoded(texts):
+        return pa.array(texts.to_pylist())
+
+    def decoded_batches(batches):
+        return (pa.record_batch({"text": decoded(batch["text"])}) for batch in batches)
+
+    assert rows_of(docs.select(from_texts(docs, decoded, "string"))) == mended
+    assert rows_of(map_texts(docs, decoded_batches, "text string")) == mended

@@ -2,5 +2,6 @@
 
 Nothing else in the library imports this subpackage. Unless an operator says otherwise, it reads
 the columns `doc_id`, `text` and `source`, treats a null text as an empty one, and replaces an
-input column that has the name of one of its outputs.
+input column that has the name of one of its outputs. Where a text is split into words or tokens,
+bytes that are not UTF-8 count as the replacement character.
 """

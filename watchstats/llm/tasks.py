@@ -35,7 +35,7 @@ def from_texts(
 
     use_small_batches(docs)
     function = F.arrow_udf(by_slice, kind)
-    return (function.asNondeterministic() if once else function)(F.col("text").cast("string"))
+    return (function.asNondeterministic() if once else function)(_valid_text())
 
 
 def map_texts(docs: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -45,7 +45,7 @@ def map_texts(docs: DataFrame, compute: Callable[[Batches], Batches], schema: st
         return compute(batch[part] for batch in batches for part in slices(batch["text"]))
 
     use_small_batches(docs)
-    return docs.withColumn("text", F.col("text").cast("string")).mapInArrow(by_slice, schema)
+    return docs.withColumn("text", _valid_text()).mapInArrow(by_slice, schema)
 
 
 def sum_over_tasks(
@@ -98,6 +98,11 @@ def to_matrix(lists: pa.ChunkedArray, *shape: int) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), *shape)
 
 
+def _valid_text() -> Column:
+    """Spark lets a string hold any bytes, but Arrow and Python refuse all that is not UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string"))
+
+
 def _pieces(starts, contents) -> pa.RecordBatch:
     columns = pa.array(list(starts), pa.int32()), pa.array(list(contents), pa.binary())
     return pa.record_batch(list(columns), ["start", "numbers"])
