@@ -2,10 +2,12 @@
 
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import runs_no_python, with_clashing_columns
-from tests.support import in_order, records, rows_of
+from tests.support import in_order, rows_of
 from watchstats.llm import jobs
 from watchstats.llm.url_filter import UrlModel, filter_urls, train_url_model
 
@@ -72,9 +74,18 @@ def test_training_without_both_classes(spark, labels, verdict):
     assert filter_urls(labelled.limit(0), model).isEmpty()
 
 
-def test_job_blocks_the_spam_hosts_that_no_rule_covers(spark, medium):
-    judged = jobs.url_verdicts(spark, medium)
-    rows = judged.collect()
-    assert len(rows) == len(records(medium, "pages")) and runs_no_python(judged)
-    by_model = {("-" in row.host, row.verdict) for row in rows if row.rule is None}
-    assert by_model == {(True, "block"), (False, "allow")}
+def test_job_blocks_the_spam_hosts_that_no_rule_covers(spark, tmp_path):
+    hosts = [f"{kind}{number}.example.com" for number in range(20) for kind in ("casino", "news")]
+    labels = {"url": [f"http://{host}/" for host in hosts], "blocked": [True, False] * 20}
+    expected = {
+        "http://grand-casino.example.org/": (None, "block"),
+        "http://grand-casino.example.org/fr/": ("org/fr/", "allow"),
+        "http://daily-news.example.org/": (None, "allow"),
+        "http://daily-news.example.net/": ("net/", "block"),
+    }
+    pages = {"page_id": [1, 2, 3, 4], "url": list(expected)}
+    pq.write_table(pa.table(labels), tmp_path / "url_labels.parquet")
+    pq.write_table(pa.table(pages), tmp_path / "pages.parquet")
+    judged = jobs.url_verdicts(spark, str(tmp_path))
+    verdicts = [row[1:] for row in rows_of(judged, "page_id", "rule", "verdict")]
+    assert verdicts == list(expected.values()) and runs_no_python(judged)

@@ -1,6 +1,6 @@
 """Each operator applied to a whole table of a folder, with the parameters used in production.
 
-The folder holds `documents`, `labels`, `pages` and `embeddings` as `<name>.parquet`.
+The folder holds `documents`, `labels`, `pages`, `url_labels` and `embeddings` as `<name>.parquet`.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from watchstats.llm.mixing import plan_mix
 from watchstats.llm.quality_classifier import score_quality, train_quality
 from watchstats.llm.top_k import quantise, search_top_k
 from watchstats.llm.toxicity import score_toxicity, train_toxicity
-from watchstats.llm.url_filter import Rule, filter_urls, label_by_host_words, train_url_model
+from watchstats.llm.url_filter import Rule, filter_urls, train_url_model
 
 MIN_TOXICITY = 0.5
 MIN_QUALITY = 0.7
@@ -54,10 +54,14 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Allow or block every page by its URL."""
-    pages = read(spark, source, "pages").select("page_id", "url")
-    model = train_url_model(label_by_host_words(pages))
-    return filter_urls(pages, model, URL_RULES).drop("url")
+    """Allow or block every page by its URL, learning from the table `url_labels`."""
+    return judge_pages(read(spark, source, "pages"), read(spark, source, "url_labels"))
+
+
+def judge_pages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Judge pages by the `URL_RULES`, or else by a model of some rows of `url` and `blocked`."""
+    model = train_url_model(labelled)
+    return filter_urls(pages.select("page_id", "url"), model, URL_RULES).drop("url")
 
 
 def token_digests(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:

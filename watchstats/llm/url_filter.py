@@ -6,7 +6,6 @@ Parsing, rules and scoring are column expressions, so a table is judged in one p
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
@@ -20,10 +19,6 @@ from pyspark.sql import functions as F
 from watchstats.llm.frames import pack, sample, unpack
 
 GRAM_LENGTHS = (3, 4, 5)
-# Words in a host name that mark gambling, adult, pill, advertising and spam sites.
-BLOCK_WORDS = (
-    "ads adult bet bets betting casino escort pharma pills poker porn slots spam viagra xxx".split()
-)
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -93,15 +88,6 @@ def train_url_model(
         examples.unpersist()
 
 
-def label_by_host_words(pages: DataFrame, words: Sequence[str] = BLOCK_WORDS) -> DataFrame:
-    """Labels to start from where nobody has judged any URL: blocked if the host has such a word.
-
-    A model trained on them also learns the spellings and paths that go with those words.
-    """
-    whole_word = rf"(?<![a-z])({'|'.join(map(re.escape, words))})(?![a-z])"
-    return pages.select("url", _parts()["host"].rlike(whole_word).alias("blocked"))
-
-
 def _parts() -> dict[str, Column]:
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
     return {"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path}
