@@ -19,7 +19,7 @@ from watchstats.llm.jaccard_join import drop_near_duplicates
 from watchstats.llm.line_dedup import remove_boilerplate
 from watchstats.llm.mixing import WORD, mix_sources
 from watchstats.llm.quality_classifier import score_quality, train_quality
-from watchstats.plans.staging import stage
+from watchstats.plans.staging import stage, staging_loop
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -71,8 +71,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
+    """Apply the stages to `documents`. Each result is written as Parquet and read by the next.
+
+    Once a result is written, the one before it and the stage's working tables are removed.
+    """
     docs = jobs.read(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+    with staging_loop() as keep_only_latest:
+        for _, step in STAGES:
+            docs = stage(step(spark, docs, sf_dir))
+            keep_only_latest()
     return docs

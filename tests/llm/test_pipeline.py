@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -80,5 +81,8 @@ def test_each_stage_takes_nulls_repeats_and_foreign_columns(spark, small, name):
     assert result.columns == corpus_pipeline.COLUMNS or name == "byte_bpe"
 
 
-def test_an_empty_corpus_runs_through(spark, small, tmp_path):
+def test_an_empty_corpus_runs_through_and_leaves_only_its_result(spark, small, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("watchstats/*"))
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, small, [])).isEmpty()
+    assert len(set(shared.glob("watchstats/*")) ^ before) == 1
