@@ -35,18 +35,16 @@ class Vocabulary:
     """Tokens in order of rank, which is also their id. They must include every single byte."""
 
     def __init__(self, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN):
-        ranks = {token: rank for rank, token in enumerate(tokens)}
+        self._ranks = {token: rank for rank, token in enumerate(tokens)}
         self._pattern = regex.compile(pattern)
         self._tokens = pa.array(tokens, pa.large_binary())
         self._hash = MinimalPerfectHash(self._tokens)
         self._id_in_slot = np.argsort(self._hash.slots(self._tokens)).astype(np.int32)
-        self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
-        self._merges = {
-            (ranks[token[:cut]], ranks[token[cut:]]): rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
+        self._byte_ids = [self._ranks[bytes([byte])] for byte in range(256)]
+        self._byte_pair_ranks = [
+            [self._ranks.get(bytes([first, second])) for second in range(256)]
+            for first in range(256)
+        ]
         self._memo: dict[bytes, bytes] = {}
 
     @classmethod
@@ -93,26 +91,30 @@ class Vocabulary:
         return packed
 
     def _merge(self, piece: bytes) -> list[int]:
-        """Merge neighbours by lowest rank, then leftmost. Outdated heap entries are skipped."""
-        rank_of = self._merges.get
-        # None marks a part that was merged away. The last one also stands before the first part.
-        ids = [*map(self._byte_ids.__getitem__, piece), None]
-        before, after = list(range(-1, len(piece))), list(range(1, len(piece) + 1))
-        ranks = map(rank_of, zip(ids, ids[1:]))
-        heap = [(rank, left) for left, rank in enumerate(ranks) if rank is not None]
+        """Merge neighbours by lowest rank, then leftmost. A part goes by its first byte's place.
+
+        A heap entry spans two parts. It is outdated once either has merged with another.
+        """
+        rank_of, pair_ranks, size = self._ranks.get, self._byte_pair_ranks, len(piece)
+        ids = [self._byte_ids[byte] for byte in piece]
+        before, after = [*range(-1, size)], [*range(1, size + 2)]
+        heap = [
+            (rank, start, start + 2)
+            for start in range(size - 1)
+            if (rank := pair_ranks[piece[start]][piece[start + 1]]) is not None
+        ]
         heapify(heap)
         while heap:
-            rank, left = heappop(heap)
-            right = after[left]
-            if rank_of((ids[left], ids[right])) != rank:
+            rank, start, end = heappop(heap)
+            middle = after[start]
+            if after[middle] != end:
                 continue
-            ids[left], ids[right] = rank, None
-            previous, following = before[left], after[right]
-            after[left], before[following] = following, left
-            if (joined := rank_of((ids[previous], rank))) is not None:
-                heappush(heap, (joined, previous))
-            if (joined := rank_of((rank, ids[following]))) is not None:
-                heappush(heap, (joined, left))
+            ids[start], after[start], before[end] = rank, end, start
+            ids[middle], after[middle] = None, size
+            if start and (rank := rank_of(piece[before[start] : end])) is not None:
+                heappush(heap, (rank, before[start], end))
+            if end < size and (rank := rank_of(piece[start : after[end]])) is not None:
+                heappush(heap, (rank, start, after[end]))
         return [token for token in ids if token is not None]
 
 
