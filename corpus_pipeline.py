@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from watchstats.llm import jobs
 from watchstats.llm.byte_bpe import Vocabulary, encode_and_decode
 from watchstats.llm.jaccard_join import drop_near_duplicates
-from watchstats.llm.line_dedup import remove_boilerplate
+from watchstats.llm.line_dedup import COPY_SHINGLE, COPY_SIMILARITY, remove_boilerplate
 from watchstats.llm.mixing import WORD, mix_sources
 from watchstats.llm.quality_classifier import score_quality, train_quality
 from watchstats.plans.staging import stage, staging_loop
@@ -41,7 +41,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by a similarity of 0.8 on five-word shingles."""
-    return drop_near_duplicates(docs.select(COLUMNS), n=5, threshold=0.8)
+    return drop_near_duplicates(docs.select(COLUMNS), n=COPY_SHINGLE, threshold=COPY_SIMILARITY)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
+import random
+
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, runs_no_python, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, runs_no_python, with_clashing_columns
 from tests.support import assert_matches_sql, in_order, rows_of
 from watchstats.llm import jobs, jobs_sql
 from watchstats.llm.line_dedup import remove_boilerplate, widespread_lines
@@ -42,6 +44,53 @@ def test_near_copies_of_an_article_can_be_spared(spark, spare_copies):
     assert rows_of(cleaned, "text") == sorted(expected)
 
 
+def passage_on_unrelated_pages(rng):
+    passage = prose(rng, 200)[:600]
+    pages = [prose(rng, 60) for _ in range(12)]
+    return [(f"{page}\n{passage}", page) for page in pages]
+
+
+def footer_on_different_copied_articles(rng):
+    articles = [prose(rng, 150) for _ in range(8)]
+    return [(f"{article}\nFooter", article) for article in articles for _ in range(12)]
+
+
+def pages_alike_only_by_their_licence(rng):
+    licence, passage = prose(rng, 1000), prose(rng, 100)
+    short, long = ([prose(rng, length) for _ in range(12)] for length in (60, 400))
+    alike = [(f"{page}\n{passage}\n{licence}", page) for page in short]
+    return alike + [(f"{page}\n{licence}", page) for page in long]
+
+
+def short_copies(rng):
+    return [(prose(rng, 20),) * 2] * 12
+
+
+def copies_edited_in_different_lines(rng):
+    lines = [prose(rng, 80) for _ in range(4)]
+    edited = ([*lines[: n % 4], f"{lines[n % 4]} {n}", *lines[n % 4 + 1 :]] for n in range(12))
+    return [("\n".join(copy),) * 2 for copy in edited]
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize(
+    "case",
+    [
+        passage_on_unrelated_pages,
+        footer_on_different_copied_articles,
+        pages_alike_only_by_their_licence,
+        short_copies,
+        copies_edited_in_different_lines,
+    ],
+)
+def test_only_true_near_copies_share_a_vote(spark, case):
+    # Texts made up for the test, each with what should be left of it, dealt over 12 sources.
+    texts, expected = zip(*case(random.Random(1)))
+    docs = documents(spark, [(id, text, f"site {id % 12}") for id, text in enumerate(texts)])
+    cleaned = remove_boilerplate(docs, spare_copies=True)
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_the_threshold_is_exact_where_a_sketch_is_not(spark):
     spreads = [100, 4000, *range(4980, 5020), 6000, 20_000]
     lines = spark.createDataFrame([(spread,) for spread in spreads], "line long")

@@ -3,6 +3,7 @@
 A HyperLogLog sketch of the sites is kept per line. Sketches merge before the shuffle, so a line on
 every page costs one small sketch per task. Only lines whose estimate is too near the threshold to
 trust are counted exactly. All of it is DataFrame functions, and lines travel as 64-bit hashes.
+Only `spare_copies` runs Python, in the Jaccard join that tells which texts are near copies.
 """
 
 from __future__ import annotations
@@ -11,14 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchstats.llm.frames import pack, unpack
+from watchstats.llm.jaccard_join import jaccard_components
 from watchstats.plans.joins import lookup
-from watchstats.plans.staging import stage
+from watchstats.plans.staging import stage, stage_counted, staging_loop
 
 MIN_SITES = 8
 # A sketch has 2^11 registers. An estimate within six standard errors of the threshold is checked.
 SKETCH_BITS = 11
 DOUBT = 6 * 1.04 / 2 ** (SKETCH_BITS / 2)
-# A text is taken for a copy if widespread lines are more than this share and these bytes of it.
+# Near copies are linked by this Jaccard similarity, on shingles of this many words.
+COPY_SIMILARITY, COPY_SHINGLE = 0.8, 5
+# Small edits hide whole lines, so a text with this share and these bytes of widespread lines may
+# still be a near copy. It is compared with the others before it votes.
 COPY_SHARE, COPY_BYTES = 0.25, 300
 
 _BLANKS = " \t\x0b\x0c\r"
@@ -34,16 +39,34 @@ def remove_boilerplate(
     compare without the white space around them. Blank lines and repeats within one site stay. All
     null sites are one site, and a null text stays null. Every row is returned, repeats too.
 
-    An article that many sites carry would lose every line in every copy. With `spare_copies`, texts
-    that consist largely of widespread lines do not count towards a line's sites. They then lose
-    only true boilerplate, and document-level deduplication can keep one of them whole.
+    An article that many sites carry would lose every line in every copy. With `spare_copies`, a
+    line also needs `min_sites` votes: a group of near copies on several sites casts one, and any
+    other text votes as its site. Document-level deduplication can then keep one copy whole.
     """
     lines = stage(_lines(docs, site))
     hits = lookup(lines, widespread_lines(lines, min_sites), "line", "left_semi")
     if spare_copies:
-        hits = stage(hits)
-        votes = lookup(hits, _copies(hits), _TEXT_KEYS, "left_anti")
-        hits = lookup(hits, widespread_lines(votes, min_sites), "line", "left_semi")
+        hits = _beyond_copies(docs, stage(hits), min_sites)
+    return _without(docs, hits)
+
+
+def widespread_lines(sightings: DataFrame, min_sites: int) -> DataFrame:
+    """Each `line` that has at least `min_sites` different values of `site`."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites")
+    spread = sightings.groupBy("line").agg(estimate)
+    likely = stage(spread.filter(spread.sites >= min_sites * (1 - DOUBT)))
+    sure = F.col("sites") > min_sites * (1 + DOUBT)
+    confirmed = (
+        lookup(sightings, likely.filter(~sure), "line", "left_semi")
+        .groupBy("line")
+        .agg(F.count_distinct("site").alias("sites"))
+        .filter(F.col("sites") >= min_sites)
+    )
+    return likely.filter(sure).union(confirmed).select("line")
+
+
+def _without(docs: DataFrame, hits: DataFrame) -> DataFrame:
+    """The documents less the lines at the places in `hits`, with `n_lines` and `n_removed`."""
     removals = hits.groupBy(*_TEXT_KEYS).agg(F.collect_set("place").alias("removed"))
     remaining = F.expr("array_except(sequence(0, size(lines) - 1), removed)")
     rebuilt = F.array_join(F.transform(remaining, lambda place: F.col("lines")[place]), "\n")
@@ -61,25 +84,55 @@ def remove_boilerplate(
     return unpack(cleaned, "text", "n_lines", "n_removed")
 
 
-def widespread_lines(sightings: DataFrame, min_sites: int) -> DataFrame:
-    """Each `line` that has at least `min_sites` different values of `site`."""
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites")
-    spread = sightings.groupBy("line").agg(estimate)
-    likely = stage(spread.filter(spread.sites >= min_sites * (1 - DOUBT)))
-    sure = F.col("sites") > min_sites * (1 + DOUBT)
-    confirmed = (
-        lookup(sightings, likely.filter(~sure), "line", "left_semi")
-        .groupBy("line")
-        .agg(F.count_distinct("site").alias("sites"))
-        .filter(F.col("sites") >= min_sites)
-    )
-    return likely.filter(sure).union(confirmed).select("line")
-
+def _beyond_copies(docs: DataFrame, hits: DataFrame, min_sites: int) -> DataFrame:
+    """The hits of the lines that have enough votes when near copies vote together.
 
-def _copies(hits: DataFrame) -> DataFrame:
+    Texts are compared as they would be returned, without the boilerplate found so far. Losing a
+    line can break a group up, so the vote is repeated until no text with a spared line changes.
+    """
+    votes = lookup(hits, _possible_copies(hits), _TEXT_KEYS, "left_anti")
+    plain = widespread_lines(votes, min_sites)
+    spared, unsettled = stage_counted(lookup(hits, plain, "line", "left_anti"))
+    while unsettled:
+        with staging_loop() as keep_only_latest:
+            votes = _votes(spared, _texts_with(spared, docs, hits))
+            found, count = stage_counted(widespread_lines(votes, min_sites))
+            keep_only_latest()
+        if not count:
+            break
+        changed = lookup(spared, found, "line", "left_semi").select(_TEXT_KEYS).distinct()
+        spared = stage(lookup(spared, found, "line", "left_anti"))
+        unsettled = not lookup(spared, changed, _TEXT_KEYS, "left_semi").isEmpty()
+    return _other_lines(hits, spared)
+
+
+def _possible_copies(hits: DataFrame) -> DataFrame:
     covered = hits.drop("site").distinct().groupBy(*_TEXT_KEYS, "text_bytes").sum("bytes")
-    enough = F.greatest(COPY_SHARE * F.col("text_bytes"), F.lit(COPY_BYTES))
-    return covered.filter(F.col("sum(bytes)") > enough).select(_TEXT_KEYS)
+    size = F.col("text_bytes")
+    enough = F.least(COPY_SIMILARITY * size, F.greatest(COPY_SHARE * size, F.lit(COPY_BYTES)))
+    return covered.filter(F.col("sum(bytes)") >= enough).select(_TEXT_KEYS)
+
+
+def _texts_with(spared: DataFrame, docs: DataFrame, hits: DataFrame) -> DataFrame:
+    """The texts that have a spared line, less their other hits. `doc_id` is their `text_hash`."""
+    keys = stage(spared.select(_TEXT_KEYS).distinct())
+    texts = lookup(docs.select("text").withColumns(_text_keys()), keys, _TEXT_KEYS, "left_semi")
+    gone = _other_lines(lookup(hits, keys, _TEXT_KEYS, "left_semi"), spared)
+    return stage(_without(texts, gone).selectExpr("text_hash AS doc_id", "text"))
+
+
+def _votes(hits: DataFrame, texts: DataFrame) -> DataFrame:
+    """`line` and `site` of each hit. Near copies on several sites are one site of their own."""
+    groups = jaccard_components(texts, COPY_SHINGLE, COPY_SIMILARITY)
+    groups = groups.selectExpr("doc_id AS text_hash", "component_id AS group").distinct()
+    grouped = stage(lookup(hits, groups, "text_hash").select("line", "site", "group"))
+    voter = F.expr("if(min(site) = max(site), min(site), group) AS voter")
+    voters = grouped.groupBy("group").agg(voter)
+    return lookup(grouped, voters, "group").selectExpr("line", "voter AS site")
+
+
+def _other_lines(hits: DataFrame, spared: DataFrame) -> DataFrame:
+    return lookup(hits, spared.select("line").distinct(), "line", "left_anti")
 
 
 def _text_keys() -> dict[str, Column]:
