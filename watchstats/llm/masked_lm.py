@@ -6,7 +6,8 @@ predicts the token's frequency class, and exact corpus counts give the token's s
     P(token | neighbours) = P(class | neighbours) * count(token) / count(class)
 
 So every word of the corpus has a probability of its own, however large the vocabulary grows.
-Frequent words travel with the network. The rest stay in a table and are joined.
+Frequent words travel with the network, each with an embedding of its own. The rest share one
+embedding, and their counts stay in a table and are joined.
 """
 
 from __future__ import annotations
@@ -27,11 +28,8 @@ from watchstats.plans.staging import stage, stage_counted
 
 NEIGHBOURS = (-2, -1, 1, 2)
 CLASSES = 48
-# As a neighbour, each of the commonest words is an input of its own. Others stand for their class.
-OWN_INPUTS = 1024
 
 _RARE = CLASSES - 1
-_EDGE = OWN_INPUTS + CLASSES
 
 
 @dataclass(frozen=True)
@@ -44,13 +42,18 @@ class Lexicon:
     inputs: np.ndarray
     class_counts: np.ndarray
 
+    @property
+    def edge(self) -> int:
+        """The input for a place outside the text. It follows those of the words."""
+        return len(self.inputs)
+
     def places(self, words: Ragged) -> Ragged:
         return Ragged(self.words.get_indexer(words.values), words.offsets)
 
     def examples(self, places: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """For each token, its neighbours as inputs and its own class."""
         inputs = Ragged(self.inputs[places.values], places.offsets)
-        windows = np.column_stack([inputs.shifted(step, _EDGE) for step in NEIGHBOURS])
+        windows = np.column_stack([inputs.shifted(step, self.edge) for step in NEIGHBOURS])
         return windows, self.classes[places.values]
 
 
@@ -73,7 +76,7 @@ def train_masked_model(docs: DataFrame, rounds: int = 4, max_lexicon: int = 1 <<
     counts, total = stage_counted(partial.groupBy("word").agg(F.sum("n").alias("n")), "sum(n)")
     frequent = F.col("n") >= total / max_lexicon
     lexicon = _lexicon(counts.filter(frequent).toArrow(), total)
-    network = WindowNetwork.untrained(len(NEIGHBOURS), _EDGE + 1, lexicon.class_counts)
+    network = WindowNetwork.untrained(len(NEIGHBOURS), lexicon.edge + 1, lexicon.class_counts)
     for share in range(rounds):
         dealt = texts.filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == share)
         network = _train_round(dealt, lexicon, network)
@@ -133,14 +136,12 @@ def _lexicon(frequent: pa.Table, total: int) -> Lexicon:
         mass = (before[-1] - before[start]) / (_RARE - number)
         end = np.searchsorted(before, before[start] + mass)
         classes[start:end], start = number, end
-    inputs = OWN_INPUTS + classes
-    inputs[:-1][:OWN_INPUTS] = np.arange(min(len(counts), OWN_INPUTS))
     class_counts = np.bincount(classes, np.append(counts, total - before[-1]), CLASSES)
     return Lexicon(
         pd.Index(frequent["word"].to_numpy().view(np.uint64)),
         np.log(np.append(counts, 1)),
         classes,
-        inputs,
+        np.arange(len(classes)),
         np.maximum(class_counts, 1),
     )
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 
+EMBEDDING = 8
 HIDDEN = 16
 BATCH = 2048
 STEP_SIZE = 0.2
@@ -13,10 +15,11 @@ STEP_SIZE = 0.2
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """`softmax(relu(sum of an embedding per place and input) @ output + bias)`, with Adagrad.
+    """`softmax(relu(the inputs' embeddings, joined, @ mixing) @ output + bias)`, with Adagrad.
 
     `state` holds the parameters and then their summed squared gradients, so that copies trained
-    apart can be averaged as one vector.
+    apart can be averaged as one vector. A step touches only the embeddings of its own inputs, so
+    its cost does not grow with their number.
     """
 
     width: int
@@ -27,8 +30,8 @@ class WindowNetwork:
     @classmethod
     def untrained(cls, width: int, inputs: int, class_counts: np.ndarray) -> WindowNetwork:
         """A network that gives each class about its overall share, whatever the window."""
-        rows = width * inputs + len(class_counts)
-        weights = np.random.default_rng(0).normal(0, 0.1, rows * HIDDEN)
+        size = inputs * EMBEDDING + (width * EMBEDDING + len(class_counts)) * HIDDEN
+        weights = np.random.default_rng(0).normal(0, 0.1, size)
         parameters = np.concatenate([weights, np.log(class_counts / class_counts.sum())])
         state = np.concatenate([parameters, np.ones_like(parameters)]).astype(np.float32)
         return cls(width, inputs, len(class_counts), state)
@@ -52,35 +55,42 @@ class WindowNetwork:
         parameters, squares = np.split(self.state, 2)
         steps = -(-len(classes) // BATCH)
         for step in range(steps):
-            slope = self.gradient(windows[step::steps], classes[step::steps])
-            squares += slope * slope
-            slope /= np.sqrt(squares)
-            parameters -= STEP_SIZE * slope
+            places, slope = self._slopes(windows[step::steps], classes[step::steps])
+            squares[places] = summed = squares.take(places) + slope * slope
+            np.subtract.at(parameters, places, STEP_SIZE * slope / np.sqrt(summed))
 
     def gradient(self, windows: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities."""
-        rows, hidden, logits = self._forward(windows)
+        return np.bincount(*self._slopes(windows, classes), len(self.state) // 2)
+
+    def _slopes(self, windows: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in `state` of the parameters that the examples use, and the gradient there."""
+        embedded, hidden, logits = self._forward(windows)
         errors = np.exp(logits, out=logits)
         errors *= 1 / errors.sum(0)
         errors[classes, np.arange(len(classes))] -= 1
-        embeddings, output, _ = self._layers()
-        back = (output.T @ errors) * (hidden.T > 0)
-        rows = rows.ravel()
-        by_unit = [np.bincount(rows, np.tile(unit, self.width), len(embeddings)) for unit in back]
-        slopes = np.column_stack(by_unit), errors @ hidden, errors.sum(1)
-        return np.concatenate(slopes, axis=None, dtype=np.float32)
-
-    def _layers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        parameters = self.state[: len(self.state) // 2]
-        weights = parameters[: -self.classes].reshape(-1, HIDDEN)
-        return weights[: -self.classes], weights[-self.classes :], parameters[-self.classes :]
+        embeddings, mixing, output, _ = self._layers()
+        back = (errors.T @ output) * (hidden > 0)
+        numbers, used = pd.factorize(windows.ravel())
+        by_input = (back @ mixing.T).reshape(-1, EMBEDDING)
+        by_unit = [np.bincount(numbers, unit) for unit in by_input.T]
+        slopes = *by_unit, embedded.T @ back, errors @ hidden, errors.sum(1)
+        own = used * EMBEDDING + np.arange(EMBEDDING)[:, None]
+        places = np.append(own, np.arange(embeddings.size, len(self.state) // 2))
+        return places, np.concatenate(slopes, axis=None, dtype=np.float32)
+
+    def _layers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        parameters, first = self.state[: len(self.state) // 2], self.inputs * EMBEDDING
+        weights = parameters[first : -self.classes].reshape(-1, HIDDEN)
+        embeddings, bias = parameters[:first].reshape(-1, EMBEDDING), parameters[-self.classes :]
+        return embeddings, weights[: -self.classes], weights[-self.classes :], bias
 
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The embedding rows used, the hidden layer, and logits with a column per example."""
-        embeddings, output, bias = self._layers()
-        rows = np.ascontiguousarray(windows.T) + self.inputs * np.arange(self.width)[:, None]
-        hidden = np.maximum(embeddings.take(rows, 0).sum(0), 0)
+        """The embedded windows, the hidden layer, and logits with a column per example."""
+        embeddings, mixing, output, bias = self._layers()
+        embedded = embeddings.take(windows, 0).reshape(len(windows), -1)
+        hidden = np.maximum(embedded @ mixing, 0)
         logits = output @ hidden.T
         logits += bias[:, None]
         logits -= logits.max(0)
-        return rows, hidden, logits
+        return embedded, hidden, logits
