@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -24,6 +24,13 @@ from watchstats.sources.files import Location
 # stay on the executors' disks until the next garbage collection in the application's own JVM.
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Options for rows of several megabytes. Parquet would gather a hundred before it looks at the size.
+LARGE_ROWS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 _staged_in_scope: ContextVar[list[Location] | None] = ContextVar("staged", default=None)
 
 
@@ -39,7 +46,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/watchstats/{label}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame, read_as: StructType | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write `rows` to a new scratch folder and read them back, by default with their own schema.
 
     The folder is removed when the enclosing `staging_scope` ends, or else with the application.
@@ -47,7 +56,7 @@ def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "staged")
     with default_settings(spark, _DROP_SHUFFLES):
-        rows.write.parquet(path)
+        rows.write.options(**options or {}).parquet(path)
     _remove_later(Location(spark, path))
     return spark.read.schema(read_as or rows.schema).parquet(path)
 
