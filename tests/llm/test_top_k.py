@@ -2,12 +2,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_matches_sql, in_order, rows_of
 from watchstats.llm import jobs, jobs_sql
-from watchstats.llm.top_k import BlockIndex, quantise, search_top_k
+from watchstats.llm.top_k import build_block_index, quantise, search_top_k
 
 
 def best_by_hand(queries, candidates, k):
@@ -34,7 +35,7 @@ def test_job_matches_its_statement(spark, datasets):
 @pytest.mark.concurrent
 @pytest.mark.parametrize("largest", [1, 10**6, 2**31, 2**63 - 1])
 @pytest.mark.parametrize("count", [0, 3, 300])
-def test_results_are_exact_across_tiles_with_ties_and_odd_rows(spark, largest, count):
+def test_results_are_exact_across_shards_with_ties_and_odd_rows(spark, largest, count):
     rng = random.Random(count)
     ids = rng.sample(range(-500, 500), count)
     rows = [(id, [rng.randint(-largest, largest) for _ in range(rng.randint(0, 5))]) for id in ids]
@@ -44,7 +45,7 @@ def test_results_are_exact_across_tiles_with_ties_and_odd_rows(spark, largest, c
         with_clashing_columns(spark.createDataFrame(side, "vec_id long, weights array<long>"))
         for side in (queries * 2, candidates)
     )
-    found = search_top_k(asked, offered, 7, shard_rows=100, batch_rows=10)
+    found = search_top_k(asked, build_block_index(offered, shard_rows=100), 7, batch_rows=10)
     assert rows_of(found) == best_by_hand(queries, candidates, 7)
 
 
@@ -55,13 +56,24 @@ def test_quantising_floors_and_voids_what_is_not_finite(spark):
     assert found == [[128, -1], [], None, None, None, None]
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("terms", [1, 200], ids=["all tied", "sparse"])
-def test_most_blocks_are_never_scored(terms):
+def test_most_shards_and_blocks_are_never_scored(spark, terms):
     rng, ids = np.random.default_rng(1), np.arange(8000)
-    vectors = np.zeros((8000, terms), np.float32)
+    vectors = np.zeros((8000, terms), np.int64)
     for highest in (terms, terms // 4 + 1):
         vectors[ids, rng.integers(terms, size=8000)] = 1 + rng.integers(highest, size=8000)
-    index = BlockIndex(ids, vectors)
-    _, scores = index.search(ids[:50] - 100, vectors[:50], 5)
-    assert (scores == -np.sort(-vectors[:50] @ vectors.T)[:, :5]).all()
-    assert index.blocks_scored < 0.05 * 50 * len(index.ids)
+    candidates = spark.createDataFrame(pa.table({"vec_id": ids, "weights": list(vectors)}))
+    queries = candidates.filter("vec_id < 50").selectExpr("vec_id - 100 AS vec_id", "weights")
+    index = build_block_index(candidates, shard_rows=400)
+    scores = [row[-1] for row in rows_of(search_top_k(queries, index, 5))]
+    assert scores == (-np.sort(-vectors[:50] @ vectors.T)[:, :5]).ravel().tolist()
+    assert index.work.candidates.value < 0.05 * 50 * 8000
+    assert index.work.shards.value < 0.25 * 50 * index.shards.count()
+
+
+def test_a_very_long_vector_is_scored_whole(spark):
+    rows = [(1, [3] * 300_000), (2, [0] * 299_999 + [-2]), (3, [1])]
+    vectors = spark.createDataFrame(rows, "vec_id long, weights array<long>")
+    found = search_top_k(vectors, build_block_index(vectors), 5)
+    assert rows_of(found) == best_by_hand(rows, rows, 5)

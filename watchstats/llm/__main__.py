@@ -16,6 +16,9 @@ JOBS = (
     jobs.near_duplicate_components,
     jobs.pseudo_likelihoods,
     jobs.nearest_vectors,
+    jobs.approximate_neighbours,
+    jobs.spelling_groups,
+    jobs.periodic_runs,
     jobs.source_mix,
     jobs.token_digests,
 )

@@ -14,10 +14,13 @@ from watchstats.llm.jaccard_join import jaccard_components
 from watchstats.llm.line_dedup import remove_boilerplate
 from watchstats.llm.masked_lm import score_pseudo_likelihood, train_masked_model
 from watchstats.llm.mixing import plan_mix
+from watchstats.llm.periodic_runs import find_periodic_runs, most_repeated
 from watchstats.llm.quality_classifier import score_quality, train_quality
-from watchstats.llm.top_k import quantise, search_top_k
+from watchstats.llm.spelling import group_spellings, letter_runs
+from watchstats.llm.top_k import build_block_index, quantise, search_top_k
 from watchstats.llm.toxicity import score_toxicity, train_toxicity
 from watchstats.llm.url_filter import Rule, filter_urls, train_url_model
+from watchstats.llm.vantage_trees import build_vantage_index, search_nearest, tune_factor
 
 MIN_TOXICITY = 0.5
 MIN_QUALITY = 0.7
@@ -96,7 +99,38 @@ def pseudo_likelihoods(spark: SparkSession, source: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """Find the five best matches among all embeddings for every fiftieth one."""
     vectors = read(spark, source, "embeddings").withColumn("weights", quantise("embedding"))
-    return search_top_k(vectors.filter("vec_id % 50 = 0"), vectors, k=5)
+    return search_top_k(vectors.filter("vec_id % 50 = 0"), build_block_index(vectors), k=5)
+
+
+def approximate_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """Find about the twenty nearest among all embeddings for every twentieth one."""
+    vectors, k = read(spark, source, "embeddings"), 20
+    queries, index = vectors.filter("vec_id % 20 = 0"), build_vantage_index(vectors)
+    return search_nearest(queries, index, k, tune_factor(queries, index, k))
+
+
+def spelling_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Lead each long word of the documents to the far commoner one that it is a variant of."""
+    return group_spellings(letter_runs(read(spark, source, "documents")))
+
+
+def periodic_runs(spark: SparkSession, source: str) -> DataFrame:
+    """Count the loops in every document, and describe the one that repeats most often."""
+    return run_digests(read(spark, source, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's most repeated run, with checksums of all its runs and its collapsed text."""
+    listing = "transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n'))"
+    found = find_periodic_runs(docs.select("doc_id", "text"))
+    return found.withColumn("best", most_repeated("runs")).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "best.*",
+        "1000 * best.length div best.period AS exponent_milli",
+        f"sha2(array_join({listing}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -1,11 +1,9 @@
 """Exact top-k search by inner product, with block-max pruning (Mallia et al., 2024).
 
-A vector holds one whole-number weight per term. The documents of a shard are cut into small blocks,
-which record each term's highest and lowest weight. A query visits the blocks in order of the best
-score that those allow, and stops at the first that cannot beat its k-th result.
-
-Shards and batches of queries form a grid of tiles of bounded size, each searched by one task.
-Neither side is broadcast, and only k rows per query leave a tile.
+A vector holds one whole-number weight per term. Documents are ordered by their strongest and
+weakest terms, in one shuffle, and cut into shards and those into small blocks. Both record each
+term's highest and lowest weight. A query visits the blocks in order of the best score that those
+allow, and stops at the first that cannot beat its k-th result. It skips whole shards the same way.
 """
 
 from __future__ import annotations
@@ -13,15 +11,21 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchstats.plans.ordering import top_per_group
+from watchstats.llm.shards import (
+    BATCH_ROWS,
+    Arrays,
+    Leaders,
+    Method,
+    Queries,
+    ShardedIndex,
+    distinct_queries,
+    measure,
+)
 
 BLOCK_ROWS = 16
-# Tiles of long vectors have fewer rows, so that one side holds about this many weights at most.
-TILE_WEIGHTS = 1 << 22
 
 _LONG = np.iinfo(np.int64)
 
@@ -32,125 +36,89 @@ def quantise(vector: str, scale: int = 256) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
+def build_block_index(candidates: DataFrame, shard_rows: int = 16_384) -> ShardedIndex:
+    """Index rows of `vec_id` and `weights`, an array of whole numbers, for any number of searches.
+
+    Rows with a null id, vector or weight take no part, and other columns are ignored.
+    """
+    offered = _usable(candidates)
+    terms = [F.expr(f"array_position(vector, array_{end}(vector))") for end in ("max", "min")]
+    ordered = offered.repartitionByRange(*terms, "vec_id").sortWithinPartitions(*terms, "vec_id")
+    method = Method(_build_blocks, _appraise_shard, _search_blocks)
+    shard_rows = min(shard_rows, measure(offered)[1])
+    return ShardedIndex(ordered.withColumn("part", F.lit(0)), method, shard_rows)
+
+
 def search_top_k(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    shard_rows: int = 16_384,
-    batch_rows: int = 2_048,
+    queries: DataFrame, index: ShardedIndex, k: int, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score` of each query's `k` best candidates, or of all.
 
-    Both inputs have `vec_id` and `weights`, an array of whole numbers. Ties go to the smaller id,
-    and a query never finds its own id. Rows with a null id, vector or weight take no part. A short
-    vector counts as padded with zeros, and a score beyond 64 bits as the nearest that fits.
-    Repeated candidates are each found; of queries that share an id, the least vector is searched.
+    Queries are read like candidates, and without either the result is empty. Ties go to the smaller
+    id, and a query never finds its own id. A short vector counts as padded with zeros, and a score
+    beyond 64 bits as the nearest that fits. Repeated candidates are each found; of queries that
+    share an id, the least vector is searched.
     """
-    asked = _usable(queries).groupBy("vec_id").agg(F.min("weights").alias("weights"))
-    offered = _usable(candidates)
-    sizes = [side.selectExpr("count(1)", "max(size(weights))").first() for side in (asked, offered)]
-    fitting = max(TILE_WEIGHTS // max(width or 1 for _, width in sizes), 1)
-    batches, shards = (
-        max(math.ceil(count / min(rows, fitting)), 1)
-        for (count, _), rows in zip(sizes, (batch_rows, shard_rows))
-    )
-
-    def search_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _search_tile(left, right, k)
-
-    tiles = _tiled(asked, "batch", batches, "shard", shards).cogroup(
-        _tiled(offered, "shard", shards, "batch", batches)
-    )
-    found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
-    best = top_per_group(found, "query_id", "score DESC, vec_id", k)
-    return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
-
-
-class BlockIndex:
-    """One shard: a forward index of its vectors block by block, and each block's term extremes."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        # Documents with the same strongest terms go side by side, which tightens the bounds.
-        order = np.lexsort((ids, vectors.argmin(1), vectors.argmax(1)))
-        padded = np.pad(order, (0, -len(order) % BLOCK_ROWS), "edge").reshape(-1, BLOCK_ROWS)
-        self.ids, self.vectors = ids[padded], vectors[padded]
-        self.filled = np.arange(padded.size).reshape(padded.shape) < len(order)
-        self.highest, self.lowest = self.vectors.max(1), self.vectors.min(1)
-        self.blocks_scored = 0
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The ids and scores of each query's best `k`. A place left empty scores minus infinity.
-
-        All queries take their next block in one step, and each drops out on its own.
-        """
-        gains = np.maximum(queries, 0) @ self.highest.T + np.minimum(queries, 0) @ self.lowest.T
-        bounds, first_ids = _saturated(gains), self.ids.min(1)
-        visits = _best_first(bounds, np.broadcast_to(first_ids, bounds.shape))
-        best_ids = np.zeros((len(queries), k), np.int64)
-        best = np.full((len(queries), k), -np.inf, queries.dtype)
-        active = np.arange(len(queries))
-        for step in range(len(self.ids)):
-            blocks, kth = visits[active, step], best[active, -1]
-            bound = bounds[active, blocks]
-            hopeful = (bound > kth) | ((bound == kth) & (first_ids[blocks] < best_ids[active, -1]))
-            active, blocks = active[hopeful], blocks[hopeful]
-            if not len(active):
-                break
-            self.blocks_scored += len(active)
-            ids = self.ids[blocks]
-            scores = _saturated(self.vectors[blocks] @ queries[active, :, None])[:, :, 0]
-            scores[~self.filled[blocks] | (ids == query_ids[active, None])] = -np.inf
-            entering = scores.max(1) >= best[active, -1]
-            rows = active[entering]
-            ids = np.hstack([best_ids[rows], ids[entering]])
-            scores = np.hstack([best[rows], scores[entering]])
-            top = _best_first(scores, ids)[:, :k]
-            best_ids[rows] = np.take_along_axis(ids, top, 1)
-            best[rows] = np.take_along_axis(scores, top, 1)
-        return best_ids, best
+    return index.search(distinct_queries(_usable(queries)), k, batch_rows)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("cast(vec_id AS long)", "cast(weights AS array<long>)")
-    return typed.filter("vec_id IS NOT NULL AND forall(weights, weight -> weight IS NOT NULL)")
-
-
-def _tiled(rows: DataFrame, own: str, owns: int, other: str, others: int):
-    """Deal the rows along their own side of the grid, and copy them along the other."""
-    dealt = f"int(pmod(xxhash64(vec_id), {owns})) AS {own}"
-    copied = f"explode(sequence(0, {others - 1})) AS {other}"
-    return rows.selectExpr("*", dealt, copied).groupBy("batch", "shard")
-
-
-def _search_tile(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
-    columns = np.empty((3, 0), np.int64)
-    if len(asked) and len(offered):
-        weights = pa.concat_arrays(asked["weights"].chunks + offered["weights"].chunks)
-        vectors, query_ids = _exact_matrix(weights), asked["vec_id"].to_numpy()
-        index = BlockIndex(offered["vec_id"].to_numpy(), vectors[len(asked) :])
-        ids, scores = index.search(query_ids, vectors[: len(asked)], k)
-        found = scores > -np.inf
-        columns = np.repeat(query_ids, found.sum(1)), ids[found], scores[found].astype(np.int64)
-    return pa.table(list(columns), ["query_id", "vec_id", "score"])
-
-
-def _exact_matrix(vectors: pa.Array) -> np.ndarray:
-    """The vectors as rows, in the fastest type in which no sum of products is rounded."""
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), 1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    largest_sum = np.square(np.abs([matrix.max(0), matrix.min(0)], dtype=float).max(0)).sum()
+    typed = vectors.selectExpr("cast(vec_id AS long)", "cast(weights AS array<long>) AS vector")
+    return typed.filter("vec_id IS NOT NULL AND forall(vector, weight -> weight IS NOT NULL)")
+
+
+def _build_blocks(ids: np.ndarray, vectors: np.ndarray) -> tuple[Arrays, Arrays]:
+    """The shard's term extremes, and a forward index of its vectors block by block with theirs."""
+    places = np.arange(len(ids) + -len(ids) % BLOCK_ROWS).reshape(-1, BLOCK_ROWS)[:, : len(ids)]
+    rows = np.minimum(places, len(ids) - 1)
+    narrowest = np.min_scalar_type(min(vectors.min(), ~vectors.max()))
+    forward = vectors.astype(narrowest)[rows]
+    highest, lowest = forward.max(1), forward.min(1)
+    summary = highest.max(0, keepdims=True), lowest.min(0, keepdims=True)
+    return summary, (highest, lowest, forward, ids[rows], places < len(ids))
+
+
+def _appraise_shard(summary: Arrays, queries: Queries) -> tuple[np.ndarray, np.ndarray]:
+    bounds = _bounds(_exact_weights(queries, *summary), *summary)[:, 0]
+    return bounds, bounds
+
+
+def _search_blocks(body: Arrays, queries: Queries, best: Leaders) -> int:
+    """All queries take their next block in one step, and each drops out on its own."""
+    highest, lowest, forward, ids, filled = body
+    weights, first_ids = _exact_weights(queries, highest, lowest), ids.min(1)
+    bounds, by_id = _bounds(weights, highest, lowest), np.argsort(first_ids)
+    visits = by_id[np.argsort(~bounds[:, by_id], 1, kind="stable")]
+    forward, active, scored = forward.astype(weights.dtype), np.arange(len(weights)), 0
+    for step in range(len(ids)):
+        blocks = visits[active, step]
+        hopeful = best.admit(active, bounds[active, blocks], first_ids[blocks])
+        active, blocks = active[hopeful], blocks[hopeful]
+        if not len(active):
+            break
+        scores = _whole(forward[blocks] @ weights[active, :, None])[:, :, 0]
+        real = filled[blocks] & (ids[blocks] != queries.labels["query_id"][active, None])
+        best.offer(active, scores, ids[blocks], real)
+        scored += scores.size
+    return scored
+
+
+def _bounds(weights: np.ndarray, highest: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+    """The summed term maxima of each query, for each row of extremes."""
+    highest, lowest = highest.T.astype(weights.dtype), lowest.T.astype(weights.dtype)
+    return _whole(np.maximum(weights, 0) @ highest + np.minimum(weights, 0) @ lowest)
+
+
+def _exact_weights(queries: Queries, highest: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+    """The queries in the fastest type in which no sum of products with this shard is rounded."""
+    weights = queries.fitted(highest.shape[1])
+    largest = np.abs([highest.max(0), lowest.min(0)], dtype=float).max(0)
+    largest_sum = (np.abs(weights, dtype=float) @ largest).max(initial=0)
     if largest_sum < 2**52:
-        return matrix.astype(np.float32 if largest_sum < 2**24 else np.float64)
-    return matrix.astype(object)
-
-
-def _saturated(scores: np.ndarray) -> np.ndarray:
-    return scores.clip(_LONG.min, _LONG.max) if scores.dtype == object else scores
+        return weights.astype(np.float32 if largest_sum < 2**24 else np.float64)
+    return weights.astype(object)
 
 
-def _best_first(scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each row, its columns by falling score and then by rising id."""
-    by_id = np.argsort(ids, 1)
-    by_score = np.argsort(-np.take_along_axis(scores, by_id, 1), 1, kind="stable")
-    return np.take_along_axis(by_id, by_score, 1)
+def _whole(scores: np.ndarray) -> np.ndarray:
+    saturated = scores.clip(_LONG.min, _LONG.max) if scores.dtype == object else scores
+    return saturated.astype(np.int64)
