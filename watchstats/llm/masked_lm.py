@@ -1,17 +1,14 @@
 """Score documents by masked pseudo-likelihood under a small network trained on the corpus.
 
-Each token is hidden in turn and predicted from its two neighbours on either side. The network
-predicts the token's frequency class, and exact corpus counts give the token's share of that class:
-
-    P(token | neighbours) = P(class | neighbours) * count(token) / count(class)
-
-So every word of the corpus has a probability of its own, however large the vocabulary grows.
-Frequent words travel with the network, each with an embedding of its own. The rest share one
-embedding, and their counts stay in a table and are joined.
+Each token is hidden in turn and predicted from its two neighbours on either side. A frequent word
+is an input and an output of its own. Rare words are hashed into further inputs and outputs, and
+exact corpus counts, which stay in a table and are joined, share such an output among its words. So
+every word has a probability of its own that follows its neighbours, however many words there are.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,41 +17,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchstats.llm.tasks import Batches, from_texts, map_texts, sum_over_tasks
-from watchstats.llm.text import Ragged, tokens
-from watchstats.llm.window_network import WindowNetwork
+from watchstats.llm.tasks import Batches, from_texts, map_texts
+from watchstats.llm.text import Ragged, tokens, utf8
+from watchstats.llm.window_network import WIDTH, WindowNetwork
 from watchstats.plans.joins import lookup
-from watchstats.plans.staging import stage, stage_counted
+from watchstats.plans.staging import stage
 
 NEIGHBOURS = (-2, -1, 1, 2)
-CLASSES = 48
+# A round of `n` times this many tokens is trained in the square root of `n` lanes.
+LANE_TOKENS = 1 << 18
 
-_RARE = CLASSES - 1
+# A row's change travels in whole multiples of this, so that its sum is the same in any order.
+_UNIT = 2.0**-12
+_CHANGE = np.dtype([("row", "<i4"), ("units", "<i4", WIDTH + 1)])
+_PIECES = 4096
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The frequent words. Each array has a last entry that stands for any other word."""
+    """The frequent `words`, and the `counts` of those and then of each hashed row."""
 
     words: pd.Index
-    log_counts: np.ndarray
-    classes: np.ndarray
-    inputs: np.ndarray
-    class_counts: np.ndarray
-
-    @property
-    def edge(self) -> int:
-        """The input for a place outside the text. It follows those of the words."""
-        return len(self.inputs)
+    counts: np.ndarray
 
-    def places(self, words: Ragged) -> Ragged:
-        return Ragged(self.words.get_indexer(words.values), words.offsets)
+    def rows(self, words: Ragged) -> Ragged:
+        hashes = words.values.view(np.int64)
+        rows = self.words.get_indexer(hashes)
+        rare = np.flatnonzero(rows < 0)
+        rows[rare] = len(self.words) + hashes[rare] % (len(self.counts) - len(self.words))
+        return Ragged(rows, words.offsets)
 
-    def examples(self, places: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """For each token, its neighbours as inputs and its own class."""
-        inputs = Ragged(self.inputs[places.values], places.offsets)
-        windows = np.column_stack([inputs.shifted(step, self.edge) for step in NEIGHBOURS])
-        return windows, self.classes[places.values]
+    def windows(self, rows: Ragged) -> np.ndarray:
+        return np.column_stack([rows.shifted(step, len(self.counts)) for step in NEIGHBOURS])
 
 
 @dataclass(frozen=True)
@@ -64,23 +58,27 @@ class MaskedModel:
     rare_counts: DataFrame
 
 
-def train_masked_model(docs: DataFrame, rounds: int = 4, max_lexicon: int = 1 << 22) -> MaskedModel:
+def train_masked_model(
+    docs: DataFrame, rounds: int = 4, own_rows: int = 1 << 17, hashed_rows: int = 1 << 16
+) -> MaskedModel:
     """Count every word, then train on every token once.
 
-    The corpus is dealt into `rounds` shares. In each round, every task goes on from the current
-    network with its own documents, and the results are averaged by their tokens. A word is
-    frequent if it is at least one in `max_lexicon` tokens, so there are no more than that many.
+    Up to `own_rows` of the commonest words have a row each, and the others share `hashed_rows`.
+    Documents are dealt by a hash into `rounds` shares and those into lanes. Every lane goes on from
+    the current network, and each row's changes are averaged over the lanes that used it. So the
+    model does not depend on how the input is partitioned.
     """
-    texts = docs.select("text")
-    partial = map_texts(texts, _count_words, "word long, n long")
-    counts, total = stage_counted(partial.groupBy("word").agg(F.sum("n").alias("n")), "sum(n)")
-    frequent = F.col("n") >= total / max_lexicon
-    lexicon = _lexicon(counts.filter(frequent).toArrow(), total)
-    network = WindowNetwork.untrained(len(NEIGHBOURS), lexicon.edge + 1, lexicon.class_counts)
+    partial = map_texts(docs.select("text"), _count_words, "word long, n long")
+    counts = stage(partial.groupBy("word").agg(F.sum("n").alias("n")))
+    lexicon, rare_counts = _lexicon(counts, own_rows, hashed_rows)
+    network = WindowNetwork.untrained(len(NEIGHBOURS), lexicon.counts)
+    lanes = math.ceil(math.sqrt(lexicon.counts.sum() / rounds / LANE_TOKENS))
+    drawn = docs.selectExpr("text", "shiftrightunsigned(xxhash64(doc_id, text), 1) AS draw")
     for share in range(rounds):
-        dealt = texts.filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == share)
-        network = _train_round(dealt, lexicon, network)
-    return MaskedModel(lexicon, network, counts.filter(~frequent))
+        dealt = drawn.filter(f"draw % {rounds} = {share}")
+        dealt = dealt.repartitionById(lanes, F.expr(f"int(draw div {rounds} % {lanes})"))
+        _train_round(dealt.sortWithinPartitions("draw"), lexicon, network)
+    return MaskedModel(lexicon, network, rare_counts)
 
 
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -88,17 +86,18 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     Tokens are lower-cased words and runs of punctuation, over the whole text. A word that the
     model never saw counts as seen once. A null or empty text has a log-likelihood of 0 and a null
-    perplexity. Repeated rows are each returned.
+    perplexity. Repeated rows are each returned, so an empty table gives an empty one. Other columns
+    are ignored, whatever their names.
     """
     lexicon, network = model.lexicon, model.network
 
     def score(texts: pa.Array) -> pa.Array:
         words = _words(texts)
-        places = lexicon.places(words)
-        windows, classes = lexicon.examples(places)
-        within_class = lexicon.log_counts[places.values] - np.log(lexicon.class_counts)[classes]
-        sums = words.sums(network.log_chances(windows, classes) + within_class)
-        columns = words.sizes(), sums, words.where(places.values < 0).to_arrow()
+        rows = lexicon.rows(words)
+        chances = network.log_chances(lexicon.windows(rows), rows.values)
+        rare = rows.values >= len(lexicon.words)
+        chances[rare] -= np.log(lexicon.counts[rows.values[rare]])
+        columns = words.sizes(), words.sums(chances), words.where(rare).to_arrow()
         return pa.StructArray.from_arrays(columns, ["n_tokens", "known_part", "rare"])
 
     scores = from_texts(docs, score, "n_tokens long, known_part double, rare array<long>")
@@ -126,34 +125,58 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch(counted.flatten(), ["word", "n"])
 
 
-def _lexicon(frequent: pa.Table, total: int) -> Lexicon:
-    """Cut the words, commonest first, into classes of equal mass. The commonest stand alone."""
+def _lexicon(counts: DataFrame, own_rows: int, hashed_rows: int) -> tuple[Lexicon, DataFrame]:
+    """Split the words at a power of two in their counts. Returns the rare ones' counts too."""
+    level = F.length(F.bin("n"))
+    sizes = dict(counts.groupBy(level).count().collect())
+    cut = next(c for c in range(65) if sum(n for bits, n in sizes.items() if bits >= c) <= own_rows)
+    frequent, rare = counts.filter(level >= cut).toArrow(), counts.filter(level < cut)
     frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
-    counts = frequent["n"].to_numpy()
-    before = np.concatenate([[0], np.cumsum(counts)])
-    classes, start = np.full(len(counts) + 1, _RARE), 0
-    for number in range(_RARE):
-        mass = (before[-1] - before[start]) / (_RARE - number)
-        end = np.searchsorted(before, before[start] + mass)
-        classes[start:end], start = number, end
-    class_counts = np.bincount(classes, np.append(counts, total - before[-1]), CLASSES)
-    return Lexicon(
-        pd.Index(frequent["word"].to_numpy().view(np.uint64)),
-        np.log(np.append(counts, 1)),
-        classes,
-        np.arange(len(classes)),
-        np.maximum(class_counts, 1),
-    )
+    # Each hashed row has one count more, for the words that the corpus lacks.
+    hashed = np.ones(np.clip(sum(sizes.values()) - len(frequent), 2, hashed_rows), np.int64)
+    filled = rare.groupBy(F.pmod("word", F.lit(len(hashed)))).sum("n").toArrow()
+    hashed[filled[0].to_numpy()] += filled[1].to_numpy()
+    lexicon = Lexicon(pd.Index(frequent["word"].to_numpy()), np.append(frequent["n"], hashed))
+    return lexicon, rare.filter("n > 1")
 
 
-def _train_round(texts: DataFrame, lexicon: Lexicon, network: WindowNetwork) -> WindowNetwork:
-    def weighted_change(batches: Batches) -> np.ndarray:
-        local, seen = network.moved(0), 0
-        for batch in batches:
-            windows, classes = lexicon.examples(lexicon.places(_words(batch["text"])))
-            local.learn(windows, classes)
-            seen += len(classes)
-        return np.append(local.state - network.state, 1) * seen
+def _train_round(lanes: DataFrame, lexicon: Lexicon, network: WindowNetwork) -> None:
+    """Train a copy in each partition. Only the rows that a copy used are sent on and averaged."""
 
-    summed = sum_over_tasks(texts, weighted_change, len(network.state) + 1)
-    return network.moved(summed[:-1] / max(summed[-1], 1))
+    def train(batches: Batches) -> Batches:
+        local = network.copy()
+        for batch in batches:
+            rows = lexicon.rows(_words(batch["text"]))
+            local.learn(lexicon.windows(rows), rows.values)
+        changes = np.column_stack([local.rows - network.rows, local.scales - network.scales])
+        used = np.flatnonzero(changes.any(1))
+        yield _pieces(used, changes[used] / _UNIT)
+
+    size, schema = len(network.rows), "piece long, changes binary"
+
+    def average(batches: Batches) -> Batches:
+        sums, uses = np.zeros((size, WIDTH + 1), np.int64), np.zeros(size, np.int64)
+        for changes in (_changes(batch["changes"]) for batch in batches):
+            np.add.at(uses, changes["row"], 1)
+            for column, units in zip(sums.T, changes["units"].T):
+                np.add.at(column, changes["row"], units.astype(np.int64))
+        used = np.flatnonzero(uses)
+        yield _pieces(used, sums[used] / uses[used, None])
+
+    means = map_texts(lanes, train, schema).repartition("piece").mapInArrow(average, schema)
+    for changes in map(_changes, means.toArrow()["changes"].chunks):
+        network.rows[changes["row"]] += changes["units"][:, :WIDTH] * _UNIT
+        network.scales[changes["row"]] += changes["units"][:, WIDTH] * _UNIT
+
+
+def _pieces(rows: np.ndarray, units: np.ndarray) -> pa.RecordBatch:
+    """Pack changes by their row's remainder, which spreads common and rare rows alike."""
+    order, changes = np.argsort(rows % _PIECES), np.empty(len(rows), _CHANGE)
+    changes["row"], changes["units"] = rows[order], np.rint(units[order])
+    pieces, starts = np.unique(changes["row"] % _PIECES, return_index=True)
+    packed = pa.array([piece.tobytes() for piece in np.split(changes, starts)[1:]], pa.binary())
+    return pa.record_batch({"piece": pieces.astype(np.int64), "changes": packed})
+
+
+def _changes(pieces: pa.Array) -> np.ndarray:
+    return utf8(pieces).values.view(_CHANGE)

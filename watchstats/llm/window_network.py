@@ -1,4 +1,9 @@
-"""A one-layer network that predicts a class from a fixed window of discrete inputs."""
+"""A one-layer network that predicts a token from a fixed window of others.
+
+Its output is a hierarchical softmax (Morin and Bengio, 2005): a softmax chooses one of a few
+branches, and a balanced binary tree under that branch leads to the token. Every fork has a vector
+of its own, so each token's probability follows its neighbours at logarithmic cost.
+"""
 
 from __future__ import annotations
 
@@ -7,90 +12,151 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 
-EMBEDDING = 8
+BRANCHES = 48
+WIDTH = 8
 HIDDEN = 16
 BATCH = 2048
 STEP_SIZE = 0.2
 
 
+class TokenTree:
+    """Tokens, commonest first, in branches of equal mass. The very commonest stand alone.
+
+    In a branch of `n` tokens, place `i` has the children `2i` and `2i + 1`. The forks are at the
+    places from 1 and the tokens at those from `n`. A fork's number is its place plus the branch's
+    first token. Every choice starts from the odds that the exact counts give it.
+    """
+
+    def __init__(self, counts: np.ndarray):
+        before, firsts = np.concatenate([[0], np.cumsum(counts)]), [0]
+        while (start := firsts[-1]) < len(counts):
+            mass = -(-(before[-1] - before[start]) // (BRANCHES + 1 - len(firsts)))
+            firsts.append(np.searchsorted(before, before[start] + mass))
+        sizes = np.diff(firsts)
+        self.branch_of = np.arange(len(sizes), dtype=np.int32).repeat(sizes)
+        self.branch_odds = np.log(np.diff(before[firsts]) / before[-1]).astype(np.float32)
+        self.fork_odds = np.concatenate(list(map(_fork_odds, np.split(counts, firsts[1:-1]))))
+        self._firsts = np.array(firsts, np.int32)[self.branch_of]
+        self._places = np.int32(sizes.repeat(sizes) + np.arange(len(counts)) - self._firsts)
+        self._depths = np.frexp(self._places)[1] - 1
+
+    def paths(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each fork on the way to each token: the token's index, the fork and the turn."""
+        depths = self._depths.take(tokens)
+        owners = np.arange(len(tokens)).repeat(depths)
+        heights = np.arange(len(owners)) - (np.cumsum(depths) - depths).take(owners)
+        children = self._places.take(tokens).take(owners) >> heights
+        forks = self._firsts.take(tokens).take(owners) + (children >> 1)
+        return owners, forks, (children & 1).astype(np.int8)
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
-    """`softmax(relu(the inputs' embeddings, joined, @ mixing) @ output + bias)`, with Adagrad.
+    """All parameters are rows of one table: embeddings, then forks, then the two dense layers.
 
-    `state` holds the parameters and then their summed squared gradients, so that copies trained
-    apart can be averaged as one vector. A step touches only the embeddings of its own inputs, so
-    its cost does not grow with their number.
+    A step of Adagrad touches only the rows that its examples use, so its cost does not grow with
+    the vocabulary. `scales` holds the root of each row's summed squared gradients. The last
+    embedding stands for a place outside the text.
     """
 
-    width: int
-    inputs: int
-    classes: int
-    state: np.ndarray
+    window: int
+    tree: TokenTree
+    rows: np.ndarray
+    scales: np.ndarray
 
     @classmethod
-    def untrained(cls, width: int, inputs: int, class_counts: np.ndarray) -> WindowNetwork:
-        """A network that gives each class about its overall share, whatever the window."""
-        size = inputs * EMBEDDING + (width * EMBEDDING + len(class_counts)) * HIDDEN
-        weights = np.random.default_rng(0).normal(0, 0.1, size)
-        parameters = np.concatenate([weights, np.log(class_counts / class_counts.sum())])
-        state = np.concatenate([parameters, np.ones_like(parameters)]).astype(np.float32)
-        return cls(width, inputs, len(class_counts), state)
-
-    def moved(self, change: np.ndarray | float) -> WindowNetwork:
-        """A copy with `change` added to its state."""
-        return replace(self, state=(self.state + change).astype(np.float32))
-
-    def log_chances(self, windows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The log-probability of each class given its window."""
-        result = np.empty(len(classes))
-        for start in range(0, len(classes), BATCH):
+    def untrained(cls, window: int, counts: np.ndarray) -> WindowNetwork:
+        """A network that gives each token about its share of the counts, whatever the window."""
+        tree = TokenTree(counts)
+        dense = (window * WIDTH + len(tree.branch_odds) + WIDTH) * HIDDEN // WIDTH
+        shape = 2 * len(counts) + 1 + dense, WIDTH
+        rows = np.random.default_rng(0).standard_normal(shape, np.float32) / 10
+        return cls(window, tree, rows, np.ones(len(rows), np.float32))
+
+    @property
+    def edge(self) -> int:
+        return len(self.tree.branch_of)
+
+    def copy(self) -> WindowNetwork:
+        return replace(self, rows=self.rows.copy(), scales=self.scales.copy())
+
+    def log_chances(self, windows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The log-probability of each token given its window."""
+        result = np.empty(len(tokens))
+        for start in range(0, len(tokens), BATCH):
             part = slice(start, start + BATCH)
-            *_, logits = self._forward(windows[part])
-            own = logits[classes[part], np.arange(logits.shape[1])]
+            _, _, logits, pointers = self._forward(windows[part])
+            owners, forks, turns = self.tree.paths(tokens[part])
+            *_, margins = self._at_forks(pointers, owners, forks)
+            own = logits[self.tree.branch_of[tokens[part]], np.arange(logits.shape[1])]
+            against = margins * (1 - 2 * turns)
+            losses = np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
             result[part] = own - np.log(np.exp(logits, out=logits).sum(0))
+            result[part] -= np.bincount(owners, losses, len(own))
         return result
 
-    def learn(self, windows: np.ndarray, classes: np.ndarray) -> None:
+    def learn(self, windows: np.ndarray, tokens: np.ndarray) -> None:
         """Go through the examples once, in place. Every batch takes from all over the input."""
-        parameters, squares = np.split(self.state, 2)
-        steps = -(-len(classes) // BATCH)
+        steps = -(-len(tokens) // BATCH)
         for step in range(steps):
-            places, slope = self._slopes(windows[step::steps], classes[step::steps])
-            squares[places] = summed = squares.take(places) + slope * slope
-            np.subtract.at(parameters, places, STEP_SIZE * slope / np.sqrt(summed))
-
-    def gradient(self, windows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The gradient of the summed negative log-probabilities."""
-        return np.bincount(*self._slopes(windows, classes), len(self.state) // 2)
-
-    def _slopes(self, windows: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places in `state` of the parameters that the examples use, and the gradient there."""
-        embedded, hidden, logits = self._forward(windows)
-        errors = np.exp(logits, out=logits)
-        errors *= 1 / errors.sum(0)
-        errors[classes, np.arange(len(classes))] -= 1
-        embeddings, mixing, output, _ = self._layers()
+            used, slopes = self.slopes(windows[step::steps], tokens[step::steps])
+            squares = np.einsum("ij,ij->j", slopes, slopes) / WIDTH
+            self.scales[used] = scales = np.sqrt(np.square(self.scales.take(used)) + squares)
+            slopes *= STEP_SIZE / scales
+            self.rows[used] = self.rows.take(used, 0) - slopes.T
+
+    def slopes(self, windows: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that the examples use, and a column for each with the gradient of their loss."""
+        embedded, hidden, logits, pointers = self._forward(windows)
+        owners, forks, turns = self.tree.paths(tokens)
+        pointed, vectors, margins = self._at_forks(pointers, owners, forks)
+        wrong_turns = (1 + np.tanh(margins / 2)) / 2 - turns
+        chances = np.exp(logits, out=logits)
+        chances *= 1 / chances.sum(0)
+        chances[self.tree.branch_of[tokens], np.arange(len(tokens))] -= 1
+        errors = np.vstack([chances, _sums(owners, vectors * wrong_turns, len(tokens))])
+        mixing, output = self._dense_layers()
         back = (errors.T @ output) * (hidden > 0)
-        numbers, used = pd.factorize(windows.ravel())
-        by_input = (back @ mixing.T).reshape(-1, EMBEDDING)
-        by_unit = [np.bincount(numbers, unit) for unit in by_input.T]
-        slopes = *by_unit, embedded.T @ back, errors @ hidden, errors.sum(1)
-        own = used * EMBEDDING + np.arange(EMBEDDING)[:, None]
-        places = np.append(own, np.arange(embeddings.size, len(self.state) // 2))
-        return places, np.concatenate(slopes, axis=None, dtype=np.float32)
-
-    def _layers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        parameters, first = self.state[: len(self.state) // 2], self.inputs * EMBEDDING
-        weights = parameters[first : -self.classes].reshape(-1, HIDDEN)
-        embeddings, bias = parameters[:first].reshape(-1, EMBEDDING), parameters[-self.classes :]
-        return embeddings, weights[: -self.classes], weights[-self.classes :], bias
-
-    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The embedded windows, the hidden layer, and logits with a column per example."""
-        embeddings, mixing, output, bias = self._layers()
-        embedded = embeddings.take(windows, 0).reshape(len(windows), -1)
+        inputs, by_input = _by_row(windows.ravel(), (back @ mixing.T).reshape(-1, WIDTH).T)
+        forks, by_fork = _by_row(forks, pointed * wrong_turns)
+        dense = np.vstack([embedded.T @ back, errors @ hidden]).reshape(-1, WIDTH).T
+        used = inputs, forks + self.edge + 1, np.arange(2 * self.edge + 1, len(self.rows))
+        return np.concatenate(used), np.hstack([by_input, by_fork, dense])
+
+    def _dense_layers(self) -> list[np.ndarray]:
+        return np.split(self.rows[2 * self.edge + 1 :].reshape(-1, HIDDEN), [self.window * WIDTH])
+
+    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The embedded windows and the hidden layer, then a column of logits and a pointer each."""
+        mixing, output = self._dense_layers()
+        embedded = self.rows.take(windows, 0).reshape(len(windows), -1)
         hidden = np.maximum(embedded @ mixing, 0)
-        logits = output @ hidden.T
-        logits += bias[:, None]
+        logits, pointers = np.split(output @ hidden.T, [-WIDTH])
+        logits += self.tree.branch_odds[:, None]
         logits -= logits.max(0)
-        return embedded, hidden, logits
+        return embedded, hidden, logits, pointers
+
+    def _at_forks(self, pointers: np.ndarray, owners: np.ndarray, forks: np.ndarray) -> tuple:
+        """The example's pointer and the fork's vector, whose product shifts the fork's log-odds."""
+        pointed = pointers.take(owners, 1)
+        vectors = np.ascontiguousarray(self.rows[self.edge + 1 :].take(forks, 0).T)
+        margins = np.einsum("ij,ij->j", pointed, vectors) + self.tree.fork_odds.take(forks)
+        return pointed, vectors, margins
+
+
+def _fork_odds(counts: np.ndarray) -> np.ndarray:
+    """By place, the log-odds of turning to the second child at each fork of one branch."""
+    below, end = np.concatenate([np.ones(len(counts)), counts]), len(counts)
+    while end > 1:
+        start = (end + 1) // 2
+        below[start:end], end = below[2 * start : 2 * end].reshape(-1, 2).sum(1), start
+    return np.log(below[1::2] / below[::2]).astype(np.float32)
+
+
+def _by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    numbers, used = pd.factorize(rows)
+    return used, _sums(numbers, slopes, len(used))
+
+
+def _sums(groups: np.ndarray, columns: np.ndarray, count: int) -> np.ndarray:
+    return np.array([np.bincount(groups, unit, count) for unit in columns], columns.dtype)
