@@ -1,8 +1,12 @@
 """The toxicity and quality scores, judged on labels that they did not see."""
 
+import math
 import random
+import re
 import shutil
 import zlib
+from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +15,14 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, records, rows_of
-from watchstats.llm import jobs
-from watchstats.llm.quality_classifier import fit_positive_unlabelled, score_quality, train_quality
+from watchstats.llm import jobs, toxicity
+from watchstats.llm.quality_classifier import (
+    fit_positive_unlabelled,
+    risk_terms,
+    score_quality,
+    train_quality,
+)
+from watchstats.llm.text import tokens
 from watchstats.llm.toxicity import score_toxicity, train_toxicity
 
 # By label: the job, its number of folds, the fold that it holds out, and its threshold.
@@ -55,11 +65,15 @@ def test_held_out_labels_change_no_score(spark, small, tmp_path, label):
 
 
 @pytest.fixture(scope="module")
-def phrase_model(spark):
-    """Trained on made-up texts in which two harmless words are an insult only in one order."""
+def phrase_rows():
+    """Made-up texts in which two harmless words are an insult only in one order."""
     rng, phrases = random.Random(3), ["turnip soggy", "soggy turnip"]
-    rows = [(id, f"{prose(rng, 20)} {phrases[id % 4 == 0]} {prose(rng, 20)}") for id in range(600)]
-    docs = documents(spark, rows)
+    return [(id, f"{prose(rng, 20)} {phrases[id % 4 == 0]} {prose(rng, 20)}") for id in range(600)]
+
+
+@pytest.fixture(scope="module")
+def phrase_model(spark, phrase_rows):
+    docs = documents(spark, phrase_rows)
     return train_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic"))
 
 
@@ -80,14 +94,99 @@ def test_both_language_models_are_distributions_after_every_context(phrase_model
             assert chances.min() > 0 and chances.sum(0) == pytest.approx([1, 1])
 
 
+def kneser_ney_by_hand(ordinary, toxic):
+    """A function of class, context and word, from plain counts of each text's different bigrams."""
+    bigrams = [
+        Counter(pair for words in texts for pair in set(zip([None, *words], words)))
+        for texts in (ordinary, toxic)
+    ]
+    totals = [Counter(context for context, _ in counts.elements()) for counts in bigrams]
+    continuations = [Counter(word for _, word in counts) for counts in bigrams]
+    sizes, both = [counts.total() for counts in continuations], continuations[0] + continuations[1]
+
+    def discounted(counts, own, key, chance):
+        by_chance = math.log(chance) / math.log(sizes[own] / sum(sizes))
+        by_rival = toxicity.RIVAL_FACTOR * counts[1 - own][key] * sizes[own] / sizes[1 - own]
+        return max(counts[own][key] - by_chance - by_rival, 0)
+
+    def kept_of_word(own, word):
+        plain = toxicity.PLAIN_SHARE * (continuations[own][word] - toxicity.DISCOUNT)
+        return max(discounted(continuations, own, word, toxicity.WORD_CHANCE), plain) / sizes[own]
+
+    def kept_of_bigram(own, context, word):
+        total = max(totals[own][context], 1)
+        return discounted(bigrams, own, (context, word), toxicity.BIGRAM_CHANCE) / total
+
+    def interpolated(kept, lower):
+        shares = {word: kept(word) for word in lower}
+        rest = 1 - sum(shares.values())
+        return {word: shares[word] + rest * lower[word] for word in lower}
+
+    def chances(own, context):
+        even = dict.fromkeys([*both, "unseen"], 1 / (len(both) + 1))
+        shared = interpolated(lambda w: max(both[w] - toxicity.DISCOUNT, 0) / sum(sizes), even)
+        words = interpolated(lambda word: kept_of_word(own, word), shared)
+        return interpolated(lambda word: kept_of_bigram(own, context, word), words)
+
+    return chances
+
+
+def test_every_word_has_the_probability_that_plain_counts_give(phrase_rows, phrase_model):
+    def hashes(words):
+        return tokens(pa.array(words), punctuation=False).hashes().values
+
+    for pair, stem in zip(phrase_model.pairs, toxicity.STEMS):
+        texts = [[], []]
+        for id, text in phrase_rows:
+            texts[id % 4 == 0].append([word[:stem] for word in text.split()])
+        by_hand = kneser_ney_by_hand(*texts)
+        for context in ["soggy", "turnip"[:stem], "er", "unseen"]:
+            ordinary, toxic = by_hand(0, context), by_hand(1, context)
+            found = pair.chances(hashes([context] * len(toxic)), hashes(list(toxic)))
+            assert len(pair.words) == len(toxic) - 1
+            assert found == pytest.approx(np.transpose([[*ordinary.values()], [*toxic.values()]]))
+
+
+def test_a_sample_of_too_many_bytes_has_fewer_documents(spark, phrase_rows, phrase_model):
+    docs = documents(spark, phrase_rows)
+    labels = docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")
+    fewer = train_toxicity(docs, labels, max_bytes=10_000).pairs[0].words
+    assert 0 < len(fewer) < len(phrase_model.pairs[0].words) / 2
+
+
 @pytest.mark.parametrize("prior", [0.3, 0.6, 0.9])
 def test_the_prior_and_the_negatives_are_found_without_a_negative_label(prior):
     rng = np.random.default_rng(5)
     good = rng.random(4000) < prior
     unlabelled = rng.normal(size=(4000, 3)) + np.outer(~good, [4, -3, 0])
-    model = fit_positive_unlabelled(rng.normal(size=(1500, 3)), unlabelled)
-    assert model.prior == pytest.approx(prior, abs=0.03)
-    assert np.mean((model.score.probabilities(unlabelled) > 0.5) == good) > 0.97
+    score, estimate = fit_positive_unlabelled(rng.normal(size=(1500, 3)), unlabelled)
+    assert estimate == pytest.approx(prior, abs=0.03)
+    assert np.mean((score.probabilities(unlabelled) > 0.5) == good) > 0.97
+
+
+def test_the_risk_equals_that_of_full_labels_and_has_its_true_gradient():
+    rng = np.random.default_rng(6)
+    good, bad, point = rng.normal(size=(30, 3)), rng.normal(2, size=(10, 3)), rng.normal(size=3)
+
+    def by_hand(weights, rows, sign):
+        return sum(1 / (1 + math.exp(sign * sum(weights * row))) for row in rows) / 40
+
+    terms = risk_terms(point, good, np.vstack([good, bad]), 0.75)
+    for (loss, slope), rows, sign in zip(terms, (good, bad), (1, -1)):
+        nudged = [(by_hand(point + step, rows, sign) - loss) / 1e-7 for step in 1e-7 * np.eye(3)]
+        assert loss == pytest.approx(by_hand(point, rows, sign))
+        assert slope == pytest.approx(nudged, abs=1e-6)
+
+
+def test_good_texts_are_rejected_once_their_letters_are_random_or_gone(spark, datasets):
+    docs, rng = jobs.read(spark, datasets["large"], "documents"), random.Random(7)
+    trusted = jobs.trusted_documents(spark, datasets["large"])
+    good = [row.text for row in docs.join(trusted, "doc_id").filter("n_chars > 300").take(100)]
+    # These texts are corrupted on purpose, for the test.
+    noise = [re.sub("[a-z]", lambda _: rng.choice(ascii_lowercase), text) for text in good]
+    texts = documents(spark, list(enumerate([*good, *noise, None, "", " \n"])))
+    scores = rows_of(score_quality(texts, train_quality(docs, trusted)), "doc_id", "score")
+    assert [id for id, score in scores if score >= jobs.MIN_QUALITY] == list(range(100))
 
 
 @pytest.mark.concurrent

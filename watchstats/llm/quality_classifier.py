@@ -3,6 +3,10 @@
 The web text is a mixture of good and bad documents. The share of good ones is estimated by the
 best-bin method (Garg et al., 2021). A linear score then minimises the non-negative unbiased risk
 (Kiryo et al., 2017).
+
+The score reads a text's form, and how strange its hashed words and trigrams are to the trusted
+documents. It can only learn to reject what the mixture holds, so a few unlabelled texts enter a
+second time with random letters.
 """
 
 from __future__ import annotations
@@ -17,21 +21,29 @@ from pyspark.sql import functions as F
 
 from watchstats.llm.frames import sample
 from watchstats.llm.linear import LinearScore, Scaling, fit_logistic, sigmoid
-from watchstats.llm.tasks import from_texts, to_lists, to_matrix
-from watchstats.llm.text import Ragged, distinct, lines, ngrams, utf8, words
+from watchstats.llm.tasks import Batches, from_texts, map_texts, sum_over_tasks, to_lists, to_matrix
+from watchstats.llm.text import Ragged, distinct, items_left, lines, ngrams, scramble, utf8, words
+from watchstats.plans.staging import stage
 
 # The kinds of character whose shares are features.
 CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&|<>=~^_{}[]\\", "\n")
-FEATURES = len(CHARACTER_KINDS) + 5
+FEATURES = len(CHARACTER_KINDS) + 7
+# Words and trigrams each hash into 2^20 slots.
+SLOT_BITS = 20
+GARBLED_ONE_IN = 10
 STEPS, STEP_SIZE = 600, 0.1
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The fitted score, and the share of good documents in the corpus that it assumes."""
+    """The fitted score, and the share of good documents in the corpus that it assumes.
+
+    `sightings` counts, up to 255, the trusted documents with each word slot and each trigram slot.
+    """
 
     score: LinearScore
     prior: float
+    sightings: np.ndarray
 
 
 def train_quality(
@@ -41,48 +53,66 @@ def train_quality(
 
     At most `max_sample` trusted and as many unlabelled documents are drawn, and only their
     features are collected. Pass `prior` if the share of good documents is known. Without any
-    trusted document nothing can be told apart, and every text scores 0.5.
+    trusted document nothing can be told apart, and every text with a word scores 0.5.
     """
     positives = sample(trusted.select("doc_id").dropna(), max_sample)
     # The extra column makes this draw independent of the first.
     unlabelled = sample(docs.select("doc_id", F.lit(False).alias("trusted")).dropna(), max_sample)
-    ids = positives.withColumn("trusted", F.lit(True)).union(unlabelled).distinct()
-    examples = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
-    measure = from_texts(examples, lambda texts: to_lists(text_features(texts)), "array<double>")
-    measured = examples.select("doc_id", "trusted", measure.alias("features"))
-    table = measured.groupBy("doc_id", "trusted").agg(F.min("features").alias("features")).toArrow()
-    table = table.sort_by("doc_id")
-    features, is_trusted = to_matrix(table["features"], FEATURES), table["trusted"].to_numpy()
-    return fit_positive_unlabelled(features[is_trusted], features[~is_trusted], prior)
+    roles = F.expr("bool_or(trusted) AS trusted"), F.expr("NOT bool_and(trusted) AS unlabelled")
+    ids = positives.withColumn("trusted", F.lit(True)).union(unlabelled).groupBy("doc_id")
+    examples = docs.select("doc_id", "text").join(F.broadcast(stage(ids.agg(*roles))), "doc_id")
+    sightings = sum_over_tasks(examples.filter("trusted"), _count_sightings, 2 << SLOT_BITS)
+    sightings = np.minimum(sightings, 255).astype(np.uint8).reshape(2, -1)
+    table = _measured(examples, sightings).toArrow()
+    table = table.sort_by([("doc_id", "ascending"), ("garbled", "ascending")])
+    features = to_matrix(table["features"], FEATURES)
+    good, mixed, garbled = (
+        features[table[role].to_numpy()] for role in ("trusted", "unlabelled", "garbled")
+    )
+    real_share = len(mixed) / (len(mixed) + len(garbled)) if len(mixed) else 1
+    score, prior = fit_positive_unlabelled(
+        good, np.vstack([mixed, garbled]), None if prior is None else prior * real_share
+    )
+    return QualityModel(score, min(prior / real_share, 1), sightings)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, from 0 for junk to 1 for text like the trusted, without a shuffle.
 
-    Each row is scored on its own and over its whole text, repeats too. A null or empty text shows
-    no sign of junk, and scores like a very short clean one.
+    Each row is scored on its own and over its whole text, repeats too, so an empty table gives an
+    empty one. A null or wordless text scores 0. A column `score` is replaced.
     """
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score.probabilities(text_features(texts)))
+        data = utf8(texts)
+        spoken = words(data)
+        features = text_features(data, spoken, model.sightings)
+        return pa.array(model.score.probabilities(features) * (spoken.sizes() > 0))
 
     return docs.withColumn("score", from_texts(docs, score, "double"))
 
 
-def text_features(texts: pa.Array) -> np.ndarray:
-    """Character shares, word length and four kinds of repetition, in any language.
+def text_features(
+    data: Ragged, spoken: Ragged, sightings: np.ndarray, counted: bool = False
+) -> np.ndarray:
+    """Character shares, word length, four kinds of repetition and two of strangeness.
 
-    The denominators are padded, so that a very short text shows no extreme value.
+    Texts that were `counted` among the sightings do not vouch for themselves. The denominators are
+    padded, so that a very short text shows no extreme value.
     """
-    data = utf8(texts)
     kind_of = np.zeros(256, np.uint8)
     for kind, characters in enumerate(CHARACTER_KINDS, 1):
         kind_of[list(characters.encode())] = kind
-    kinds, spoken = kind_of.take(data.values), words(data)
+    kinds, strangeness = kind_of.take(data.values), 1 / np.maximum(np.arange(1, 257) - counted, 1)
 
     def repeated(items: Ragged, padding: int) -> np.ndarray:
         return (items.sizes() - distinct(items).sizes()) / (items.sizes() + padding)
 
+    def strange(slots: Ragged, seen: np.ndarray, padding: int) -> np.ndarray:
+        counts = seen.take(slots.values)
+        rare = Ragged(counts, slots.offsets).where(counts < 255)
+        return rare.sums(strangeness.take(rare.values)) / (slots.sizes() + padding)
+
     return np.column_stack(
         [
             *(data.counts(kinds == kind) / (data.sizes() + 60) for kind in np.unique(kind_of)[1:]),
@@ -91,24 +121,25 @@ def text_features(texts: pa.Array) -> np.ndarray:
             repeated(spoken, 10),
             repeated(Ragged(ngrams(spoken, 3), spoken.offsets), 10),
             repeated(lines(data), 3),
+            *map(strange, _slots(data, spoken), sightings, (10, 60)),
         ]
     )
 
 
 def fit_positive_unlabelled(
     positives: np.ndarray, unlabelled: np.ndarray, prior: float | None = None
-) -> QualityModel:
-    """Fit a score to two feature matrices. It and the prior are improved in turn."""
+) -> tuple[LinearScore, float]:
+    """Fit a score and a prior to two feature matrices. They are improved in turn."""
     if not len(positives) or not len(unlabelled):
-        return QualityModel(LinearScore(np.zeros(positives.shape[1]), 0.0), prior or 0.5)
+        return LinearScore(np.zeros(positives.shape[1]), 0.0), prior or 0.5
     if prior is not None:
-        return QualityModel(_minimise_risk(positives, unlabelled, prior), prior)
+        return _minimise_risk(positives, unlabelled, prior), prior
     is_positive = np.arange(len(positives) + len(unlabelled)) < len(positives)
     score = fit_logistic(np.vstack([positives, unlabelled]), is_positive, ridge=10)
     for _ in range(3):
         prior = estimate_prior(score.margins(positives), score.margins(unlabelled))
         score = _minimise_risk(positives, unlabelled, prior)
-    return QualityModel(score, prior)
+    return score, prior
 
 
 def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
@@ -124,29 +155,82 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(ratio[np.argmin(ratio + slack / tail)], 0.01, 1))
 
 
-def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> LinearScore:
-    """Adam on `prior * R+(P) + max(0, R-(U) - prior * R-(P))` with the sigmoid loss.
+def risk_terms(
+    coefficients: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray, prior: float
+) -> tuple[tuple[float, np.ndarray], tuple[float, np.ndarray]]:
+    """`prior * R+(P)` and `R-(U) - prior * R-(P)` under the sigmoid loss, each with its gradient.
 
-    The second term estimates the loss on the unseen negatives. Below zero it is overfitted, and
-    the step then raises it instead. The fewer the positives, the stronger the ridge penalty.
+    The second estimates the loss on the unseen negatives.
     """
-    scaling, ridge = Scaling.of(unlabelled), 1 / (len(positives) + 100)
-    positives, unlabelled = scaling.design(positives), scaling.design(unlabelled)
-    coefficients, momentum, squares = np.zeros((3, positives.shape[1]))
 
     def loss_as_negative(design: np.ndarray) -> tuple[float, np.ndarray]:
         chances = sigmoid(design @ coefficients)
         return chances.mean(), (chances * (1 - chances)) @ design / len(design)
 
+    (loss, slope), (mixed_loss, mixed_slope) = map(loss_as_negative, (positives, unlabelled))
+    on_negatives = mixed_loss - prior * loss, mixed_slope - prior * slope
+    return (prior * (1 - loss), -prior * slope), on_negatives
+
+
+def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> LinearScore:
+    """Adam on the sum of the `risk_terms`, the second of which may not go below zero.
+
+    There it is overfitted, and the step raises it instead. The fewer the positives, the stronger
+    the ridge penalty.
+    """
+    scaling, ridge = Scaling.of(unlabelled), 1 / (len(positives) + 100)
+    designs = scaling.design(positives), scaling.design(unlabelled)
+    coefficients, momentum, squares = np.zeros((3, positives.shape[1] + 1))
     for step in range(1, STEPS + 1):
-        positive_loss, positive_slope = loss_as_negative(positives)
-        mixed_loss, mixed_slope = loss_as_negative(unlabelled)
-        negative_slope = mixed_slope - prior * positive_slope
-        if mixed_loss >= prior * positive_loss:
-            slope = negative_slope - prior * positive_slope + ridge * coefficients
-        else:
-            slope = -negative_slope
+        (_, positive_slope), (loss, slope) = risk_terms(coefficients, *designs, prior)
+        slope = slope + positive_slope + ridge * coefficients if loss >= 0 else -slope
         momentum += 0.1 * (slope - momentum)
         squares += max(0.01, 1 / step) * (slope**2 - squares)
         coefficients -= STEP_SIZE * (1 - step / STEPS) * momentum / (np.sqrt(squares) + 1e-9)
     return scaling.score(coefficients)
+
+
+def _slots(data: Ragged, spoken: Ragged) -> tuple[Ragged, Ragged]:
+    """The slots of the texts' words, and of their runs of three bytes."""
+    trigrams = (data.values.astype(np.uint32) << 8 | data.shifted(1, 0)) << 8 | data.shifted(2, 0)
+    return (
+        Ragged((spoken.values >> (64 - SLOT_BITS)).view(np.int64), spoken.offsets),
+        Ragged(trigrams * np.uint32(0x9E3779B1) >> (32 - SLOT_BITS), data.offsets),
+    )
+
+
+def _count_sightings(batches: Batches) -> np.ndarray:
+    counts = np.zeros((2, 1 << SLOT_BITS), np.float32)
+    for data in (utf8(batch["text"]) for batch in batches):
+        for seen, slots in zip(counts, _slots(data, words(data))):
+            np.add.at(seen, distinct(slots).values, np.float32(1))
+    return counts.ravel()
+
+
+def _measured(examples: DataFrame, sightings: np.ndarray) -> DataFrame:
+    """The `features` of each example, and those of some unlabelled ones again when `garbled`."""
+    picked = F.col("unlabelled") & (F.pmod(F.hash("doc_id"), F.lit(GARBLED_ONE_IN)) == 0)
+    versions = F.explode(F.when(picked, F.lit([False, True])).otherwise(F.lit([False])))
+    roles = {role: F.col(role) & ~F.col("garbled") for role in ("trusted", "unlabelled")}
+    examples = examples.withColumn("garbled", versions).withColumns(roles)
+
+    def measure(batches: Batches) -> Batches:
+        for batch in batches:
+            trusted, garbled = (np.asarray(batch[role]) for role in ("trusted", "garbled"))
+            for kind in filter(np.any, (trusted, garbled, ~trusted & ~garbled)):
+                rows = batch.filter(kind)
+                data = _garbled(utf8(rows["text"])) if kind is garbled else utf8(rows["text"])
+                features = text_features(data, words(data), sightings, counted=kind is trusted)
+                yield rows.drop_columns("text").append_column("features", to_lists(features))
+
+    keys = examples.drop("text").schema
+    measured = map_texts(examples, measure, f"{keys.toDDL()}, features array<double>")
+    return measured.groupBy(keys.names).agg(F.min("features").alias("features"))
+
+
+def _garbled(data: Ragged) -> Ragged:
+    """The texts with a random letter of the same case in place of each ASCII letter."""
+    draws = scramble((items_left(data) << 8 | data.values).view(np.uint64)) % 26
+    is_letter = (data.values | 32) - np.uint8(ord("a")) < 26
+    letters = data.values & 32 | draws.astype(np.uint8) + ord("A")
+    return Ragged(np.where(is_letter, letters, data.values), data.offsets)

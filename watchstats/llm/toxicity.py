@@ -24,7 +24,7 @@ from watchstats.llm.frames import sample
 from watchstats.llm.linear import LinearScore, fit_logistic
 from watchstats.llm.tasks import Batches, from_texts, map_texts, to_lists, to_matrix
 from watchstats.llm.text import Ragged, scramble, tokens
-from watchstats.plans.staging import stage
+from watchstats.plans.staging import stage, stage_counted
 
 # One pair of models reads whole words. A second reads their first five bytes, so that an unseen
 # form of a known insult still counts.
@@ -77,20 +77,23 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000, max_entries: int = 500_000
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000, max_bytes: int = 64 << 20
 ) -> ToxicityModel:
     """Fit the models to `labels`, which has `doc_id` and `toxic` (1 or 0; null is ignored).
 
-    At most `max_labelled` labelled documents are sampled, and equal texts count once. Spark counts
-    their n-grams; the `max_entries` commonest words and bigrams make up the model. The score is
-    calibrated on ratios from models that did not see the text. Without examples of both classes,
-    every text gets the same score.
+    At most `max_labelled` labelled documents are sampled, whole, and fewer if they would exceed
+    about `max_bytes`. Equal texts count once. The models hold every word of the sample and every
+    bigram that outlasts its discount. The score is calibrated on ratios from models that did not
+    see the text. Without examples of both classes, every text gets the same score.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     drawn = F.broadcast(sample(known, max_labelled))
     examples = docs.select("doc_id", "text").join(drawn, "doc_id").drop("doc_id").distinct()
-    examples = stage(examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS))))
-    *without_fold, complete = _fit_pairs(examples, max_entries)
+    examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
+    examples, size = stage_counted(examples, "sum(octet_length(text))")
+    if size > max_bytes:
+        examples = stage(examples.filter(F.crc32("text") / 2**32 < max_bytes / size))
+    *without_fold, complete = _fit_pairs(examples)
 
     def held_out_ratios(batches: Batches) -> Batches:
         for batch in batches:
@@ -107,8 +110,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that the whole text is toxic, without a shuffle.
 
-    Each row is scored on its own, repeats too. A null or empty text gets the score of one in which
-    nothing stands out.
+    Each row is scored on its own, repeats too, so an empty table gives an empty one. A null or
+    empty text gets the score of one in which nothing stands out. A column `score` is replaced.
     """
 
     def score(texts: pa.Array) -> pa.Array:
@@ -142,16 +145,16 @@ def _bigrams(batches: Batches) -> Batches:
             )
 
 
-def _fit_pairs(examples: DataFrame, max_entries: int) -> list[tuple[ModelPair, ...]]:
+def _fit_pairs(examples: DataFrame) -> list[tuple[ModelPair, ...]]:
     """The models that leave out each fold, then those of all folds, from one count."""
     sightings = map_texts(examples, _bigrams, "view long, context long, word long, cell long")
     cells = [F.count_if(F.col("cell") == cell).alias(f"in_{cell}") for cell in range(2 * FOLDS)]
     counted = stage(sightings.groupBy("view", "context", "word").agg(*cells))
     views = (counted.filter(F.col("view") == view) for view in range(len(STEMS)))
-    return list(zip(*(_fit_view(bigrams, max_entries) for bigrams in views)))
+    return list(zip(*map(_fit_view, views)))
 
 
-def _fit_view(counted: DataFrame, max_entries: int) -> list[ModelPair]:
+def _fit_view(counted: DataFrame) -> list[ModelPair]:
     """Collect the words, and of the bigrams just those with a count above some discount."""
     fits = range(FOLDS + 1)
     counts = {
@@ -163,12 +166,8 @@ def _fit_view(counted: DataFrame, max_entries: int) -> list[ModelPair]:
     def each(measure: Callable[[Column], Column], name: str) -> Column:
         return F.array(*map(measure, counts.values())).cast("array<int>").alias(name)
 
-    def commonest(rows: DataFrame, *keys: str) -> DataFrame:
-        overall = F.element_at("counts", -1) + F.element_at("counts", -2)
-        return rows.orderBy(overall.desc(), *keys).limit(max_entries)
-
     continuations = each(lambda count: F.count_if(count > 0), "counts")
-    words = commonest(counted.groupBy("word").agg(continuations), "word").toArrow()
+    words = counted.groupBy("word").agg(continuations).toArrow().sort_by("word")
     discounts = [_discounts(_numbers(words, "counts", fit), BIGRAM_CHANCE) for fit in fits]
     left_over = (
         count - discounts[fit][0][toxic] - counts[fit, 1 - toxic] * discounts[fit][1][toxic]
@@ -177,7 +176,7 @@ def _fit_view(counted: DataFrame, max_entries: int) -> list[ModelPair]:
     telling = counted.filter(F.greatest(*left_over) > 0)
     telling = telling.select("context", "word", each(lambda count: count, "counts"))
     totals = counted.groupBy("context").agg(each(F.sum, "totals"))
-    bigrams = totals.join(F.broadcast(commonest(telling, "context", "word")), "context").toArrow()
+    bigrams = totals.join(telling, "context").toArrow()
     return [_smooth(words, bigrams, fit) for fit in fits]
 
 
