@@ -2,6 +2,7 @@ import base64
 import os
 import random
 from hashlib import sha256
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -15,8 +16,7 @@ from watchstats.llm import byte_bpe, jobs
 from watchstats.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode_ids, encode_texts
 from watchstats.llm.perfect_hash import MinimalPerfectHash
 
-# Two libraries may follow different editions of Unicode, so unassigned code points are left out.
-TEXTS = st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("aes'tl 1\n\xa0.")
+TEXTS = st.text(st.characters(exclude_categories=["Cs"])) | st.text("aes'tl 1\n\xa0.")
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +40,12 @@ def test_any_text_gets_the_ids_of_tiktoken_and_comes_back(vocabulary, expected_i
     assert vocabulary.decode(ids).to_pylist() == [(text or "").encode() for text in texts]
 
 
+def test_every_code_point_splits_a_text_as_in_tiktoken(vocabulary, expected_ids):
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f"a{character}'s" for character in run) for run in batched(characters, 64)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_a_full_memo_changes_no_id(vocabulary, expected_ids, monkeypatch):
     monkeypatch.setattr(byte_bpe, "MEMO_ENTRIES", 2)
     texts = ["zqxa zqxb zqxc zqxd", "zqxa zqxd"]

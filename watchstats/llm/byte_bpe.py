@@ -27,16 +27,28 @@ from watchstats.llm.text import Ragged, utf8
 
 # The pre-tokens of the published byte-level vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The letters and digits that Unicode has gained since its edition 16.0, which tiktoken follows.
+NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
 # A task remembers the ids of this many merged pre-tokens, of up to this many bytes each.
 MEMO_ENTRIES, MEMO_LENGTH = 340_000, 32
 
+_NEWER = "[" + regex.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), NEWER_CODE_POINTS) + "]"
+
 
 class Vocabulary:
     """Tokens in order of rank, which is also their id. They must include every single byte."""
 
     def __init__(self, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN):
         self._ranks = {token: rank for rank, token in enumerate(tokens)}
-        self._pattern = regex.compile(pattern)
+        # The pattern as given, and a slower form to which newer characters are unassigned.
+        pinned = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{_NEWER}]", pattern)
+        self._patterns = regex.compile(pattern), regex.compile(pinned, regex.VERSION1)
         self._tokens = pa.array(tokens, pa.large_binary())
         self._hash = MinimalPerfectHash(self._tokens)
         self._id_in_slot = np.argsort(self._hash.slots(self._tokens)).astype(np.int32)
@@ -56,7 +68,12 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Each different pre-token of the batch is resolved once."""
-        split = [self._pattern.findall(text or "", concurrent=False) for text in texts.to_pylist()]
+        texts = texts.fill_null("")
+        has_newer = pc.match_substring_regex(texts, _NEWER).to_pylist()
+        split = [
+            self._patterns[newer].findall(text, concurrent=False)
+            for text, newer in zip(texts.to_pylist(), has_newer)
+        ]
         pieces = pa.array(split, pa.list_(pa.large_binary()))
         numbered = pieces.values.dictionary_encode()
         ids = self._resolve(numbered.dictionary).take(numbered.indices)
@@ -121,7 +138,9 @@ class Vocabulary:
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids` for each whole `text`, row by row. A null text has none.
 
-    There are no special tokens: their spelling in a text is ordinary text.
+    There are no special tokens: their spelling in a text is ordinary text. Of merges with equal
+    rank the leftmost goes first. Every row is returned, repeats too, so an empty table gives an
+    empty one. A column `token_ids` is replaced.
     """
     ids = from_texts(docs, vocabulary.encode, "array<int>", once=True)
     return docs.withColumn("token_ids", ids)
