@@ -1,3 +1,4 @@
+import math
 from collections import Counter, defaultdict
 from itertools import cycle
 
@@ -66,6 +67,29 @@ def test_the_excess_of_small_sources_is_reshared_whatever_the_partitioning(spark
     assert rows_of(plan_mix(docs.repartition(7), (1, 2, 3))) == in_order(planned)
 
 
+def test_the_drawn_documents_are_those_of_a_plain_sort_by_key(spark):
+    rows = [(id, "word " * (1 + id % 23), "abc"[id % 7 % 3]) for id in range(600)]
+    docs, sizes, by_source = documents(spark, rows), Counter(), defaultdict(list)
+    for id, text, source, draw in docs.selectExpr("*", "xxhash64(0, doc_id, text)").collect():
+        key = -math.log((draw % 2**64 // 2**11 + 1) / 2**53) / (1 + id % 5)
+        by_source[source].append((key, id, len(text.split())))
+        sizes[source] += len(text.split())
+    expected = []
+    for source, target in targets_by_hand(sizes).items():
+        epochs, left = divmod(target, sizes[source])
+        for _, id, size in sorted(by_source[source]):
+            expected.append((id, epochs + (size / 2 < left)))
+            left -= size
+    planned = plan_mix(docs, (1, 2, 3), quality=F.expr("1 + doc_id % 5"))
+    assert rows_of(planned, "doc_id", "copies") == sorted(expected)
+
+
+@pytest.mark.parametrize(("budget", "taken"), [(0.4, 0), (0.6, 10)])
+def test_documents_whose_keys_tie_are_drawn_together(spark, budget, taken):
+    docs = documents(spark, [(id, "word", "only") for id in range(10)])
+    assert mix_sources(docs, {"only": 1}, budget, quality=F.lit(math.inf)).count() == taken
+
+
 def test_the_chance_of_a_document_grows_with_its_quality(spark):
     docs = documents(spark, [(id, "one two", "only") for id in range(20_000)])
     quality = F.expr("if(doc_id % 2 = 0, 4, 1)")

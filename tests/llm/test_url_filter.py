@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from tests.llm.corpus import runs_no_python, with_clashing_columns
 from tests.support import in_order, rows_of
 from watchstats.llm import jobs
-from watchstats.llm.url_filter import UrlModel, filter_urls, train_url_model
+from watchstats.llm.url_filter import Rule, UrlModel, filter_urls, train_url_model
 
 # Each URL with its host, its path, the rule that fits and that rule's verdict.
 CASES = [
@@ -40,6 +41,37 @@ def test_the_longest_fitting_rule_decides_and_else_the_model(spark, bias, fallba
     assert rows_of(judged, "url", "host", "path", "rule", "verdict", "doc") == in_order(expected)
 
 
+def test_of_equally_long_rules_the_first_decides(spark):
+    pages = spark.createDataFrame([("http://ab.org/en/",)], "url string")
+    rules = [Rule("block", "ab.org"), Rule("allow", "org", "/en/")]
+    for order in (rules, rules[::-1]):
+        assert filter_urls(pages, UrlModel([0.0], 0), order).first().verdict == order[0].verdict
+
+
+def test_scores_follow_from_plainly_listed_grams_and_minimise_the_logistic_loss(spark):
+    rng, slots, ridge = random.Random(2), 512, 0.05
+    sites = [["".join(rng.choices("abcÉ", k=rng.randint(0, 6))) for _ in "hp"] for _ in range(80)]
+    rows = [(n, f"x://{host}/{path}", "ab" in host) for n, (host, path) in enumerate(sites)]
+    grams = [
+        (n, part, marked[start : start + length])
+        for n, (host, path) in enumerate(sites)
+        for part, marked in (("host", f"^{host.lower()}$"), ("path", f"^/{path.lower()}$"))
+        for length in (3, 4, 5)
+        for start in range(len(marked) - length + 1)
+    ]
+    features, listed = np.zeros((80, slots)), spark.createDataFrame(grams, ["n", "part", "gram"])
+    for n, slot in listed.selectExpr("n", f"pmod(hash(hash(part, gram)), {slots})").collect():
+        features[n, slot] = 1
+    labelled = spark.createDataFrame(rows, "n int, url string, blocked boolean")
+    model = train_url_model(labelled, slots=slots, ridge=ridge)
+    chances = 1 / (1 + np.exp(-features @ model.weights - model.bias))
+    scores = [score for _, score in rows_of(filter_urls(labelled, model), "n", "block_score")]
+    assert scores == pytest.approx(chances)
+    blocked = np.array([row[2] for row in rows])
+    slope = (chances - blocked) @ features / 80 + ridge * np.array(model.weights)
+    assert np.linalg.norm(slope) < 0.05 * np.linalg.norm((0.5 - blocked) @ features / 80)
+
+
 def test_the_model_generalises_from_hosts_and_paths_to_unseen_sites(spark):
     rng = random.Random(1)
 

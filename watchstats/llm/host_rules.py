@@ -30,8 +30,9 @@ def apply_host_rules(
     """Keep the documents that pass the rules and whose host's documents mostly do.
 
     Returns `doc_id`, the `MEASURES`, `base_failed` (the SQL condition `fails` over them), `kept`,
-    `host`, `host_failure_rate` and `host_rejected`. There is one row per input row, and repeats
-    count. A null text has no words, and all null hosts are one host.
+    `host`, `host_failure_rate` and `host_rejected`. There is one row per input row, none for an
+    empty table, and repeats count. A null text has no words, and all null hosts are one host. A
+    host right at `max_failure_rate` stays. Other columns are ignored, whatever their names.
     """
     measures = from_texts(docs, measure_texts, ", ".join(f"{name} long" for name in MEASURES))
     measured = stage(

@@ -40,7 +40,9 @@ def plan_mix(
     Documents are taken whole, so a source misses its target by half a document at most.
 
     `quality` is a positive column, by default `symbol_quality()`; null counts as the lowest. A row
-    without words is never taken. Rows with the same id and text all count and are drawn together.
+    without words is never taken. Rows with the same id and text all count and are drawn together,
+    as are any of one source whose keys tie. An empty table gives an empty one, and columns with the
+    names of the added ones are replaced.
     """
     chosen = _choose(docs, weights, budget, max_epochs, quality, seed)
     return unpack(chosen, "size", "source_size", "target", "taken", "copies")

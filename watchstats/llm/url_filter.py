@@ -44,7 +44,8 @@ def filter_urls(pages: DataFrame, model: UrlModel, rules: Iterable[Rule] = ()) -
 
     Of the rules that fit, the longest decides, and of equally long ones the first. Without one,
     `rule` is null and a score above 0.5 blocks. A URL that is null or lacks `://` has an empty
-    host and path. Each row is judged on its own, repeats too.
+    host and path. Each row is judged on its own, repeats too, so an empty table gives an empty one.
+    Columns with the names of the added ones are replaced.
     """
     host, path = F.col("host"), F.col("path")
     fitting = (
