@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -6,6 +7,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, runs_no_python, with_c
 from tests.support import assert_matches_sql, in_order, rows_of
 from watchstats.llm import jobs, jobs_sql
 from watchstats.llm.line_dedup import remove_boilerplate, widespread_lines
+from watchstats.plans.staging import stage
 
 
 def test_job_matches_its_statement_with_built_in_functions_alone(spark, medium):
@@ -32,65 +34,53 @@ def test_a_line_goes_by_its_sites_and_not_by_its_repeats(spark):
     ]
 
 
-@pytest.mark.concurrent
-@pytest.mark.parametrize("spare_copies", [False, True])
-def test_near_copies_of_an_article_can_be_spared(spark, spare_copies):
-    article = "A paragraph that every site carries. " * 20
-    rows = [(1, f"{article}\nEdited at {site}\nFooter", site) for site in "abc"]
-    rows += [(2, f"Page of {site}\nFooter", site) for site in "abc"]
-    cleaned = remove_boilerplate(documents(spark, rows), min_sites=3, spare_copies=spare_copies)
-    lost = "" if spare_copies else f"{article}\n"
-    expected = [(text.removeprefix(lost).removesuffix("\nFooter"),) for _, text, _ in rows]
-    assert rows_of(cleaned, "text") == sorted(expected)
-
-
-def passage_on_unrelated_pages(rng):
-    passage = prose(rng, 200)[:600]
-    pages = [prose(rng, 60) for _ in range(12)]
-    return [(f"{page}\n{passage}", page) for page in pages]
-
-
-def footer_on_different_copied_articles(rng):
-    articles = [prose(rng, 150) for _ in range(8)]
-    return [(f"{article}\nFooter", article) for article in articles for _ in range(12)]
-
+def cleaned_by_hand(rows, min_sites, spare_first):
+    def bare_lines(text):
+        return frozenset(line.strip(" \t\x0b\x0c\r") for line in text.split("\n")) - {""}
 
-def pages_alike_only_by_their_licence(rng):
-    licence, passage = prose(rng, 1000), prose(rng, 100)
-    short, long = ([prose(rng, length) for _ in range(12)] for length in (60, 400))
-    alike = [(f"{page}\n{passage}\n{licence}", page) for page in short]
-    return alike + [(f"{page}\n{licence}", page) for page in long]
+    sites = Counter(line for line, _ in {(x, site) for _, t, site in rows for x in bare_lines(t)})
+    boilerplate = {line for line, count in sites.items() if count >= min_sites}
+    for id, text, _ in rows:
+        alike = [other for other, its, _ in rows if bare_lines(its) == bare_lines(text)]
+        if not (spare_first and bare_lines(text) <= boilerplate and id == min(alike)):
+            text = "\n".join(x for x in text.split("\n") if not bare_lines(x) & boilerplate)
+        yield id, text
 
 
-def short_copies(rng):
-    return [(prose(rng, 20),) * 2] * 12
-
-
-def copies_edited_in_different_lines(rng):
-    lines = [prose(rng, 80) for _ in range(4)]
-    edited = ([*lines[: n % 4], f"{lines[n % 4]} {n}", *lines[n % 4 + 1 :]] for n in range(12))
-    return [("\n".join(copy),) * 2 for copy in edited]
+@pytest.mark.concurrent
+@pytest.mark.parametrize("spare_first", [False, True])
+def test_random_pages_match_a_plain_count_of_sites(spark, spare_first):
+    rng = random.Random(3)
+    pages = ([rng.choice(["", " "]) + prose(rng, 1, 150) for _ in range(n % 4)] for n in range(400))
+    rows = [(id, "\n".join(page), rng.choice([*"abcdef", None])) for id, page in enumerate(pages)]
+    cleaned = remove_boilerplate(stage(documents(spark, rows)), "source", 4, spare_first)
+    assert rows_of(cleaned, "doc_id", "text") == list(cleaned_by_hand(rows, 4, spare_first))
+    assert runs_no_python(cleaned)
 
 
 @pytest.mark.concurrent
-@pytest.mark.parametrize(
-    "case",
-    [
-        passage_on_unrelated_pages,
-        footer_on_different_copied_articles,
-        pages_alike_only_by_their_licence,
-        short_copies,
-        copies_edited_in_different_lines,
-    ],
-)
-def test_only_true_near_copies_share_a_vote(spark, case):
+@pytest.mark.parametrize("size", [20, 290, 310, 600])
+def test_one_copy_of_an_article_stays_and_a_shared_passage_goes_at_any_size(spark, size):
     # Texts made up for the test, each with what should be left of it, dealt over 12 sources.
-    texts, expected = zip(*case(random.Random(1)))
+    rng = random.Random(1)
+    passage, paragraph = (prose(rng, 200)[:size] for _ in range(2))
+    pages, article = [prose(rng, 60) for _ in range(12)], f"{prose(rng, 80)}\n{paragraph}"
+    cases = [(f"{page}\n{passage}", page) for page in pages]
+    cases += [(article, article), *[(article, ""), (f" {article}\n", "")] * 6]
+    texts, expected = zip(*cases)
     docs = documents(spark, [(id, text, f"site {id % 12}") for id, text in enumerate(texts)])
-    cleaned = remove_boilerplate(docs, spare_copies=True)
+    cleaned = remove_boilerplate(docs, spare_first=True)
     assert rows_of(cleaned, "doc_id", "text") == list(enumerate(expected))
 
 
+def test_repeats_of_the_first_copy_stay_and_a_null_id_comes_last(spark):
+    rows = [(None, "Story", "a"), (5, "Story", "b"), (5, "Story", "b"), (6, "Story", "c")]
+    rows += [(None, "Other", "a"), (None, "Other", "b")]
+    docs = with_clashing_columns(documents(spark, rows))
+    cleaned = remove_boilerplate(docs, min_sites=2, spare_first=True).filter("text != ''")
+    assert rows_of(cleaned, "doc_id", "text") == [(None, "Other")] * 2 + [(5, "Story")] * 2
+
+
 def test_the_threshold_is_exact_where_a_sketch_is_not(spark):
     spreads = [100, 4000, *range(4980, 5020), 6000, 20_000]
     lines = spark.createDataFrame([(spread,) for spread in spreads], "line long")

@@ -3,7 +3,6 @@
 A HyperLogLog sketch of the sites is kept per line. Sketches merge before the shuffle, so a line on
 every page costs one small sketch per task. Only lines whose estimate is too near the threshold to
 trust are counted exactly. All of it is DataFrame functions, and lines travel as 64-bit hashes.
-Only `spare_copies` runs Python, in the Jaccard join that tells which texts are near copies.
 """
 
 from __future__ import annotations
@@ -12,42 +11,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchstats.llm.frames import pack, unpack
-from watchstats.llm.jaccard_join import jaccard_components
 from watchstats.plans.joins import lookup
-from watchstats.plans.staging import stage, stage_counted, staging_loop
+from watchstats.plans.staging import stage
 
 MIN_SITES = 8
 # A sketch has 2^11 registers. An estimate within six standard errors of the threshold is checked.
 SKETCH_BITS = 11
 DOUBT = 6 * 1.04 / 2 ** (SKETCH_BITS / 2)
-# Near copies are linked by this Jaccard similarity, on shingles of this many words.
-COPY_SIMILARITY, COPY_SHINGLE = 0.8, 5
-# Small edits hide whole lines, so a text with this share and these bytes of widespread lines may
-# still be a near copy. It is compared with the others before it votes.
-COPY_SHARE, COPY_BYTES = 0.25, 300
 
 _BLANKS = " \t\x0b\x0c\r"
 _TEXT_KEYS = ["text_hash", "text_check"]
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, spare_copies: bool = False
+    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, spare_first: bool = False
 ) -> DataFrame:
     """Take out of `text` every line that occurs on at least `min_sites` different sites.
 
-    Adds `n_lines`, counted before the removal, and `n_removed`. Lines end at a line feed and
-    compare without the white space around them. Blank lines and repeats within one site stay. All
-    null sites are one site, and a null text stays null. Every row is returned, repeats too.
+    Adds `n_lines`, counted before the removal, and `n_removed`, in place of any columns of those
+    names. Lines end at a line feed and compare without the white space around them. Blank lines
+    and repeats within one site stay. All null sites are one site, and a null text stays null. Every
+    row is returned, repeats too, so an empty table gives an empty one.
 
-    An article that many sites carry would lose every line in every copy. With `spare_copies`, a
-    line also needs `min_sites` votes: a group of near copies on several sites casts one, and any
-    other text votes as its site. Document-level deduplication can then keep one copy whole.
+    An article that many sites carry loses every line in every copy. With `spare_first`, among the
+    texts that would be emptied and have the same lines, that of the least `doc_id` stays whole. So
+    do its repeats under that id, and a null id comes last.
     """
-    lines = stage(_lines(docs, site))
-    hits = lookup(lines, widespread_lines(lines, min_sites), "line", "left_semi")
-    if spare_copies:
-        hits = _beyond_copies(docs, stage(hits), min_sites)
-    return _without(docs, hits)
+    lines = stage(_lines(docs, site, ["doc_id"] if spare_first else []))
+    widespread = widespread_lines(lines, min_sites)
+    if spare_first:
+        removals = _removals_with_first_ids(lines, widespread)
+        return _without(docs, removals, F.expr("is_first AND doc.doc_id <=> first_id"))
+    hits = lookup(lines, widespread, "line", "left_semi")
+    removals = hits.groupBy(*_TEXT_KEYS).agg(F.collect_set("place").alias("removed"))
+    return _without(docs, removals, F.lit(False))
 
 
 def widespread_lines(sightings: DataFrame, min_sites: int) -> DataFrame:
@@ -65,13 +62,29 @@ def widespread_lines(sightings: DataFrame, min_sites: int) -> DataFrame:
     return likely.filter(sure).union(confirmed).select("line")
 
 
-def _without(docs: DataFrame, hits: DataFrame) -> DataFrame:
-    """The documents less the lines at the places in `hits`, with `n_lines` and `n_removed`."""
-    removals = hits.groupBy(*_TEXT_KEYS).agg(F.collect_set("place").alias("removed"))
+def _removals_with_first_ids(lines: DataFrame, widespread: DataFrame) -> DataFrame:
+    """Per text with boilerplate: the places `removed`, its `first_id`, and if it `is_first`."""
+    judged = lookup(lines, widespread.withColumn("hit", F.lit(True)), "line", "left")
+    texts = judged.groupBy(*_TEXT_KEYS).agg(
+        F.expr("collect_set(if(hit, place, NULL)) AS removed"),
+        F.expr("count(hit) = count(1) AS emptied"),
+        F.expr("xxhash64(sort_array(collect_set(if(hit, line, NULL)))) AS article"),
+        F.expr("min(doc_id) AS first_id"),
+    )
+    texts = stage(texts.filter("size(removed) > 0"))
+    first = F.expr("min(struct(first_id IS NULL, first_id, text_hash)).text_hash AS text_hash")
+    firsts = texts.filter("emptied").groupBy("article").agg(first)
+    marked = lookup(texts, firsts.selectExpr("text_hash", "true AS is_first"), "text_hash", "left")
+    return marked.drop("emptied", "article")
+
+
+def _without(docs: DataFrame, removals: DataFrame, spared: Column) -> DataFrame:
+    """The documents less the lines at their text's places `removed`, unless they are `spared`."""
     remaining = F.expr("array_except(sequence(0, size(lines) - 1), removed)")
     rebuilt = F.array_join(F.transform(remaining, lambda place: F.col("lines")[place]), "\n")
     cleaned = (
         lookup(pack(docs, **_text_keys()), removals, _TEXT_KEYS, "left")
+        .withColumn("removed", F.when(spared, None).otherwise(F.col("removed")))
         .withColumn("lines", F.split("doc.text", "\n"))
         .withColumns(
             {
@@ -84,69 +97,18 @@ def _without(docs: DataFrame, hits: DataFrame) -> DataFrame:
     return unpack(cleaned, "text", "n_lines", "n_removed")
 
 
-def _beyond_copies(docs: DataFrame, hits: DataFrame, min_sites: int) -> DataFrame:
-    """The hits of the lines that have enough votes when near copies vote together.
-
-    Texts are compared as they would be returned, without the boilerplate found so far. Losing a
-    line can break a group up, so the vote is repeated until no text with a spared line changes.
-    """
-    votes = lookup(hits, _possible_copies(hits), _TEXT_KEYS, "left_anti")
-    plain = widespread_lines(votes, min_sites)
-    spared, unsettled = stage_counted(lookup(hits, plain, "line", "left_anti"))
-    while unsettled:
-        with staging_loop() as keep_only_latest:
-            votes = _votes(spared, _texts_with(spared, docs, hits))
-            found, count = stage_counted(widespread_lines(votes, min_sites))
-            keep_only_latest()
-        if not count:
-            break
-        changed = lookup(spared, found, "line", "left_semi").select(_TEXT_KEYS).distinct()
-        spared = stage(lookup(spared, found, "line", "left_anti"))
-        unsettled = not lookup(spared, changed, _TEXT_KEYS, "left_semi").isEmpty()
-    return _other_lines(hits, spared)
-
-
-def _possible_copies(hits: DataFrame) -> DataFrame:
-    covered = hits.drop("site").distinct().groupBy(*_TEXT_KEYS, "text_bytes").sum("bytes")
-    size = F.col("text_bytes")
-    enough = F.least(COPY_SIMILARITY * size, F.greatest(COPY_SHARE * size, F.lit(COPY_BYTES)))
-    return covered.filter(F.col("sum(bytes)") >= enough).select(_TEXT_KEYS)
-
-
-def _texts_with(spared: DataFrame, docs: DataFrame, hits: DataFrame) -> DataFrame:
-    """The texts that have a spared line, less their other hits. `doc_id` is their `text_hash`."""
-    keys = stage(spared.select(_TEXT_KEYS).distinct())
-    texts = lookup(docs.select("text").withColumns(_text_keys()), keys, _TEXT_KEYS, "left_semi")
-    gone = _other_lines(lookup(hits, keys, _TEXT_KEYS, "left_semi"), spared)
-    return stage(_without(texts, gone).selectExpr("text_hash AS doc_id", "text"))
-
-
-def _votes(hits: DataFrame, texts: DataFrame) -> DataFrame:
-    """`line` and `site` of each hit. Near copies on several sites are one site of their own."""
-    groups = jaccard_components(texts, COPY_SHINGLE, COPY_SIMILARITY)
-    groups = groups.selectExpr("doc_id AS text_hash", "component_id AS group").distinct()
-    grouped = stage(lookup(hits, groups, "text_hash").select("line", "site", "group"))
-    voter = F.expr("if(min(site) = max(site), min(site), group) AS voter")
-    voters = grouped.groupBy("group").agg(voter)
-    return lookup(grouped, voters, "group").selectExpr("line", "voter AS site")
-
-
-def _other_lines(hits: DataFrame, spared: DataFrame) -> DataFrame:
-    return lookup(hits, spared.select("line").distinct(), "line", "left_anti")
-
-
 def _text_keys() -> dict[str, Column]:
     """96 bits that stand for a text. Equal texts lose the same lines, whatever their ids."""
     return dict(zip(_TEXT_KEYS, (F.xxhash64("text"), F.hash("text"))))
 
 
-def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """The hash, place, size and site of every line that is not blank."""
-    of_text = {"site": F.xxhash64(site), "text_bytes": F.octet_length("text"), **_text_keys()}
+def _lines(docs: DataFrame, site: str, carried: list[str]) -> DataFrame:
+    """The hash, place and site of every line that is not blank, with the `carried` columns."""
+    of_text = {"site": F.xxhash64(site), **_text_keys(), **{name: F.col(name) for name in carried}}
     return (
-        pack(docs.select("text", site), **of_text)
-        .select(*of_text, F.posexplode(F.split("doc.text", "\n")).alias("place", "line"))
+        docs.select("text", *(column.alias(name) for name, column in of_text.items()))
+        .select(*of_text, F.posexplode(F.split("text", "\n")).alias("place", "line"))
         .withColumn("line", F.btrim("line", F.lit(_BLANKS)))
         .filter("line != ''")
-        .withColumns({"line": F.xxhash64("line"), "bytes": F.octet_length("line")})
+        .withColumn("line", F.xxhash64("line"))
     )
