@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from watchstats.llm import jobs
 from watchstats.llm.byte_bpe import Vocabulary, encode_and_decode
 from watchstats.llm.jaccard_join import drop_near_duplicates
-from watchstats.llm.line_dedup import COPY_SHINGLE, COPY_SIMILARITY, remove_boilerplate
+from watchstats.llm.line_dedup import remove_boilerplate
 from watchstats.llm.mixing import WORD, mix_sources
 from watchstats.llm.quality_classifier import score_quality, train_quality
 from watchstats.plans.staging import stage, staging_loop
@@ -33,15 +33,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources have, and drop the documents left without a word.
 
-    Widely copied articles are spared, so that the next stage can keep one whole copy of each.
+    Of an article that many sources carry whole, the copy with the least id is spared.
     """
-    cleaned = remove_boilerplate(docs, spare_copies=True).filter(F.col("text").rlike(WORD))
+    cleaned = remove_boilerplate(docs, spare_first=True).filter(F.col("text").rlike(WORD))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by a similarity of 0.8 on five-word shingles."""
-    return drop_near_duplicates(docs.select(COLUMNS), n=COPY_SHINGLE, threshold=COPY_SIMILARITY)
+    return drop_near_duplicates(docs.select(COLUMNS), n=5, threshold=0.8)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
