@@ -67,3 +67,21 @@ def assert_matches_sql(result, folder, sql):
 def plan_of(result):
     """The physical plan as text. After an action on `result` it is the plan that really ran."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(result, table):
+    """How many rows the last action on `result` took from the files of a table."""
+
+    def scanned(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            paths = node.relation().location().rootPaths().mkString(" ")
+            own = f"/{table}/" in paths or f"/{table}.parquet" in paths
+            return node.metrics().apply("numOutputRows").value() if own else 0
+        if kind == "AdaptiveSparkPlanExec":
+            return scanned(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return scanned(node.plan())
+        return sum(scanned(node.children().apply(n)) for n in range(node.children().size()))
+
+    return scanned(result._jdf.queryExecution().executedPlan())

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from watchstats.jobs import output_folder
 from watchstats.operators import reports, table_functions
@@ -14,7 +12,7 @@ from watchstats.plans.concurrency import map_together
 from watchstats.plans.joins import union_all
 from watchstats.plans.staging import stage
 from watchstats.schema import MOVIE_TOTALS
-from watchstats.sources.files import Location
+from watchstats.sources.files import Location, publish
 from watchstats.sources.store import open_database
 
 
@@ -124,18 +122,18 @@ def publish_reports(spark: SparkSession, source: str, output: str | None = None)
         return spark.read.schema(edition[name].schema).parquet(f"{output}/{name}")
 
     def confirm(name: str) -> None:
-        old, new = published(name), edition[name]
-        if not old.exceptAll(new).union(new.exceptAll(old)).isEmpty():
+        if _checksum(published(name)) != _checksum(edition[name]):
             raise FileExistsError(f"{output}/{name} holds another edition")
 
-    def write(name: str) -> None:
-        draft = f"{output}/_draft-{uuid.uuid4().hex}"
-        edition[name].write.parquet(draft)
-        Location(spark, draft).publish_as(Location(spark, f"{output}/{name}"))
-
     map_together(spark, confirm, present)
-    map_together(spark, write, [name for name in edition if name not in present])
+    missing = [name for name in edition if name not in present]
+    map_together(spark, lambda name: publish(edition[name], output, name), missing)
     return union_all(
         published(name).selectExpr(f"'{name}' AS report", "count(1) AS row_count")
         for name in edition
     )
+
+
+def _checksum(rows: DataFrame) -> Row:
+    """What equal bags of rows have in common, in any order, without shuffling them."""
+    return rows.selectExpr("count(1)", "sum(xxhash64(to_json(struct(*)))::decimal(20))").first()

@@ -82,9 +82,15 @@ class StagedSteps:
 
 def stage_counted(rows: DataFrame, measure: str = "count(1)") -> tuple[DataFrame, int]:
     """Stage `rows`, and take their count or another whole-number aggregate in the same pass."""
+    staged, observed = stage_observed(rows, measure=f"coalesce({measure}, 0)")
+    return staged, observed["measure"]
+
+
+def stage_observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Stage `rows`, and take some SQL aggregates of them, by name, in the same pass."""
     observation = Observation()
-    staged = stage(rows.observe(observation, F.expr(f"coalesce({measure}, 0) AS measure")))
-    return staged, observation.get["measure"]
+    columns = (F.expr(sql).alias(name) for name, sql in aggregates.items())
+    return stage(rows.observe(observation, *columns)), observation.get
 
 
 @contextmanager

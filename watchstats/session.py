@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -21,8 +23,14 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The default size of the batches that go to Python suits short rows, not texts and vectors.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+# By session and setting, the number of running blocks that rely on its default.
+_holders: Counter = Counter()
+_holders_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,12 +44,22 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, while the block runs, those of `settings` that the session has not chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply, while the block runs, those of `settings` that the session has not chosen itself.
+
+    Blocks may overlap in different threads. The last one to end takes a setting back.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _holders_lock:
+        held = [k for k in settings if _holders[session, k] or spark.conf.get(k, None) is None]
+        for key in held:
+            spark.conf.set(key, settings[key])
+            _holders[session, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[session, key] -= 1
+                if not _holders[session, key]:
+                    del _holders[session, key]
+                    spark.conf.unset(key)

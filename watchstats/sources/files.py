@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -65,3 +65,10 @@ class Location:
     def remove_at_exit(self) -> None:
         """Like `remove`, but when the application ends."""
         self._fs.deleteOnExit(self._path)
+
+
+def publish(rows: DataFrame, folder: str, name: str) -> None:
+    """Write the new Parquet folder `<folder>/<name>`, which appears only once it is complete."""
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    rows.write.parquet(draft)
+    Location(rows.sparkSession, draft).publish_as(Location(rows.sparkSession, f"{folder}/{name}"))
