@@ -44,6 +44,14 @@ def test_co_watching_is_exact_however_the_work_is_split(spark, lopsided, tuning)
     assert_matches_sql(partners, lopsided, analytics_sql.CO_WATCHED_MOVIES)
 
 
+def test_a_wide_catalog_of_sparse_tiles_is_exact_with_a_few_full_ones_among_them(spark, tmp_path):
+    rng = random.Random(6)
+    baskets = [rng.sample(range(6000), size) for size in [2, 3, 4] * 1500 + [300, 300]]
+    export = export_of_baskets(tmp_path, baskets + [[7, *basket] for basket in baskets[:1200]])
+    partners = co_watched_movies(open_database(spark, export), tile_shape=(100, 400))
+    assert_matches_sql(partners, export, analytics_sql.CO_WATCHED_MOVIES)
+
+
 def assert_finds_similar_audiences(spark, folder):
     found = [tuple(row) for row in analytics.approx_similar_audiences(spark, folder).collect()]
     _, exact = run_sql(folder, analytics_sql.EXACT_SIMILAR_AUDIENCES)

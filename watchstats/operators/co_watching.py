@@ -3,7 +3,9 @@
 A self-join on the user would shuffle a row for every two movies that anyone watched. Instead the
 matrix of shared viewers is cut into tiles of fixed size. A user's basket of movies travels once to
 each tile that it adds to, and a task streams through those baskets and returns only the best
-entries. Large baskets are added by matrix multiplication, so heavy users cost little each.
+entries. Sparse tiles are counted by sorting their pairs, many tiles at once, so empty cells cost
+nothing. Only a tile that fills up becomes a matrix, to which large baskets are added by
+multiplication, so heavy users cost little each.
 
 Two kinds of skew get their own exact treatment:
 
@@ -38,6 +40,8 @@ TILE_SHAPE = (256, 16_384)
 _BASKETS_AT_ONCE = 512
 # A basket that fills more than this share of a tile is multiplied rather than paired up.
 _DENSE_SHARE = 1 / 512
+# A tile becomes a matrix once it has this many pairs per cell.
+_FULL_SHARE = 1 / 16
 _KEEP_ALL = 2**31 - 1
 _TILE_KEY = ["row_block", "shard", "column_block"]
 
@@ -161,61 +165,93 @@ def _slack(hubs: DataFrame) -> DataFrame:
 
 
 def _count_tiles(batches: Iterable[pa.RecordBatch], n: int, grid: _Grid) -> Iterator:
-    """Add up the baskets of one tile after another, and keep the entries that can be the best."""
+    """Add up the baskets of the tiles in turn, and keep the entries that can be the best."""
     shape = [math.ceil(grid.movies / blocks) for blocks in (grid.row_blocks, grid.column_blocks)]
-    for (row_block, _, column_block), parts in groupby(_parts(batches), lambda part: part[0]):
-        counts, slack = np.zeros(shape, np.int64), np.zeros(shape[0], np.int64)
-        for _, baskets in parts:
-            places, slacks = (field.to_numpy() for field in baskets["rows"].flatten().flatten())
-            slack[places] = slacks
-            _add_baskets(counts, places, baskets)
-        row, column = _best_cells(counts, slack, n)
+    for keys, runs in groupby(_runs(batches, math.prod(shape)), lambda run: run[0].tolist()):
+        tally = _Tally(len(keys), *shape)
+        for _, tiles, baskets in runs:
+            tally.add(tiles, baskets)
+        row, column, shared = tally.best_cells(n)
+        tile, row = np.divmod(row, shape[0])
+        row_block, _, column_block = np.array(keys)[tile].T
         yield pa.record_batch(
             {
                 "movie_id": (row * grid.row_blocks + row_block).astype(np.int32),
                 "other_movie_id": (column * grid.column_blocks + column_block).astype(np.int32),
-                "shared_viewers": counts[row, column],
+                "shared_viewers": shared,
             }
         )
 
 
-def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
-    """Cut sorted batches into short runs of baskets for one tile, each with that tile's key."""
+def _runs(batches: Iterable[pa.RecordBatch], cells: int) -> Iterator[tuple]:
+    """Cut sorted batches into short runs: the keys of some tiles, each basket's tile, the baskets.
+
+    A run is a part of one tile, or else several whole tiles that have only sparse baskets.
+    """
     for batch in batches:
         keys = np.column_stack([batch[name].to_numpy() for name in _TILE_KEY])
         fresh = np.diff(keys, axis=0, prepend=-1).any(1)
-        fresh[::_BASKETS_AT_ONCE] = True
-        starts = np.flatnonzero(fresh).tolist()
+        tiles, breaks = np.cumsum(fresh) - 1, np.arange(0, len(batch), _BASKETS_AT_ONCE)
+        dense = np.flatnonzero(np.multiply(*_sides(batch)) > _DENSE_SHARE * cells)
+        alone = np.isin(tiles, tiles[np.concatenate([breaks, breaks - 1, dense])])
+        starts = np.union1d(breaks, np.flatnonzero(fresh & (alone | np.roll(alone, 1)))).tolist()
+        keys = keys[fresh]
         for start, end in zip(starts, [*starts[1:], len(batch)]):
-            yield keys[start].tolist(), batch[start:end]
-
-
-def _add_baskets(counts: np.ndarray, rows: np.ndarray, baskets: pa.RecordBatch) -> None:
-    """Add one to every cell whose row and column are in the same basket."""
-    columns = baskets["columns"].flatten().to_numpy()
-    heights, widths = (baskets[side].value_lengths().to_numpy() for side in ("rows", "columns"))
-    dense = heights * widths > _DENSE_SHARE * counts.size
-
-    def indicators(places: np.ndarray, lengths: np.ndarray, side: int) -> np.ndarray:
-        matrix = np.zeros((dense.sum(), counts.shape[side]), np.float32)
-        matrix[np.arange(len(matrix)).repeat(lengths[dense]), places[dense.repeat(lengths)]] = 1
-        return matrix
-
-    if dense.any():
-        counts += (indicators(rows, heights, 0).T @ indicators(columns, widths, 1)).astype(np.int64)
-    # Each row of a sparse basket takes a copy of the basket's run of columns.
-    runs = np.where(dense, 0, widths).repeat(heights)
-    shifts = (np.cumsum(widths) - widths).repeat(heights) - (np.cumsum(runs) - runs)
-    paired = columns[np.arange(runs.sum()) + shifts.repeat(runs)]
-    np.add.at(counts.reshape(-1), (rows * np.int64(counts.shape[1])).repeat(runs) + paired, 1)
-
-
-def _best_cells(counts: np.ndarray, slack: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    row, column = np.nonzero(counts)
-    shared = counts[row, column]
-    best_first = np.argsort(row * (shared.max() + 1) - shared, kind="stable")
-    column, shared = column[best_first], shared[best_first]
-    starts = np.searchsorted(row, np.arange(len(counts) + 1))
-    cut = (np.minimum(starts[:-1] + n, starts[1:]) - 1)[row]
-    keep = (np.arange(len(row)) <= cut) | ((slack[row] > 0) & (shared + slack[row] >= shared[cut]))
-    return row[keep], column[keep]
+            own = tiles[start:end]
+            yield keys[own[0] : own[-1] + 1], own - own[0], batch[start:end]
+
+
+def _sides(baskets: pa.RecordBatch) -> list[np.ndarray]:
+    return [baskets[side].value_lengths().to_numpy() for side in ("rows", "columns")]
+
+
+class _Tally:
+    """The counts of some tiles, stacked: a list of cell numbers, or the matrix of a full tile."""
+
+    def __init__(self, tiles: int, height: int, width: int):
+        self.height, self.width = height, width
+        self.slack = np.zeros(tiles * height, np.int64)
+        self.cells, self.matrix = np.empty(0, np.int64), None
+
+    def add(self, tiles: np.ndarray, baskets: pa.RecordBatch) -> None:
+        """Add one to every cell whose row and column are in the same basket."""
+        places, slacks = (field.to_numpy() for field in baskets["rows"].flatten().flatten())
+        columns, (heights, widths) = baskets["columns"].flatten().to_numpy(), _sides(baskets)
+        rows = tiles.repeat(heights) * self.height + places
+        self.slack[rows] = slacks
+        shape = len(self.slack), self.width
+        dense = heights * widths > _DENSE_SHARE * self.height * self.width
+        # Each row of a sparse basket takes a copy of the basket's run of columns.
+        runs = np.where(dense, 0, widths).repeat(heights)
+        shifts = (np.cumsum(widths) - widths).repeat(heights) - (np.cumsum(runs) - runs)
+        paired = columns[np.arange(runs.sum()) + shifts.repeat(runs)]
+        self.cells = np.append(self.cells, (rows * self.width).repeat(runs) + paired)
+        if self.matrix is None:
+            if not dense.any() and len(self.cells) <= _FULL_SHARE * math.prod(shape):
+                return
+            self.matrix = np.zeros(shape, np.int64)
+        np.add.at(self.matrix.reshape(-1), self.cells, 1)
+        self.cells = self.cells[:0]
+
+        def indicators(places: np.ndarray, lengths: np.ndarray, side: int) -> np.ndarray:
+            ones = np.zeros((dense.sum(), shape[side]), np.float32)
+            ones[np.arange(len(ones)).repeat(lengths[dense]), places[dense.repeat(lengths)]] = 1
+            return ones
+
+        if dense.any():
+            product = indicators(rows, heights, 0).T @ indicators(columns, widths, 1)
+            self.matrix += product.astype(np.int64)
+
+    def best_cells(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, column and count of each row's best `n`, and of those within its slack of them."""
+        if self.matrix is None:
+            cells, shared = np.unique(self.cells, return_counts=True)
+        else:
+            shared = self.matrix.take(cells := np.flatnonzero(self.matrix))
+        row, column = np.divmod(cells, self.width)
+        best_first = np.argsort(row * (shared.max() + 1) - shared, kind="stable")
+        column, shared, slack = column[best_first], shared[best_first], self.slack[row]
+        starts = np.flatnonzero(np.diff(row, prepend=-1, append=-1))
+        cut = (np.minimum(starts[:-1] + n, starts[1:]) - 1).repeat(np.diff(starts))
+        keep = (np.arange(len(row)) <= cut) | ((slack > 0) & (shared + slack >= shared[cut]))
+        return row[keep], column[keep], shared[keep]
