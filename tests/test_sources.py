@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.datasets import arrow_table
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, plan_of, rows_of
 from watchstats import Database, commit, open_database
 from watchstats.jobs import loads
 from watchstats.sources import store, tables
 from watchstats.sources.call_files import read_call_files, write_call_files
 from watchstats.sources.tables import SchemaMismatch
+from watchstats.streaming import sinks
 
 
 def pairs(spark, text):
@@ -103,15 +104,17 @@ def test_written_changes_stay_invisible_until_the_commit(spark, tmp_path):
     assert store.read_store(spark, folder, version=1)["a"].count() == 1
 
 
-def test_upserts_replace_by_key_and_are_folded_in_when_they_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_OVERLAY_PARTS", 3)
+def test_upserts_replace_by_key_and_can_be_rewritten_when_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_UPSERTS", 3)
     db = Database(spark).put(a=pairs(spark, "('x', 1), ('y', 1), (NULL, 1)"))
     db = db.upsert("a", pairs(spark, "('x', 2), (NULL, 2)"), ["key"])
     db = db.append("a", pairs(spark, "('z', 3)")).upsert("a", pairs(spark, "('x', 4)"), ["key"])
     commit(db, str(tmp_path))
     db = open_database(spark, str(tmp_path))
     assert rows_of(db["a"]) == [(None, 2), ("x", 4), ("y", 1), ("z", 3)]
-    db = commit(db.upsert("a", pairs(spark, "('z', 5)"), ["key"]), str(tmp_path))
+    assert sinks.without_piled_upserts(db, "a").tables == db.tables
+    db = db.upsert("a", pairs(spark, "('z', 5)"), ["key"])
+    db = commit(sinks.without_piled_upserts(db, "a"), str(tmp_path))
     assert rows_of(db["a"]) == [(None, 2), ("x", 4), ("y", 1), ("z", 5)]
     assert len(db.tables["a"].parts) == 1
 
@@ -123,7 +126,7 @@ def test_tiny_batches_never_rewrite_a_large_table(spark, tmp_path):
     for batch in range(20):
         change = spark.sql(f"SELECT {batch % 7}L AS id, {batch}L AS value")
         db = commit(db.upsert("a", change, ["id"]), str(tmp_path))
-    assert db.tables["a"].parts[0] == base and len(db.tables["a"].overlay) <= 8
+    assert db.tables["a"].parts[0] == base and plan_of(db["a"]).count("FileScan") <= 3
     assert rows_of(db["a"].filter("id < 7")) == sorted((n % 7, n) for n in range(13, 20))
     assert db["a"].count() == 50_000
 

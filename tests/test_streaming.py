@@ -53,10 +53,10 @@ class Inbox:
 
 def forget_last_batch(output):
     """Leave the checkpoint as after a crash between the sink's write and Spark's own record."""
-    (commits,) = output.glob("_streams/*/commits")
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    for name in (f"{last}", f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
+    for commits in output.glob("_streams/*/commits"):
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
 
 
 @pytest.mark.concurrent

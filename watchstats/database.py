@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,10 @@ class Table:
     def dtypes(self) -> list[tuple[str, str]]:
         return [tuple(column.split(" ", 1)) for column in self.schema.split(", ")]
 
+    @property
+    def columns(self) -> list[str]:
+        return [name for name, _ in self.dtypes]
+
     @property
     def overlay(self) -> tuple[Part, ...]:
         """The parts from the first upsert on, which a reader has to merge by key."""
@@ -130,6 +135,14 @@ class Database:
             marks.update(branch.marks.items() - self.marks.items())
         return replace(self, tables=tables, marks=marks)
 
+    def rebased(self, whole: Database, *names: str) -> Database:
+        """Move the changes made to excerpts, each `put` in place of a table, onto the `whole`."""
+        tables = dict(self.tables)
+        for name in names:
+            table = whole.tables[name]
+            tables[name] = Table(table.schema, (*table.parts, *self.tables[name].parts[1:]))
+        return replace(self, tables=tables)
+
     def _add(self, name: str, part: Part) -> Database:
         if name not in self.tables:
             return self.put(**{name: part.rows})
@@ -149,7 +162,20 @@ class Database:
         scans = [group for group in (paths[:1], paths[1:]) if group]
         frames = [self.spark.read.schema(table.schema).parquet(*group) for group in scans]
         frames += [part.rows for part in parts if not part.written]
-        return union_all(rows.selectExpr(*dict(table.dtypes)) for rows in frames)
+        return union_all(rows.selectExpr(*table.columns) for rows in frames)
+
+    def _numbered(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some parts with their `_part`. The leading written ones are one scan."""
+        paths = [part.rows for part in takewhile(lambda part: part.written, parts)]
+        alone = list(enumerate(parts))[len(paths) if len(paths) > 1 else 0 :]
+        frames = [self._scan(table, [part]).withColumn("_part", F.lit(n)) for n, part in alone]
+        if len(paths) > 1:
+            names = F.split(F.lit("/".join(path.rpartition("/")[2] for path in paths)), "/")
+            numbers = self.spark.range(0, 1, 1, 1).select(F.posexplode(names))
+            rows = self.spark.read.schema(table.schema).parquet(*paths)
+            rows = rows.selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _folder")
+            frames.append(rows.join(numbers.toDF("_part", "_folder"), "_folder").drop("_folder"))
+        return union_all(frames)
 
     def _merge(self, table: Table) -> DataFrame:
         overlay = table.overlay
@@ -157,10 +183,7 @@ class Database:
         if not overlay:
             return base
         key = overlay[0].key
-        changes = union_all(
-            self._scan(table, [part]).withColumn("_part", F.lit(number))
-            for number, part in enumerate(overlay)
-        )
+        changes = self._numbered(table, overlay)
         newest = changes.drop("_part")
         if len(overlay) > 1:
             # Column by column, so that a reader pays only for the columns that it selects.

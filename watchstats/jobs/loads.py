@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
@@ -20,8 +20,8 @@ from watchstats.plans.joins import union_all
 from watchstats.plans.staging import stage
 from watchstats.schema import FEEDS, INSERT_CALLS, KEYED_TABLES, MOVIE_TOTALS, TABLES, columns_of
 from watchstats.sources import call_files
-from watchstats.sources.files import Location
-from watchstats.sources.store import commit, open_database, open_store, write_changes
+from watchstats.sources.deliveries import take_delivery
+from watchstats.sources.store import commit, open_database, open_store, read_store, write_changes
 from watchstats.sources.tables import read_calls, read_feeds
 
 _ACCOUNT = ("id", "first_name", "last_name", "age", "email")
@@ -75,16 +75,26 @@ def load_delivery(
     """Load the inserts in a folder of `<feed>.jsonl` files straight into the store in `source`.
 
     Any of the feeds may be absent. Activity is logged under `as_of`, by default today, and lines
-    that cannot be read go to the table `quarantine`. The store remembers a delivery as `batch`, by
-    default its path, so offering it again changes nothing. Returns the store's rejects by rule.
+    that cannot be read go to the table `quarantine`. The store remembers the files of a delivery
+    under the name `batch`, by default its path. So offering it again loads only files that have
+    come since, and a file that has changed is refused. Returns the store's rejects by rule.
     """
-    db, mark = open_store(spark, source), f"loaded.{batch or Location(spark, delivery).absolute()}"
-    if mark not in db.marks:
-        feeds, unreadable = call_files.read_delivery(spark, delivery)
-        db = loads.load_dataset(db, feeds, as_of or datetime.now(UTC).date())
-        db = totals.store_totals(db, *MOVIE_TOTALS)
-        db = commit(db.append("quarantine", unreadable).mark(mark, 1), source)
-    return loads.rejection_summary(db)
+    return _deliver(loads.load_dataset, spark, source, delivery, as_of, batch)
+
+
+def apply_delivery(
+    spark: SparkSession,
+    source: str,
+    delivery: str,
+    as_of: date | None = None,
+    batch: str | None = None,
+) -> DataFrame:
+    """Like `load_delivery`, but with patches and renames, as if all ran one by one in `seq` order.
+
+    The accounts change first, so they are the parents of the delivery's watches and ratings. All
+    tables are committed at once: a stopped job has applied nothing.
+    """
+    return _deliver(user_changes.apply_all_calls, spark, source, delivery, as_of, batch)
 
 
 def load_batch(spark: SparkSession, source: str, calls: str, batch: str) -> DataFrame:
@@ -100,6 +110,17 @@ def load_batch(spark: SparkSession, source: str, calls: str, batch: str) -> Data
     return loads.rejection_summary(db)
 
 
+def account_changes(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
+    """Every account of a store, with what the last load did to it and its log rows of one day.
+
+    The day is `as_of`, by default today.
+    """
+    db = open_store(spark, source)
+    version = db.origin.version
+    before = read_store(spark, source, version - 1) if version > 1 else Database.of(spark)
+    return user_changes.account_changes(before, db, as_of or datetime.now(UTC).date())
+
+
 def preview_rejects(spark: SparkSession, source: str, calls: str | None = None) -> DataFrame:
     """What `load_dataset` would reject, by table and rule, without changing any table."""
     feeds = read_feeds(spark, calls or source, *FEEDS)
@@ -283,6 +304,21 @@ def movie_activity(db: Database, logged: DataFrame | None = None) -> DataFrame:
     return db["movie"].join(logged, "id", "left").fillna(0, "logged")
 
 
+def _deliver(
+    load: Callable[[Database, Mapping[str, DataFrame], date], Database],
+    spark: SparkSession,
+    source: str,
+    delivery: str,
+    as_of: date | None,
+    batch: str | None,
+) -> DataFrame:
+    db, feeds = take_delivery(open_store(spark, source), delivery, batch)
+    if feeds:
+        db = load(db, feeds, as_of or datetime.now(UTC).date())
+        db = commit(totals.store_totals(db, *MOVIE_TOTALS), source)
+    return loads.rejection_summary(db)
+
+
 def _log(
     entries: Callable[[DataFrame], DataFrame],
     table: str,

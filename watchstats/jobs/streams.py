@@ -23,7 +23,7 @@ from watchstats.schema import FEEDS, TABLES, ddl
 from watchstats.sources.store import open_database, open_store
 from watchstats.sources.tables import stream_table
 from watchstats.streaming import calls as call_streams
-from watchstats.streaming import facts
+from watchstats.streaming import facts, favorites
 
 _FACTS = ("user_movie", "movie_rate")
 
@@ -92,8 +92,11 @@ def stream_favorite_genre(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each user's most watched genre."""
-    start = facts.stream_favorite_genre
-    return _catch_up(start, "user_movie", spark, source, output, files_per_batch)["favorite_genre"]
+    output, catalog = output_folder(spark, output), open_database(spark, source)
+    watches = stream_table(spark, source, "user_movie", files_per_batch)
+    favorites.stream_genre_counts(watches, catalog, output).awaitTermination()
+    favorites.stream_favorite_genre(catalog, output).awaitTermination()
+    return open_store(spark, output)["favorite_genre"]
 
 
 def stream_daily_genre_watches(

@@ -15,6 +15,7 @@ from watchstats.plans.joins import union_all
 from watchstats.plans.staging import stage
 from watchstats.schema import MOVIE_TOTALS
 from watchstats.sources.files import Location
+from watchstats.sources.layout import LAYOUTS
 from watchstats.sources.store import commit, open_store, unused_folders
 from watchstats.sources.tables import table_path
 
@@ -64,7 +65,7 @@ def compact_store(spark: SparkSession, source: str) -> DataFrame:
 def _compacted(db: Database, name: str) -> Table:
     """A table with upserts becomes one part. Of any other, only the small parts are merged.
 
-    Rows are written in order, so that Parquet's statistics serve lookups by the first column.
+    A table without a layout is sorted too, so that statistics serve lookups by its first column.
     """
     table = db.tables[name]
     merged, kept = [], []
@@ -74,6 +75,8 @@ def _compacted(db: Database, name: str) -> Table:
     if len(merged) < 2:
         return table
     rows = Database(db.spark, {name: Table(table.schema, tuple(merged))})[name]
+    if name in LAYOUTS:
+        return Table(table.schema, (*kept, Part(rows)))
     # The last sort key lets the copies of a much repeated row go to different tasks.
     salted = rows.withColumn("_salt", F.spark_partition_id())
     return Table(table.schema, (*kept, Part(salted.orderBy(salted.columns).drop("_salt"))))

@@ -13,15 +13,20 @@ from watchstats.operators.integrity import breaks, fix_last_ids
 from watchstats.operators.loads import LOAD_WAVES, complete_export
 from watchstats.operators.totals import retract_totals
 from watchstats.operators.user_changes import EDIT_VERSIONS, SIGNUPS
+from watchstats.operators.waiting_calls import HELD_ACCOUNTS
 from watchstats.plans.concurrency import map_together
 from watchstats.plans.joins import lookup
 from watchstats.plans.staging import stage
 from watchstats.schema import KEYED_TABLES, exported_fields
+from watchstats.sources.call_files import QUARANTINE
 
 QUARANTINED = "quarantined_"
 
 # The tables whose `id` is a user's. Elsewhere a user is named by `user_id`.
-_USER_TABLES = ("users", EDIT_VERSIONS, SIGNUPS)
+_USER_TABLES = ("users", EDIT_VERSIONS, SIGNUPS, HELD_ACCOUNTS)
+
+# A user's id or email in a line of JSON, however broken the rest of the line is.
+_MENTION = r"""(?:user_id|email)["']?\s*:\s*["']?([^"',}\s]+)"""
 
 
 def repair(db: Database, as_of: date | None = None) -> Database:
@@ -52,10 +57,18 @@ def erase_users(db: Database, erased: DataFrame) -> Database:
     """Drop the rows of each `user_id` in `erased` from every table that names users.
 
     `db` must store its totals. Only those of the movies that lose a watch or a rating change.
+    A quarantined line goes if it mentions such a user's id or present email.
     """
     erased = stage(erased.select("user_id"))
     lost = (lookup(db[name], erased, "user_id", "semi") for name in ("user_movie", "movie_rate"))
     db = retract_totals(fix_last_ids(db, "users"), *lost)
+    if QUARANTINE in db:
+        accounts = db.keyed("users", "user_id", "trim(email)").join(erased, "user_id", "right")
+        names = accounts.toDF("id", "email").selectExpr("explode(array(string(id), email)) AS name")
+        mentioned = F.explode(F.regexp_extract_all("line", F.lit(_MENTION), 1)).alias("name")
+        theirs = lookup(db[QUARANTINE].select("line", mentioned), names.distinct(), "name", "semi")
+        others = lookup(db[QUARANTINE], theirs.select("line").distinct(), "line", "left_anti")
+        db = db.put(**{QUARANTINE: others})
     for name in db.tables:
         key = "id" if name in _USER_TABLES else "user_id"
         if key in db[name].columns:

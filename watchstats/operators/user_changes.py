@@ -7,6 +7,7 @@ that they break: `unknown_user`, `length`, `not_null`, `domain` or `unique`.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +59,10 @@ def replay_user_calls(db: Database, calls: DataFrame, task_rows: int = TASK_ROWS
 
 
 def apply_all_calls(
-    db: Database, feeds: Mapping[str, DataFrame], settle: Settle = reject_faulty
+    db: Database,
+    feeds: Mapping[str, DataFrame],
+    as_of: date | None = None,
+    settle: Settle = reject_faulty,
 ) -> Database:
     """Like `load_dataset`, but with patches and renames.
 
@@ -69,12 +73,12 @@ def apply_all_calls(
     def apply_feed(name: str) -> Database:
         if name == "user_calls":
             return replay_user_calls(db, feeds[name]).db
-        return load_dataset(db, {name: feeds[name]}, settle=settle)
+        return load_dataset(db, {name: feeds[name]}, as_of, settle)
 
     parents = [name for name in PARENT_FEEDS if name in feeds]
     activity = {name: calls for name, calls in feeds.items() if name not in parents}
     db = db.combine(map_together(db.spark, apply_feed, parents))
-    return load_dataset(db, activity, settle=settle)
+    return load_dataset(db, activity, as_of, settle)
 
 
 def track_edits(db: Database) -> Database:
@@ -127,6 +131,27 @@ def users_with_call_counts(load: Load) -> DataFrame:
     return load.db["users"].join(counts, "id", "left").fillna(0, ["accepted", "rejected"])
 
 
+def account_changes(before: Database, after: Database, day: date) -> DataFrame:
+    """Each user of `after` with a `status`, and the number of their log rows of `day` as `logged`.
+
+    The status is `added`, `updated` if a name, the age or the email differs from `before`, or else
+    `unchanged`, also where edits cancel out.
+    """
+    account = f"struct({', '.join(_EDITABLE)})"
+    log = after["user_log"].filter(F.col("log_date") == day)
+    return (
+        after["users"]
+        .join(before.keyed("users", "id", f"{account} AS old"), "id", "left")
+        .join(log.groupBy(F.expr("user_id AS id")).count(), "id", "left")
+        .selectExpr(
+            "id",
+            *_EDITABLE,
+            f"nvl2(old, if(old <=> {account}, 'unchanged', 'updated'), 'added') AS status",
+            "coalesce(count, 0) AS logged",
+        )
+    )
+
+
 def account_history(db: Database, calls: DataFrame) -> DataFrame:
     """Every state that each account passes through as the calls are replayed.
 

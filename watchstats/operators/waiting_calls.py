@@ -15,12 +15,15 @@ from watchstats.database import Database
 from watchstats.operators.integrity import last_id
 from watchstats.operators.loads import REJECTED, judge_again
 from watchstats.operators.user_changes import PARENT_FEEDS, apply_all_calls
-from watchstats.plans.joins import lookup
+from watchstats.plans.joins import lookup, union_all
 from watchstats.plans.staging import stage
 from watchstats.schema import FEEDS, INSERT_CALLS, TABLES, ddl
 
 WAITING = "waiting_"
 
+# The table in which a stream keeps the current accounts of the waiting calls at hand.
+HELD_ACCOUNTS = "held_accounts"
+
 
 def apply_or_hold(db: Database, feeds: Mapping[str, DataFrame]) -> Database:
     """Like `apply_all_calls`, but a call that comes too early is loaded once its parent is.
@@ -45,7 +48,14 @@ def apply_or_hold(db: Database, feeds: Mapping[str, DataFrame]) -> Database:
         waiting = {call.feed for table, call in INSERT_CALLS.items() if WAITING + table in db}
         idle = {feed: db.declare(feed, ddl(FEEDS[feed]))[feed].limit(0) for feed in waiting}
         feeds = idle | dict(feeds)
-    return apply_all_calls(db, feeds, settle)
+    return apply_all_calls(db, feeds, settle=settle)
+
+
+def waiting_user_ids(db: Database) -> DataFrame:
+    """The `user_id` of every waiting watch and rating."""
+    names = [WAITING + table for table in ("user_movie", "movie_rate") if WAITING + table in db]
+    nobody = db.spark.range(0).limit(0).toDF("user_id")
+    return union_all([nobody, *(db[name].select("user_id") for name in names)])
 
 
 def _early_calls(db: Database, table: str, rejects: DataFrame) -> DataFrame:

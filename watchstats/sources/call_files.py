@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchstats.plans.concurrency import map_together
-from watchstats.plans.joins import union_all
 from watchstats.plans.staging import stage
 from watchstats.schema import FEEDS, Field, columns_of, ddl
-from watchstats.sources.files import Location
+
+# The table, or the folder, of input that cannot be read.
+QUARANTINE = "quarantine"
 
 # Spark writes milliseconds by default, which would lose part of a call's time.
 _WRITE_OPTIONS = {
@@ -42,14 +42,19 @@ def write_call_files(calls: DataFrame, path: str, feed: str) -> None:
     calls.select(as_json_line(columns_of(feed))).write.mode("append").text(path)
 
 
-def read_call_files(spark: SparkSession, path: str, feed: str) -> tuple[DataFrame, DataFrame]:
+def read_call_files(
+    spark: SparkSession, path: str, feed: str, files: list[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Parse JSON lines with a feed's declared schema. Returns the calls and the quarantine.
 
     A line is quarantined whole, as `file` and `line`, if it is not exactly one JSON object, has a
     value of the wrong type, or lacks `seq`, `called_at` or `kind`. Arguments are not judged here.
+    Given the full paths of some `files`, the others are left out.
     """
-    fields = FEEDS[feed]
-    lines = spark.read.text(path).select(
+    fields, lines = FEEDS[feed], spark.read.text(path)
+    if files is not None:
+        lines = lines.filter(F.col("_metadata.file_path").isin(files))
+    lines = lines.select(
         F.expr("_metadata.file_path AS file"),
         F.expr("value AS line"),
         F.from_json("value", f"{ddl(fields)}, _unreadable string", _READ_OPTIONS).alias("call"),
@@ -67,21 +72,6 @@ def read_call_files(spark: SparkSession, path: str, feed: str) -> tuple[DataFram
     return calls, parsed.filter("line IS NOT NULL").select("file", "line")
 
 
-def read_delivery(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The feeds in a folder by name, and the quarantine of all of them.
-
-    Each feed is a file or a folder of files named `<feed>.jsonl`. Any or all may be absent.
-    """
-    if not Location(spark, folder).exists():
-        raise FileNotFoundError(f"there is no delivery in {folder}")
-    paths = {feed: f"{folder.rstrip('/')}/{feed}.jsonl" for feed in FEEDS}
-    present = [feed for feed, path in paths.items() if Location(spark, path).exists()]
-    parsed = map_together(spark, lambda feed: read_call_files(spark, paths[feed], feed), present)
-    nothing = spark.range(0).selectExpr("'' AS file", "'' AS line")
-    unreadable = union_all([nothing, *(lines for _, lines in parsed)])
-    return {feed: calls for feed, (calls, _) in zip(present, parsed)}, unreadable
-
-
 def _readable(fields: tuple[Field, ...]) -> Column:
     tests = ["tree IS NOT NULL", "variant_get(tree, '$[1]') IS NULL", "call._unreadable IS NULL"]
     for field in fields:

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -19,12 +20,12 @@ from watchstats.database import Commit, Database, Part, Table
 from watchstats.plans.concurrency import map_together
 from watchstats.schema import EXPORTED_TABLES, TABLES, ddl, exported_fields
 from watchstats.sources.files import Location
+from watchstats.sources.layout import write_rows
 from watchstats.sources.tables import table_path, verify_files
 
-# Upserts are merged on reading. More than this many are folded into one, or into their table once
-# they have grown to this share of it.
-MAX_OVERLAY_PARTS = 8
-REWRITE_SHARE = 0.25
+# For each session that follows a store: the store's folder, and what to do after a commit.
+_followers: WeakKeyDictionary[SparkSession, tuple[str, Callable[[Database], None]]]
+_followers = WeakKeyDictionary()
 
 
 def open_database(spark: SparkSession, folder: str, verify: bool = False) -> Database:
@@ -66,7 +67,7 @@ def write_changes(db: Database, folder: str, names: Iterable[str] | None = None)
     def write(place: tuple[str, int]) -> Part:
         name, index = place
         part, path = db.tables[name].parts[index], f"{root}/{name}/{uuid.uuid4().hex}"
-        part.rows.write.parquet(path)
+        write_rows(part.rows, path, name)
         return Part(path, part.key)
 
     parts = {name: list(table.parts) for name, table in db.tables.items()}
@@ -96,7 +97,6 @@ def commit(db: Database, folder: str) -> Database:
     if db.origin and not follows_on:
         db = replace(db, tables={name: _copied_from_origin(db, name) for name in db.tables})
     db = write_changes(db, root)
-    db = write_changes(replace(db, tables={name: _folded(db, name) for name in db.tables}), root)
     tables = {
         name: {
             "schema": table.schema,
@@ -109,7 +109,20 @@ def commit(db: Database, folder: str) -> Database:
     }
     state = json.dumps({"tables": tables, "marks": db.marks}, indent=1)
     _commit_file(db.spark, root, version).create_text(state)
-    return replace(db, origin=Commit(root, version))
+    db = replace(db, origin=Commit(root, version))
+    for session, (followed, refresh) in list(_followers.items()):
+        if followed == root and session.sparkContext is db.spark.sparkContext:
+            refresh(replace(db, spark=session))
+    return db
+
+
+def follow_store(spark: SparkSession, folder: str, refresh: Callable[[Database], None]) -> None:
+    """Call `refresh` whenever this application commits to a store. A session follows one store."""
+    _followers[spark] = Location(spark, folder).absolute(), refresh
+
+
+def stop_following(spark: SparkSession) -> None:
+    _followers.pop(spark, None)
 
 
 def unused_folders(spark: SparkSession, folder: str) -> list[str]:
@@ -137,18 +150,6 @@ def _copied_from_origin(db: Database, name: str) -> Table:
     return Table(table.schema, (Part(db.rows_in(name, slice(ends[-1]))), *table.parts[ends[-1] :]))
 
 
-def _folded(db: Database, name: str) -> Table:
-    table, overlay = db.tables[name], db.tables[name].overlay
-    if len(overlay) <= MAX_OVERLAY_PARTS:
-        return table
-    first = len(table.parts) - len(overlay)
-    sizes = [Location(db.spark, part.rows).size() for part in table.parts]
-    if sum(sizes[first:]) >= REWRITE_SHARE * sum(sizes[:first]):
-        return Table(table.schema, (Part(db[name]),))
-    changes = Part(db.rows_in(name, slice(first, None)), overlay[0].key)
-    return Table(table.schema, (*table.parts[:first], changes))
-
-
 def _read_export(spark: SparkSession, folder: str, verify: bool) -> Database:
     location = Location(spark, folder)
     root = location.absolute()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchstats.plans.concurrency import map_together
 from watchstats.schema import Field, ddl, exported_fields, fields_of
 from watchstats.sources.files import Location
+from watchstats.sources.layout import write_rows
 
 # Times that were written without a zone are taken as UTC.
 _READ_AS = {"timestamp_ntz": "timestamp"}
@@ -70,7 +71,7 @@ def verify_files(spark: SparkSession, path: str, table: str) -> None:
 def append_rows(rows: DataFrame, path: str, table: str) -> None:
     """Add files to a table folder, matching columns by name and keeping repeated rows."""
     fields = _matching_fields(dict(rows.dtypes), table, "the batch")
-    rows.select([field.name for field in fields]).write.mode("append").parquet(path)
+    write_rows(rows.select([field.name for field in fields]), path, table, "append")
 
 
 def stream_table(

@@ -1,26 +1,30 @@
 """Continuous loads: raw calls go through the batch operators, one commit per micro-batch.
 
-The store is the only state. It holds the emails in use, the last ids and the running totals, so
-facts, rejects, log and totals always agree with each other, also right after a crash.
+Facts, rejects, log and totals are committed together, so they always agree with each other, also
+right after a crash. Accounts and emails come from keyed state, so no batch reads `users`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from watchstats.database import Database
 from watchstats.operators.activity_log import log_counts
+from watchstats.operators.calls import insert_calls
 from watchstats.operators.loads import add_users, load_dataset
-from watchstats.operators.totals import store_totals
-from watchstats.operators.user_changes import PARENT_FEEDS, SIGNUPS, merge_edits, track_edits
+from watchstats.operators.totals import SCORE_TOTALS, store_totals
+from watchstats.operators.user_changes import (
+    EDIT_VERSIONS,
+    PARENT_FEEDS,
+    SIGNUPS,
+    merge_edits,
+    track_edits,
+)
 from watchstats.operators.waiting_calls import apply_or_hold
-from watchstats.plans.joins import union_all
-from watchstats.plans.staging import stage
 from watchstats.schema import MOVIE_TOTALS
-from watchstats.streaming.sinks import into_store
+from watchstats.streaming.accounts import AccountState, Feeds
+from watchstats.streaming.sinks import without_piled_upserts
 
 # The table with the number of log rows that each micro-batch added for each movie.
 STREAMED_LOG = "streamed_log"
@@ -31,27 +35,32 @@ def stream_signups(
 ) -> StreamingQuery:
     """Add users from calls that arrive in `seq` order. No id or email is ever given out twice."""
 
-    def sign_up(db: Database, batch: DataFrame) -> Database:
-        load = add_users(db, batch)
+    def sign_up(db: Database, batch: Feeds) -> Database:
+        load = add_users(db, batch["user_calls"])
         return load.db.append(SIGNUPS, load.accepted.select("id", "seq"))
 
     initial = initial.declare(SIGNUPS, "id bigint, seq bigint")
-    return into_store(calls, "signups", store, initial, sign_up, interval)
+    feeds = {"user_calls": insert_calls(calls, "users").drop("bad_date")}
+    return AccountState().into_store(feeds, "signups", store, initial, sign_up, interval)
 
 
 def stream_user_edits(
     calls: DataFrame, initial: Database, store: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Merge name and age edits into users. The highest `seq` wins, in any order of arrival."""
+    """Merge name and age edits into users. The highest `seq` wins, in any order of arrival.
+
+    Beside each account, the state holds the newest `seq` of each of its columns.
+    """
 
-    def merge(db: Database, batch: DataFrame) -> Database:
-        return merge_edits(db, batch).db
+    def merge(db: Database, batch: Feeds) -> Database:
+        return merge_edits(db, batch["user_calls"]).db
 
-    return into_store(calls, "user_edits", store, track_edits(initial), merge, interval)
+    state, feeds = AccountState(beside=(EDIT_VERSIONS,), emails=False), {"user_calls": calls}
+    return state.into_store(feeds, "user_edits", store, track_edits(initial), merge, interval)
 
 
 def stream_calls(
-    feeds: Mapping[str, DataFrame], initial: Database, store: str, interval: str | None = None
+    feeds: Feeds, initial: Database, store: str, interval: str | None = None
 ) -> StreamingQuery:
     """Apply any of the four call feeds, by name, to the nine tables as the calls arrive.
 
@@ -60,22 +69,17 @@ def stream_calls(
     waits for it, so the tables do not depend on where the batches are cut. Account and catalog
     calls must arrive in order of `seq`; watches and ratings may arrive in any order.
     """
-    tagged = (feed.selectExpr(f"struct(*) AS {name}") for name, feed in feeds.items())
-    apply = apply_or_hold if any(name in feeds for name in PARENT_FEEDS) else load_dataset
-
-    def apply_calls(db: Database, batch: DataFrame) -> Database:
-        batch = stage(batch)
-        sizes = batch.selectExpr(*(f"count({name}) AS {name}" for name in feeds)).first()
-        arrived = {
-            name: batch.filter(f"{name} IS NOT NULL").select(f"{name}.*")
-            for name in feeds
-            if sizes[name]
-        }
-        new_parts, db = slice(len(db.tables["user_log"].parts), None), apply(db, arrived)
+    waits = any(name in feeds for name in PARENT_FEEDS)
+    apply = apply_or_hold if waits else load_dataset
+
+    def apply_calls(db: Database, batch: Feeds) -> Database:
+        new_parts, db = slice(len(db.tables["user_log"].parts), None), apply(db, batch)
+        db = without_piled_upserts(db, "movie", SCORE_TOTALS)
         return db.append(STREAMED_LOG, log_counts(db.rows_in("user_log", new_parts)))
 
     initial = store_totals(initial, *MOVIE_TOTALS).drop(STREAMED_LOG)
-    return into_store(union_all(tagged, fill=True), "calls", store, initial, apply_calls, interval)
+    state = AccountState(emails="user_calls" in feeds, waits=waits)
+    return state.into_store(feeds, "calls", store, initial, apply_calls, interval)
 
 
 def streamed_log_counts(db: Database) -> DataFrame:

@@ -1,8 +1,8 @@
 """Live views of the streams of accepted watches and ratings.
 
-Totals by movie are Spark's own streaming aggregates. Totals by genre need the `movie` table
+Totals by movie are Spark's own streaming aggregates. Totals by day and genre need `movie`
 first, and a stateful query cannot split a hot movie in a join. They are therefore summed per
-micro-batch, where adaptive execution can, and added to the stored table.
+micro-batch, where adaptive execution can, and added to their small stored table.
 """
 
 from __future__ import annotations
@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchstats.database import Database, schema_of
+from watchstats.database import Database
 from watchstats.functions.means import rounded_mean
 from watchstats.operators.activity_log import log_activity
-from watchstats.operators.reports import genre_counts, most_watched_genre
 from watchstats.operators.totals import score_totals, watch_counts
 from watchstats.plans.joins import lookup, same_values
 from watchstats.plans.ordering import top_per_group
 from watchstats.plans.staging import stage
-from watchstats.streaming.sinks import into_folder, into_store
+from watchstats.streaming.sinks import into_folder, into_store, into_table, without_piled_upserts
 
 
 def stream_activity_log(
@@ -55,14 +54,14 @@ def stream_attendance(
     watches: DataFrame, store: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table `attendance`: the number of watches of every movie id."""
-    return _into_table(watch_counts(watches), "attendance", ["movie_id"], store, interval)
+    return into_table(watch_counts(watches), "attendance", ["movie_id"], store, interval)
 
 
 def stream_ratings(ratings: DataFrame, store: str, interval: str | None = None) -> StreamingQuery:
     """Keep the table `ratings`: every movie id's count and mean. Only the output is rounded."""
     rate = rounded_mean("score_sum", "ratings").alias("rate")
     means = score_totals(ratings).select("movie_id", "ratings", rate)
-    return _into_table(means, "ratings", ["movie_id"], store, interval)
+    return into_table(means, "ratings", ["movie_id"], store, interval)
 
 
 def stream_top_movies(
@@ -106,34 +105,14 @@ def stream_daily_genre_watches(
             .groupBy(key)
             .agg(F.expr("count(1) AS watches"), F.expr("sum(seen_min) AS minutes"))
         )
-        return db.upsert(name, _add_to_stored(stage(added), db[name], key, key), key)
+        totals = _add_to_stored(stage(added), db[name], key)
+        return without_piled_upserts(db.upsert(name, totals, key), name)
 
     schema = "watch_date date, genre string, watches bigint, minutes bigint"
     initial = Database(catalog.spark).declare(name, schema)
     return into_store(watches, name, store, initial, add_batch, interval)
 
 
-def stream_favorite_genre(
-    watches: DataFrame, catalog: Database, store: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep the table `favorite_genre`, one row per user, and the `genre_counts` behind it."""
-    users = catalog.keyed("users", "user_id")
-
-    def add_batch(db: Database, batch: DataFrame) -> Database:
-        key = ["user_id", "genre"]
-        added = stage(lookup(genre_counts(batch, catalog), users, "user_id"))
-        counts = stage(_add_to_stored(added, db["genre_counts"], key, ["user_id"]))
-        totals = counts.groupBy("user_id").agg(F.expr("sum(genre_count) AS watches"))
-        favorites = most_watched_genre(counts).join(totals, "user_id")
-        db = db.upsert("genre_counts", counts, key)
-        return db.upsert("favorite_genre", favorites, ["user_id"])
-
-    schema = "user_id bigint, genre string, genre_count bigint"
-    initial = Database(catalog.spark).declare("genre_counts", schema)
-    initial = initial.declare("favorite_genre", f"{schema}, watches bigint")
-    return into_store(watches, "favorite_genre", store, initial, add_batch, interval)
-
-
 def _first_sightings(rows: DataFrame) -> DataFrame:
     """Spark sends all copies of a streamed row to one task, so they are thinned out beforehand."""
 
@@ -145,24 +124,10 @@ def _first_sightings(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema).dropDuplicates()
 
 
-def _into_table(
-    rows: DataFrame, name: str, key: Sequence[str], store: str, interval: str | None
-) -> StreamingQuery:
-    """Upsert what a streaming aggregate emits into a table."""
-
-    def add_batch(db: Database, batch: DataFrame) -> Database:
-        return db.upsert(name, batch, key)
-
-    initial = Database(rows.sparkSession).declare(name, schema_of(rows))
-    return into_store(rows, name, store, initial, add_batch, interval)
-
-
-def _add_to_stored(
-    added: DataFrame, stored: DataFrame, key: Sequence[str], touched_by: Sequence[str]
-) -> DataFrame:
-    """Sum by `key` the rows of `added` and the stored rows that match one in `touched_by`."""
+def _add_to_stored(added: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Sum by `key` the rows of `added` and the stored rows with their keys."""
     touched = stored.alias("old").join(
-        added.select(*touched_by).alias("new"), same_values("old", "new", touched_by), "left_semi"
+        added.select(*key).alias("new"), same_values("old", "new", key), "left_semi"
     )
     sums = [F.sum(name).alias(name) for name in added.columns if name not in key]
     return added.unionByName(touched).groupBy(*key).agg(*sums)

@@ -1,21 +1,21 @@
-"""Two exactly-once ways to end a stream: commits to a store, and a growing Parquet folder.
+"""Exactly-once ways to end a stream: commits to a store, and growing Parquet folders.
 
-Both keep the query's checkpoint inside their output folder, so starting the same job on the same
+All keep the query's checkpoint inside their output folder, so starting the same job on the same
 folder resumes it. Without an `interval` a query stops when it has caught up with its input.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from watchstats.database import Database
+from watchstats.database import Database, schema_of
 from watchstats.plans.staging import staging_scope
 from watchstats.session import default_settings
-from watchstats.sources.files import Location
+from watchstats.sources.files import Location, publish
 from watchstats.sources.store import commit, read_store
 
 # State grows with the catalog or the audience, so it is kept on disk rather than on the heap,
@@ -28,6 +28,12 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A table that every batch reads whole is written whole again once it has this many upserts.
+MAX_UPSERTS = 8
+
+# Commits a batch's changes, and returns the store as it then is.
+Save = Callable[[Database], Database]
+
 
 def into_store(
     stream: DataFrame,
@@ -37,30 +43,70 @@ def into_store(
     apply: Callable[[Database, DataFrame], Database],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Commit `apply(db, batch)` to a store for every micro-batch. A new store starts as `initial`.
+    """Commit `apply(db, batch)` to a store for every micro-batch. A new one starts as `initial`."""
+    open_or_create(initial, store)
+    return each_batch(stream, name, store, lambda db, rows, save: save(apply(db, rows)), interval)
+
+
+def into_table(
+    rows: DataFrame, name: str, key: Sequence[str], store: str, interval: str | None = None
+) -> StreamingQuery:
+    """Upsert what a stateful query emits into a table, without reading the table."""
+
+    def add_batch(db: Database, batch: DataFrame) -> Database:
+        return db.upsert(name, batch, key)
+
+    initial = Database(rows.sparkSession).declare(name, schema_of(rows))
+    return into_store(rows, name, store, initial, add_batch, interval)
+
+
+def each_batch(
+    stream: DataFrame,
+    name: str,
+    store: str,
+    handle: Callable[[Database, DataFrame, Save], object],
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Call `handle(db, batch, save)` for every micro-batch that a store does not have yet.
 
     Spark repeats a batch that it did not see finish. The batch's number is committed together
     with its changes, so a repeat of one that did finish is recognised and changes nothing. Numbers
-    are kept per query id, since `initial` may carry those of the query that fed another store.
+    are kept per query id, since a store may carry those of the query that fed its original.
     """
     spark = stream.sparkSession
-    if read_store(spark, store) is None:
-        commit(initial, store)
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        query = json.loads(Location(spark, f"{_checkpoint(store, name)}/metadata").read_text())
+        query = json.loads(Location(spark, f"{stream_folder(store, name)}/metadata").read_text())
         db, mark = read_store(spark, store), f"batch.{name}.{query['id']}"
         if number <= db.marks.get(mark, -1):
             # A stateful query must still run the batch, to save its own state.
             batch.write.format("noop").mode("append").save()
             return
         with staging_scope():
-            commit(apply(db, batch).mark(mark, number), store)
+            handle(db, batch, lambda changed: commit(changed.mark(mark, number), store))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)
     return _start(spark, writer, store, name, interval)
 
 
+def into_batch_folders(
+    stream: DataFrame,
+    name: str,
+    output: str,
+    folder: str,
+    compute: Callable[[DataFrame], DataFrame],
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Write `compute(batch)` to `<folder>/<batch number>`, as the input of a further query."""
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        if not Location(stream.sparkSession, f"{folder}/{number}").exists():
+            publish(compute(batch), folder, str(number))
+
+    writer = stream.writeStream.foreachBatch(write_batch)
+    return _start(stream.sparkSession, writer, output, name, interval)
+
+
 def into_folder(
     stream: DataFrame, name: str, output: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -69,7 +115,19 @@ def into_folder(
     return _start(stream.sparkSession, writer, output, name, interval)
 
 
-def _checkpoint(output: str, name: str) -> str:
+def open_or_create(initial: Database, store: str) -> Database:
+    """A store as it is, or as `initial` if it is new."""
+    return read_store(initial.spark, store) or commit(initial, store)
+
+
+def without_piled_upserts(db: Database, *names: str) -> Database:
+    """Have those of some tables rewritten that have `MAX_UPSERTS`, so that reads stay cheap."""
+    piled = (name for name in names if name in db and len(db.tables[name].overlay) > MAX_UPSERTS)
+    return db.rewrite(*piled)
+
+
+def stream_folder(output: str, name: str) -> str:
+    """Where a query keeps its checkpoint, or other files that belong with it."""
     return f"{output}/_streams/{name}"
 
 
@@ -77,7 +135,7 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, output: str, name: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", _checkpoint(output, name))
+    writer = writer.trigger(**trigger).option("checkpointLocation", stream_folder(output, name))
     # A query copies the session's settings as it starts, so they are needed only that long.
     with default_settings(spark, STATE_DEFAULTS):
         return writer.start()
