@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+
 from watchstats.database import Database
 from watchstats.operators.reports import REPORTS
+from watchstats.operators.totals import movies_with
+from watchstats.plans.concurrency import map_together
+from watchstats.plans.staging import stage
+from watchstats.schema import MOVIE_TOTALS
+from watchstats.sources.store import follow_store, open_store, stop_following
 
 # For each report that takes a key: its parameter, the parameter's type, and the output column
 # that holds the key.
@@ -28,11 +35,37 @@ def register_reports(db: Database) -> None:
 
     A function is a filter over the report for all keys, which Spark inlines. So a constant key
     reaches the file scan, and a key from another table becomes one join, not one run per row.
-    Registering again points the functions at the new `db`.
+    Totals that `db` does not store are summed once, here, so that no call has to. Registering again
+    points the functions at the new `db`.
+    """
+    stop_following(db.spark)
+    _register(db if _has_totals(db) else db.put(movie=stage(movies_with(db, *MOVIE_TOTALS))))
+
+
+def serve_reports(spark: SparkSession, store: str) -> Database:
+    """Like `register_reports`, for a store as it changes. Returns its present state.
+
+    Whenever this application commits to the store, in a load or a stream, the functions move on to
+    the new state. A query keeps the state in which it was written. After a load by another
+    application, call this again. The store must keep its totals, as one from `create_store` does.
     """
-    for report in REPORTS:
+    db = open_store(spark, store)
+    if not _has_totals(db):
+        raise ValueError(f"{store} does not store its movies' totals; make one with create_store")
+    follow_store(spark, store, _register)
+    _register(db)
+    return db
+
+
+def _has_totals(db: Database) -> bool:
+    return set(MOVIE_TOTALS) <= set(db.tables["movie"].columns)
+
+
+def _register(db: Database) -> None:
+    # All plans are built first, so that the functions change over within moments of each other.
+    for report, rows in zip(REPORTS, map_together(db.spark, lambda report: report(db), REPORTS)):
         name, view = report.__name__, f"all_{report.__name__}"
-        report(db).createOrReplaceTempView(view)
+        rows.createOrReplaceTempView(view)
         signature, body = "", f"SELECT * FROM {view}"
         if name in REPORT_KEYS:
             parameter, type_, column = REPORT_KEYS[name]
