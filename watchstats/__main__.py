@@ -17,6 +17,8 @@ from watchstats.jobs import (
     loads,
     models,
     reports,
+    scripts,
+    serving,
     streams,
     upkeep,
     weekly_loads,
@@ -25,7 +27,10 @@ from watchstats.session import build_session
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (loads, weekly_loads, checks, upkeep, cleanup, reports, analytics, streams, models)
+_MODULES = (
+    *(loads, scripts, weekly_loads, checks, upkeep, cleanup),
+    *(reports, serving, analytics, streams, models),
+)
 
 # How to read a job's arguments from text. Any other argument is a folder or a name.
 _ARGUMENT_TYPES = {
