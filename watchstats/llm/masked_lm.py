@@ -132,8 +132,8 @@ def _lexicon(counts: DataFrame, own_rows: int, hashed_rows: int) -> tuple[Lexico
     cut = next(c for c in range(65) if sum(n for bits, n in sizes.items() if bits >= c) <= own_rows)
     frequent, rare = counts.filter(level >= cut).toArrow(), counts.filter(level < cut)
     frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
-    # Each hashed row has one count more, for the words that the corpus lacks.
-    hashed = np.ones(np.clip(sum(sizes.values()) - len(frequent), 2, hashed_rows), np.int64)
+    # With four rows a word, most have one to themselves. Each has a count for unseen words.
+    hashed = np.ones(np.clip(4 * (sum(sizes.values()) - len(frequent)), 2, hashed_rows), np.int64)
     filled = rare.groupBy(F.pmod("word", F.lit(len(hashed)))).sum("n").toArrow()
     hashed[filled[0].to_numpy()] += filled[1].to_numpy()
     lexicon = Lexicon(pd.Index(frequent["word"].to_numpy()), np.append(frequent["n"], hashed))

@@ -1,58 +1,66 @@
 """A one-layer network that predicts a token from a fixed window of others.
 
-Its output is a hierarchical softmax (Morin and Bengio, 2005): a softmax chooses one of a few
-branches, and a balanced binary tree under that branch leads to the token. Every fork has a vector
-of its own, so each token's probability follows its neighbours at logarithmic cost.
+Its output is a hierarchical softmax (Morin and Bengio, 2005) over a Huffman tree in which every
+fork has four ways, so a token is about six choices from the root. The network turns a window
+into a *pointer*. Each fork weighs the pointer by a vector of its own, and one shared matrix turns
+the product into logits of the ways. So every token's probability follows its neighbours.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
+from heapq import heapify, heappop, heappush
+from itertools import accumulate, pairwise, starmap
 
 import numpy as np
-import pandas as pd
 
-BRANCHES = 48
+WAY_BITS = 2
+WAYS = 1 << WAY_BITS
 WIDTH = 8
 HIDDEN = 16
-BATCH = 2048
+BATCH = 4096
 STEP_SIZE = 0.2
 
+# The share of a way that leads to no token.
+_UNUSED = 1e-12
+# Up to here, single precision takes the exponential of a logit as it is.
+_SAFE_LOGIT = 80
 
-class TokenTree:
-    """Tokens, commonest first, in branches of equal mass. The very commonest stand alone.
 
-    In a branch of `n` tokens, place `i` has the children `2i` and `2i + 1`. The forks are at the
-    places from 1 and the tokens at those from `n`. A fork's number is its place plus the branch's
-    first token. Every choice starts from the odds that the exact counts give it.
-    """
+class TokenTree:
+    """Huffman's tree of some counts. `odds` has the log of each way's share at each fork."""
 
     def __init__(self, counts: np.ndarray):
-        before, firsts = np.concatenate([[0], np.cumsum(counts)]), [0]
-        while (start := firsts[-1]) < len(counts):
-            mass = -(-(before[-1] - before[start]) // (BRANCHES + 1 - len(firsts)))
-            firsts.append(np.searchsorted(before, before[start] + mass))
-        sizes = np.diff(firsts)
-        self.branch_of = np.arange(len(sizes), dtype=np.int32).repeat(sizes)
-        self.branch_odds = np.log(np.diff(before[firsts]) / before[-1]).astype(np.float32)
-        self.fork_odds = np.concatenate(list(map(_fork_odds, np.split(counts, firsts[1:-1]))))
-        self._firsts = np.array(firsts, np.int32)[self.branch_of]
-        self._places = np.int32(sizes.repeat(sizes) + np.arange(len(counts)) - self._firsts)
-        self._depths = np.frexp(self._places)[1] - 1
+        weights = [*counts.tolist(), *[0] * ((1 - len(counts)) % (WAYS - 1))]
+        heap, children = [(weight, node) for node, weight in enumerate(weights)], []
+        heapify(heap)
+        while len(heap) > 1:
+            lightest, nodes = zip(*(heappop(heap) for _ in range(WAYS)))
+            heappush(heap, (sum(lightest), len(weights)))
+            weights.append(sum(lightest))
+            children += nodes
+        below = np.take(weights, children).reshape(-1, WAYS)
+        self.tokens = len(counts)
+        self.odds = np.log(below / below.sum(1, keepdims=True) + _UNUSED).astype(np.float32)
+        # A step is a fork's number times `WAYS` plus the way taken. None leads to the root.
+        step_to, first_fork = np.append(np.argsort(children), -1), len(weights) - len(below)
+        steps = [step_to[: len(counts)]]
+        while steps[-1].max() >= 0:
+            steps.append(np.where(steps[-1] < 0, -1, step_to[first_fork + steps[-1] // WAYS]))
+        self._steps = np.column_stack(steps[:-1]).astype(np.int32)
 
     def paths(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each fork on the way to each token: the token's index, the fork and the turn."""
-        depths = self._depths.take(tokens)
-        owners = np.arange(len(tokens)).repeat(depths)
-        heights = np.arange(len(owners)) - (np.cumsum(depths) - depths).take(owners)
-        children = self._places.take(tokens).take(owners) >> heights
-        forks = self._firsts.take(tokens).take(owners) + (children >> 1)
-        return owners, forks, (children & 1).astype(np.int8)
+        """For each fork on the way to each token: the token's index, the fork and the way."""
+        steps = self._steps.take(tokens, 0).ravel()
+        taken = np.flatnonzero(steps >= 0)
+        steps = steps.take(taken).astype(np.intp)
+        return taken // self._steps.shape[1], steps >> WAY_BITS, steps & (WAYS - 1)
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """All parameters are rows of one table: embeddings, then forks, then the two dense layers.
+    """All parameters are rows of one table: embeddings, then forks, then the dense layers.
 
     A step of Adagrad touches only the rows that its examples use, so its cost does not grow with
     the vocabulary. `scales` holds the root of each row's summed squared gradients. The last
@@ -68,95 +76,101 @@ class WindowNetwork:
     def untrained(cls, window: int, counts: np.ndarray) -> WindowNetwork:
         """A network that gives each token about its share of the counts, whatever the window."""
         tree = TokenTree(counts)
-        dense = (window * WIDTH + len(tree.branch_odds) + WIDTH) * HIDDEN // WIDTH
-        shape = 2 * len(counts) + 1 + dense, WIDTH
-        rows = np.random.default_rng(0).standard_normal(shape, np.float32) / 10
+        size = len(counts) + 1 + len(tree.odds) + (window + 1) * HIDDEN + WAYS
+        rows = np.random.default_rng(0).standard_normal((size, WIDTH), np.float32) / 10
+        # The ways start as rows of a Hadamard matrix, so that they are as unlike as can be.
+        rows[-WAYS:] = 0.5 - np.bitwise_count(np.arange(WAYS)[:, None] & np.arange(WIDTH)) % 2
         return cls(window, tree, rows, np.ones(len(rows), np.float32))
 
-    @property
-    def edge(self) -> int:
-        return len(self.tree.branch_of)
-
     def copy(self) -> WindowNetwork:
         return replace(self, rows=self.rows.copy(), scales=self.scales.copy())
 
+    @cached_property
+    def layers(self) -> tuple[slice, ...]:
+        """The rows of the embeddings, the forks, and the matrices to hidden, pointer and logits."""
+        sizes = self.tree.tokens + 1, len(self.tree.odds), self.window * HIDDEN, HIDDEN, WAYS
+        return tuple(starmap(slice, pairwise(accumulate(sizes, initial=0))))
+
     def log_chances(self, windows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The log-probability of each token given its window."""
         result = np.empty(len(tokens))
         for start in range(0, len(tokens), BATCH):
             part = slice(start, start + BATCH)
-            _, _, logits, pointers = self._forward(windows[part])
-            owners, forks, turns = self.tree.paths(tokens[part])
-            *_, margins = self._at_forks(pointers, owners, forks)
-            own = logits[self.tree.branch_of[tokens[part]], np.arange(logits.shape[1])]
-            against = margins * (1 - 2 * turns)
-            losses = np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
-            result[part] = own - np.log(np.exp(logits, out=logits).sum(0))
-            result[part] -= np.bincount(owners, losses, len(own))
+            owners, forks, ways = self.tree.paths(tokens[part])
+            logits = self._forward(windows[part], owners, forks)[-1]
+            own = logits.take(np.arange(0, logits.size, WAYS) + ways)
+            result[part] = np.bincount(owners, own - np.log(_row_sums(np.exp(logits, out=logits))))
         return result
 
     def learn(self, windows: np.ndarray, tokens: np.ndarray) -> None:
         """Go through the examples once, in place. Every batch takes from all over the input."""
-        steps = -(-len(tokens) // BATCH)
+        steps, whole_row = -(-len(tokens) // BATCH), np.dtype((np.void, self.rows.strides[0]))
         for step in range(steps):
-            used, slopes = self.slopes(windows[step::steps], tokens[step::steps])
-            squares = np.einsum("ij,ij->j", slopes, slopes) / WIDTH
+            batch = np.arange(step, len(tokens), steps)
+            used, slopes = self.slopes(windows.take(batch, 0), tokens.take(batch))
+            squares = _row_sums(slopes * slopes) / WIDTH
             self.scales[used] = scales = np.sqrt(np.square(self.scales.take(used)) + squares)
-            slopes *= STEP_SIZE / scales
-            self.rows[used] = self.rows.take(used, 0) - slopes.T
+            slopes *= _widened(-STEP_SIZE / scales, WIDTH)
+            slopes += self.rows.take(used, 0)
+            self.rows.view(whole_row).put(used, slopes.view(whole_row))
 
     def slopes(self, windows: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that the examples use, and a column for each with the gradient of their loss."""
-        embedded, hidden, logits, pointers = self._forward(windows)
-        owners, forks, turns = self.tree.paths(tokens)
-        pointed, vectors, margins = self._at_forks(pointers, owners, forks)
-        wrong_turns = (1 + np.tanh(margins / 2)) / 2 - turns
-        chances = np.exp(logits, out=logits)
-        chances *= 1 / chances.sum(0)
-        chances[self.tree.branch_of[tokens], np.arange(len(tokens))] -= 1
-        errors = np.vstack([chances, _sums(owners, vectors * wrong_turns, len(tokens))])
-        mixing, output = self._dense_layers()
-        back = (errors.T @ output) * (hidden > 0)
-        inputs, by_input = _by_row(windows.ravel(), (back @ mixing.T).reshape(-1, WIDTH).T)
-        forks, by_fork = _by_row(forks, pointed * wrong_turns)
-        dense = np.vstack([embedded.T @ back, errors @ hidden]).reshape(-1, WIDTH).T
-        used = inputs, forks + self.edge + 1, np.arange(2 * self.edge + 1, len(self.rows))
-        return np.concatenate(used), np.hstack([by_input, by_fork, dense])
-
-    def _dense_layers(self) -> list[np.ndarray]:
-        return np.split(self.rows[2 * self.edge + 1 :].reshape(-1, HIDDEN), [self.window * WIDTH])
-
-    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The embedded windows and the hidden layer, then a column of logits and a pointer each."""
-        mixing, output = self._dense_layers()
-        embedded = self.rows.take(windows, 0).reshape(len(windows), -1)
-        hidden = np.maximum(embedded @ mixing, 0)
-        logits, pointers = np.split(output @ hidden.T, [-WIDTH])
-        logits += self.tree.branch_odds[:, None]
-        logits -= logits.max(0)
-        return embedded, hidden, logits, pointers
-
-    def _at_forks(self, pointers: np.ndarray, owners: np.ndarray, forks: np.ndarray) -> tuple:
-        """The example's pointer and the fork's vector, whose product shifts the fork's log-odds."""
-        pointed = pointers.take(owners, 1)
-        vectors = np.ascontiguousarray(self.rows[self.edge + 1 :].take(forks, 0).T)
-        margins = np.einsum("ij,ij->j", pointed, vectors) + self.tree.fork_odds.take(forks)
-        return pointed, vectors, margins
-
-
-def _fork_odds(counts: np.ndarray) -> np.ndarray:
-    """By place, the log-odds of turning to the second child at each fork of one branch."""
-    below, end = np.concatenate([np.ones(len(counts)), counts]), len(counts)
-    while end > 1:
-        start = (end + 1) // 2
-        below[start:end], end = below[2 * start : 2 * end].reshape(-1, 2).sum(1), start
-    return np.log(below[1::2] / below[::2]).astype(np.float32)
-
-
-def _by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    numbers, used = pd.factorize(rows)
-    return used, _sums(numbers, slopes, len(used))
-
-
-def _sums(groups: np.ndarray, columns: np.ndarray, count: int) -> np.ndarray:
-    return np.array([np.bincount(groups, unit, count) for unit in columns], columns.dtype)
+        """The rows that the examples use, and there the gradient of their summed loss."""
+        embeddings, _, mixing, pointing, choosing = (self.rows[layer] for layer in self.layers)
+        owners, forks, ways = self.tree.paths(tokens)
+        embedded, hidden, pointers, vectors, logits = self._forward(windows, owners, forks)
+        errors = np.exp(logits, out=logits)
+        errors *= _widened(1 / _row_sums(errors), WAYS)
+        errors.reshape(-1)[np.arange(0, errors.size, WAYS) + ways] -= 1
+        by_product = errors @ choosing
+        by_pointer = _sums(owners, by_product * vectors, len(tokens))
+        by_hidden = (by_pointer @ pointing.T) * (hidden > 0)
+
+        sparse = np.empty((windows.size + len(forks), WIDTH), self.rows.dtype)
+        by_embedding = sparse[: windows.size].reshape(embedded.shape)
+        np.matmul(by_hidden, mixing.reshape(-1, HIDDEN).T, out=by_embedding)
+        np.multiply(by_product, pointers, out=sparse[windows.size :])
+        dense = embedded.T @ by_hidden, hidden.T @ by_pointer, errors.T @ (pointers * vectors)
+        dense = np.concatenate(dense, axis=None).reshape(-1, WIDTH)
+        used, numbers = _numbered(np.append(windows, forks + len(embeddings)), len(self.rows))
+        slopes = _sums(numbers, sparse, len(used) + len(dense))
+        slopes[len(used) :] = dense
+        return np.append(used, np.arange(len(self.rows) - len(dense), len(self.rows))), slopes
+
+    def _forward(self, windows: np.ndarray, owners: np.ndarray, forks: np.ndarray) -> tuple:
+        """The layers of each example, and at each of its forks the two factors and the logits."""
+        embeddings, vectors, mixing, pointing, choosing = (self.rows[part] for part in self.layers)
+        embedded = embeddings.take(windows, 0).reshape(len(windows), -1)
+        hidden = np.maximum(embedded @ mixing.reshape(-1, HIDDEN), 0)
+        pointers, vectors = (hidden @ pointing).take(owners, 0), vectors.take(forks, 0)
+        logits = (pointers * vectors) @ choosing.T
+        logits += self.tree.odds.take(forks, 0)
+        if logits.max() > _SAFE_LOGIT or logits.min() < -_SAFE_LOGIT:
+            logits -= logits.max(1, keepdims=True)
+        return embedded, hidden, pointers, vectors, logits
+
+
+def _row_sums(matrix: np.ndarray) -> np.ndarray:
+    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+
+
+def _widened(column: np.ndarray, width: int) -> np.ndarray:
+    """A number for each row, repeated. NumPy is slow to broadcast along rows this short."""
+    return column.repeat(width).reshape(-1, width)
+
+
+def _numbered(rows: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different ones of some rows below `limit`, and each row's index among them."""
+    slots, places = np.empty(limit, np.int32), np.arange(len(rows), dtype=np.int32)
+    slots[rows] = places
+    used = rows.take(np.flatnonzero(slots.take(rows) == places))
+    slots[used] = places[: len(used)]
+    return used, slots.take(rows).astype(np.intp)
+
+
+def _sums(groups: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """The sum of each group's rows. Read as complex numbers, columns are added two at a time."""
+    sums, pair = np.zeros((count, WIDTH), rows.dtype), np.result_type(rows, np.complex64)
+    for total, column in zip(sums.view(pair).T, rows.view(pair).T):
+        np.add.at(total, groups, column)
+    return sums
