@@ -104,7 +104,7 @@ def test_written_changes_stay_invisible_until_the_commit(spark, tmp_path):
     assert store.read_store(spark, folder, version=1)["a"].count() == 1
 
 
-def test_upserts_replace_by_key_and_can_be_rewritten_when_they_pile_up(spark, tmp_path, monkeypatch):
+def test_upserts_replace_by_key_and_are_rewritten_when_they_pile_up(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "MAX_UPSERTS", 3)
     db = Database(spark).put(a=pairs(spark, "('x', 1), ('y', 1), (NULL, 1)"))
     db = db.upsert("a", pairs(spark, "('x', 2), (NULL, 2)"), ["key"])
