@@ -4,8 +4,8 @@
 call feeds are read from `calls`, by default the same folder. A job that changes tables commits
 them to the store in `output`; without one it works in a new scratch folder, as a dry run. A batch
 job always starts from `source`, so running it again replaces its output and doubles nothing. For
-that reason it refuses to write to `source`. To change a store in place, use `load_batch` or
-`load_delivery`.
+that reason it refuses to write to `source`. To change a store in place, use `load_batch`,
+`load_delivery` or `apply_delivery`.
 
 Beside each module, `<module>_sql.py` states the same results in plain DuckDB SQL.
 """
