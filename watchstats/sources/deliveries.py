@@ -78,5 +78,5 @@ def _list_files(spark: SparkSession, root: str) -> DataFrame:
             F.expr("count(1) AS lines"),
             F.expr("xxhash64(bit_xor(line), sum(shiftright(line, 40))) AS checksum"),
         )
-        .withColumn("file", F.split("path", "/+", depth + 1)[depth])
+        .withColumn("file", F.get(F.split("path", "/+", depth + 1), depth))
     )
