@@ -15,6 +15,7 @@ from tests.llm.corpus import (
 from tests.support import in_order, records, rows_of
 from watchstats.llm import jobs
 from watchstats.llm.mixing import mix_sources, plan_mix
+from watchstats.plans.staging import stage
 
 
 def targets_by_hand(sizes):
@@ -67,6 +68,16 @@ def test_the_excess_of_small_sources_is_reshared_whatever_the_partitioning(spark
     assert rows_of(plan_mix(docs.repartition(7), (1, 2, 3))) == in_order(planned)
 
 
+def test_a_plan_of_some_columns_is_the_same_and_reads_no_text_again(spark):
+    rows = [(id, "word " * (id % 9), [*"ab", None][id % 3]) for id in range(90)]
+    rows += [(None, text, "a") for text in ODD_TEXTS] * 2
+    docs = stage(with_clashing_columns(documents(spark, rows)))
+    narrow = plan_mix(docs, (1, 2, 3), columns=["doc_id", "key"])
+    assert narrow.columns == ["doc_id", "key", "size", "source_size", "target", "taken", "copies"]
+    assert rows_of(narrow) == rows_of(plan_mix(docs, (1, 2, 3)), *narrow.columns)
+    assert set(narrow.inputFiles()).isdisjoint(docs.inputFiles())
+
+
 def test_the_drawn_documents_are_those_of_a_plain_sort_by_key(spark):
     rows = [(id, "word " * (1 + id % 23), "abc"[id % 7 % 3]) for id in range(600)]
     docs, sizes, by_source = documents(spark, rows), Counter(), defaultdict(list)

@@ -52,7 +52,8 @@ def host_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """Say how many words of each document go into a mix as large as the corpus."""
-    planned = plan_mix(read(spark, source, "documents"), SOURCE_WEIGHTS)
+    docs = read(spark, source, "documents")
+    planned = plan_mix(docs, SOURCE_WEIGHTS, columns=["doc_id", "source"])
     return planned.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 

@@ -31,6 +31,7 @@ def plan_mix(
     max_epochs: int = 3,
     quality: Column | None = None,
     seed: int = 0,
+    columns: Sequence[str] = (),
 ) -> DataFrame:
     """Add `size`, `source_size`, `target`, `taken` (all in words) and `copies` to each row.
 
@@ -43,8 +44,17 @@ def plan_mix(
     without words is never taken. Rows with the same id and text all count and are drawn together,
     as are any of one source whose keys tie. An empty table gives an empty one, and columns with the
     names of the added ones are replaced.
+
+    Given `columns`, a row keeps only those of its own. They are staged with its measures, so the
+    texts are read once instead of twice.
     """
-    chosen = _choose(docs, weights, budget, max_epochs, quality, seed)
+    rows = _measure(docs, quality, seed)
+    if columns:
+        kept = F.struct(*(F.col("doc")[name].alias(name) for name in columns))
+        rows = measured = stage(rows.withColumn("doc", kept))
+    else:
+        measured = stage(rows.drop("doc"))
+    chosen = _choose(rows, measured, weights, budget, max_epochs)
     return unpack(chosen, "size", "source_size", "target", "taken", "copies")
 
 
@@ -57,7 +67,8 @@ def mix_sources(
     seed: int = 0,
 ) -> DataFrame:
     """The mix of `plan_mix` itself: each row, unchanged, as often as it is taken."""
-    chosen = _choose(docs, weights, budget, max_epochs, quality, seed)
+    rows = _measure(docs, quality, seed)
+    chosen = _choose(rows, stage(rows.drop("doc")), weights, budget, max_epochs)
     return unpack(chosen.select("doc", F.explode(F.array_repeat(F.lit(0), "copies"))))
 
 
@@ -66,26 +77,26 @@ def symbol_quality() -> Column:
     return 1 / (1 + 100 * F.regexp_count("text", F.lit(NOISE)) / (F.octet_length("text") + 1))
 
 
-def _choose(
-    docs: DataFrame,
-    weights: Weights,
-    budget: float,
-    max_epochs: int,
-    quality: Column | None,
-    seed: int,
-) -> DataFrame:
+def _measure(docs: DataFrame, quality: Column | None, seed: int) -> DataFrame:
+    """Pack each row beside its size and key. Finding one word is far cheaper than counting all."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 1) / 2.0**53
     rate = F.greatest(symbol_quality() if quality is None else quality, F.lit(MIN_QUALITY))
-    rows = pack(
+    return pack(
         docs,
         source=F.col("source"),
         source_key=F.xxhash64("source"),
         size=F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
+        has_words=F.col("text").rlike(WORD),
         key=-F.log(uniform) / rate,
     )
-    measured = stage(rows.drop("doc"))
+
+
+def _choose(
+    rows: DataFrame, measured: DataFrame, weights: Weights, budget: float, max_epochs: int
+) -> DataFrame:
+    """Say how often each of `rows` is taken, given a staged copy of their measures."""
     sources = _with_cutoffs(measured, _targets(measured, weights, budget, max_epochs))
-    copies = F.expr("if(size = 0, 0, epochs + if(key <= cutoff, 1, 0))")
+    copies = F.expr("if(has_words, epochs + if(key <= cutoff, 1, 0), 0)")
     chosen = lookup(rows, sources, "source_key")
     return chosen.withColumns({"copies": copies, "taken": copies * F.col("size")})
 
