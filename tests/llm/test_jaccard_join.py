@@ -1,5 +1,6 @@
 import random
 import string
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -90,6 +91,22 @@ def test_a_crowd_of_near_copies_takes_a_linear_number_of_comparisons(spark, monk
     assert 3000 <= sum(count for _, count in compared) < 4 * 3000
 
 
+def test_large_groups_are_split_into_cells_and_lose_no_link(spark, small_tiles):
+    # Two made-up families. Each has one rare word, and leaves out two of twelve common ones.
+    common, core = [f"common{n}" for n in range(12)], [f"core{n}" for n in range(12)]
+    texts = [[rare, *core, *kept] for rare in ("one", "two") for kept in combinations(common, 10)]
+    texts += [[*common, *(f"own{id}x{n}" for n in range(12))] for id in range(1000)]
+    rows = list(enumerate(map(" ".join, texts)))
+    docs = documents(spark, rows)
+    join = jaccard_join._GroupedJoin(docs, 1, 0.9)
+    nodes = join.with_cells(join.nodes.selectExpr("*", "group AS component")).collect()
+    assert max(Counter(node.group for node in nodes).values()) == 66
+    assert max(Counter(node.cell for node in nodes).values()) <= 12
+    expected = links_by_hand({id: shingles_by_hand(text, 1) for id, text in rows[:140]}, 0.9)
+    assert sum(a < 66 <= b for a, b, _ in expected) == 66
+    assert_same_rows(jaccard_pairs(docs, 1, 0.9)[0].collect(), expected)
+
+
 def test_job_matches_its_statement(spark, medium):
     found = jobs.near_duplicate_components(spark, medium)
     assert_matches_sql(found, medium, jobs_sql.NEAR_DUPLICATE_COMPONENTS)

@@ -22,7 +22,7 @@ from watchstats.plans.components import linked_components
 from watchstats.plans.joins import lookup, tiled_pairs
 from watchstats.plans.staging import stage, stage_counted
 
-# The groups that share one shingle are compared in tiles of about this many a side.
+# Groups that share a shingle, and then their members, meet in tiles of about this many a side.
 TILE = 1024
 
 _MEMBER = ["node", "locator", "size", *SIGNATURE]
@@ -108,8 +108,8 @@ class _GroupedJoin:
 
     def pairs_across(self, nodes: DataFrame) -> DataFrame:
         """Every pair of nodes with different values of `component` that may be similar."""
-        nodes = nodes.withColumn("cell", F.xxhash64("group", "component"))
-        # A cell is the part of a group in one component. It keeps the bits its members agree on.
+        nodes = self.with_cells(nodes)
+        # A cell keeps the bits that its members agree on.
         cells = nodes.groupBy("group", "component", "cell").agg(
             *(F.bit_and(word).alias(f"all_{word}") for word in SIGNATURE),
             *(F.bit_or(word).alias(f"any_{word}") for word in SIGNATURE),
@@ -127,6 +127,16 @@ class _GroupedJoin:
         members = nodes.select("cell", F.struct(*_MEMBER))
         return self._expanded(matches.selectExpr("a.cell AS x", "b.cell AS y"), members, members)
 
+    def with_cells(self, nodes: DataFrame) -> DataFrame:
+        """Add `cell`, which up to about `TILE` nodes of one group and one `component` share.
+
+        So two large groups that may be similar are expanded under many join keys, not under one.
+        """
+        large = stage(self.nodes.groupBy("group").count().filter(f"count > {TILE}"))
+        part = F.expr(f"pmod(node, ceil(count / {TILE}))")
+        sized = lookup(nodes, large, "group", "left")
+        return sized.withColumn("cell", F.xxhash64("group", "component", part)).drop("count")
+
     def pairs_within_groups(self) -> DataFrame:
         return self._promising(tiled_pairs(self.nodes.select("group", *_MEMBER), "group", "node"))
 
