@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import accumulate, pairwise, starmap
+from typing import NamedTuple
 
 import numpy as np
 
@@ -28,34 +29,57 @@ _UNUSED = 1e-12
 _SAFE_LOGIT = 80
 
 
+class Paths(NamedTuple):
+    """The choices that lead to some tokens, level by level from the deepest to the root.
+
+    A step is a fork's number times `WAYS` plus the way taken, and the `steps` rise. Level `i` has
+    one for each of the first `sizes[i]` tokens in `order`.
+    """
+
+    order: np.ndarray
+    sizes: list[int]
+    steps: np.ndarray
+
+    def per_step(self, rows: np.ndarray) -> np.ndarray:
+        """Rows of the tokens in `order`, repeated for each of a token's steps."""
+        return np.concatenate([rows[:size] for size in self.sizes])
+
+    def per_token(self, rows: np.ndarray) -> np.ndarray:
+        """Rows of the steps, summed for each token in `order`. This overwrites them."""
+        levels = [rows[a:b] for a, b in pairwise(accumulate(self.sizes, initial=0))]
+        for lower, upper in pairwise(levels):
+            upper[: len(lower)] += lower
+        return levels[-1]
+
+
 class TokenTree:
-    """Huffman's tree of some counts. `odds` has the log of each way's share at each fork."""
+    """The canonical Huffman tree of some counts. `odds` has the log of each way's share at a fork.
+
+    Each level has its forks before its tokens. So once tokens are sorted, those below any fork or
+    level lie side by side, and slices take the place of lookups.
+    """
 
     def __init__(self, counts: np.ndarray):
-        weights = [*counts.tolist(), *[0] * ((1 - len(counts)) % (WAYS - 1))]
-        heap, children = [(weight, node) for node, weight in enumerate(weights)], []
-        heapify(heap)
-        while len(heap) > 1:
-            lightest, nodes = zip(*(heappop(heap) for _ in range(WAYS)))
-            heappush(heap, (sum(lightest), len(weights)))
-            weights.append(sum(lightest))
-            children += nodes
-        below = np.take(weights, children).reshape(-1, WAYS)
-        self.tokens = len(counts)
+        weights = np.pad(counts, (0, (1 - len(counts)) % (WAYS - 1)))
+        depths, levels, forks = _huffman_depths(weights), [], weights[:0]
+        self.tokens, self._last_steps = len(counts), np.empty(len(weights), np.intp)
+        for depth in range(depths.max(), 0, -1):
+            leaves = np.flatnonzero(depths == depth)
+            self._last_steps[leaves] = sum(map(len, levels)) + len(forks) + np.arange(len(leaves))
+            levels.append(np.append(forks, weights[leaves]))
+            forks = levels[-1].reshape(-1, WAYS).sum(1)
+        self._level_starts = list(accumulate(map(len, levels), initial=0))
+        below = np.concatenate(levels).reshape(-1, WAYS)
         self.odds = np.log(below / below.sum(1, keepdims=True) + _UNUSED).astype(np.float32)
-        # A step is a fork's number times `WAYS` plus the way taken. None leads to the root.
-        step_to, first_fork = np.append(np.argsort(children), -1), len(weights) - len(below)
-        steps = [step_to[: len(counts)]]
-        while steps[-1].max() >= 0:
-            steps.append(np.where(steps[-1] < 0, -1, step_to[first_fork + steps[-1] // WAYS]))
-        self._steps = np.column_stack(steps[:-1]).astype(np.int32)
 
-    def paths(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each fork on the way to each token: the token's index, the fork and the way."""
-        steps = self._steps.take(tokens, 0).ravel()
-        taken = np.flatnonzero(steps >= 0)
-        steps = steps.take(taken).astype(np.intp)
-        return taken // self._steps.shape[1], steps >> WAY_BITS, steps & (WAYS - 1)
+    def paths(self, tokens: np.ndarray) -> Paths:
+        placed = np.sort(self._last_steps.take(tokens) << 32 | np.arange(len(tokens)))
+        leaves, levels, forks = placed >> 32, [], placed[:0]
+        reached = leaves.searchsorted(self._level_starts[1:]).tolist()
+        for (start, end), size in zip(pairwise(self._level_starts), reached):
+            levels.append(np.concatenate([forks, leaves[len(forks) : size]]))
+            forks = (levels[-1] >> WAY_BITS) + (end - start // WAYS)
+        return Paths(placed & 0xFFFFFFFF, reached, np.concatenate(levels))
 
 
 @dataclass(frozen=True)
@@ -96,10 +120,11 @@ class WindowNetwork:
         result = np.empty(len(tokens))
         for start in range(0, len(tokens), BATCH):
             part = slice(start, start + BATCH)
-            owners, forks, ways = self.tree.paths(tokens[part])
-            logits = self._forward(windows[part], owners, forks)[-1]
-            own = logits.take(np.arange(0, logits.size, WAYS) + ways)
-            result[part] = np.bincount(owners, own - np.log(_row_sums(np.exp(logits, out=logits))))
+            paths = self.tree.paths(tokens[part])
+            logits = self._forward(windows[part].take(paths.order, 0), paths)[-1]
+            chances = logits.take(_ways_taken(paths))
+            chances -= np.log(_row_sums(np.exp(logits, out=logits)))
+            result[part][paths.order] = paths.per_token(chances.astype(float))
         return result
 
     def learn(self, windows: np.ndarray, tokens: np.ndarray) -> None:
@@ -117,37 +142,60 @@ class WindowNetwork:
     def slopes(self, windows: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows that the examples use, and there the gradient of their summed loss."""
         embeddings, _, mixing, pointing, choosing = (self.rows[layer] for layer in self.layers)
-        owners, forks, ways = self.tree.paths(tokens)
-        embedded, hidden, pointers, vectors, logits = self._forward(windows, owners, forks)
+        paths = self.tree.paths(tokens)
+        windows = windows.take(paths.order, 0)
+        embedded, hidden, pointers, vectors, products, logits = self._forward(windows, paths)
         errors = np.exp(logits, out=logits)
         errors *= _widened(1 / _row_sums(errors), WAYS)
-        errors.reshape(-1)[np.arange(0, errors.size, WAYS) + ways] -= 1
-        by_product = errors @ choosing
-        by_pointer = _sums(owners, by_product * vectors, len(tokens))
-        by_hidden = (by_pointer @ pointing.T) * (hidden > 0)
-
-        sparse = np.empty((windows.size + len(forks), WIDTH), self.rows.dtype)
-        by_embedding = sparse[: windows.size].reshape(embedded.shape)
-        np.matmul(by_hidden, mixing.reshape(-1, HIDDEN).T, out=by_embedding)
-        np.multiply(by_product, pointers, out=sparse[windows.size :])
-        dense = embedded.T @ by_hidden, hidden.T @ by_pointer, errors.T @ (pointers * vectors)
-        dense = np.concatenate(dense, axis=None).reshape(-1, WIDTH)
-        used, numbers = _numbered(np.append(windows, forks + len(embeddings)), len(self.rows))
-        slopes = _sums(numbers, sparse, len(used) + len(dense))
-        slopes[len(used) :] = dense
-        return np.append(used, np.arange(len(self.rows) - len(dense), len(self.rows))), slopes
-
-    def _forward(self, windows: np.ndarray, owners: np.ndarray, forks: np.ndarray) -> tuple:
-        """The layers of each example, and at each of its forks the two factors and the logits."""
+        errors.reshape(-1)[_ways_taken(paths)] -= 1
+        by_choosing = errors.T @ products
+        by_product = np.matmul(errors, choosing, out=products)
+        by_pointer = paths.per_token(np.multiply(by_product, vectors, out=vectors))
+        by_vector = np.multiply(by_product, pointers, out=pointers)
+        by_hidden = by_pointer @ pointing.T
+        by_hidden *= hidden > 0
+        by_embedded = (by_hidden @ mixing.reshape(-1, HIDDEN).T).reshape(-1, WIDTH)
+
+        words, numbers = _numbered(windows.ravel(), len(embeddings))
+        forks, by_fork = _run_sums(paths.steps >> WAY_BITS, by_vector)
+        dense = embedded.T @ by_hidden, hidden.T @ by_pointer, by_choosing
+        used = words, forks + len(embeddings), np.arange(self.layers[2].start, len(self.rows))
+        slopes = _sums(numbers, by_embedded, len(words)), by_fork, *dense
+        return np.concatenate(used), np.concatenate(slopes, axis=None).reshape(-1, WIDTH)
+
+    def _forward(self, windows: np.ndarray, paths: Paths) -> tuple:
+        """Each example's layers, and at each step two factors, their product and the logits."""
         embeddings, vectors, mixing, pointing, choosing = (self.rows[part] for part in self.layers)
         embedded = embeddings.take(windows, 0).reshape(len(windows), -1)
-        hidden = np.maximum(embedded @ mixing.reshape(-1, HIDDEN), 0)
-        pointers, vectors = (hidden @ pointing).take(owners, 0), vectors.take(forks, 0)
-        logits = (pointers * vectors) @ choosing.T
+        hidden, forks = embedded @ mixing.reshape(-1, HIDDEN), paths.steps >> WAY_BITS
+        hidden *= hidden > 0
+        pointers, vectors = paths.per_step(hidden @ pointing), vectors.take(forks, 0)
+        products = pointers * vectors
+        logits = products @ choosing.T.copy()
         logits += self.tree.odds.take(forks, 0)
         if logits.max() > _SAFE_LOGIT or logits.min() < -_SAFE_LOGIT:
             logits -= logits.max(1, keepdims=True)
-        return embedded, hidden, pointers, vectors, logits
+        return embedded, hidden, pointers, vectors, products, logits
+
+
+def _huffman_depths(weights: np.ndarray) -> np.ndarray:
+    """How many forks lie above each weight, if the lightest are joined again and again."""
+    heap, children = [(weight, node) for node, weight in enumerate(weights.tolist())], []
+    heapify(heap)
+    while len(heap) > 1:
+        lightest, nodes = zip(*(heappop(heap) for _ in range(WAYS)))
+        heappush(heap, (sum(lightest), len(weights) + len(children)))
+        children.append(nodes)
+    depths = [0] * (len(weights) + len(children))
+    for fork in reversed(range(len(children))):
+        for node in children[fork]:
+            depths[node] = depths[len(weights) + fork] + 1
+    return np.array(depths[: len(weights)])
+
+
+def _ways_taken(paths: Paths) -> np.ndarray:
+    """Where the way of each step lies among the logits of all steps."""
+    return np.arange(0, len(paths.steps) * WAYS, WAYS) + (paths.steps & (WAYS - 1))
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
@@ -174,3 +222,12 @@ def _sums(groups: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     for total, column in zip(sums.view(pair).T, rows.view(pair).T):
         np.add.at(total, groups, column)
     return sums
+
+
+def _run_sums(groups: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ones of some sorted groups, and the sum of each one's rows."""
+    starts = np.append(0, np.flatnonzero(groups[1:] != groups[:-1]) + 1)
+    sums, pair = np.empty((len(starts), WIDTH), rows.dtype), np.result_type(rows, np.complex64)
+    for total, column in zip(sums.view(pair).T, rows.view(pair).T):
+        np.add.reduceat(column, starts, out=total)
+    return groups.take(starts), sums
