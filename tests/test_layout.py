@@ -4,7 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import rows_of, rows_scanned
-from watchstats import Database, commit
+from watchstats import Database, commit, open_database
+from watchstats.jobs.upkeep import export_store
 from watchstats.operators import reports
 from watchstats.operators.integrity import apply_defaults
 from watchstats.operators.table_functions import register_reports
@@ -71,3 +72,15 @@ def test_a_large_append_is_cut_into_ranges_that_split_a_hot_key(spark, tmp_path,
     keys = [(row["user_id"], row["movie_id"]) for file in files for row in file.to_pylist()]
     assert keys == rows_of(rows, "user_id", "movie_id")
     assert max(map(len, files)) < ROWS / 4
+
+
+def test_an_exported_table_is_looked_up_from_both_ends_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "ROW_GROUP_ROWS", GROUP_ROWS)
+    ratings = facts(spark).select("user_id", "movie_id", "rate")
+    store, export = str(tmp_path / "store"), str(tmp_path / "export")
+    commit(Database(spark).put(movie_rate=ratings), store)
+    export_store(spark, store, export)
+    for key in ("user_id = 77", "movie_id = 77"):
+        found = open_database(spark, export)["movie_rate"].filter(key)
+        assert rows_of(found) == rows_of(ratings.filter(key))
+        assert 0 < rows_scanned(found, "movie_rate") <= 0.12 * ROWS

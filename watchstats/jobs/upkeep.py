@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchstats.database import Database, Part, Table
 from watchstats.operators.audit import stale_totals
+from watchstats.operators.loads import rejection_summary
 from watchstats.operators.totals import SCORE_TOTALS, score_totals
+from watchstats.operators.waiting_calls import awaited_parents, give_up_waiting
 from watchstats.plans.concurrency import map_together
 from watchstats.plans.joins import union_all
 from watchstats.plans.staging import stage
 from watchstats.schema import MOVIE_TOTALS
 from watchstats.sources.files import Location
-from watchstats.sources.layout import LAYOUTS
+from watchstats.sources.layout import LAYOUTS, write_rows
 from watchstats.sources.store import commit, open_store, unused_folders
 from watchstats.sources.tables import table_path
 
@@ -38,12 +41,31 @@ def repair_totals(spark: SparkSession, source: str) -> DataFrame:
     return stale
 
 
+def waiting_calls(spark: SparkSession, source: str) -> DataFrame:
+    """List the missing rows that streamed calls wait for, with their number and the oldest time."""
+    return awaited_parents(open_store(spark, source))
+
+
+def expire_waiting_calls(spark: SparkSession, source: str, cutoff: date) -> DataFrame:
+    """Reject the calls from before `cutoff` that still wait for a parent. Returns them by rule.
+
+    Micro-batches judge all waiting calls again, so this keeps their cost from growing with the age
+    of the store. Stop the store's writer first.
+    """
+    db, given_up = give_up_waiting(open_store(spark, source), cutoff)
+    commit(db, source)
+    return rejection_summary(given_up)
+
+
 def export_store(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Copy a store's tables to new folders `<table>.parquet` for other tools. Returns the sizes."""
+    """Copy a store's tables to new folders `<table>.parquet` for other tools. Returns the sizes.
+
+    Watches, ratings and credits keep their layout, so a lookup by either key skips most of a copy.
+    """
     db = open_store(spark, source)
 
     def export(name: str) -> DataFrame:
-        db[name].write.parquet(table_path(output, name))
+        write_rows(db[name], table_path(output, name), name)
         written = spark.read.schema(db[name].schema).parquet(table_path(output, name))
         return written.selectExpr(f"'{name}' AS table_name", "count(1) AS row_count")
 

@@ -2,17 +2,20 @@
 
 Ids are given out in order, so a missing parent can still come only if its id lies ahead, or if it
 is a movie that is waiting itself. Calls with such a parent are held in `waiting_<table>`. All other
-rejects are final and are never read again.
+rejects are final and are never read again. A mistyped id can lie ahead for good, so calls that have
+waited too long can be given up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from watchstats.database import Database
-from watchstats.operators.integrity import last_id
+from watchstats.operators.integrity import check_references, last_id
 from watchstats.operators.loads import REJECTED, judge_again
 from watchstats.operators.user_changes import PARENT_FEEDS, apply_all_calls
 from watchstats.plans.joins import lookup, union_all
@@ -58,6 +61,46 @@ def waiting_user_ids(db: Database) -> DataFrame:
     return union_all([nobody, *(db[name].select("user_id") for name in names)])
 
 
+def awaited_parents(db: Database) -> DataFrame:
+    """Per `table_name`, `column_name` and `missing_id`: the `calls` that wait, and `since` when."""
+    columns = "column_name", "missing_id", "seq", "called_at"
+
+    def orphans(table: str) -> DataFrame:
+        found = check_references(db[WAITING + table].filter("rule = 'reference'"), db, table)
+        return found.select(F.lit(table).alias("table_name"), *columns)
+
+    nothing = db.spark.range(0).selectExpr("''", "''", "id", "id", "timestamp(NULL)")
+    return (
+        union_all([nothing.toDF("table_name", *columns), *map(orphans, _waiting_tables(db))])
+        .groupBy("table_name", "column_name", "missing_id")
+        .agg(F.expr("count(DISTINCT seq) AS calls"), F.expr("min(called_at) AS since"))
+    )
+
+
+def give_up_waiting(db: Database, cutoff: date) -> tuple[Database, Database]:
+    """Reject the waiting calls made before a day (UTC). Also returns just those rejects, by table.
+
+    Their rows keep their rules, so `retry_rejects` still loads them if the parent does come. A call
+    without a time goes on waiting. One that waits for a movie given up here is rejected by the next
+    batch that has account or catalog calls.
+    """
+    overdue = (F.col("called_at") < datetime.combine(cutoff, time(), UTC)).eqNullSafe(True)
+    given_up = Database(db.spark)
+    for table in _waiting_tables(db):
+        rows = db[WAITING + table]
+        given_up = given_up.append(REJECTED + table, rows.filter(overdue))
+        db = db.append(REJECTED + table, rows.filter(overdue))
+        db = db.put(**{WAITING + table: rows.filter(~overdue)})
+    if HELD_ACCOUNTS in db:
+        needed = waiting_user_ids(db).toDF("id").distinct()
+        db = db.put(**{HELD_ACCOUNTS: db[HELD_ACCOUNTS].join(needed, "id", "left_semi")})
+    return db, given_up
+
+
+def _waiting_tables(db: Database) -> list[str]:
+    return [table for table in INSERT_CALLS if WAITING + table in db]
+
+
 def _early_calls(db: Database, table: str, rejects: DataFrame) -> DataFrame:
     orphans = rejects.filter("rule = 'reference'")
     ahead = [f"{link.name} > {last_id(db, link.parent)}" for link in TABLES[table] if link.parent]
