@@ -8,7 +8,13 @@ import pytest
 from tests.llm.corpus import with_clashing_columns
 from tests.support import in_order, records, rows_of
 from watchstats.llm import jobs
-from watchstats.llm.vantage_trees import build_vantage_index, measure_recall, search_nearest
+from watchstats.llm.vantage_trees import (
+    build_vantage_index,
+    load_vantage_index,
+    measure_recall,
+    search_nearest,
+)
+from watchstats.plans.staging import staging_scope
 
 
 def vector_rows(spark, rows):
@@ -57,6 +63,17 @@ def test_a_factor_of_one_is_exact_across_shards_with_copies_and_odd_rows(spark,
     assert rows_of(found) == nearest_by_hand(queries, candidates, 7)
 
 
+def test_indexes_saved_one_by_one_are_searched_as_one_without_their_working_tables(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(400, 3)).tolist()))
+    deliveries = {str(tmp_path / "first"): rows[:300], str(tmp_path / "second"): rows[300:]}
+    for folder, delivered in deliveries.items():
+        with staging_scope():
+            build_vantage_index(vector_rows(spark, delivered), 100).save(folder)
+    index = load_vantage_index(spark, *deliveries)
+    found = search_nearest(vector_rows(spark, rows[::20]), index, 5)
+    assert rows_of(found) == nearest_by_hand(rows[::20], rows, 5)
+
+
 def test_a_very_long_vector_is_scored_whole(spark):
     rows = [(1, [0.5] * 300_000), (2, [0.0] * 299_999 + [2.0]), (3, [1.0])]
     vectors = vector_rows(spark, rows)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from watchstats.llm.tasks import Batches, use_small_batches
 from watchstats.plans.joins import union_all
 from watchstats.plans.ordering import top_per_group
-from watchstats.plans.staging import LARGE_ROWS, stage
+from watchstats.plans.staging import LARGE_ROWS, StagedSteps, stage
 
 # Long vectors come fewer to a shard or a batch, so that either holds about this many numbers.
 MAX_NUMBERS = 1 << 22
@@ -32,6 +32,7 @@ BATCH_ROWS = 1 << 16
 _TURN_NUMBERS, _TURN_ROWS = 1 << 17, 2048
 _LONG = np.iinfo(np.int64)
 _BEST_FIRST = "score DESC, vec_id"
+_SHARD = "first_id long, summary binary, body binary"
 
 Arrays = Sequence[np.ndarray]
 
@@ -112,9 +113,14 @@ class Work:
 
 
 class ShardedIndex:
-    """A staged table with a row per shard, and the `work` that its searches have taken."""
+    """A written table with a row per shard, and the `work` that its searches have taken."""
 
-    def __init__(self, ordered: DataFrame, method: Method, shard_rows: int):
+    def __init__(self, shards: DataFrame, method: Method):
+        use_small_batches(shards)
+        self.shards, self.method, self.work = shards, method, Work(shards.sparkSession)
+
+    @classmethod
+    def of(cls, ordered: DataFrame, method: Method, shard_rows: int) -> ShardedIndex:
         """Cut rows of `part`, `vec_id` and `vector` into shards. A task has its parts in order."""
 
         def build(batches: Batches) -> Batches:
@@ -125,10 +131,19 @@ class ShardedIndex:
                 yield pa.RecordBatch.from_pylist([shard])
 
         use_small_batches(ordered)
-        built = ordered.mapInArrow(build, "first_id long, summary binary, body binary")
+        built = ordered.mapInArrow(build, _SHARD)
         numbered = built.withColumn("shard", F.monotonically_increasing_id())
-        self.shards = stage(numbered, options=LARGE_ROWS)
-        self.method, self.work = method, Work(ordered.sparkSession)
+        return cls(stage(numbered, options=LARGE_ROWS), method)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folders: Sequence[str], method: Method) -> ShardedIndex:
+        """The shards that indexes of this method have saved in some folders, as one index."""
+        saved = spark.read.schema(f"{_SHARD}, shard long").parquet(*folders)
+        return cls(saved.withColumn("shard", F.xxhash64("_metadata.file_path", "shard")), method)
+
+    def save(self, folder: str) -> None:
+        """Write the shards to a new folder, so that they outlast the application."""
+        self.shards.write.options(**LARGE_ROWS).parquet(folder)
 
     def search(self, queries: DataFrame, k: int, batch_rows: int = BATCH_ROWS) -> DataFrame:
         """The labels of each query, with `rank`, `vec_id` and `score` of its best `k`.
@@ -140,8 +155,9 @@ class ShardedIndex:
         queries, labels = stage(queries), queries.drop("vector").columns
         count, fitting = measure(queries)
         batches = max(math.ceil(count / min(batch_rows, fitting)), 1)
-        batch = F.pmod(F.xxhash64(*labels), F.lit(batches))
-        found = union_all(self._search_batch(queries.filter(batch == n), k) for n in range(batches))
+        dealt = queries.withColumn("step", F.pmod(F.xxhash64(*labels), F.lit(batches)))
+        filed = StagedSteps(dealt) if batches > 1 else [queries]
+        found = union_all(self._search_batch(filed[n], k) for n in range(batches))
         best = top_per_group(found, ", ".join(labels), _BEST_FIRST, k)
         return best.selectExpr(*labels, "place AS rank", "vec_id", "score")
 

@@ -46,7 +46,7 @@ def build_block_index(candidates: DataFrame, shard_rows: int = 16_384) -> Sharde
     ordered = offered.repartitionByRange(*terms, "vec_id").sortWithinPartitions(*terms, "vec_id")
     method = Method(_build_blocks, _appraise_shard, _search_blocks)
     shard_rows = min(shard_rows, measure(offered)[1])
-    return ShardedIndex(ordered.withColumn("part", F.lit(0)), method, shard_rows)
+    return ShardedIndex.of(ordered.withColumn("part", F.lit(0)), method, shard_rows)
 
 
 def search_top_k(

@@ -17,7 +17,7 @@ from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchstats.llm.frames import sample
@@ -71,8 +71,16 @@ def build_vantage_index(
     sizes = placed.groupBy("cell").agg(F.expr(f"ceil(count(1) / {shard_rows}) AS shards"))
     part = "shiftleft(cell, 32) + pmod(xxhash64(vec_id), shards) AS part"
     dealt = spread(lookup(placed, sizes, "cell").selectExpr(part, "vec_id", "vector"), "part")
-    method = Method(_build_tree, _appraise_shard, _search_tree)
-    return ShardedIndex(dealt.sortWithinPartitions(dealt.columns), method, 2 * shard_rows)
+    return ShardedIndex.of(dealt.sortWithinPartitions(dealt.columns), _method(), 2 * shard_rows)
+
+
+def load_vantage_index(spark: SparkSession, *folders: str) -> ShardedIndex:
+    """The indexes that `save` wrote to some folders, as one.
+
+    Every shard stands alone. So new vectors are indexed and saved by themselves, and no stored
+    tree is built again. A vector that is in two of the folders is found twice.
+    """
+    return ShardedIndex.load(spark, folders, _method())
 
 
 def search_nearest(
@@ -124,6 +132,10 @@ def _search(
     return index.search(queries.withColumn("factor", factor), k, batch_rows)
 
 
+def _method() -> Method:
+    return Method(_build_tree, _appraise_shard, _search_tree)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.selectExpr("cast(vec_id AS long)", "cast(embedding AS array<double>) AS vector")
     squared_length = F.expr("aggregate(vector, 0D, (total, x) -> total + x * x)")
