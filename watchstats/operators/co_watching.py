@@ -1,11 +1,11 @@
 """For each movie, the movies that most of its viewers also watched, counted exactly.
 
 A self-join on the user would shuffle a row for every two movies that anyone watched. Instead the
-matrix of shared viewers is cut into tiles of fixed size. A user's basket of movies travels once to
-each tile that it adds to, and a task streams through those baskets and returns only the best
-entries. Sparse tiles are counted by sorting their pairs, many tiles at once, so empty cells cost
-nothing. Only a tile that fills up becomes a matrix, to which large baskets are added by
-multiplication, so heavy users cost little each.
+matrix of shared viewers is cut into tiles, each a strip of a few movies against millions. A user's
+basket of movies travels once to each tile that it adds to, packed into about two bytes a movie, and
+a task streams through those baskets and returns only the best entries. Sparse tiles are counted by
+sorting their pairs, so empty cells cost nothing. Only a small tile that fills up becomes a matrix,
+to which large baskets are added by multiplication, so heavy users cost little each.
 
 Two kinds of skew get their own exact treatment:
 
@@ -17,33 +17,48 @@ Two kinds of skew get their own exact treatment:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchstats.database import Database
-from watchstats.operators.audience import known_viewers
-from watchstats.plans.joins import lookup, spread
+from watchstats.functions.packing import pack_runs, unpack_runs
+from watchstats.plans.joins import hashed, lookup, spread
 from watchstats.plans.ordering import number_rows, top_per_group
-from watchstats.plans.staging import stage, stage_counted
+from watchstats.plans.staging import stage, stage_counted, stage_observed
 
 # The basket entries of one movie that one shard adds up.
 SHARD_ENTRIES = 16_000_000
-# A tile counts this many movies against this many others.
-TILE_SHAPE = (256, 16_384)
-
-_BASKETS_AT_ONCE = 512
+# A tile counts at most this many movies against this many others.
+TILE_SHAPE = (1024, 1 << 24)
+
+# Tiles are made low enough to fill about this many cells at most, and no larger one is a matrix.
+_TILE_CELLS = 1 << 22
+# A tile takes in about this many basket entries at a time.
+_ENTRIES_AT_ONCE = 1 << 19
+# So many packed entries take the space of one row.
+_ENTRIES_PER_ROW = 32
 # A basket that fills more than this share of a tile is multiplied rather than paired up.
 _DENSE_SHARE = 1 / 512
 # A tile becomes a matrix once it has this many pairs per cell.
 _FULL_SHARE = 1 / 16
 _KEEP_ALL = 2**31 - 1
 _TILE_KEY = ["row_block", "shard", "column_block"]
+_PIECES = """
+    row_pieces array<struct<row_block: int, shard: int, rows: array<bigint>>>,
+    column_pieces array<struct<column_block: int, columns: binary>>"""
+
+
+class _Limits(NamedTuple):
+    movies: int
+    tile_shape: tuple[int, int]
+    shard_entries: int
 
 
 class _Grid(NamedTuple):
@@ -52,7 +67,6 @@ class _Grid(NamedTuple):
     movies: int
     row_blocks: int
     column_blocks: int
-    shard_entries: int
 
 
 def co_watched_movies(
@@ -66,17 +80,21 @@ def co_watched_movies(
 
     The other arguments tune the work and never change the result.
     """
-    viewers, size = stage_counted(known_viewers(db))
     # Numbers keep the order of the ids, and stand in for them until the end.
-    numbers, last = number_rows(viewers.select("movie_id").distinct(), "movie_id", "number", -1)
-    grid = _Grid(last + 1, *(max(last, 0) // side + 1 for side in tile_shape), shard_entries)
-    viewers = lookup(viewers, numbers, "movie_id").selectExpr("user_id", "int(number) AS movie_id")
-    viewers, largest = stage_counted(_with_basket_size(viewers), "max(size)")
-    hub_size = hub_size or 20 * math.isqrt(size)
-    if largest > hub_size:
-        shared = _shared_with_hubs(viewers, hub_size, n, grid)
+    numbers, last = number_rows(db.keyed("movie", "movie_id").distinct(), "movie_id", "number", -1)
+    limits = _Limits(last + 1, tile_shape, shard_entries)
+    watches = lookup(db["user_movie"], hashed(numbers), "movie_id")
+    baskets = _baskets(watches.selectExpr("user_id", "int(number) AS movie_id", "0 AS slack"))
+    baskets, sizes = stage_observed(
+        baskets.join(db.keyed("users", "user_id"), "user_id", "left_semi"),
+        total="coalesce(sum(size), 0)",
+        largest="coalesce(max(size), 0)",
+    )
+    hub_size = hub_size or 20 * math.isqrt(sizes["total"])
+    if sizes["largest"] > hub_size:
+        shared = _shared_with_hubs(_viewers(baskets), hub_size, n, limits)
     else:
-        shared = _shared_viewers(viewers.selectExpr("*", "0 AS slack"), n + 1, grid)
+        shared = _shared_viewers(baskets, n + 1, limits)
     partners = _best(shared.filter("movie_id != other_movie_id"), n)
     for column in ("movie_id", "other_movie_id"):
         ids = numbers.selectExpr(f"int(number) AS {column}", "movie_id AS id")
@@ -88,35 +106,43 @@ def _best(shared: DataFrame, n: int) -> DataFrame:
     return top_per_group(shared, "movie_id", "shared_viewers DESC, other_movie_id", n)
 
 
-def _with_basket_size(viewers: DataFrame) -> DataFrame:
-    return lookup(viewers, viewers.groupBy("user_id").agg(F.expr("count(1) AS size")), "user_id")
+def _baskets(viewers: DataFrame) -> DataFrame:
+    """Per user, the `size` and the sorted `entries`: a movie in 32 high bits, its slack below."""
+    entry = F.expr("shiftleft(bigint(movie_id), 32) + slack")
+    entries = F.sort_array(F.collect_set(entry)).alias("entries")
+    return viewers.groupBy("user_id").agg(entries).withColumn("size", F.array_size("entries"))
+
+
+def _viewers(baskets: DataFrame) -> DataFrame:
+    entries = baskets.selectExpr("user_id", "size", "explode(entries) AS entry")
+    return entries.selectExpr("user_id", "int(shiftright(entry, 32)) AS movie_id", "size")
 
 
-def _shared_viewers(viewers: DataFrame, n: int, grid: _Grid) -> DataFrame:
+def _shared_viewers(baskets: DataFrame, n: int, limits: _Limits) -> DataFrame:
     """Exact counts for each movie's best `n` partners, itself included.
 
     Also kept are the partners that `slack` more shared viewers could lift among the best.
     """
-    blockbusters = (
-        viewers.groupBy("movie_id")
-        .agg(F.expr(f"int(ceil(sum(size) / {grid.shard_entries})) AS shards"))
+    loads = _viewers(baskets).groupBy("movie_id").agg(F.expr("sum(size) AS pairs"))
+    loads, pairs = stage_counted(loads, "sum(pairs)")
+    # Each is more than one task's work, so there are fewer of them than tasks.
+    blockbusters = dict(
+        loads.selectExpr("movie_id", f"ceil(pairs / {limits.shard_entries}) AS shards")
         .filter("shards > 1")
+        .collect()
     )
-    row = f"int(movie_id div {grid.row_blocks}) AS place, nvl2(shards, {_KEEP_ALL}, slack) AS slack"
-    rows = (
-        lookup(viewers, blockbusters, "movie_id", "left")
-        .groupBy(
-            "user_id",
-            F.expr(f"movie_id % {grid.row_blocks} AS row_block"),
-            F.expr("coalesce(pmod(hash(user_id), shards), 0) AS shard"),
-        )
-        .agg(F.expr(f"collect_list(struct({row})) AS rows"))
+    row_blocks, column_blocks = (max(limits.movies - 1, 0) // s + 1 for s in limits.tile_shape)
+    filled = min(pairs, limits.movies**2) // column_blocks
+    grid = _Grid(limits.movies, max(row_blocks, 2 * filled // _TILE_CELLS), column_blocks)
+    pieces = (
+        spread(baskets, "user_id", into=pairs // _ENTRIES_PER_ROW)
+        .selectExpr("hash(user_id) AS lot", "entries")
+        .mapInArrow(lambda batches: _cut_baskets(batches, grid, blockbusters), _PIECES)
+        .selectExpr("row_pieces", "inline(column_pieces)")
+        .selectExpr("inline(row_pieces)", "column_block", "columns")
     )
-    columns = viewers.groupBy(
-        "user_id", F.expr(f"movie_id % {grid.column_blocks} AS column_block")
-    ).agg(F.expr(f"collect_list(int(movie_id div {grid.column_blocks})) AS columns"))
-    baskets = spread(lookup(rows, columns, "user_id").drop("user_id"), *_TILE_KEY)
-    counts = baskets.sortWithinPartitions(_TILE_KEY).mapInArrow(
+    pieces = spread(pieces, *_TILE_KEY, into=pairs // _ENTRIES_PER_ROW)
+    counts = pieces.sortWithinPartitions(_TILE_KEY).mapInArrow(
         lambda batches: _count_tiles(batches, n, grid),
         "movie_id int, other_movie_id int, shared_viewers bigint",
     )
@@ -128,7 +154,7 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("movie_id", "other_movie_id").agg(total)
 
 
-def _shared_with_hubs(viewers: DataFrame, hub_size: int, n: int, grid: _Grid) -> DataFrame:
+def _shared_with_hubs(viewers: DataFrame, hub_size: int, n: int, limits: _Limits) -> DataFrame:
     """Counts for every pair that can be among a movie's best `n`, without pairing the hubs.
 
     A partner that shares only hubs ranks by its hubs and id alone. So of the movies with the same
@@ -140,16 +166,17 @@ def _shared_with_hubs(viewers: DataFrame, hub_size: int, n: int, grid: _Grid) ->
     hubs = stage(hubs.selectExpr("*", "xxhash64(hubs) AS kind"))
     ordinary = lookup(viewers.filter(f"size <= {hub_size}"), _slack(hubs), "movie_id", "left")
     delegates = stage(top_per_group(hubs, "kind, hubs", "movie_id", n + 1))
-    among = stage(_with_basket_size(by_hubs.join(delegates, "movie_id", "left_semi")))
+    among = by_hubs.join(delegates, "movie_id", "left_semi").selectExpr("*", "0 AS slack")
     best_of_kind = (
-        _best(_shared_viewers(among.selectExpr("*", "0 AS slack"), n + 1, grid), n + 1)
+        _best(_shared_viewers(stage(_baskets(among)), n + 1, limits), n + 1)
         .join(delegates.filter("place = 1"), "movie_id")
         .select("kind", "hubs", "other_movie_id")
     )
     through_hubs = lookup(hubs, best_of_kind, ["kind", "hubs"]).selectExpr(
         "movie_id", "other_movie_id", "0L AS shared_viewers"
     )
-    pairs = _summed(_shared_viewers(ordinary.fillna(0), n + 1, grid).unionByName(through_hubs))
+    without_hubs = _shared_viewers(stage(_baskets(ordinary.fillna(0))), n + 1, limits)
+    pairs = _summed(without_hubs.unionByName(through_hubs))
     lists = hubs.drop("kind")
     pairs = lookup(pairs, lists, "movie_id", "left")
     pairs = lookup(pairs, lists.toDF("other_movie_id", "others"), "other_movie_id", "left")
@@ -164,16 +191,64 @@ def _slack(hubs: DataFrame) -> DataFrame:
     return hubs.selectExpr("movie_id", "size(hubs) AS slack")
 
 
+def _cut_baskets(
+    batches: Iterable[pa.RecordBatch], grid: _Grid, blockbusters: dict[int, int]
+) -> Iterator[pa.RecordBatch]:
+    """Cut each basket along both sides of the grid. A row has its slack in its 32 high bits."""
+    sharded, shard_counts = np.array([*sorted(blockbusters.items()), (grid.movies, 1)]).T
+    for batch in batches:
+        for baskets in _slices(batch, batch["entries"].value_lengths().to_numpy()):
+            owners = baskets["entries"].value_parent_indices().to_numpy()
+            movies, slacks = np.divmod(baskets["entries"].flatten().to_numpy(), 1 << 32)
+            nearest = np.searchsorted(sharded, movies)
+            shards = np.where(sharded[nearest] == movies, shard_counts[nearest], 1)
+            places, blocks = np.divmod(movies, grid.row_blocks)
+            rows = np.where(shards > 1, _KEEP_ALL, slacks) << 32 | places
+            keys = {"row_block": blocks, "shard": baskets["lot"].to_numpy()[owners] % shards}
+            row_pieces = _pieces(owners, keys, "rows", rows, pa.ListArray.from_arrays)
+            places, blocks = np.divmod(movies, grid.column_blocks)
+            column_pieces = _pieces(owners, {"column_block": blocks}, "columns", places, pack_runs)
+            yield pa.record_batch({"row_pieces": row_pieces, "column_pieces": column_pieces})
+
+
+def _pieces(
+    owners: np.ndarray, keys: dict[str, np.ndarray], name: str, values: np.ndarray, pack: Callable
+) -> pa.Array:
+    """Per owner, a list of its distinct `keys`, each with its `values` in their order."""
+    order = np.lexsort([*keys.values(), owners])
+    labels = np.stack([owners, *keys.values()])[:, order].astype(np.int32)
+    bounds = _bounds(labels)
+    labels = labels[:, bounds[:-1]]
+    pieces = pa.StructArray.from_arrays([*labels[1:], pack(bounds, values[order])], [*keys, name])
+    return pa.ListArray.from_arrays(_bounds(labels[:1]), pieces)
+
+
+def _bounds(labels: np.ndarray) -> np.ndarray:
+    """Where each run of equal columns starts, and where the last one ends."""
+    return np.flatnonzero(np.diff(labels, prepend=-1, append=-1).any(0)).astype(np.int32)
+
+
+def _slices(batch: pa.RecordBatch, sizes: np.ndarray, *keys: str) -> Iterator[pa.RecordBatch]:
+    """Cut a batch wherever a key changes, or the `sizes` of its rows make a full load."""
+    loads = np.cumsum(sizes, dtype=np.int64) // _ENTRIES_AT_ONCE
+    bounds = _bounds(np.stack([loads, *(batch[key].to_numpy() for key in keys)]))
+    return (batch[start:end] for start, end in pairwise(bounds.tolist()))
+
+
 def _count_tiles(batches: Iterable[pa.RecordBatch], n: int, grid: _Grid) -> Iterator:
     """Add up the baskets of the tiles in turn, and keep the entries that can be the best."""
     shape = [math.ceil(grid.movies / blocks) for blocks in (grid.row_blocks, grid.column_blocks)]
-    for keys, runs in groupby(_runs(batches, math.prod(shape)), lambda run: run[0].tolist()):
-        tally = _Tally(len(keys), *shape)
-        for _, tiles, baskets in runs:
-            tally.add(tiles, baskets)
+    runs = (
+        run
+        for batch in batches
+        for run in _slices(batch, pc.binary_length(batch["columns"]).to_numpy(), *_TILE_KEY)
+    )
+    tiles = groupby(runs, lambda run: [run[key][0].as_py() for key in _TILE_KEY])
+    for (row_block, _, column_block), own in tiles:
+        tally = _Tally(*shape)
+        for baskets in own:
+            tally.add(baskets)
         row, column, shared = tally.best_cells(n)
-        tile, row = np.divmod(row, shape[0])
-        row_block, _, column_block = np.array(keys)[tile].T
         yield pa.record_batch(
             {
                 "movie_id": (row * grid.row_blocks + row_block).astype(np.int32),
@@ -183,75 +258,68 @@ def _count_tiles(batches: Iterable[pa.RecordBatch], n: int, grid: _Grid) -> Iter
         )
 
 
-def _runs(batches: Iterable[pa.RecordBatch], cells: int) -> Iterator[tuple]:
-    """Cut sorted batches into short runs: the keys of some tiles, each basket's tile, the baskets.
-
-    A run is a part of one tile, or else several whole tiles that have only sparse baskets.
-    """
-    for batch in batches:
-        keys = np.column_stack([batch[name].to_numpy() for name in _TILE_KEY])
-        fresh = np.diff(keys, axis=0, prepend=-1).any(1)
-        tiles, breaks = np.cumsum(fresh) - 1, np.arange(0, len(batch), _BASKETS_AT_ONCE)
-        dense = np.flatnonzero(np.multiply(*_sides(batch)) > _DENSE_SHARE * cells)
-        alone = np.isin(tiles, tiles[np.concatenate([breaks, breaks - 1, dense])])
-        starts = np.union1d(breaks, np.flatnonzero(fresh & (alone | np.roll(alone, 1)))).tolist()
-        keys = keys[fresh]
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            own = tiles[start:end]
-            yield keys[own[0] : own[-1] + 1], own - own[0], batch[start:end]
-
-
-def _sides(baskets: pa.RecordBatch) -> list[np.ndarray]:
-    return [baskets[side].value_lengths().to_numpy() for side in ("rows", "columns")]
-
-
 class _Tally:
-    """The counts of some tiles, stacked: a list of cell numbers, or the matrix of a full tile."""
+    """The counts of a tile: its filled cells with their counts, or the matrix of a full one."""
 
-    def __init__(self, tiles: int, height: int, width: int):
+    def __init__(self, height: int, width: int):
         self.height, self.width = height, width
-        self.slack = np.zeros(tiles * height, np.int64)
-        self.cells, self.matrix = np.empty(0, np.int64), None
+        self.slack = np.zeros(height, np.int64)
+        self.cells = self.shared = np.empty(0, np.int64)
+        self.uncounted, self.matrix = [], None
 
-    def add(self, tiles: np.ndarray, baskets: pa.RecordBatch) -> None:
+    def add(self, baskets: pa.RecordBatch) -> None:
         """Add one to every cell whose row and column are in the same basket."""
-        places, slacks = (field.to_numpy() for field in baskets["rows"].flatten().flatten())
-        columns, (heights, widths) = baskets["columns"].flatten().to_numpy(), _sides(baskets)
-        rows = tiles.repeat(heights) * self.height + places
+        slacks, rows = np.divmod(baskets["rows"].flatten().to_numpy(), 1 << 32)
+        heights = baskets["rows"].value_lengths().to_numpy()
+        columns, widths = unpack_runs(baskets["columns"])
         self.slack[rows] = slacks
-        shape = len(self.slack), self.width
-        dense = heights * widths > _DENSE_SHARE * self.height * self.width
+        area = self.height * self.width
+        dense = (heights * widths > _DENSE_SHARE * area) & (area <= _TILE_CELLS)
         # Each row of a sparse basket takes a copy of the basket's run of columns.
         runs = np.where(dense, 0, widths).repeat(heights)
         shifts = (np.cumsum(widths) - widths).repeat(heights) - (np.cumsum(runs) - runs)
         paired = columns[np.arange(runs.sum()) + shifts.repeat(runs)]
-        self.cells = np.append(self.cells, (rows * self.width).repeat(runs) + paired)
+        self.uncounted.append((rows * self.width).repeat(runs) + paired)
+        waiting = sum(map(len, self.uncounted))
+        if area > _TILE_CELLS:
+            if waiting > _TILE_CELLS:
+                self._count()
+            return
         if self.matrix is None:
-            if not dense.any() and len(self.cells) <= _FULL_SHARE * math.prod(shape):
+            if not dense.any() and waiting <= _FULL_SHARE * area:
                 return
-            self.matrix = np.zeros(shape, np.int64)
-        np.add.at(self.matrix.reshape(-1), self.cells, 1)
-        self.cells = self.cells[:0]
+            self.matrix = np.zeros((self.height, self.width), np.int64)
+        while self.uncounted:
+            np.add.at(self.matrix.reshape(-1), self.uncounted.pop(), 1)
 
-        def indicators(places: np.ndarray, lengths: np.ndarray, side: int) -> np.ndarray:
-            ones = np.zeros((dense.sum(), shape[side]), np.float32)
-            ones[np.arange(len(ones)).repeat(lengths[dense]), places[dense.repeat(lengths)]] = 1
+        def indicators(chosen: np.ndarray, places: np.ndarray, lengths: np.ndarray, side: int):
+            ones = np.zeros((chosen.sum(), side), np.float32)
+            ones[np.arange(len(ones)).repeat(lengths[chosen]), places[chosen.repeat(lengths)]] = 1
             return ones
 
-        if dense.any():
-            product = indicators(rows, heights, 0).T @ indicators(columns, widths, 1)
-            self.matrix += product.astype(np.int64)
+        turns = np.cumsum(dense) * self.width // _TILE_CELLS
+        for chosen in (dense & (turns == turn) for turn in np.unique(turns[dense])):
+            left = indicators(chosen, rows, heights, self.height).T
+            self.matrix += (left @ indicators(chosen, columns, widths, self.width)).astype(np.int64)
+
+    def _count(self) -> None:
+        cells, shared = np.unique(np.concatenate(self.uncounted), return_counts=True)
+        if len(self.cells):
+            cells, index = np.unique(np.append(self.cells, cells), return_inverse=True)
+            shared = np.bincount(index, np.append(self.shared, shared)).astype(np.int64)
+        self.cells, self.shared, self.uncounted = cells, shared, []
 
     def best_cells(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, column and count of each row's best `n`, and of those within its slack of them."""
-        if self.matrix is None:
-            cells, shared = np.unique(self.cells, return_counts=True)
-        else:
+        if self.uncounted:
+            self._count()
+        cells, shared = self.cells, self.shared
+        if self.matrix is not None:
             shared = self.matrix.take(cells := np.flatnonzero(self.matrix))
-        row, column = np.divmod(cells, self.width)
+        row = cells // self.width
         best_first = np.argsort(row * (shared.max() + 1) - shared, kind="stable")
-        column, shared, slack = column[best_first], shared[best_first], self.slack[row]
+        shared, slack = shared[best_first], self.slack[row]
         starts = np.flatnonzero(np.diff(row, prepend=-1, append=-1))
         cut = (np.minimum(starts[:-1] + n, starts[1:]) - 1).repeat(np.diff(starts))
         keep = (np.arange(len(row)) <= cut) | ((slack > 0) & (shared + slack >= shared[cut]))
-        return row[keep], column[keep], shared[keep]
+        return row[keep], cells[best_first[keep]] % self.width, shared[keep]
