@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchstats.plans.joins import lookup, spread
+from watchstats.plans.joins import lookup, spread, union_all
 from watchstats.plans.ordering import top_per_group
 from watchstats.plans.staging import stage, stage_counted
 
@@ -14,6 +14,9 @@ from watchstats.plans.staging import stage, stage_counted
 # instead of winning or losing on single words.
 PADDING_SHARE = 0.02
 
+# Every executor holds the evidence of the commonest tokens, up to so many pairs of token and genre.
+COMMON_CELLS = 1 << 17
+
 _TOKENS = r"""
     explode(concat(
         array_distinct(regexp_extract_all(
@@ -33,7 +36,7 @@ def suggest_genres(catalog: DataFrame, new_movies: DataFrame) -> DataFrame:
     counts, total = stage_counted(
         labelled.selectExpr("genre", _TOKENS).groupBy("token", "genre").count(), "sum(count)"
     )
-    genres = stage(
+    genres, genre_count = stage_counted(
         counts.groupBy("genre")
         .agg(F.expr("sum(count) AS own"))
         .withColumn("padding", F.col("own") + PADDING_SHARE * total)
@@ -41,18 +44,15 @@ def suggest_genres(catalog: DataFrame, new_movies: DataFrame) -> DataFrame:
         .join(labelled.groupBy("genre").agg(F.expr("ln(count(1)) AS prior")), "genre")
     )
     vocabulary = counts.groupBy("token").agg(F.expr(f"sum(count) / {total} AS frequency"))
-    evidence = lookup(lookup(counts, vocabulary, "token"), genres, "genre").selectExpr(
-        "token", "genre", "log1p(count / (padding * frequency)) AS evidence"
+    cell = "struct(genre, log1p(count / (padding * frequency)) AS evidence)"
+    model = stage(
+        lookup(lookup(counts, vocabulary, "token"), genres, "genre")
+        .groupBy("token")
+        .agg(F.expr("sum(count) AS count"), F.expr(f"collect_list({cell}) AS cells"))
     )
 
-    tokens = lookup(new_movies.selectExpr("seq", _TOKENS), vocabulary, "token", "left_semi")
-    known = spread(tokens, "seq").selectExpr("*", "count(1) OVER (PARTITION BY seq) AS tokens")
-    # Both joins always match. As outer joins, they make Spark stream the spread-out side.
-    matches = (
-        lookup(known, evidence, "token", "left")
-        .groupBy("seq", "genre", "tokens")
-        .agg(F.expr("sum(evidence) AS evidence"))
-    )
+    matches = _evidence(new_movies, model, genre_count)
+    # The join always matches. As an outer join, it makes Spark stream the spread-out side.
     scored = lookup(matches, genres, "genre", "left").selectExpr(
         "seq", "genre", "prior + tokens * token_cost + evidence AS score"
     )
@@ -61,3 +61,24 @@ def suggest_genres(catalog: DataFrame, new_movies: DataFrame) -> DataFrame:
     return new_movies.join(best, "seq", "left").select(
         *new_movies.columns, F.coalesce("_best", commonest).alias("suggested_genre")
     )
+
+
+def _evidence(movies: DataFrame, model: DataFrame, genre_count: int) -> DataFrame:
+    """Per `seq` and `genre`: the summed `evidence`, and the movie's number of known `tokens`.
+
+    A common token occurs with nearly every genre. It gets its cells only after the last shuffle,
+    in the task that sums them, so that they do not travel once for each movie with the token.
+    """
+    common = model.orderBy(F.desc("count"), "token").limit(COMMON_CELLS // max(genre_count, 1))
+    common = F.broadcast(stage(common.selectExpr("token", "cells AS common_cells")))
+    tokens = movies.selectExpr("seq", _TOKENS)
+    rare = lookup(tokens.join(common, "token", "left_anti"), model, "token").select("seq", "cells")
+    known = union_all([tokens.join(common, "token", "left_semi"), rare], fill=True)
+    return (
+        spread(known, "seq", into=movies.count() * genre_count)
+        .selectExpr("*", "count(1) OVER (PARTITION BY seq) AS tokens")
+        .join(common, "token", "left")
+        .selectExpr("seq", "tokens", "inline(coalesce(cells, common_cells))")
+        .groupBy("seq", "genre", "tokens")
+        .agg(F.expr("sum(evidence) AS evidence"))
+    )
