@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchstats.database import Database
-from watchstats.plans.joins import lookup, union_all
+from watchstats.plans.joins import hashed, lookup, union_all
 
 
 def user_movie_activity(db: Database) -> DataFrame:
@@ -31,8 +31,8 @@ def user_movie_activity(db: Database) -> DataFrame:
 def known_viewers(db: Database) -> DataFrame:
     """The distinct `user_id` and `movie_id` of watches whose user and movie are both stored."""
     pairs = db["user_movie"].select("user_id", "movie_id")
-    pairs = lookup(pairs, db.keyed("movie", "movie_id"), "movie_id", "left_semi")
-    return lookup(pairs, db.keyed("users", "user_id"), "user_id", "left_semi").distinct()
+    pairs = lookup(pairs, hashed(db.keyed("movie", "movie_id")), "movie_id", "left_semi")
+    return lookup(pairs, hashed(db.keyed("users", "user_id")), "user_id", "left_semi").distinct()
 
 
 def user_activity_profile(db: Database) -> DataFrame:

@@ -11,6 +11,7 @@ from watchstats.database import Database
 from watchstats.operators.audience import known_viewers
 from watchstats.plans.joins import lookup, tiled_pairs
 from watchstats.plans.ordering import top_per_group
+from watchstats.plans.sizing import tasks_sized_for
 from watchstats.plans.staging import stage
 
 # The viewers that one band draws from an audience. More would mean fewer chance matches, and
@@ -26,8 +27,14 @@ def approx_similar_audiences(
     Every returned pair and figure is exact. A pair right at the threshold is missed with
     probability at most `miss_rate`, and a more similar one far less often.
     """
-    viewers = stage(known_viewers(db))
-    buckets = stage(_buckets(viewers, min_viewers, min_similarity, miss_rate))
+    with tasks_sized_for(db.spark, db["user_movie"].count()):
+        viewers = stage(known_viewers(db))
+        buckets = stage(_buckets(viewers, min_viewers, min_similarity, miss_rate))
+        return stage(_similar_pairs(viewers, buckets, min_similarity))
+
+
+def _similar_pairs(viewers: DataFrame, buckets: DataFrame, min_similarity: float) -> DataFrame:
+    """Count the shared viewers of the movies that share a bucket, and keep the similar pairs."""
     smaller_first = "if(a.size <= b.size, struct(a, b), struct(b AS a, a AS b)) AS pair"
     candidates = (
         tiled_pairs(buckets, "bucket", "movie_id")
