@@ -9,6 +9,7 @@ from tests.datasets import movie, user, write_export
 from tests.support import rows_of
 from tests.workload import measured, without_broadcasts
 from watchstats import open_database
+from watchstats.jobs import analytics
 from watchstats.sources.tables import stream_table
 from watchstats.streaming import favorites
 
@@ -44,3 +45,8 @@ def test_streamed_genre_counts(spark, blockbuster, tmp_path):
         query.awaitTermination()
         work.group = str(query.runId)
     assert 0 < work.task_memory < TASK_MEMORY
+
+
+def test_genre_ranking(spark, blockbuster):
+    rows = rows_in_little_memory(spark, analytics.genre_ranking, blockbuster, "attendee", "viewers")
+    assert rows == [(WATCHES, USERS)]

@@ -9,7 +9,7 @@ from watchstats.database import Database
 from watchstats.functions.dates import week_start
 from watchstats.functions.means import mean_ceiling, rounded_mean, tenths
 from watchstats.operators.audience import user_movie_activity
-from watchstats.operators.reports import ACCLAIMED_RATE
+from watchstats.operators.reports import ACCLAIMED_RATE, by_user_and_genre
 from watchstats.operators.totals import (
     add_scores,
     movies_with,
@@ -114,11 +114,7 @@ def genre_ranking(db: Database) -> DataFrame:
     """Whole genres ranked by watches, with their movies, distinct viewers and mean score."""
     genres = db.keyed("movie", "movie_id", "genre")
     per_movie = genres.join(stored_score_totals(db), "movie_id", "left")
-    per_viewer = (
-        lookup(db["user_movie"], genres, "movie_id")
-        .groupBy("genre", "user_id")
-        .agg(F.expr("count(1) AS watches"))
-    )
+    per_viewer = by_user_and_genre(db["user_movie"], db).agg(F.expr("count(1) AS watches"))
     summary = (
         union_all([per_movie, per_viewer], fill=True)
         .groupBy("genre")
