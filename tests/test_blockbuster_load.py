@@ -9,7 +9,7 @@ from tests.datasets import movie, user, write_export
 from tests.support import rows_of
 from tests.workload import measured, without_broadcasts
 from watchstats import open_database
-from watchstats.jobs import analytics
+from watchstats.jobs import analytics, reports
 from watchstats.sources.tables import stream_table
 from watchstats.streaming import favorites
 
@@ -50,3 +50,8 @@ def test_streamed_genre_counts(spark, blockbuster, tmp_path):
 def test_genre_ranking(spark, blockbuster):
     rows = rows_in_little_memory(spark, analytics.genre_ranking, blockbuster, "attendee", "viewers")
     assert rows == [(WATCHES, USERS)]
+
+
+def test_favorite_genre(spark, blockbuster):
+    rows = rows_in_little_memory(spark, reports.favorite_genre, blockbuster, "genre", "genre_count")
+    assert rows == [("war", WATCHES // USERS)] * USERS
