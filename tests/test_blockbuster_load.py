@@ -55,3 +55,9 @@ def test_genre_ranking(spark, blockbuster):
 def test_favorite_genre(spark, blockbuster):
     rows = rows_in_little_memory(spark, reports.favorite_genre, blockbuster, "genre", "genre_count")
     assert rows == [("war", WATCHES // USERS)] * USERS
+
+
+def test_audience_demographics(spark, blockbuster):
+    job = analytics.audience_demographics
+    rows = rows_in_little_memory(spark, job, blockbuster, "total_level", "watches", "viewers")
+    assert rows[-1] == (7, WATCHES, USERS)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchstats.database import Database
+from watchstats.operators.reports import by_user_and_genre
 from watchstats.plans.joins import hashed, lookup, union_all
 
 
@@ -91,8 +92,7 @@ def audience_demographics(db: Database) -> DataFrame:
     sums = (F.expr("sum(watches) AS watches"), F.expr("sum(minutes) AS minutes"))
     users = db.keyed("users", "user_id", "gender", "age - pmod(age, 10) AS age_decade")
     cells = (
-        lookup(db["user_movie"], db.keyed("movie", "movie_id", "genre"), "movie_id")
-        .groupBy("user_id", "genre")
+        by_user_and_genre(db["user_movie"], db)
         .agg(F.expr("count(1) AS watches"), F.expr("sum(seen_min) AS minutes"))
         .join(users, "user_id")
         .selectExpr("*", "row_number() OVER (PARTITION BY user_id ORDER BY genre) AS nth_genre")
