@@ -9,7 +9,7 @@ from tests.datasets import movie, user, write_export
 from tests.support import rows_of
 from tests.workload import measured, without_broadcasts
 from watchstats import open_database
-from watchstats.jobs import analytics, reports
+from watchstats.jobs import analytics, models, reports
 from watchstats.sources.tables import stream_table
 from watchstats.streaming import favorites
 
@@ -61,3 +61,8 @@ def test_audience_demographics(spark, blockbuster):
     job = analytics.audience_demographics
     rows = rows_in_little_memory(spark, job, blockbuster, "total_level", "watches", "viewers")
     assert rows[-1] == (7, WATCHES, USERS)
+
+
+def test_viewer_segments(spark, blockbuster):
+    rows = rows_in_little_memory(spark, models.viewer_segments, blockbuster, "watches", "distance")
+    assert rows == [(WATCHES // USERS, 0.0)] * USERS
