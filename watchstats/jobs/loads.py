@@ -291,7 +291,7 @@ def table_sizes(db: Database, tables: Iterable[str]) -> DataFrame:
 def movie_overview(db: Database, logged: DataFrame | None = None) -> DataFrame:
     """Each movie of a store with its totals, its number of credits and its `movie_activity`."""
     return (
-        movie_activity(db, logged)
+        movie_activity(db.put(movie=totals.movies_with(db, *MOVIE_TOTALS)), logged)
         .join(_rows_per_movie(db["movie_actor"], "credits"), "id", "left")
         .fillna(0, "credits")
         .select("id", "name", "release_date", "credits", "attendee", "rate", "logged")
