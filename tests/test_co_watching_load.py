@@ -1,12 +1,18 @@
 """Baskets travel whole and packed, however wide the catalog is."""
 
+from collections import Counter
+from itertools import product
+
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from tests.support import assert_matches_sql
 from tests.test_audience_overlap import export_of_baskets
 from tests.workload import measured
 from watchstats.functions.packing import pack_runs, unpack_runs
 from watchstats.jobs import analytics, analytics_sql
+from watchstats.operators import co_watching
 from watchstats.plans.staging import stage
 
 
@@ -26,3 +32,26 @@ def test_packed_runs_read_back_from_any_slice():
     assert [len(run) for run in packed.to_pylist()] == [9, 3, 2]
     assert [part.tolist() for part in unpack_runs(packed)] == [numbers.tolist(), [4, 1, 2]]
     assert [part.tolist() for part in unpack_runs(packed[1:])] == [[16_384, 3, 4], [1, 2]]
+
+
+@pytest.mark.parametrize("tile_cells", [50, 5000], ids=["sorted", "multiplied"])
+def test_tiles_that_are_filled_in_many_small_steps_are_exact(monkeypatch, tile_cells):
+    monkeypatch.setattr(co_watching, "_TILE_CELLS", tile_cells)
+    monkeypatch.setattr(co_watching, "_ENTRIES_AT_ONCE", 100)
+    rng, grid = np.random.default_rng(8), co_watching._Grid(150, 3, 2)
+    baskets = [np.sort(rng.choice(150, size, replace=False)) for size in [1, 3, 9, 70] * 40]
+    batch = pa.record_batch({"lot": np.arange(-80, 80), "entries": [b << 32 for b in baskets]})
+    pieces = [
+        rows | columns
+        for cut in co_watching._cut_baskets([batch], grid, {7: 3})
+        for basket in cut.to_pylist()
+        for rows, columns in product(*basket.values())
+    ]
+    in_order = pa.Table.from_pylist(pieces).sort_by(
+        [(key, "ascending") for key in co_watching._TILE_KEY]
+    )
+    found = Counter()
+    for counts in co_watching._count_tiles(in_order.to_batches(64), grid.movies, grid):
+        for movie, other, shared in zip(*counts.to_pydict().values()):
+            found[movie, other] += shared
+    assert found == Counter(pair for basket in baskets for pair in product(basket, repeat=2))

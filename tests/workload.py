@@ -34,6 +34,9 @@ def measured(spark):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(work.group))
     for id in {id for job in jobs for id in job.stageIds}:
+        # In a long session Spark forgets the stages that it skipped, which did no work.
+        if tracker.getStageInfo(id) is None:
+            continue
         stage = store.lastStageAttempt(id)
         work.shuffled_rows += stage.shuffleWriteRecords()
         work.shuffled_bytes += stage.shuffleWriteBytes()

@@ -40,7 +40,7 @@ TILE_SHAPE = (1024, 1 << 24)
 
 # Tiles are made low enough to fill about this many cells at most, and no larger one is a matrix.
 _TILE_CELLS = 1 << 22
-# A tile takes in about this many basket entries at a time.
+# A task unfolds about this many basket entries, or pairs of them, at a time.
 _ENTRIES_AT_ONCE = 1 << 19
 # So many packed entries take the space of one row.
 _ENTRIES_PER_ROW = 32
@@ -238,11 +238,7 @@ def _slices(batch: pa.RecordBatch, sizes: np.ndarray, *keys: str) -> Iterator[pa
 def _count_tiles(batches: Iterable[pa.RecordBatch], n: int, grid: _Grid) -> Iterator:
     """Add up the baskets of the tiles in turn, and keep the entries that can be the best."""
     shape = [math.ceil(grid.movies / blocks) for blocks in (grid.row_blocks, grid.column_blocks)]
-    runs = (
-        run
-        for batch in batches
-        for run in _slices(batch, pc.binary_length(batch["columns"]).to_numpy(), *_TILE_KEY)
-    )
+    runs = (run for b in batches for run in _slices(b, _costs(b, math.prod(shape)), *_TILE_KEY))
     tiles = groupby(runs, lambda run: [run[key][0].as_py() for key in _TILE_KEY])
     for (row_block, _, column_block), own in tiles:
         tally = _Tally(*shape)
@@ -258,6 +254,15 @@ def _count_tiles(batches: Iterable[pa.RecordBatch], n: int, grid: _Grid) -> Iter
         )
 
 
+def _costs(baskets: pa.RecordBatch, area: int) -> np.ndarray:
+    """At least the numbers that each basket unfolds into. A multiplied one forms no pairs."""
+    widths = pc.binary_length(baskets["columns"]).to_numpy().astype(np.int64)
+    pairs = widths * baskets["rows"].value_lengths().to_numpy()
+    if area > _TILE_CELLS:
+        return pairs
+    return np.maximum(widths, np.minimum(pairs, int(_DENSE_SHARE * area)))
+
+
 class _Tally:
     """The counts of a tile: its filled cells with their counts, or the matrix of a full one."""
 
