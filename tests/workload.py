@@ -11,6 +11,7 @@ class Workload:
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     task_memory: int = 0
+    task_rows: int = 0
 
 
 def without_broadcasts(spark):
@@ -41,5 +42,7 @@ def measured(spark):
         work.shuffled_rows += stage.shuffleWriteRecords()
         work.shuffled_bytes += stage.shuffleWriteBytes()
         tasks = store.taskList(id, stage.attemptId(), stage.numTasks())
-        peaks = (tasks.apply(n).taskMetrics().get() for n in range(tasks.size()))
+        peaks = [tasks.apply(n).taskMetrics().get() for n in range(tasks.size())]
         work.task_memory = max([work.task_memory, *(p.peakExecutionMemory() for p in peaks)])
+        received = (p.shuffleReadMetrics().recordsRead() for p in peaks)
+        work.task_rows = max([work.task_rows, *received])
