@@ -59,19 +59,22 @@ def _answer_totals(db: Database) -> DataFrame:
     def totals(report: str) -> DataFrame:
         table, column = _ARGUMENTS[REPORT_KEYS[report][0]]
         keys = db[table].select(column) if column == "id" else db[table].select(column).distinct()
+        # Grouping by the joined column itself would keep Spark from splitting a hot key. The
+        # reports on users come gathered by user anyway, so there it saves a shuffle.
+        argument = "k.id" if table == "users" else f"concat('', k.{column})"
         answers = db.spark.sql(
-            # Grouping by the joined column itself would keep Spark from splitting a hot key.
-            f"SELECT concat('', k.{column}) AS argument, r.* "
+            f"SELECT {argument} AS argument, r.* "
             f"FROM {{keys}} AS k, LATERAL {report}(k.{column}) AS r",
             keys=keys,
         )
         rates = [tenths(name) for name in ("rate", "movie_rate") if name in answers.columns]
         counts = [name for name in ("audiences", "genre_count") if name in answers.columns]
         nothing = F.lit(None).cast("bigint")
-        return answers.groupBy(F.lit(report).alias("report"), "argument").agg(
+        sums = answers.groupBy(F.lit(report).alias("report"), "argument").agg(
             F.expr("count(1) AS row_count"),
             (F.sum(F.coalesce(*rates, nothing)) / 10).alias("rate_total"),
             F.sum(F.coalesce(*counts, nothing)).alias("count_total"),
         )
+        return sums.withColumn("argument", F.expr("string(argument)"))
 
     return union_all(map(totals, REPORT_KEYS))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from watchstats.database import Database
-from watchstats.operators.reports import REPORTS
+from watchstats.operators.reports import EACH, REPORTS
 from watchstats.operators.totals import movies_with
 from watchstats.plans.concurrency import map_together
 from watchstats.plans.staging import stage
@@ -62,8 +64,11 @@ def _has_totals(db: Database) -> bool:
 
 
 def _register(db: Database) -> None:
+    def plan(report: Callable[..., DataFrame]) -> DataFrame:
+        return report(db, EACH) if report.__name__ in REPORT_KEYS else report(db)
+
     # All plans are built first, so that the functions change over within moments of each other.
-    for report, rows in zip(REPORTS, map_together(db.spark, lambda report: report(db), REPORTS)):
+    for report, rows in zip(REPORTS, map_together(db.spark, plan, REPORTS)):
         name, view = report.__name__, f"all_{report.__name__}"
         rows.createOrReplaceTempView(view)
         signature, body = "", f"SELECT * FROM {view}"

@@ -24,6 +24,9 @@ LAYOUTS = {
     "movie_actor": Layout("actor_id", "movie_id"),
 }
 
+# Columns of ids come out much smaller with Zstandard than with the default codec.
+COMPACT = {"compression": "zstd"}
+
 ROW_GROUP_ROWS = 1 << 17
 # Rows that Spark knows to be at most this size make one file, and are sorted without a shuffle.
 ONE_FILE_BYTES = 8 << 20
@@ -32,7 +35,7 @@ ONE_FILE_BYTES = 8 << 20
 def write_rows(rows: DataFrame, path: str, table: str, mode: str = "error") -> None:
     """Write Parquet files in the table's layout. A table without one is written as it comes."""
     if table not in LAYOUTS:
-        rows.write.parquet(path, mode)
+        rows.write.options(**COMPACT).parquet(path, mode)
         return
     layout = LAYOUTS[table]
     options = {
@@ -44,7 +47,7 @@ def write_rows(rows: DataFrame, path: str, table: str, mode: str = "error") -> N
         f"parquet.enable.dictionary#{layout.filtered_by}": False,
     }
     in_order = _in_ranges(rows, layout).sortWithinPartitions(*layout)
-    in_order.write.options(**options).parquet(path, mode)
+    in_order.write.options(**COMPACT, **options).parquet(path, mode)
 
 
 def _in_ranges(rows: DataFrame, layout: Layout) -> DataFrame:
