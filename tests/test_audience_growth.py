@@ -5,7 +5,7 @@ import pytest
 from tests.datasets import movie, user, write_export
 from tests.support import rows_of
 from tests.workload import measured
-from watchstats.jobs import reports
+from watchstats.jobs import models, reports
 from watchstats.plans import joins
 from watchstats.plans.sizing import dealt_by
 
@@ -48,3 +48,8 @@ def test_a_very_busy_user_is_still_split_over_tasks(spark, monkeypatch):
         latest = dealt_by(watches, "user_id", watches).groupBy("user_id").max("id")
         assert rows_of(latest)[0] == (0, 59_997)
     assert work.task_rows < 10_000
+
+
+def test_viewer_segments(spark, crowd):
+    rows = rows_from_small_tasks(spark, models.viewer_segments, crowd, "user_id", "distance")
+    assert rows == [(id, 0.0) for id in range(USERS)]

@@ -12,13 +12,20 @@ from watchstats.database import Database
 from watchstats.operators.reports import genre_counts
 from watchstats.plans.joins import lookup
 from watchstats.plans.ordering import number_rows
+from watchstats.plans.sizing import tasks_sized_for
 from watchstats.plans.staging import stage
 
 
 def viewer_segments(db: Database, segments: int = 8, seed: int = 1) -> DataFrame:
     """Per viewer: `watches`, a k-means `segment`, and the squared `distance` to its mean taste."""
+    with tasks_sized_for(db.spark, db["user_movie"].count()):
+        return stage(_segmented_viewers(db, segments, seed))
+
+
+def _segmented_viewers(db: Database, segments: int, seed: int) -> DataFrame:
     counts = stage(
-        lookup(genre_counts(db["user_movie"], db), db.keyed("users", "user_id"), "user_id")
+        genre_counts(db["user_movie"], db)
+        .join(db.keyed("users", "user_id"), "user_id")
         .withColumn("genre", F.expr("concat_ws(':', 'genre', genre)"))
     )
     axes, last_axis = number_rows(counts.select("genre").distinct(), "genre", "axis", after=-1)
