@@ -209,4 +209,6 @@ def test_repeats_add_nothing_to_the_state_of_matched_scores(spark, empty, tmp_pa
     query = facts.stream_watched_and_rated(*sides, str(tmp_path / "output"))
     query.awaitTermination()
     sizes = [sum(op.numRowsTotal for op in batch.stateOperators) for batch in query.recentProgress]
-    assert sizes == [4] * 4
+    assert sizes == [1] * 4
+    writes = [op.numRowsUpdated for batch in query.recentProgress for op in batch.stateOperators]
+    assert writes == [1, 0, 0, 0]

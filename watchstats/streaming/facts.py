@@ -7,10 +7,9 @@ micro-batch, where adaptive execution can, and added to their small stored table
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +21,7 @@ from watchstats.operators.totals import score_totals, watch_counts
 from watchstats.plans.joins import lookup, same_values
 from watchstats.plans.ordering import top_per_group
 from watchstats.plans.staging import stage
+from watchstats.streaming.matching import watched_scores
 from watchstats.streaming.sinks import into_folder, into_store, into_table, without_piled_upserts
 
 
@@ -41,13 +41,10 @@ def stream_watched_and_rated(
 ) -> StreamingQuery:
     """Append each distinct score to `<output>/watched_and_rated` once its movie is watched too.
 
-    Either side may come first, by any length of time. Only first sightings reach the join, so
-    repeats add nothing to the state, however often they come.
+    Either side may come first, by any length of time. Only first sightings are kept, so repeats
+    add nothing to the state, however often they come.
     """
-    watched = _first_sightings(watches.select("user_id", "movie_id"))
-    scores = _first_sightings(ratings.selectExpr("user_id", "movie_id", "rate AS user_rate"))
-    matches = scores.join(watched, ["user_id", "movie_id"])
-    return into_folder(matches, "watched_and_rated", output, interval)
+    return into_folder(watched_scores(watches, ratings), "watched_and_rated", output, interval)
 
 
 def stream_attendance(
@@ -113,17 +110,6 @@ def stream_daily_genre_watches(
     return into_store(watches, name, store, initial, add_batch, interval)
 
 
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    """Spark sends all copies of a streamed row to one task, so they are thinned out beforehand."""
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates()
-
-
 def _add_to_stored(added: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Sum by `key` the rows of `added` and the stored rows with their keys."""
     touched = stored.alias("old").join(
